@@ -1,0 +1,56 @@
+"""Grouping subscribers by what they spend and use."""
+
+from __future__ import annotations
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from linepulse.functions.scalar import non_negative
+from linepulse.operators.joins import union_all
+from linepulse.operators.linear import standardizers
+from linepulse.plans.lines import Lines, join_lines
+from linepulse.sources.registry import KEY
+from linepulse.storage.scratch import materialize
+from linepulse.storage.warehouse import MARTS, Warehouse
+
+USAGE = ("arpu", "voice_traffic", "data_traffic")
+
+
+def subscriber_usage_clusters(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, clusters: int = 5, seed: int = 1
+) -> DataFrame:
+    """Find usage groups by k-means on standardised log revenue, voice and data, beside the assigned segments.
+
+    Each subscriber gets a cluster and the distance to its mean, or nulls if a value is missing or negative.
+    `marts.usage_cluster_centres` gets each cluster's size, centre and typical values in their own units.
+    """
+    lines = Lines(spark, data_dir)
+    logs = [f"log_{name}" for name in USAGE]
+    usage = materialize(
+        join_lines(lines.subscribers(), lines.data()).select(
+            KEY, *(F.log1p(non_negative(name)).alias(f"log_{name}") for name in USAGE)
+        )
+    )
+    is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in logs))
+    complete = usage.where(is_complete)
+    scaling = standardizers(complete, logs)
+    points = complete.selectExpr("*", *(f"{scaling[f'log_{name}']} AS {name}" for name in USAGE))
+
+    if points.isEmpty():
+        assigned = points.withColumn("cluster_id", F.lit(0))
+    else:
+        vectors = VectorAssembler(inputCols=list(USAGE), outputCol="features").transform(points)
+        model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.005, predictionCol="cluster_id").fit(vectors)
+        assigned = model.transform(vectors)
+
+    summary = assigned.groupBy("cluster_id").agg(
+        F.count("*").alias("subs"),
+        *(F.avg(name).alias(f"centre_{name}") for name in USAGE),
+        *(F.expm1(F.avg(f"log_{name}")).alias(f"typical_{name}") for name in USAGE),
+    )
+    centres = Warehouse(spark, warehouse_dir).replace(MARTS, "usage_cluster_centres", summary)
+    squared = " + ".join(f"pow({name} - centre_{name}, 2)" for name in USAGE)
+    placed = assigned.join(centres, "cluster_id").selectExpr(KEY, "cluster_id", f"sqrt({squared}) AS distance")
+    return union_all([placed, usage.where(~is_complete).select(KEY)])
