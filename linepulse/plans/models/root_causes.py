@@ -5,12 +5,11 @@ from __future__ import annotations
 from datetime import date
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from linepulse.functions.scalar import non_negative, valid_ratio
 from linepulse.functions.telecom import kbit_to_gb, tenure_bucket
-from linepulse.operators.joins import union_all
 from linepulse.plans.lines import Lines, join_lines, snapshot_on
 from linepulse.report_dates import DEFAULT_END_DATE, ReportDates
 from linepulse.sources.registry import KEY, NETWORK_DATA, NETWORK_VOICE
@@ -19,12 +18,21 @@ from linepulse.storage.scratch import materialize
 
 DIMENSIONS = ("site_id", "screen_type", "p_segment", "tenure_bucket")
 SIDES = ("before", "after")
-
-CAUSE_SCHEMA = (
-    "kpi string, cause_rank int, dimensions string, site_id string, screen_type string, p_segment string, "
-    "tenure_bucket string, lines_before bigint, lines_after bigint, mean_before double, mean_after double, "
-    "contribution double, significance double, kpi_before double, kpi_after double"
-)
+REST = "rest"
+
+CAUSE_COLUMNS = {
+    "dimensions": "string",
+    **dict.fromkeys(DIMENSIONS, "string"),
+    "lines_before": "bigint",
+    "lines_after": "bigint",
+    "mean_before": "double",
+    "mean_after": "double",
+    "kpi_before": "double",
+    "kpi_after": "double",
+    "contribution": "double",
+    "share_of_change": "double",
+    "significance": "double",
+}
 
 
 def kpi_change_root_causes(
@@ -32,33 +40,33 @@ def kpi_change_root_causes(
     data_dir: str,
     from_date: date = date(2025, 5, 31),
     to_date: date = DEFAULT_END_DATE,
-    causes: int = 5,
+    max_causes: int = 5,
 ) -> DataFrame:
-    """Find, for each mean KPI, the few slices of the base that best explain its change between two reports.
-
-    A slice fixes any of site, device, segment and tenure; `dimensions` names which. Its `contribution` is
-    the part of the overall change due to its lines changing in value or in number, and the contributions
-    of all lines add up to the change. Slices that pull in the change's direction compete on `significance`,
-    the contribution over its standard error, which favours neither the largest slice nor a single outlier.
-    The winner's lines are taken out before the next search, so the causes don't overlap and can be added.
+    """Split each mean KPI's change between two reports into a few slices that stand out, and the rest.
+
+    Every line contributes to the change by changing its value, joining or leaving. A slice fixes any of the
+    lines' latest site, device, segment and tenure; `dimensions` names which. All slices are searched for the
+    one that pulls in the change's direction and accounts for most of the variation between lines. It must
+    also have more `significance` than the best of that many slices would get by chance, which a few extreme
+    lines can't give it. Its lines are taken out before the next search. The last row, 'rest', is the broad
+    movement of all other lines, so that a KPI's `share_of_change` adds up to 1.
     """
-    lines = Lines(spark, data_dir)
-    remaining = _with_contributions(_cells(lines, dict(zip(SIDES, (from_date, to_date)))))
+    remaining = _cells(_paired_readings(Lines(spark, data_dir), from_date, to_date))
     found = []
-    for rank in range(1, causes + 1):
-        explained = F.lit(False)
-        for kpi, cause in _best_slices(remaining).collect():
-            found.append((kpi, rank, *cause))
-            fixed = cause.dimensions.split(",")
-            values = F.struct(*(F.lit(cause[name]).cast("string").alias(name) for name in fixed))
-            explained |= (F.col("kpi") == kpi) & (F.struct(*fixed) == values)
-        remaining = remaining.where(~explained)
-    share = F.expr("contribution / (kpi_after - kpi_before)")
-    return status_rows(spark, found, CAUSE_SCHEMA).withColumn("share_of_change", share)
-
-
-def _kpis() -> dict[str, Column]:
-    return {
+    for rank in range(1, max_causes + 2):
+        best = _best_slices(remaining, len(DIMENSIONS) if rank <= max_causes else 0).collect()
+        found += [(kpi, rank, *cause) for kpi, cause in best]
+        still_open = [(F.col("kpi") == kpi) & ~_is_in(cause) for kpi, cause in best if cause.dimensions != REST]
+        if not still_open:
+            break
+        remaining = remaining.where(F.array_contains(F.array(*still_open), True))
+    columns = ", ".join(f"{name} {kind}" for name, kind in CAUSE_COLUMNS.items())
+    return status_rows(spark, found, f"kpi string, cause_rank int, {columns}")
+
+
+def _paired_readings(lines: Lines, from_date: date, to_date: date) -> DataFrame:
+    """One row per line and KPI, with its dimensions and its values `before` and `after`."""
+    kpis = {
         "avg_arpu": non_negative("arpu"),
         "avg_volte_drop": valid_ratio("volte_drop_ratio"),
         "avg_call_drop_2g": valid_ratio("call_drop_ratio_2g"),
@@ -66,81 +74,85 @@ def _kpis() -> dict[str, Column]:
         "avg_data_gb": kbit_to_gb(non_negative("data_traffic")),
     }
 
-
-def _cells(lines: Lines, end_dates: dict[str, date]) -> DataFrame:
-    """The count, sum and sum of squares of each KPI on each side, per combination of all dimensions."""
-    kpis, sites = _kpis(), lines.sites()
-
-    def report(side: str) -> DataFrame:
-        dates = ReportDates(end_dates[side])
-        voice = snapshot_on(lines.table("network_voice_history"), dates.network)
-        data = snapshot_on(lines.table("network_data_history"), dates.network)
+    def report(side: str, dates: ReportDates) -> DataFrame:
         return join_lines(
             snapshot_on(lines.table("subscriber_history"), dates.base),
-            sites,
-            voice.select(KEY, *NETWORK_VOICE.measures),
-            data.select(KEY, *NETWORK_DATA.measures),
-        ).withColumns({"side": F.lit(side), "tenure_bucket": tenure_bucket(), **kpis})
-
-    moments = {"lines": "1", "sum": "value", "squares": "value * value"}
-    return materialize(
-        union_all(map(report, SIDES))
-        .unpivot([*DIMENSIONS, "side"], list(kpis), "kpi", "value")
-        .where("value IS NOT NULL")
-        .groupBy("kpi", *DIMENSIONS)
-        .agg(
-            *(
-                F.expr(f"sum(if(side = '{side}', {term}, 0)) AS {name}_{side}")
-                for side in SIDES
-                for name, term in moments.items()
-            )
+            snapshot_on(lines.table("network_voice_history"), dates.network).select(KEY, *NETWORK_VOICE.measures),
+            snapshot_on(lines.table("network_data_history"), dates.network).select(KEY, *NETWORK_DATA.measures),
+        ).select(
+            KEY,
+            F.struct("screen_type", "p_segment", tenure_bucket().alias("tenure_bucket")).alias(f"traits_{side}"),
+            *(value.alias(f"{name}_{side}") for name, value in kpis.items()),
         )
-    )
 
-
-def _with_contributions(cells: DataFrame) -> DataFrame:
-    """Add each cell's part of its KPI's change, measured from the earlier mean, and that part's variance."""
-    overall = cells.groupBy("kpi").agg(
-        *(F.expr(f"double(sum(lines_{side})) AS all_{side}") for side in SIDES),
-        *(F.expr(f"try_divide(sum(sum_{side}), sum(lines_{side})) AS kpi_{side}") for side in SIDES),
+    both = report("before", ReportDates(from_date)).join(report("after", ReportDates(to_date)), KEY, "full")
+    stacked = ", ".join(f"'{name}', {name}_before, {name}_after" for name in kpis)
+    return (
+        join_lines(both, lines.sites())
+        .withColumn("traits", F.coalesce("traits_after", "traits_before"))
+        .selectExpr("site_id", "traits.*", f"stack({len(kpis)}, {stacked}) AS (kpi, before, after)")
+        .where("before IS NOT NULL OR after IS NOT NULL")
     )
 
-    def pull(side: str) -> str:
-        return f"(sum_{side} - lines_{side} * kpi_before) / all_{side}"
 
-    def variance(side: str) -> str:
-        return f"(squares_{side} - kpi_before * (2 * sum_{side} - lines_{side} * kpi_before)) / pow(all_{side}, 2)"
+def _cells(readings: DataFrame) -> DataFrame:
+    """Sums per KPI and combination of all dimensions, for the KPIs that changed by more than rounding.
 
-    # One row per KPI, so the broadcast is bounded. A change within rounding error needs no explanation.
-    changed = F.broadcast(overall.where("abs(kpi_after - kpi_before) > 1e-9 * abs(kpi_before)"))
+    A line's contribution is measured from the earlier mean, so the contributions add up to the change.
+    """
+    readings = materialize(readings)
+    overall = (
+        readings.groupBy("kpi")
+        .agg(*(F.expr(f"{of}({side}) AS {name}_{side}") for side in SIDES for name, of in (("all", "count"), ("kpi", "avg"))))
+        .where("abs(kpi_after - kpi_before) > 1e-9 * abs(kpi_before)")
+    )
+    pull_before, pull_after = (F.expr(f"coalesce(({side} - kpi_before) / all_{side}, 0)") for side in SIDES)
+    contribution = pull_after - pull_before
+    # One row per KPI, so this broadcast and the one below are bounded.
     return materialize(
-        cells.join(changed, "kpi").selectExpr(
-            "*",
-            f"{pull('after')} - {pull('before')} AS contribution",
-            f"{variance('after')} + {variance('before')} AS variance",
+        readings.join(F.broadcast(overall), "kpi")
+        .groupBy("kpi", *DIMENSIONS)
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum(contribution).alias("contribution"),
+            F.sum(contribution**2).alias("squares"),
+            *(F.count(side).alias(f"lines_{side}") for side in SIDES),
+            *(F.sum(side).alias(f"sum_{side}") for side in SIDES),
+            *(F.max(f"kpi_{side}").alias(f"kpi_{side}") for side in SIDES),
         )
     )
 
 
-def _best_slices(cells: DataFrame) -> DataFrame:
-    """One row per KPI with its most significant slice; of equal slices, the one with fewest dimensions."""
-    fixed = (F.when(F.grouping(name) == 0, name) for name in DIMENSIONS)
+def _best_slices(cells: DataFrame, most_dimensions: int) -> DataFrame:
+    """One `cause` per KPI: its best slice, the plainest among equals, or all its cells if none qualifies."""
+    subsets = [subset for size in range(most_dimensions + 1) for subset in combinations(DIMENSIONS, size)]
+    fixed = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in DIMENSIONS))
+    sums = ("lines", "contribution", "squares", "lines_before", "lines_after", "sum_before", "sum_after")
+    totals = cells.groupBy("kpi").agg(
+        F.sum("lines").alias("all_lines"),
+        F.expr("sum(contribution) / sum(lines) AS usual"),
+        *(F.max(f"kpi_{side}").alias(f"kpi_{side}") for side in SIDES),
+    )
     slices = (
-        cells.groupingSets(
-            [["kpi", *subset] for size in range(1, len(DIMENSIONS) + 1) for subset in combinations(DIMENSIONS, size)],
-            "kpi",
-            *DIMENSIONS,
-        )
-        .agg(
-            F.concat_ws(",", *fixed).alias("dimensions"),
-            *(F.sum(f"lines_{side}").alias(f"lines_{side}") for side in SIDES),
-            *(F.try_divide(F.sum(f"sum_{side}"), F.sum(f"lines_{side}")).alias(f"mean_{side}") for side in SIDES),
-            F.sum("contribution").alias("contribution"),
-            F.expr("try_divide(abs(sum(contribution)), sqrt(greatest(sum(variance), 0))) AS significance"),
-            *(F.max(f"kpi_{side}").alias(f"kpi_{side}") for side in SIDES),
+        cells.groupingSets([["kpi", *subset] for subset in subsets], "kpi", *DIMENSIONS)
+        .agg(F.when(fixed == "", REST).otherwise(fixed).alias("dimensions"), *(F.sum(n).alias(n) for n in sums))
+        .join(F.broadcast(totals), "kpi")
+        .selectExpr(
+            "*",
+            *(f"try_divide(sum_{side}, lines_{side}) AS mean_{side}" for side in SIDES),
+            "contribution / (kpi_after - kpi_before) AS share_of_change",
+            "if(lines < all_lines, (contribution - lines * usual) / (kpi_after - kpi_before), NULL) AS excess",
+            "sqrt(greatest(squares - usual * (2 * contribution - lines * usual), 0)) AS scatter",
         )
-        .where("contribution * (kpi_after - kpi_before) > 0 AND significance > 1e-6")
+        .withColumn("significance", F.expr("try_divide(excess * abs(kpi_after - kpi_before), scatter)"))
+        .where(f"dimensions = '{REST}' OR (excess > 1e-6 AND significance > sqrt(2 * ln(all_lines)))")
     )
-    cause = F.struct("dimensions", *slices.drop("kpi", "dimensions").columns)
-    merit = F.struct(F.round("significance", 6), -F.size(F.split("dimensions", ",")), "dimensions", *DIMENSIONS)
-    return slices.groupBy("kpi").agg(F.max_by(cause, merit).alias("cause"))
+    # Single precision lets slices that hold the same lines tie, whatever the order of their sums.
+    gain = F.expr("float(try_divide(pow(excess * all_lines, 2), double(lines) * (all_lines - lines)))")
+    merit = F.struct(gain, -F.size(F.split("dimensions", ",")), "dimensions", *DIMENSIONS)
+    return slices.groupBy("kpi").agg(F.max_by(F.struct(*CAUSE_COLUMNS), merit).alias("cause"))
+
+
+def _is_in(cause: Row) -> Column:
+    fixed = cause.dimensions.split(",")
+    return F.struct(*fixed) == F.struct(*(F.lit(cause[name]).cast("string").alias(name) for name in fixed))

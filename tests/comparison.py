@@ -6,6 +6,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from linepulse.plain_sql import expand
@@ -26,6 +27,11 @@ def run_sql(statement: str, data_dir: str) -> tuple[list[tuple[str, str]], list[
         return list(zip(result.columns, [SPARK_TYPE_NAMES.get(kind, kind) for kind in types])), result.fetchall()
 
 
+def sql_frame(statement: str, data_dir: str) -> pd.DataFrame:
+    columns, rows = run_sql(statement, data_dir)
+    return pd.DataFrame(rows, columns=[name for name, _ in columns])
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """The rows must be the same in any order; floats may differ by rounding."""
 
