@@ -1,192 +1,119 @@
-"""Every job by name. Each takes a session and the folder of input tables, and returns a DataFrame."""
+"""Every job by name, for the command line and for schedulers."""
 
-from linepulse.plans.complaints.evidence import throughput_around_complaint, voice_quality_at_complaint
-from linepulse.plans.complaints.tickets import (
-    complaint_episodes,
-    complaint_window_counts,
-    rolling_complainants_by_site,
-    site_complaint_spikes,
-)
-from linepulse.plans.customers.experience import (
-    churn_by_drop_decile,
-    churn_lift_by_complaint,
-    kpi_correlations,
-    subscriber_experience_index,
-)
-from linepulse.plans.customers.usage import (
-    data_traffic_concentration,
-    stratified_survey_sample,
-    tenure_bucket_kpis,
-    traffic_gb_by_device,
-)
-from linepulse.plans.history.alignment import snapshot_asof_alignment
-from linepulse.plans.history.subscribers import (
-    cohort_retention,
-    kpi_distribution_drift,
-    subscriber_attribute_versions,
-    subscriber_base_movement,
-)
-from linepulse.plans.history.upserts import daily_traffic_restatement, subscriber_current_upsert
-from linepulse.plans.ingest.daily_run import csv_to_mart_run, daily_run_stage_status
-from linepulse.plans.ingest.gated_publish import gated_mart_publish
-from linepulse.plans.ingest.inspection import (
-    landing_header_drift,
-    landing_rejected_lines,
-    landing_schema_inference,
-)
-from linepulse.plans.ingest.layers import source_csv_export, staging_layer_build
-from linepulse.plans.ingest.load import raw_load_full_refresh
-from linepulse.plans.ingest.restart import daily_run_restart
-from linepulse.plans.mart.build import cx_kpi_rollup, cx_kpi_rollup_validated, mart_preview
-from linepulse.plans.mart.drilldown import cx_kpi_subtotals, subscriber_cx_profile
-from linepulse.plans.mart.incremental import mart_incremental_complaints
-from linepulse.plans.mart.snapshots import mart_backfill, snapshot_aligned_rollup
-from linepulse.plans.models.anomalies import network_anomaly_detection
-from linepulse.plans.models.churn import (
-    churn_driver_odds,
-    churn_propensity_scores,
-    complaint_effect_on_churn,
-    technical_complaint_risk,
-)
-from linepulse.plans.models.forecast import site_complaint_forecast
-from linepulse.plans.models.root_causes import kpi_change_root_causes
-from linepulse.plans.models.throughput import missing_throughput_estimates, site_device_effects
-from linepulse.plans.models.usage import subscriber_usage_clusters
-from linepulse.plans.quality.audits import (
-    join_fanout_audit,
-    kpi_value_profile,
-    mart_reconciliation,
-    snapshot_date_audit,
-)
-from linepulse.plans.quality.key_reports import (
-    duplicate_key_report,
-    orphan_key_report,
-    source_coverage_patterns,
-    unaccepted_value_report,
-)
-from linepulse.plans.quality.quarantine import source_row_quarantine
-from linepulse.plans.quality.rules import rule_driven_checks
-from linepulse.plans.quality.suites import declared_data_checks, model_key_tests
-from linepulse.plans.sites.mobility import (
-    site_catchment_areas,
-    site_commute_flows,
-    site_daypart_load,
-    site_fallback_resolution,
-    site_importance_rank,
-)
-from linepulse.plans.sites.scorecards import (
-    revenue_at_risk,
-    site_period_change,
-    site_scorecard,
-    site_throughput_percentiles,
-    worst_sites_per_segment,
-)
-from linepulse.plans.sketches.activity import (
-    approx_frequent_reporters,
-    approx_rolling_active_lines,
-    approx_throughput_quantiles,
-    approx_weekly_site_reach,
-)
-from linepulse.streaming.care import (
-    stream_complaints_after_drops,
-    stream_poor_voice_alerts,
-    stream_rolling_complaints,
-    stream_technical_complainants,
-)
-from linepulse.streaming.network import (
-    stream_feed_checks,
-    stream_latest_network_snapshot,
-    stream_mart_refresh,
-    stream_site_network_kpis,
-    stream_voice_data_alignment,
-)
+from linepulse.plans.complaints import evidence, tickets
+from linepulse.plans.customers import experience, usage
+from linepulse.plans.history import alignment, subscribers, upserts
+from linepulse.plans.ingest import daily_run, gated_publish, inspection, layers, load, restart
+from linepulse.plans.mart import build, drilldown, incremental, snapshots
+from linepulse.plans.models import anomalies, churn, clusters, forecast, root_causes, throughput
+from linepulse.plans.quality import audits, key_reports, quarantine, rules, suites
+from linepulse.plans.sites import mobility, scorecards
+from linepulse.plans.sketches import activity
+from linepulse.streaming import care, network
 
+# Each takes a session and the folder of input tables, and returns a DataFrame.
 JOBS = {
     job.__name__: job
     for job in (
-        raw_load_full_refresh,
-        staging_layer_build,
-        cx_kpi_rollup,
-        model_key_tests,
-        declared_data_checks,
-        csv_to_mart_run,
-        daily_run_stage_status,
-        daily_run_restart,
-        source_csv_export,
-        mart_preview,
-        landing_schema_inference,
-        landing_header_drift,
-        landing_rejected_lines,
-        gated_mart_publish,
-        source_row_quarantine,
-        cx_kpi_rollup_validated,
-        rule_driven_checks,
-        mart_reconciliation,
-        duplicate_key_report,
-        unaccepted_value_report,
-        orphan_key_report,
-        join_fanout_audit,
-        source_coverage_patterns,
-        snapshot_date_audit,
-        kpi_value_profile,
-        kpi_distribution_drift,
-        subscriber_cx_profile,
-        site_fallback_resolution,
-        tenure_bucket_kpis,
-        complaint_window_counts,
-        traffic_gb_by_device,
-        snapshot_aligned_rollup,
-        snapshot_asof_alignment,
-        cx_kpi_subtotals,
-        mart_backfill,
-        mart_incremental_complaints,
-        site_period_change,
-        subscriber_current_upsert,
-        subscriber_attribute_versions,
-        subscriber_base_movement,
-        daily_traffic_restatement,
-        site_scorecard,
-        worst_sites_per_segment,
-        churn_lift_by_complaint,
-        churn_by_drop_decile,
-        cohort_retention,
-        revenue_at_risk,
-        data_traffic_concentration,
-        kpi_correlations,
-        subscriber_experience_index,
-        site_throughput_percentiles,
-        complaint_episodes,
-        rolling_complainants_by_site,
-        site_complaint_spikes,
-        voice_quality_at_complaint,
-        throughput_around_complaint,
-        site_daypart_load,
-        site_commute_flows,
-        stream_site_network_kpis,
-        stream_rolling_complaints,
-        stream_technical_complainants,
-        stream_latest_network_snapshot,
-        stream_voice_data_alignment,
-        stream_complaints_after_drops,
-        stream_poor_voice_alerts,
-        stream_feed_checks,
-        stream_mart_refresh,
-        approx_weekly_site_reach,
-        approx_rolling_active_lines,
-        approx_throughput_quantiles,
-        approx_frequent_reporters,
-        stratified_survey_sample,
-        site_catchment_areas,
-        site_importance_rank,
-        site_device_effects,
-        churn_driver_odds,
-        churn_propensity_scores,
-        technical_complaint_risk,
-        subscriber_usage_clusters,
-        missing_throughput_estimates,
-        site_complaint_forecast,
-        network_anomaly_detection,
-        kpi_change_root_causes,
-        complaint_effect_on_churn,
+        load.raw_load_full_refresh,
+        layers.staging_layer_build,
+        layers.source_csv_export,
+        daily_run.csv_to_mart_run,
+        daily_run.daily_run_stage_status,
+        restart.daily_run_restart,
+        gated_publish.gated_mart_publish,
+        inspection.landing_schema_inference,
+        inspection.landing_header_drift,
+        inspection.landing_rejected_lines,
+        build.cx_kpi_rollup,
+        build.cx_kpi_rollup_validated,
+        build.mart_preview,
+        drilldown.subscriber_cx_profile,
+        drilldown.cx_kpi_subtotals,
+        snapshots.snapshot_aligned_rollup,
+        snapshots.mart_backfill,
+        incremental.mart_incremental_complaints,
+        suites.model_key_tests,
+        suites.declared_data_checks,
+        rules.rule_driven_checks,
+        quarantine.source_row_quarantine,
+        key_reports.duplicate_key_report,
+        key_reports.unaccepted_value_report,
+        key_reports.orphan_key_report,
+        key_reports.source_coverage_patterns,
+        audits.mart_reconciliation,
+        audits.join_fanout_audit,
+        audits.snapshot_date_audit,
+        audits.kpi_value_profile,
+        alignment.snapshot_asof_alignment,
+        subscribers.subscriber_attribute_versions,
+        subscribers.subscriber_base_movement,
+        subscribers.cohort_retention,
+        subscribers.kpi_distribution_drift,
+        upserts.subscriber_current_upsert,
+        upserts.daily_traffic_restatement,
+        scorecards.site_scorecard,
+        scorecards.worst_sites_per_segment,
+        scorecards.revenue_at_risk,
+        scorecards.site_throughput_percentiles,
+        scorecards.site_period_change,
+        mobility.site_fallback_resolution,
+        mobility.site_daypart_load,
+        mobility.site_commute_flows,
+        mobility.site_catchment_areas,
+        mobility.site_importance_rank,
+        usage.tenure_bucket_kpis,
+        usage.traffic_gb_by_device,
+        usage.data_traffic_concentration,
+        usage.stratified_survey_sample,
+        experience.churn_lift_by_complaint,
+        experience.churn_by_drop_decile,
+        experience.kpi_correlations,
+        experience.subscriber_experience_index,
+        tickets.complaint_window_counts,
+        tickets.complaint_episodes,
+        tickets.rolling_complainants_by_site,
+        tickets.site_complaint_spikes,
+        evidence.voice_quality_at_complaint,
+        evidence.throughput_around_complaint,
+        activity.approx_weekly_site_reach,
+        activity.approx_rolling_active_lines,
+        activity.approx_throughput_quantiles,
+        activity.approx_frequent_reporters,
+        churn.churn_driver_odds,
+        churn.churn_propensity_scores,
+        churn.technical_complaint_risk,
+        churn.complaint_effect_on_churn,
+        clusters.subscriber_usage_clusters,
+        throughput.site_device_effects,
+        throughput.missing_throughput_estimates,
+        forecast.site_complaint_forecast,
+        anomalies.network_anomaly_detection,
+        root_causes.kpi_change_root_causes,
+        network.stream_site_network_kpis,
+        network.stream_latest_network_snapshot,
+        network.stream_voice_data_alignment,
+        network.stream_feed_checks,
+        network.stream_mart_refresh,
+        care.stream_rolling_complaints,
+        care.stream_technical_complainants,
+        care.stream_complaints_after_drops,
+        care.stream_poor_voice_alerts,
+    )
+}
+
+# The streaming jobs by the name of the table that they keep current.
+STREAMS = {
+    stream.name: stream
+    for stream in (
+        network.SiteNetworkKpis,
+        network.LatestVoiceSnapshot,
+        network.VoiceDataAlignment,
+        network.FeedChecks,
+        network.MartRefresh,
+        care.RollingComplaints,
+        care.TechnicalComplainants,
+        care.ComplaintsAfterDrops,
+        care.PoorVoiceAlerts,
     )
 }

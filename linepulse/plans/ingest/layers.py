@@ -40,6 +40,18 @@ def stage_in_place(warehouse: Warehouse, data_dir: str) -> dict[str, DataFrame]:
     return create_staging_views(warehouse)
 
 
+def published_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Everything that earlier runs left in a warehouse, by full name, with the staging views over its sources."""
+    stored = warehouse.published()
+    tables = {warehouse.name(*table): warehouse.table(*table).read() for table in stored}
+    if all((RAW, name) in stored for name in SOURCES):
+        for name in SOURCES:
+            warehouse.register(RAW, name)
+        for name, view in create_staging_views(warehouse).items():
+            tables[warehouse.name(STAGING, SOURCES[name].view)] = view
+    return tables
+
+
 def staging_layer_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the six sources, publish their staging views and describe each column of each view."""
     warehouse = Warehouse(spark, warehouse_dir)

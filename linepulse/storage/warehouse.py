@@ -53,6 +53,11 @@ class Warehouse:
             self._tables[layer, table] = StoredTable(self.spark, self.path(layer, table), partition)
         return self._tables[layer, table]
 
+    def published(self) -> list[tuple[str, str]]:
+        """The layer and name of every table that has been published here, by this application or an earlier one."""
+        tables = ((layer, table) for layer in LAYERS for table in Folder(self.spark, self.path(layer)).names())
+        return [table for table in tables if self.table(*table).current]
+
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.name(layer, table))
 
@@ -86,20 +91,6 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
             self.spark.sql(f"CREATE TABLE {name} ({columns.toDDL()}) USING parquet LOCATION {_quoted(path)}")
 
-    def attach_divided(self, layer: str, table: str, schema: str, partition: str) -> str:
-        """Declare a table that Spark itself divides by the column `partition`, and return its name."""
-        name = self.create_namespace(layer, table)
-        folder = Folder(self.spark, self.path(layer, table))
-        folder.create()
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(
-            f"CREATE TABLE {name} ({schema}) USING parquet "
-            f"PARTITIONED BY ({partition}) LOCATION {_quoted(folder.path)}"
-        )
-        if folder.names():
-            self.spark.catalog.recoverPartitions(name)
-        return name
-
     def create_view(self, layer: str, view: str, query: str, comment: str) -> None:
         name = self.create_namespace(layer, view)
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {_quoted(comment)} AS {query}")
@@ -113,7 +104,10 @@ class Warehouse:
         return f"{namespace}.{table}"
 
     def _catalog_columns(self, name: str) -> list[tuple[str, str]] | None:
-        """The columns that the catalog has for a table, read without touching the table's files."""
+        """The columns that the catalog has for a table that is to be replaced, read without touching its files."""
         if not self.spark.catalog.tableExists(name):
             return None
+        # Dropping a managed table deletes its files, and those are someone else's.
+        if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise FileExistsError(f"{name} is a managed table or a view; give this layer another namespace")
         return [(row.col_name, row.data_type) for row in self.spark.sql(f"DESCRIBE TABLE {name}").collect()]

@@ -51,10 +51,14 @@ def start_batches(
 
 
 class StreamJob(ABC):
-    """A job that keeps the stored table `marts.<name>` current."""
+    """A job that keeps the stored table `marts.<name>` current.
+
+    One that `reads_tables` besides its feeds takes their folder after the warehouse.
+    """
 
     name: ClassVar[str]
     feeds: ClassVar[tuple[str, ...]]
+    reads_tables: ClassVar[bool] = False
     output_mode: ClassVar[str] = "append"
 
     def __init__(self, warehouse: Warehouse, partition: Column | None = None):

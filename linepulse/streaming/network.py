@@ -24,6 +24,7 @@ class SiteNetworkKpis(StreamJob):
 
     name = "site_network_kpis"
     feeds = ("network_data_history",)
+    reads_tables = True
 
     def __init__(self, warehouse: Warehouse, data_dir: str):
         super().__init__(warehouse, F.col("dt"))
@@ -100,6 +101,7 @@ class FeedChecks(StreamJob):
 
     name = "feed_checks"
     feeds = ("network_data_history",)
+    reads_tables = True
     TALLIES = ("null_key_rows", "orphan_rows", "negative_rows", "late_rows")
 
     def __init__(self, warehouse: Warehouse, data_dir: str):
@@ -150,6 +152,7 @@ class MartRefresh(StreamJob):
 
     name = "mart_cx_kpi_rollup_live"
     feeds = ("network_data_history",)
+    reads_tables = True
 
     def __init__(self, warehouse: Warehouse, data_dir: str):
         super().__init__(warehouse, LiveMart.partition())

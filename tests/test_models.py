@@ -19,7 +19,7 @@ from linepulse.plans.models.churn import (
 from linepulse.plans.models.forecast import network_week, site_complaint_forecast
 from linepulse.plans.models.root_causes import kpi_change_root_causes
 from linepulse.plans.models.throughput import missing_throughput_estimates, site_device_effects
-from linepulse.plans.models.usage import subscriber_usage_clusters
+from linepulse.plans.models.clusters import subscriber_usage_clusters
 from tests.comparison import assert_same_rows, sql_frame
 from tests.datasets import awkward_tables, days_before_end, write_tables
 
