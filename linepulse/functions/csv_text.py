@@ -2,7 +2,7 @@
 
 Spark's CSV reader forgives stray quotes and reads values such as ' 12', 'NaN' or '1d' as numbers, and it
 can't say which field was wrong. A load that must reject exactly the bad lines needs these instead. Each
-function takes and returns SQL text, since the loader combines a few hundred of them in one projection.
+function takes and returns SQL text, since the loader combines many of them in one projection.
 """
 
 from __future__ import annotations

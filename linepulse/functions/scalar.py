@@ -39,8 +39,3 @@ def non_negative(name: str) -> Column:
 def valid_ratio(name: str) -> Column:
     """The column where it lies in 0 to 1, else null."""
     return F.expr(f"CASE WHEN {name} BETWEEN 0 AND 1 THEN {name} END")
-
-
-def hash_bucket(name: str, buckets: int) -> Column:
-    """A stable bucket number for a key, independent of the hash that Spark shuffles by."""
-    return F.pmod(F.xxhash64(name), F.lit(buckets))

@@ -71,12 +71,13 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     to, the remaining passes are plain, so the loop always ends.
     """
     links = materialize(_links(nodes, edges, damping))
+    keys = ["node"] if links.where("shards > 1").isEmpty() else ["node", "shard"]
     state = links.where("stays").selectExpr("target AS node", "shards", "0D AS mass", "1D AS residual")
     names = [f"residual_{step}" for step in range(STEPS_PER_PASS + 1)]
     plain_mix = np.eye(len(names))[-1]
     extrapolate, promised = True, float("inf")
     while True:
-        steps = materialize(_power_steps(state, links, names))
+        steps = materialize(_power_steps(state, links, keys, names))
         first_total, last_largest = steps.agg(F.sum(F.abs(names[0])), F.max(F.abs(names[-1]))).first()
         if first_total is None or last_largest <= tolerance:
             masses = _mix(steps, names, plain_mix)
@@ -109,14 +110,17 @@ def _links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     return union_all([moving, staying])
 
 
-def _power_steps(state: DataFrame, links: DataFrame, names: list[str]) -> DataFrame:
-    """Send the residual along the edges repeatedly, keeping each step's result as a column."""
+def _power_steps(state: DataFrame, links: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
+    """Send the residual along the edges repeatedly, keeping each step's result as a column.
+
+    Unless some node has several shards, each step's sums already lie where the next join needs them.
+    """
     state = state.withColumnRenamed("residual", names[0])
     for step, name in enumerate(names[1:], start=1):
         kept = ["mass", *names[:step]]
         state = (
             state.selectExpr("node", "explode(sequence(0, shards - 1)) AS shard", *kept)
-            .join(links, ["node", "shard"])
+            .join(links.hint("merge"), keys)
             .groupBy(F.col("target").alias("node"))
             .agg(
                 F.expr("max(shards) AS shards"),

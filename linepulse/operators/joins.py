@@ -16,9 +16,9 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def left_star_join(base: DataFrame, sides: Iterable[DataFrame], key: str) -> DataFrame:
-    """Left-join every side onto `base`. Sides that were reduced by `key` need no further shuffle."""
-    return reduce(lambda joined, side: joined.join(side, key, "left"), sides, base)
+def left_star_join(base: DataFrame, sides: Iterable[DataFrame], *keys: str) -> DataFrame:
+    """Left-join every side onto `base`. Sides that were reduced by `keys` need no further shuffle."""
+    return reduce(lambda joined, side: joined.join(side, list(keys), "left"), sides, base)
 
 
 def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

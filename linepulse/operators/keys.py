@@ -12,23 +12,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def key_agreement(rows: DataFrame, key: str) -> DataFrame:
+def key_agreement(rows: DataFrame, *keys: str) -> DataFrame:
     """Per non-null key: one of its rows, its `row_count`, and whether all its rows `agree`.
 
     Rows agree exactly when the smallest equals the largest, with null equal to null.
     """
-    values = F.struct(*(name for name in rows.columns if name != key))
+    values = F.struct(*(name for name in rows.columns if name not in keys))
     return (
-        rows.where(f"{key} IS NOT NULL")
-        .groupBy(key)
+        rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+        .groupBy(*keys)
         .agg(F.min(values).alias("lowest"), F.max(values).alias("highest"), F.count("*").alias("row_count"))
-        .selectExpr(key, "lowest.*", "row_count", "lowest = highest AS agree")
+        .selectExpr(*keys, "lowest.*", "row_count", "lowest = highest AS agree")
     )
 
 
-def one_row_per_key(rows: DataFrame, key: str) -> DataFrame:
+def one_row_per_key(rows: DataFrame, *keys: str) -> DataFrame:
     """Keep each key's row once. Null keys go, and so do keys whose rows differ: none can be trusted."""
-    return key_agreement(rows, key).where("agree").drop("row_count", "agree")
+    return key_agreement(rows, *keys).where("agree").drop("row_count", "agree")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -27,10 +27,15 @@ def weighted_sum(factors: Iterable[float], columns: Sequence[str]) -> Column:
 
 def standardizers(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     """For each column, the SQL that gives it mean 0 and variance 1 over `rows`; a constant becomes 0."""
-    moments = (f"struct(avg({name}), stddev_pop({name}), min({name}) < max({name}))" for name in columns)
-    return {
-        name: f"({name} - {mean!r}D) / {spread!r}D" if varies and spread else "0D"
-        for name, (mean, spread, varies) in zip(columns, rows.selectExpr(*moments).first())
+    moments = (
+        rows.select(F.posexplode(F.array(*columns)).alias("place", "value"))
+        .groupBy("place")
+        .agg(F.avg("value"), F.stddev_pop("value"), F.min("value") < F.max("value"))
+    )
+    return dict.fromkeys(columns, "0D") | {
+        columns[place]: f"({columns[place]} - {mean!r}D) * {1 / spread!r}D"
+        for place, mean, spread, varies in moments.collect()
+        if varies and spread
     }
 
 

@@ -9,22 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linepulse.functions.scalar import hash_bucket
 from linepulse.functions.telecom import kbit_to_gb
-from linepulse.plans.lines import HAS_LINE_AND_DAY, valid_records
+from linepulse.plans.lines import HAS_LINE_AND_DAY, NUMBER_BLOCK, valid_records
 from linepulse.session import side_by_side
 from linepulse.sources.registry import KEY, SUBSCRIBERS
 from linepulse.sources.tables import read_table
-from linepulse.storage.scratch import materialize
+from linepulse.storage.scratch import divide, materialize
 from linepulse.storage.table import StoredTable
 from linepulse.storage.warehouse import MARTS, QUALITY, Warehouse
 
-LINE_BUCKETS = 16
+ARRIVAL_MONTH = "trunc(date(loaded_at), 'month')"
 
 
 def set_aside_keyless(warehouse: Warehouse, table: str, records: DataFrame) -> None:
     """Keep the records that lack a line or a day in `quality.<table>_set_aside`, each once."""
-    set_aside = warehouse.table(QUALITY, f"{table}_set_aside", F.trunc(F.to_date("loaded_at"), "month"))
+    set_aside = warehouse.table(QUALITY, f"{table}_set_aside", ARRIVAL_MONTH)
     set_aside.upsert(records.where(f"NOT ({HAS_LINE_AND_DAY})"), lambda rows: rows.distinct())
 
 
@@ -35,7 +34,7 @@ class CurrentSubscribers:
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self.table = warehouse.table(MARTS, self.NAME, hash_bucket(KEY, LINE_BUCKETS))
+        self.table = warehouse.table(MARTS, self.NAME, NUMBER_BLOCK)
 
     def apply(self, records: DataFrame) -> None:
         keyed = records.where(HAS_LINE_AND_DAY).selectExpr(*SUBSCRIBERS.columns, "record_id", "dt AS first_dt")
@@ -63,11 +62,7 @@ def subscriber_current_upsert(spark: SparkSession, data_dir: str, warehouse_dir:
     """
     history = read_table(spark, data_dir, "subscriber_history")
     current = CurrentSubscribers(Warehouse(spark, warehouse_dir))
-    months = sorted(row[0] for row in history.select(F.trunc(F.to_date("loaded_at"), "month")).distinct().collect())
-    batches = [
-        history.where(f"loaded_at >= TIMESTAMP_NTZ '{month}' AND loaded_at < TIMESTAMP_NTZ '{month}' + INTERVAL 1 MONTH")
-        for month in months
-    ] or [history]
+    batches = divide(history, ARRIVAL_MONTH) or [history]
     for batch in [*batches, batches[0]]:
         current.apply(batch)
     return current.table.read()
@@ -80,7 +75,7 @@ def daily_traffic_restatement(spark: SparkSession, data_dir: str, warehouse_dir:
     """
     records = read_table(spark, data_dir, "network_data_history").where(HAS_LINE_AND_DAY)
     on_time = F.datediff(F.to_date("loaded_at"), "dt") <= 1
-    daily = Warehouse(spark, warehouse_dir).table(MARTS, "network_data_daily", F.col("dt"))
+    daily = Warehouse(spark, warehouse_dir).table(MARTS, "network_data_daily", "dt")
     daily.overwrite(valid_records(records.where(on_time)))
     first = daily.read()
     winners = merge_corrections(daily, records.where(~on_time))

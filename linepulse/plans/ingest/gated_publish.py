@@ -12,6 +12,7 @@ from linepulse.plans.ingest.load import delivery, draft_raw_tables, run_dates
 from linepulse.plans.mart.rollup import MART, kpi_rollup
 from linepulse.plans.quality.suites import ALL_CHECKS, check_report, models_by_name
 from linepulse.session import side_by_side
+from linepulse.sources.landing import file_layouts
 from linepulse.sources.registry import SOURCES
 from linepulse.sources.tables import read_table, status_rows
 from linepulse.storage.table import Version
@@ -36,7 +37,7 @@ def prepare_candidate(warehouse: Warehouse, lines: DataFrame, run_date: date) ->
     """Load one delivery, build its mart and store its check report, all in that day's own section."""
     spark = warehouse.spark
     section = warehouse.section(f"{run_date:%Y%m%d}")
-    drafts = draft_raw_tables(section, lines)
+    drafts = draft_raw_tables(section, lines, file_layouts(lines))
     sources = {name: drafts[name].read(spark) for name in SOURCES}
     mart = section.table(MARTS, MART).draft(kpi_rollup(sources))
     results = run_checks(ALL_CHECKS, models_by_name(sources, mart.read(spark)))

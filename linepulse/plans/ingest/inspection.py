@@ -13,7 +13,8 @@ from linepulse.sources.tables import read_table
 from linepulse.storage.scratch import materialize
 from linepulse.storage.warehouse import QUALITY, Warehouse
 
-INFERRED_TYPES = ("bigint", "double", "date")
+# The types that can be inferred, in the order of preference, each with a bit of its own.
+TYPE_BITS = {"bigint": 1, "double": 2, "date": 4}
 
 
 def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,16 +22,15 @@ def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "landing_lines")
     headers = materialize(landing.headers(lines))
     values = (
-        landing.data_lines(lines)
-        .join(headers.selectExpr("file_name", "size(header) AS width"), "file_name")
+        landing.data_lines(lines, headers.selectExpr("file_name", "size(header) AS width"))
         .selectExpr("file_name", "posexplode(if(array_size(fields) = width, fields, NULL)) AS (index, field)")
         .where("field <> ''")
     )
-    fitting = values.groupBy("file_name", "index").agg(
-        F.count("*").alias("filled"),
-        *(F.expr(f"count({typed_value('field', kind)}) AS fits_{kind}") for kind in INFERRED_TYPES),
-    )
-    inferred = first_match([(F.expr(f"fits_{kind} = filled"), kind) for kind in INFERRED_TYPES], "string")
+    # A whole number is a double too, so the first type that fits settles all three.
+    implied = TYPE_BITS | {"bigint": TYPE_BITS["bigint"] | TYPE_BITS["double"]}
+    possible = first_match([(F.isnotnull(F.expr(typed_value("field", t))), bits) for t, bits in implied.items()], 0)
+    fitting = values.groupBy("file_name", "index").agg(F.count("*").alias("filled"), F.bit_and(possible).alias("bits"))
+    inferred = first_match([(F.expr(f"bits & {bit} > 0"), kind) for kind, bit in TYPE_BITS.items()], "string")
     return (
         headers.selectExpr("file_name", "posexplode(header) AS (index, column_name)")
         .join(fitting, ["file_name", "index"], "left")
@@ -75,7 +75,8 @@ def landing_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_rejected_lines(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Quarantine, by run date, every delivered line that can't be loaded, with its position and reason."""
-    parsed = landing.parse_lines(read_table(spark, data_dir, "landing_lines"))
-    quarantine = Warehouse(spark, warehouse_dir).table(QUALITY, landing.REJECTED, F.col("run_date"))
+    lines = read_table(spark, data_dir, "landing_lines")
+    parsed = landing.routed_lines(lines, landing.file_layouts(lines))
+    quarantine = Warehouse(spark, warehouse_dir).table(QUALITY, landing.REJECTED, "run_date")
     quarantine.overwrite(parsed.where("reason IS NOT NULL").select(*landing.REJECTED_COLUMNS))
     return quarantine.read()

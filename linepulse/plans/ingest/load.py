@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linepulse.operators.joins import union_all
 from linepulse.session import side_by_side
-from linepulse.sources.landing import REJECTED, REJECTED_SCHEMA, parse_lines, routed
+from linepulse.sources.landing import REJECTED, REJECTED_SCHEMA, file_layouts, routed_lines
 from linepulse.sources.registry import SOURCES
 from linepulse.sources.tables import read_table, status_rows
 from linepulse.storage.files import Folder, OwnFolder
@@ -38,12 +38,12 @@ def latest_delivery(spark: SparkSession, data_dir: str) -> tuple[date | None, Da
 
 
 def draft_raw_tables(
-    warehouse: Warehouse, lines: DataFrame, sources: Collection[str] = tuple(SOURCES)
+    warehouse: Warehouse, lines: DataFrame, layouts: DataFrame, sources: Collection[str] = tuple(SOURCES)
 ) -> dict[str, Version]:
     """Write the typed rows of `sources` and their rejected lines in one pass, without publishing them."""
     spark = warehouse.spark
     path = f"{OwnFolder(spark, warehouse.path('loads'), 'load').path}/rows"
-    routed(parse_lines(lines, sources)).write.partitionBy("destination").parquet(path)
+    routed_lines(lines, layouts, sources).write.partitionBy("destination").parquet(path)
     drafts = {}
     for name, schema in ({name: SOURCES[name].schema for name in sources} | {REJECTED: REJECTED_SCHEMA}).items():
         folder = Folder(spark, f"{path}/destination={name}")
@@ -60,7 +60,7 @@ def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
 
 def load_delivery(warehouse: Warehouse, lines: DataFrame) -> dict[str, int]:
     """Replace the six raw tables and `raw.rejected_lines`, and count each source as it is then stored."""
-    drafts = draft_raw_tables(warehouse, lines)
+    drafts = draft_raw_tables(warehouse, lines, file_layouts(lines))
     side_by_side(warehouse.spark, lambda name: warehouse.publish(RAW, name, drafts[name]), drafts)
     loaded = row_counts({name: warehouse.read(RAW, name) for name in SOURCES})
     for name, rows in loaded.items():

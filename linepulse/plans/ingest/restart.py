@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linepulse.plans.ingest.layers import create_staging_views
 from linepulse.plans.ingest.load import draft_raw_tables, latest_delivery, row_counts
 from linepulse.plans.mart.rollup import MART, kpi_rollup
-from linepulse.sources.landing import REJECTED
+from linepulse.sources.landing import REJECTED, file_layouts
 from linepulse.sources.registry import SOURCES
 from linepulse.sources.tables import status_rows
 from linepulse.storage.table import Version
@@ -45,11 +46,12 @@ def resume_run(
     """
     finished = finished_tables(warehouse, run_date)
     attempt = max(finished.values(), default=0) + 1
+    layouts = cache(lambda: file_layouts(lines))
     for layer, table in RUN_TABLES:
         if (layer, table) in finished:
             warehouse.register(layer, table)
             continue
-        drafts = _draft(warehouse, lines, table)
+        drafts = _draft_mart(warehouse) if table == MART else _draft_source(warehouse, lines, layouts(), table)
         if should_stop(table):
             return False
         for name, draft in drafts.items():
@@ -80,9 +82,11 @@ def daily_run_restart(
     )
 
 
-def _draft(warehouse: Warehouse, lines: DataFrame, table: str) -> dict[str, Version]:
-    """What finishing `table` publishes, with the table itself last."""
-    if table == MART:
-        return {MART: warehouse.table(MARTS, MART).draft(kpi_rollup(create_staging_views(warehouse)))}
-    drafts = draft_raw_tables(warehouse, lines, [table])
-    return {f"{table}_{REJECTED}": drafts[REJECTED], table: drafts[table]}
+def _draft_source(warehouse: Warehouse, lines: DataFrame, layouts: DataFrame, source: str) -> dict[str, Version]:
+    """A source's rejected lines and then its rows, whose publication marks it as finished."""
+    drafts = draft_raw_tables(warehouse, lines, layouts, [source])
+    return {f"{source}_{REJECTED}": drafts[REJECTED], source: drafts[source]}
+
+
+def _draft_mart(warehouse: Warehouse) -> dict[str, Version]:
+    return {MART: warehouse.table(MARTS, MART).draft(kpi_rollup(create_staging_views(warehouse)))}

@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linepulse.functions.scalar import hash_bucket
 from linepulse.operators.joins import join_matching_nulls
 from linepulse.plans.mart.rollup import MART, MART_KEYS, line_facts, roll_up, summarise
 from linepulse.sources.registry import KEY
@@ -17,7 +16,8 @@ from linepulse.storage.scratch import materialize
 from linepulse.storage.table import StoredTable
 from linepulse.storage.warehouse import MARTS, STATE, Warehouse
 
-SITE_BUCKETS = 16
+# How the table that holds a live mart is divided.
+SITE_BUCKET = "pmod(xxhash64(site_id), 16)"
 
 # A line never leaves its cell; tickets only move it between the cell's two complaint classes.
 CELL = tuple(key for key in MART_KEYS if key != "sr_classification")
@@ -38,11 +38,6 @@ class LiveMart:
         if facts.current is None:
             facts.overwrite(line_facts({name: rows for name, rows in sources.items() if name != live_source}))
 
-    @staticmethod
-    def partition() -> Column:
-        """How the table that holds the mart must be divided."""
-        return hash_bucket("site_id", SITE_BUCKETS)
-
     def read(self) -> DataFrame:
         return self._mart.read()
 
@@ -65,7 +60,7 @@ class TicketMerger:
 
     def __init__(self, warehouse: Warehouse, sources: Mapping[str, DataFrame]):
         name = f"{MART}_merged"
-        mart = warehouse.table(MARTS, name, LiveMart.partition())
+        mart = warehouse.table(MARTS, name, SITE_BUCKET)
         self.mart = LiveMart(mart, warehouse.table(STATE, f"{name}_line_facts"), sources, "complaints")
         self._known = warehouse.table(STATE, f"{name}_complainants")
 

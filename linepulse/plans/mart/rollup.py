@@ -9,7 +9,7 @@ then has one row per mart group, which also turns the three distinct counts into
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -46,25 +46,27 @@ METRICS = (
 )
 
 
-def kpi_rollup(sources: Mapping[str, DataFrame], unique_keys: bool = False) -> DataFrame:
-    """The mart over the six sources, by name.
+def kpi_rollup(sources: Mapping[str, DataFrame], unique_keys: bool = False, per: Sequence[str] = ()) -> DataFrame:
+    """The mart over the six sources, by name, or one mart `per` value of columns that all of them have.
 
     Pass `unique_keys` only when every source but complaints is known to hold each line once; the per-line
     aggregations are then skipped.
     """
-    return roll_up(line_facts(sources, unique_keys))
+    return roll_up(line_facts(sources, unique_keys, per), per)
 
 
-def line_facts(sources: Mapping[str, DataFrame], unique_keys: bool = False) -> DataFrame:
-    """The joined summaries of subscribers and whichever other sources are given."""
-    summaries = {name: summarise(name, rows, unique_keys) for name, rows in sources.items()}
-    return left_star_join(summaries.pop("subscribers"), summaries.values(), KEY)
+def line_facts(sources: Mapping[str, DataFrame], unique_keys: bool = False, per: Sequence[str] = ()) -> DataFrame:
+    """The joined summaries of subscribers, their locations and whichever other sources are given."""
+    summaries = {name: summarise(name, rows, unique_keys, per) for name, rows in sources.items()}
+    base, sites = summaries.pop("subscribers"), summaries.pop("device_location")
+    # Only the sites can have several rows for a line, so they come last.
+    return left_star_join(base, [*summaries.values(), sites], KEY, *per)
 
 
-def summarise(source: str, rows: DataFrame, unique_keys: bool = False) -> DataFrame:
+def summarise(source: str, rows: DataFrame, unique_keys: bool = False, per: Sequence[str] = ()) -> DataFrame:
     """A source's share of the mart, with one row per line and value of the mart keys that it supplies."""
     if source == "complaints":
-        complainants = rows.where(is_technical()).select(KEY).distinct()
+        complainants = rows.where(is_technical()).select(KEY, *per).distinct()
         return complainants.withColumn("sr_classification", F.lit(TECHNICAL))
     parts = {f"{source}_rows": "1L"}
     for metric in METRICS:
@@ -72,15 +74,15 @@ def summarise(source: str, rows: DataFrame, unique_keys: bool = False) -> DataFr
             parts[f"{metric.column}_sum"] = metric.column
             if metric.kind == "mean":
                 parts[f"{metric.column}_count"] = f"nvl2({metric.column}, 1L, 0L)"
-    keys = [KEY, *_mart_keys_from(source)]
+    keys = [KEY, *per, *_mart_keys_from(source)]
     if unique_keys:
         return rows.select(*keys, *(F.expr(f"{part} AS {name}") for name, part in parts.items()))
     return rows.groupBy(*keys).agg(*(F.expr(f"sum({part}) AS {name}") for name, part in parts.items()))
 
 
-def roll_up(facts: DataFrame) -> DataFrame:
+def roll_up(facts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Group the joined summaries of all six sources into mart rows."""
-    return facts.groupBy(*MART_KEYS).agg(
+    return facts.groupBy(*per, *MART_KEYS).agg(
         F.count(KEY).alias("total_subs"),
         F.count("sr_classification").alias("total_technical_complaints"),
         F.count("churn_label_rows").alias("total_churned_users"),

@@ -3,48 +3,63 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linepulse.operators.joins import union_all
-from linepulse.plans.lines import Lines, snapshot_on
+from linepulse.operators.keys import latest_per_key, one_row_per_key
+from linepulse.plans.lines import Lines
 from linepulse.plans.mart.rollup import MART, kpi_rollup
-from linepulse.report_dates import DEFAULT_END_DATE, ReportDates
+from linepulse.report_dates import BASE_LAG_DAYS, CHURN_LAG_DAYS, COMPLAINT_WINDOW_DAYS, DEFAULT_END_DATE, ReportDates
 from linepulse.sources.registry import KEY
 from linepulse.storage.table import StoredTable
 from linepulse.storage.warehouse import MARTS, Warehouse
 
 
-def aligned_rollup(lines: Lines, end_date: date) -> DataFrame:
-    """The mart with each source taken on its own as-of day; the date filters reach the scans."""
-    dates = ReportDates(end_date)
+def aligned_rollups(lines: Lines, end_dates: Sequence[date]) -> DataFrame:
+    """The mart for each `end_date`, with every source taken on its own as-of day.
+
+    Each source is read once, however many dates there are, and the date filters reach the scans.
+    """
+    days = sorted(set(end_dates))
+
+    def taken(table: str, lag_days: int) -> DataFrame:
+        as_of = F.col("dt").isin([day - timedelta(days=lag_days) for day in days])
+        return lines.table(table).where(F.isnotnull(KEY) & as_of).withColumn("end_date", F.date_add("dt", lag_days))
+
+    def snapshots(history: str, lag_days: int) -> DataFrame:
+        return latest_per_key(taken(history, lag_days), [KEY, "end_date"], ["record_id"])
+
+    def for_each_report(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("end_date", F.explode(F.lit(days)))
+
+    earliest_ticket, _ = ReportDates(days[0]).complaint_window
+    tickets = for_each_report(lines.table("complaints").where(F.col("dt").between(earliest_ticket, days[-1])))
     sources = {
-        "subscribers": snapshot_on(lines.table("subscriber_history"), dates.base),
-        "device_location": lines.locations(),
-        "network_voice": snapshot_on(lines.table("network_voice_history"), dates.network),
-        "network_data": snapshot_on(lines.table("network_data_history"), dates.network),
-        "complaints": lines.table("complaints").where(F.col("dt").between(*dates.complaint_window)),
-        "churn_label": lines.table("churn_label").where(F.col("dt") == dates.churn).select(KEY).distinct(),
+        "subscribers": snapshots("subscriber_history", BASE_LAG_DAYS),
+        "device_location": one_row_per_key(for_each_report(lines.table("device_location")), KEY, "end_date"),
+        "network_voice": snapshots("network_voice_history", 0),
+        "network_data": snapshots("network_data_history", 0),
+        "complaints": tickets.where(F.datediff("end_date", "dt").between(0, COMPLAINT_WINDOW_DAYS)),
+        "churn_label": taken("churn_label", CHURN_LAG_DAYS).select(KEY, "end_date").distinct(),
     }
-    return kpi_rollup(sources, unique_keys=True)
+    return kpi_rollup(sources, unique_keys=True, per=["end_date"])
 
 
 def snapshot_aligned_rollup(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, end_date: date = DEFAULT_END_DATE
 ) -> DataFrame:
     """Build and store the mart for `end_date` from the snapshot histories."""
-    mart = aligned_rollup(Lines(spark, data_dir), end_date)
+    mart = aligned_rollups(Lines(spark, data_dir), [end_date]).drop("end_date")
     return Warehouse(spark, warehouse_dir).replace(MARTS, MART, mart)
 
 
 def backfill(warehouse: Warehouse, lines: Lines, end_dates: Sequence[date]) -> StoredTable:
     """Replace these dates, and no others, in the mart's dated history."""
-    history = warehouse.table(MARTS, f"{MART}_history", F.col("end_date"))
-    if days := sorted(set(end_dates)):
-        marts = union_all(aligned_rollup(lines, day).select(F.lit(day).alias("end_date"), "*") for day in days)
-        history.overwrite(marts, [day.isoformat() for day in days])
+    history = warehouse.table(MARTS, f"{MART}_history", "end_date")
+    if end_dates:
+        history.overwrite(aligned_rollups(lines, end_dates), {day.isoformat() for day in end_dates})
     return history
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from linepulse.functions.telecom import tenure_days
 from linepulse.operators.linear import fit_flag_odds
 from linepulse.plans.lines import Lines, join_lines, valid_records
 from linepulse.plans.models import features
-from linepulse.plans.models.classifier import train_and_score, train_classifier, with_probability
+from linepulse.plans.models.classifier import fit_chance, input_stages, train_and_score
 from linepulse.report_dates import DEFAULT_END_DATE, ReportDates
 from linepulse.session import side_by_side
 from linepulse.sources.registry import KEY, SUBSCRIBERS
@@ -119,13 +120,10 @@ def complaint_effect_on_churn(spark: SparkSession, data_dir: str, end_date: date
         features=_profile_features(),
         by_site=SITE_QUALITY,
     )
-    propensity, baseline = side_by_side(
-        spark,
-        lambda task: train_classifier(task[0], table.names, task[1]),
-        [(table.rows, "complained"), (table.rows.where("NOT complained"), "churned")],
-    )
-    scored = with_probability(with_probability(table.rows, propensity, "propensity"), baseline, "baseline")
-    return _effect_on_complainants(scored)
+    vectors = PipelineModel(input_stages(table.rows, table.names)).transform(table.rows)
+    fits = [(vectors, "complained", "propensity"), (vectors.where("NOT complained"), "churned", "baseline")]
+    models = PipelineModel(side_by_side(spark, lambda fit: fit_chance(*fit), fits))
+    return _effect_on_complainants(models.transform(vectors))
 
 
 def _profile_features() -> dict[str, Column]:

@@ -5,10 +5,10 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,27 +21,37 @@ from linepulse.storage.warehouse import MARTS, QUALITY, Warehouse
 
 log = logging.getLogger(__name__)
 
-# The ridge penalty on the summed loss, so that it steadies small samples and fades on large ones.
-PENALTY = 20.0
+# The ridge penalty weighs as much as this many lines, so it steadies small samples and fades on large ones.
+PRIOR_LINES = 200
 
 
-def train_classifier(training: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
-    """Fit a logistic regression, together with the scaling of its features, to the true-or-false `label`."""
+def input_stages(training: DataFrame, features: Sequence[str]) -> list[Transformer]:
+    """The stages that scale the features as in `training` and pack them into the vector `features`."""
     inputs = model_inputs(training, features)
-    # Laplace's rule, one average case of each label, keeps the fit finite if a label never occurs.
-    prior = status_rows(training.sparkSession, [(0.0,), (1.0,)], "label double")
-    examples = union_all([training.select(*features, F.col(label).cast("double").alias("label")), prior])
     scaling = ", ".join(f"{value} AS {name}" for name, value in inputs.items())
-    stages = [
+    return [
         SQLTransformer(statement=f"SELECT *, {scaling} FROM __THIS__"),
         VectorAssembler(inputCols=list(inputs), outputCol="features"),
-        LogisticRegression(regParam=PENALTY / examples.count(), tol=1e-7, maxIter=100),
     ]
-    return Pipeline(stages=stages).fit(examples)
 
 
-def with_probability(rows: DataFrame, model: PipelineModel, name: str) -> DataFrame:
-    return model.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
+def fit_chance(vectors: DataFrame, label: str, output: str) -> Transformer:
+    """A logistic regression that adds `output`, the chance of the true-or-false `label` given `features`.
+
+    It is fitted by reweighted least squares, which takes about six passes where gradient methods take a hundred.
+    """
+    width = vectors.schema["features"].metadata["ml_attr"]["num_attrs"]
+    # Laplace's rule, one average case of each label, keeps the fit finite if a label never occurs.
+    prior = status_rows(vectors.sparkSession, [(0.0,), (1.0,)], "label double").withColumn(
+        "features", array_to_vector(F.array_repeat(F.lit(0.0), width))
+    )
+    examples = union_all([vectors.select("features", F.col(label).cast("double").alias("label")), prior]).persist()
+    try:
+        penalty = PRIOR_LINES / examples.count()
+        regression = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-3, predictionCol=output)
+        return regression.fit(examples)
+    finally:
+        examples.unpersist()
 
 
 def score_quality(scored: DataFrame, label: str, score: str) -> DataFrame:
@@ -67,8 +77,10 @@ def train_and_score(warehouse: Warehouse, name: str, table: FeatureTable, label:
     """
     rows = table.rows.withColumn("held_out", is_held_out())
     path = f"{OwnFolder(warehouse.spark, warehouse.path('models'), name).path}/model"
-    train_classifier(rows.where("NOT held_out"), table.names, label).save(path)
-    scored = with_probability(rows, PipelineModel.load(path), score).select("msisdn", "held_out", label, score)
+    training = rows.where("NOT held_out")
+    stages = input_stages(training, table.names)
+    PipelineModel([*stages, fit_chance(PipelineModel(stages).transform(training), label, score)]).save(path)
+    scored = PipelineModel.load(path).transform(rows).select("msisdn", "held_out", label, score)
     stored = warehouse.replace(MARTS, name, scored, model=path)
     report_quality(warehouse, name, score_quality(stored.where("held_out"), label, score))
     return stored

@@ -52,5 +52,8 @@ def subscriber_usage_clusters(
     )
     centres = Warehouse(spark, warehouse_dir).replace(MARTS, "usage_cluster_centres", summary)
     squared = " + ".join(f"pow({name} - centre_{name}, 2)" for name in USAGE)
-    placed = assigned.join(centres, "cluster_id").selectExpr(KEY, "cluster_id", f"sqrt({squared}) AS distance")
+    # One row per cluster, so the broadcast is bounded.
+    placed = assigned.join(F.broadcast(centres), "cluster_id").selectExpr(
+        KEY, "cluster_id", f"sqrt({squared}) AS distance"
+    )
     return union_all([placed, usage.where(~is_complete).select(KEY)])

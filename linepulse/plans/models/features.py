@@ -18,7 +18,7 @@ SHORT_TENURE_DAYS = 180
 HELD_OUT_ONE_IN = 5
 # Added to a failure rate before taking its logarithm, so that a perfect day is no outlier.
 RATE_FLOOR = 0.001
-# Features are cut off this many standard deviations from their mean.
+# Outliers are squeezed to within this many standard deviations of a feature's mean.
 FEATURE_LIMIT = 4
 
 
@@ -113,8 +113,8 @@ def feature_table(
 
 
 def model_inputs(training: DataFrame, names: Sequence[str]) -> dict[str, str]:
-    """SQL for `input_<name>`: each feature standardised as in `training`, cut off, and average if missing."""
+    """SQL for `input_<name>`: each feature standardised as in `training`, squeezed, and average if missing."""
     return {
-        f"input_{name}": f"greatest(-{FEATURE_LIMIT}D, least({FEATURE_LIMIT}D, coalesce({scaled}, 0D)))"
+        f"input_{name}": f"coalesce({FEATURE_LIMIT}D * tanh({1 / FEATURE_LIMIT}D * {scaled}), 0D)"
         for name, scaled in standardizers(training, names).items()
     }

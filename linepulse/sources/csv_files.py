@@ -64,15 +64,15 @@ def as_landing_lines(text: DataFrame, run_date: date | None = None) -> DataFrame
     over many tasks: a line's number is its place in its split plus the lines of the splits before it.
     """
     split = ["file_name", "split_start"]
-    lines = materialize(text.withColumn("row_id", F.monotonically_increasing_id()))
-    so_far = Window.partitionBy("file_name").orderBy("split_start")
-    dated = F.regexp_extract("file_name", f".*[/=]({_DAY})/", 1).try_cast("date")
     named = F.regexp_extract("file_name", rf".*[/=]({'|'.join(SOURCES)})(?:/|\.csv(?:\.gz)?$)", 1)
+    dated = F.regexp_extract("file_name", f".*[/=]({_DAY})/", 1).try_cast("date")
+    lines = materialize(text.withColumns({"source_name": named, "row_id": F.monotonically_increasing_id()}))
+    so_far = Window.partitionBy("file_name").orderBy("split_start")
     splits = (
         lines.groupBy(*split)
         .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("lines"))
         .withColumn("lines_before", F.sum("lines").over(so_far) - F.col("lines"))
-        .withColumns({"run_date": F.lit(run_date) if run_date else dated, "source_name": named})
+        .withColumn("run_date", F.lit(run_date) if run_date else dated)
     )
     return lines.join(materialize(splits), split).selectExpr(
         "file_name", "lines_before + row_id - first_row_id + 1 AS line_no", "run_date", "source_name", "line_text"

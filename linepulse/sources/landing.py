@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.functions.csv_text import split_record, typed_value, unescape
-from linepulse.sources.registry import SOURCES
+from linepulse.operators.joins import union_all
+from linepulse.sources.registry import SOURCES, Source
 from linepulse.storage.scratch import materialize
 
 IS_HEADER = "line_no = 1"
@@ -51,59 +52,63 @@ def headers(lines: DataFrame) -> DataFrame:
     return named.where("header IS NOT NULL")
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
-    """The non-empty lines below the headers, with their `fields`; those are null for an invalid record."""
-    return lines.where(IS_DATA_LINE).withColumn("fields", F.expr(split_record("line_text")))
+def data_lines(lines: DataFrame, per_file: DataFrame, how: str = "inner") -> DataFrame:
+    """The non-empty lines below the headers, each with its file's row of `per_file`, and their `fields`.
 
+    `per_file` should be stored, so that it has a measured size: Spark then broadcasts it if that is small
+    and otherwise splits the large files over many tasks.
+    """
+    joined = lines.where(IS_DATA_LINE).join(per_file, "file_name", how)
+    return joined.withColumn("fields", F.expr(split_record("line_text")))
 
-def parse_lines(lines: DataFrame, sources: Collection[str] = tuple(SOURCES)) -> DataFrame:
-    """Every data line of `sources`, with one typed column for each column that any of them declares.
 
-    `reason` is null for a line that can be loaded. Otherwise it is 'header' (the file's header doesn't name
-    each declared column once), 'shape' (no record of the header's length) or 'type', with the first field
-    that misfits in `bad_column`.
-    """
-    types = {column: kind for name in sources for column, kind in SOURCES[name].columns.items()}
-    lines = lines.where(F.col("source_name").isin(*sources))
-    layouts = (
+def file_layouts(lines: DataFrame) -> DataFrame:
+    """The `width` and the declared columns' `positions` of each file that names all of those just once."""
+    return materialize(
         headers(lines)
         .withColumn("declared", declared_names())
         .where("forall(declared, name -> size(filter(header, field -> field = name)) = 1)")
         .selectExpr(
             "file_name",
             "size(header) AS width",
-            *(
-                f"if(array_contains(declared, '{name}'), int(array_position(header, '{name}')) - 1, NULL)"
-                f" AS {name}_index"
-                for name in types
-            ),
+            "transform(declared, name -> int(array_position(header, name)) - 1) AS positions",
         )
     )
-    misfits = (f"WHEN {name} IS NULL AND {name}_text IS NOT NULL THEN '{name}'" for name in types)
-    # Stored, the layouts have a measured size: Spark broadcasts them if it is small and else splits hot files.
+
+
+def parse_source(lines: DataFrame, layouts: DataFrame, source: Source) -> DataFrame:
+    """Every data line of `source`, with its origin, its text and the source's typed columns.
+
+    `reason` is null for a line that can be loaded. Otherwise it is 'header' (the file has no row in
+    `layouts`), 'shape' (no record of the header's length) or 'type', with the first field that misfits in
+    `bad_column`.
+    """
+    columns = source.columns
+    texts = (f"nullif(get(fields, get(positions, {place})), '') AS {name}_text" for place, name in enumerate(columns))
+    values = (f"{typed_value(f'{name}_text', kind)} AS {name}" for name, kind in columns.items())
+    misfits = " ".join(f"WHEN {name} IS NULL AND {name}_text IS NOT NULL THEN '{name}'" for name in columns)
+    # As the output of a generator, a filter on it isn't pushed down to repeat all the parsing.
+    bad_column = f"explode(array(if(array_size(fields) = width, CASE {misfits} END, NULL))) AS bad_column"
+    reason = """CASE WHEN width IS NULL THEN 'header'
+                     WHEN array_size(fields) IS DISTINCT FROM width THEN 'shape'
+                     WHEN bad_column IS NOT NULL THEN 'type' END AS reason"""
     return (
-        data_lines(lines)
-        .join(materialize(layouts), "file_name", "left")
-        .selectExpr("*", *(f"nullif(get(fields, {name}_index), '') AS {name}_text" for name in types))
-        .selectExpr("*", *(f"{typed_value(f'{name}_text', kind)} AS {name}" for name, kind in types.items()))
-        .selectExpr("*", f"if(array_size(fields) = width, CASE {' '.join(misfits)} END, NULL) AS bad_column")
-        .selectExpr(
-            "*",
-            """CASE WHEN width IS NULL THEN 'header'
-                    WHEN array_size(fields) IS DISTINCT FROM width THEN 'shape'
-                    WHEN bad_column IS NOT NULL THEN 'type' END AS reason""",
-        )
-        .selectExpr(*REJECTED_COLUMNS, *types)
+        data_lines(lines.where(f"source_name = '{source.name}'"), layouts, "left")
+        .selectExpr("*", *texts)
+        .selectExpr("*", *values)
+        .selectExpr("*", bad_column)
+        .selectExpr(*(reason if name == "reason" else name for name in REJECTED_COLUMNS), *columns)
     )
 
 
-def routed(parsed: DataFrame) -> DataFrame:
-    """Add each parsed line's `destination`, its source or the rejected lines, for one write to them all.
+def routed_lines(lines: DataFrame, layouts: DataFrame, sources: Collection[str] = tuple(SOURCES)) -> DataFrame:
+    """The parsed lines with their `destination`, their source or the rejected lines, for one write to them all.
 
-    Only rejected lines keep their text and origin.
+    Only rejected lines keep their text and origin. Each source has its own branch, whose scan skips the row
+    groups of the others: one projection for all six is too long for the JVM to compile, and four times slower.
     """
     origin = ("file_name", "line_no", "source_name", "line_text")
-    return parsed.withColumns(
+    return union_all(parse_source(lines, layouts, SOURCES[name]) for name in sources).withColumns(
         {
             "destination": F.expr(f"if(reason IS NULL, source_name, '{REJECTED}')"),
             **{name: F.expr(f"if(reason IS NULL, NULL, {name})") for name in origin},

@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linepulse.storage.files import OwnFolder
+from linepulse.storage.files import Folder, OwnFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,3 +37,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def divide(rows: DataFrame, day: str) -> list[DataFrame]:
+    """Split `rows` by the SQL date `day`, oldest first, in one pass instead of one scan for each part."""
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'parts')}/rows"
+    rows.selectExpr("*", f"{day} AS part").write.partitionBy("part").parquet(path)
+    return [spark.read.schema(rows.schema).parquet(f"{path}/{name}") for name in Folder(spark, path).names()]

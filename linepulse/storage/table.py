@@ -8,15 +8,17 @@ That is all the jobs need in place of a transactional table format. A table has
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from linepulse.sources.tables import status_rows
 from linepulse.storage.files import Folder, OwnFolder
 
 WHOLE = "all"
+# A partition that has gathered this many appends is rewritten as one, so that small files don't pile up.
+MAX_APPENDS = 64
 
 
 @dataclass(frozen=True)
@@ -26,6 +28,7 @@ class Version:
     schema: str
     folders: dict[str, list[str]]
     note: dict = field(default_factory=dict)
+    partition: str | None = None
 
     def paths(self, partitions: Iterable[str] | None = None) -> list[str]:
         chosen = self.folders if partitions is None else partitions
@@ -39,12 +42,14 @@ class Version:
 
 
 class StoredTable:
-    """A table under `root`, optionally divided by `partition`, a non-null date or bucket number."""
+    """A table under `root`, optionally divided by `partition`, the SQL of a non-null date or bucket number.
 
-    def __init__(self, spark: SparkSession, root: str, partition: Column | None = None):
+    A table stays divided as it was when it was first published.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, partition: str | None = None):
         self.spark = spark
         self.root = root
-        self._partition = None if partition is None else partition.cast("string")
         self._log = Folder(spark, f"{root}/versions")
         self._written: list[OwnFolder] = []
         self._number = 0
@@ -52,6 +57,7 @@ class StoredTable:
         if names := self._log.names():
             self._number = int(names[-1].removesuffix(".json"))
             self.current = Version(**json.loads(self._log.read_text(names[-1])))
+        self._partition = self.current.partition if self.current else partition
 
     @property
     def note(self) -> dict:
@@ -65,17 +71,21 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that `rows` fall in: at most one per calendar day or bucket."""
-        return sorted(row[0] for row in rows.select(self._partition).distinct().collect())
+        distinct = rows.selectExpr(f"{self._partition} AS part").distinct()
+        return sorted(row[0] for row in distinct.selectExpr("string(part)").collect())
 
-    def draft(self, rows: DataFrame) -> Version:
-        """Write `rows` beside the table without showing them to its readers."""
+    def draft(self, rows: DataFrame, partitions: Collection[str] | None = None) -> Version:
+        """Write `rows`, which all fall in `partitions` if those are given, without showing them to readers."""
         folder = OwnFolder(self.spark, self.root, "data")
         path = f"{folder.path}/rows"
         if self._partition is None:
+            partitions = [WHOLE]
+        if partitions is not None and len(partitions) == 1:
             rows.write.parquet(path)
-            folders = {WHOLE: [path]}
+            folders = {name: [path] for name in partitions}
         else:
-            divided = rows.withColumn("part", self._partition).hint("rebalance", "part")
+            # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
+            divided = rows.selectExpr("*", f"{self._partition} AS part").hint("rebalance", "part")
             divided.write.partitionBy("part").parquet(path)
             names = Folder(self.spark, path).names()
             folders = {name.removeprefix("part="): [f"{path}/{name}"] for name in names}
@@ -83,20 +93,19 @@ class StoredTable:
         return Version(rows.schema.toNullable().toDDL(), folders)
 
     def publish(self, version: Version, **note: object) -> None:
-        """Make `version` the table's content, in one step."""
-        version = replace(version, note=note)
+        """Make `version` the table's content, in one step. The version before it stays readable."""
+        version = replace(version, note=note, partition=self._partition)
         self._log.add_text(f"{self._number + 1:010d}.json", json.dumps(asdict(version)))
         self._number += 1
         previous, self.current = self.current, version
         self._remove_own_folders_except(version.paths() + (previous.paths() if previous else []))
 
-    def overwrite(self, rows: DataFrame, partitions: Iterable[str] | None = None, **note: object) -> None:
-        """Replace the whole table, or only `partitions`; those that get no rows end up empty."""
-        draft = self.draft(rows)
+    def overwrite(self, rows: DataFrame, partitions: Collection[str] | None = None, **note: object) -> None:
+        """Replace the whole table, or only the `partitions` that hold `rows`; one that gets none ends up empty."""
+        draft = self.draft(rows, partitions)
         untouched = {}
         if partitions is not None and self.current:
-            replaced = set(partitions)
-            untouched = {name: paths for name, paths in self.current.folders.items() if name not in replaced}
+            untouched = {name: paths for name, paths in self.current.folders.items() if name not in partitions}
         self.publish(Version(draft.schema, untouched | draft.folders), **note)
 
     def append(self, rows: DataFrame, **note: object) -> None:
@@ -104,14 +113,16 @@ class StoredTable:
         folders = dict(self.current.folders) if self.current else {}
         for name, paths in draft.folders.items():
             folders[name] = folders.get(name, []) + paths
+        if crowded := [name for name, paths in folders.items() if len(paths) >= MAX_APPENDS]:
+            folders |= self.draft(Version(draft.schema, folders).read(self.spark, crowded), crowded).folders
         self.publish(Version(draft.schema, folders), **note)
 
     def upsert(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame], **note: object) -> list[str]:
         """Rewrite the partitions that `rows` fall in as `merge` of their old and new rows, and name them."""
-        touched = self.partitions_of(rows)
         if self.current is None:
             self.overwrite(merge(rows), **note)
-        elif touched:
+            return list(self.current.folders)
+        if touched := self.partitions_of(rows):
             self.overwrite(merge(self.read(touched).unionByName(rows)), touched, **note)
         return touched
 

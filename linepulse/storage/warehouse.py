@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from linepulse.storage.files import Folder, OwnFolder
 from linepulse.storage.scratch import shared_folder
@@ -48,7 +48,7 @@ class Warehouse:
         namespaces = {layer: f"{self.namespace(layer)}_{label}" for layer in LAYERS}
         return Warehouse(self.spark, self.path("sections", label), namespaces)
 
-    def table(self, layer: str, table: str, partition: Column | None = None) -> StoredTable:
+    def table(self, layer: str, table: str, partition: str | None = None) -> StoredTable:
         if (layer, table) not in self._tables:
             self._tables[layer, table] = StoredTable(self.spark, self.path(layer, table), partition)
         return self._tables[layer, table]

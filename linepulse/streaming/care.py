@@ -7,13 +7,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linepulse.functions.scalar import hash_bucket
 from linepulse.functions.telecom import TECHNICAL, is_technical
 from linepulse.operators.joins import union_all
 from linepulse.operators.sequences import days_from, merge_spans
 from linepulse.plans.complaints.tickets import CLASSES
-from linepulse.plans.history.upserts import LINE_BUCKETS
-from linepulse.plans.lines import HAS_LINE_AND_DAY
+from linepulse.plans.lines import HAS_LINE_AND_DAY, NUMBER_BLOCK
 from linepulse.report_dates import COMPLAINT_WINDOW_DAYS
 from linepulse.sources.registry import KEY
 from linepulse.storage.warehouse import Warehouse
@@ -90,8 +88,8 @@ class ComplaintsAfterDrops(StreamJob):
     LOOKBACK_DAYS = 3
 
     def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse, F.col("complaint_dt"))
-        self._events = self.state_table("events", F.col("dt"))
+        super().__init__(warehouse, "complaint_dt")
+        self._events = self.state_table("events", "dt")
 
     def transform(self, tickets: DataFrame, voice: DataFrame) -> DataFrame:
         complaints = tickets.where(HAS_LINE_AND_DAY).where(is_technical()).select(KEY, "dt")
@@ -124,8 +122,8 @@ class PoorVoiceAlerts(StreamJob):
     MIN_RUN_DAYS = 3
 
     def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse, hash_bucket(KEY, LINE_BUCKETS))
-        self._runs = self.state_table("runs", hash_bucket(KEY, LINE_BUCKETS))
+        super().__init__(warehouse, NUMBER_BLOCK)
+        self._runs = self.state_table("runs", NUMBER_BLOCK)
 
     def transform(self, voice: DataFrame) -> DataFrame:
         return poor_reports(voice).selectExpr(

@@ -12,7 +12,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -61,7 +61,7 @@ class StreamJob(ABC):
     reads_tables: ClassVar[bool] = False
     output_mode: ClassVar[str] = "append"
 
-    def __init__(self, warehouse: Warehouse, partition: Column | None = None):
+    def __init__(self, warehouse: Warehouse, partition: str | None = None):
         self.warehouse = warehouse
         self.table = warehouse.table(MARTS, self.name, partition)
 
@@ -73,7 +73,7 @@ class StreamJob(ABC):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Fold one batch of the query's output into the stored tables. Doing so twice changes nothing."""
 
-    def state_table(self, label: str, partition: Column | None = None) -> StoredTable:
+    def state_table(self, label: str, partition: str | None = None) -> StoredTable:
         return self.warehouse.table(STATE, f"{self.name}_{label}", partition)
 
     def static_table(self, label: str, rows: DataFrame) -> DataFrame:

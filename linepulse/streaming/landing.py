@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linepulse.sources.csv_files import as_landing_lines, stream_deliveries
-from linepulse.sources.landing import REJECTED, REJECTED_SCHEMA, parse_lines, routed
+from linepulse.sources.landing import REJECTED, REJECTED_SCHEMA, file_layouts, routed_lines
 from linepulse.sources.registry import SOURCES
 from linepulse.storage.files import Folder
 from linepulse.storage.warehouse import RAW, Warehouse
@@ -31,8 +31,9 @@ class LandingIngest:
         return start_batches(text, self.store, self._warehouse.path("checkpoints", "landing_ingest"), every)
 
     def store(self, text: DataFrame, batch_id: int) -> None:
+        lines = as_landing_lines(text)
         (
-            routed(parse_lines(as_landing_lines(text)))
+            routed_lines(lines, file_layouts(lines))
             .withColumn("batch_id", F.lit(batch_id))
             .write.partitionBy("destination", "run_date", "batch_id")
             .option("partitionOverwriteMode", "dynamic")

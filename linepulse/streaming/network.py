@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linepulse.functions.scalar import hash_bucket
 from linepulse.functions.telecom import kbit_to_gb
 from linepulse.operators.joins import union_all
 from linepulse.operators.keys import key_flag
-from linepulse.plans.history.upserts import LINE_BUCKETS, set_aside_keyless
-from linepulse.plans.lines import HAS_LINE_AND_DAY, Lines, join_lines, newest_records, valid_records
-from linepulse.plans.mart.incremental import LiveMart
+from linepulse.plans.history.upserts import set_aside_keyless
+from linepulse.plans.lines import HAS_LINE_AND_DAY, NUMBER_BLOCK, Lines, join_lines, newest_records, valid_records
+from linepulse.plans.mart.incremental import SITE_BUCKET, LiveMart
 from linepulse.sources.registry import KEY, NETWORK_DATA, NETWORK_VOICE
 from linepulse.sources.tables import read_sources, read_table
 from linepulse.storage.warehouse import Warehouse
@@ -27,8 +26,8 @@ class SiteNetworkKpis(StreamJob):
     reads_tables = True
 
     def __init__(self, warehouse: Warehouse, data_dir: str):
-        super().__init__(warehouse, F.col("dt"))
-        self._records = self.state_table("records", F.col("dt"))
+        super().__init__(warehouse, "dt")
+        self._records = self.state_table("records", "dt")
         self._sites = self.static_table("sites", Lines(warehouse.spark, data_dir).sites())
 
     def transform(self, records: DataFrame) -> DataFrame:
@@ -57,7 +56,7 @@ class LatestVoiceSnapshot(StreamJob):
     feeds = ("network_voice_history",)
 
     def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse, hash_bucket(KEY, LINE_BUCKETS))
+        super().__init__(warehouse, NUMBER_BLOCK)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         set_aside_keyless(self.warehouse, self.name, batch)
@@ -79,7 +78,7 @@ class VoiceDataAlignment(StreamJob):
     }
 
     def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse, F.col("dt"))
+        super().__init__(warehouse, "dt")
 
     def transform(self, voice: DataFrame, data: DataFrame) -> DataFrame:
         return union_all(
@@ -106,7 +105,7 @@ class FeedChecks(StreamJob):
 
     def __init__(self, warehouse: Warehouse, data_dir: str):
         super().__init__(warehouse)
-        self._seen = self.state_table("record_ids", F.col("load_date"))
+        self._seen = self.state_table("record_ids", "load_date")
         subscribers = read_table(warehouse.spark, data_dir, "subscribers")
         self._subscribers = self.static_table("subscribers", key_flag(subscribers, KEY, "is_subscriber"))
 
@@ -155,8 +154,8 @@ class MartRefresh(StreamJob):
     reads_tables = True
 
     def __init__(self, warehouse: Warehouse, data_dir: str):
-        super().__init__(warehouse, LiveMart.partition())
-        self._current = self.state_table("records", hash_bucket(KEY, LINE_BUCKETS))
+        super().__init__(warehouse, SITE_BUCKET)
+        self._current = self.state_table("records", NUMBER_BLOCK)
         sources = read_sources(warehouse.spark, data_dir)
         self._mart = LiveMart(self.table, self.state_table("line_facts"), sources, "network_data")
 
