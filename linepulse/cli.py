@@ -85,6 +85,13 @@ def show(args: argparse.Namespace) -> None:
         raise UsageError(f"{args.table} is none of: {', '.join(tables)}")
 
 
+def sql(args: argparse.Namespace) -> None:
+    """Run one Spark SQL query on the tables of a warehouse and print its first rows."""
+    warehouse = Warehouse(_session(), args.warehouse)
+    published_tables(warehouse)
+    warehouse.spark.sql(args.query).show(args.rows, truncate=False)
+
+
 def job(args: argparse.Namespace) -> None:
     """Run one job on a folder of Parquet tables, and print or write its result."""
     chosen = JOBS[args.name]
@@ -142,6 +149,10 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("table", nargs="?", help="such as marts.mart_cx_kpi_rollup")
     options.add_argument("--rows", type=int, default=10)
 
+    options = add(sql)
+    options.add_argument("query")
+    options.add_argument("--rows", type=int, default=20)
+
     add(jobs, needs_warehouse=False)
 
     options = add(job, needs_warehouse=False)

@@ -2,12 +2,12 @@
 
 from linepulse.plans.complaints import evidence, tickets
 from linepulse.plans.customers import experience, usage
-from linepulse.plans.history import alignment, subscribers, upserts
+from linepulse.plans.history import alignment, subscribers, trends, upserts
 from linepulse.plans.ingest import daily_run, gated_publish, inspection, layers, load, restart
-from linepulse.plans.mart import build, drilldown, incremental, snapshots
+from linepulse.plans.mart import build, drilldown, incremental, sharing, snapshots
 from linepulse.plans.models import anomalies, churn, clusters, forecast, root_causes, throughput
-from linepulse.plans.quality import audits, key_reports, quarantine, rules, suites
-from linepulse.plans.sites import mobility, scorecards
+from linepulse.plans.quality import audits, freshness, key_reports, quarantine, rules, suites
+from linepulse.plans.sites import mobility, priorities, scorecards
 from linepulse.plans.sketches import activity
 from linepulse.streaming import care, network
 
@@ -33,9 +33,11 @@ JOBS = {
         snapshots.snapshot_aligned_rollup,
         snapshots.mart_backfill,
         incremental.mart_incremental_complaints,
+        sharing.mart_for_sharing,
         suites.model_key_tests,
         suites.declared_data_checks,
         rules.rule_driven_checks,
+        rules.rule_failure_values,
         quarantine.source_row_quarantine,
         key_reports.duplicate_key_report,
         key_reports.unaccepted_value_report,
@@ -45,11 +47,16 @@ JOBS = {
         audits.join_fanout_audit,
         audits.snapshot_date_audit,
         audits.kpi_value_profile,
+        freshness.feed_arrival_completeness,
+        freshness.delivery_volume_change,
         alignment.snapshot_asof_alignment,
         subscribers.subscriber_attribute_versions,
         subscribers.subscriber_base_movement,
         subscribers.cohort_retention,
         subscribers.kpi_distribution_drift,
+        trends.arpu_mix_rate_bridge,
+        trends.device_change_effect,
+        trends.tenure_survival_curve,
         upserts.subscriber_current_upsert,
         upserts.daily_traffic_restatement,
         scorecards.site_scorecard,
@@ -62,9 +69,12 @@ JOBS = {
         mobility.site_commute_flows,
         mobility.site_catchment_areas,
         mobility.site_importance_rank,
+        priorities.site_5g_rollout_priority,
+        priorities.site_outage_exposure,
         usage.tenure_bucket_kpis,
         usage.traffic_gb_by_device,
         usage.data_traffic_concentration,
+        usage.fading_usage_lines,
         usage.stratified_survey_sample,
         experience.churn_lift_by_complaint,
         experience.churn_by_drop_decile,
@@ -76,6 +86,7 @@ JOBS = {
         tickets.site_complaint_spikes,
         evidence.voice_quality_at_complaint,
         evidence.throughput_around_complaint,
+        evidence.complaints_by_segment_at_time,
         activity.approx_weekly_site_reach,
         activity.approx_rolling_active_lines,
         activity.approx_throughput_quantiles,

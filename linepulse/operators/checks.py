@@ -117,30 +117,46 @@ def why_unusable(check: Check, tables: Tables) -> str | None:
 
 def run_checks(checks: Sequence[Check], tables: Tables) -> list[CheckResult]:
     """Evaluate all checks in one Spark query and return their results in the same order."""
+    row_checks, key_checks = _grouped(dict(enumerate(checks)), tables)
+    parts = [_count_offending_rows(group, tables[table]) for table, group in row_checks.items()]
+    parts += [_count_offending_keys(group, tables) for group in key_checks.values()]
+    found = sorted(union_all(parts).collect()) if parts else []
+    return [CheckResult(checks[number], rows or 0, failures or 0) for number, rows, failures in found]
+
+
+def offending_values(checks: Mapping[int, Check], tables: Tables) -> DataFrame:
+    """Every value that fails one of the numbered checks: `number`, `value` as text, and its `row_count`."""
+
+    def failed(verdicts: Mapping[int, tuple[Column, Column, Column]]) -> Column:
+        entries = (
+            F.when(fails, F.struct(F.lit(number), value, rows).cast("struct<number bigint, value string, n bigint>"))
+            for number, (fails, value, rows) in verdicts.items()
+        )
+        return F.inline(F.array(*entries))
+
+    row_checks, key_checks = _grouped(checks, tables)
+    parts = [
+        tables[table].select(failed({n: (c.offends(), F.col(c.column), F.lit(1)) for n, c in group.items()}))
+        for table, group in row_checks.items()
+    ]
+    for group in key_checks.values():
+        per_value, terms = _rows_per_value(group, tables)
+        verdicts = {n: (F.expr(fails), F.col("value"), F.col(rows)) for n, (rows, fails) in terms.items()}
+        parts.append(per_value.select(failed(verdicts)))
+    return union_all(parts).where("number IS NOT NULL").groupBy("number", "value").agg(F.sum("n").alias("row_count"))
+
+
+def _grouped(checks: Mapping[int, Check], tables: Tables) -> tuple[dict[str, dict], dict[str, dict]]:
+    """The checks on single rows by table, and the checks across rows by column type."""
     row_checks, key_checks = defaultdict(dict), defaultdict(dict)
-    for number, check in enumerate(checks):
+    for number, check in checks.items():
         if problem := why_unusable(check, tables):
             raise ValueError(f"{check}: {problem}")
         if isinstance(check, (Unique, Relationship)):
             key_checks[_type_of(tables, check.table, check.column)][number] = check
         else:
             row_checks[check.table][number] = check
-    parts = [_count_offending_rows(group, tables[table]) for table, group in row_checks.items()]
-    parts += [_count_offending_keys(group, tables) for group in key_checks.values()]
-    found = sorted(union_all(parts).collect()) if parts else []
-    return [CheckResult(checks[number], rows or 0, failures or 0) for number, rows, failures in found]
-
-
-def offending_values(check: Check, tables: Tables) -> DataFrame:
-    """The values behind a failed check, each with its `row_count`."""
-    values = tables[check.table].groupBy(check.column).agg(F.count("*").alias("row_count"))
-    if isinstance(check, (NotNull, AcceptedValues)):
-        return values.where(check.offends())
-    values = values.where(F.isnotnull(check.column))
-    if isinstance(check, Unique):
-        return values.where("row_count > 1")
-    parents = tables[check.parent_table].select(F.col(check.parent_column).alias(check.column)).distinct()
-    return values.join(parents, check.column, "left_anti")
+    return row_checks, key_checks
 
 
 def _type_of(tables: Tables, table: str, column: str) -> str:
@@ -161,7 +177,21 @@ def _count_offending_rows(checks: Mapping[int, NotNull | AcceptedValues], table:
 
 
 def _count_offending_keys(checks: Mapping[int, Unique | Relationship], tables: Tables) -> DataFrame:
-    """Count each value's rows in every column concerned; both kinds of check then need no join."""
+    per_value, terms = _rows_per_value(checks, tables)
+    aggregates = {
+        number: (f"sum({rows})", f"sum(if({fails}, {1 if isinstance(checks[number], Unique) else rows}, 0))")
+        for number, (rows, fails) in terms.items()
+    }
+    return _result_rows(per_value, aggregates)
+
+
+def _rows_per_value(
+    checks: Mapping[int, Unique | Relationship], tables: Tables
+) -> tuple[DataFrame, dict[int, tuple[str, str]]]:
+    """Count each `value`'s rows in every column concerned; both kinds of check then need no join.
+
+    Also gives, for each check, the SQL for a value's rows in the checked column and for whether it fails.
+    """
     columns = list(dict.fromkeys(column for check in checks.values() for column in check.reads))
     occurrences = union_all(
         tables[table].selectExpr(f"`{column}` AS value", f"{slot} AS slot")
@@ -170,9 +200,9 @@ def _count_offending_keys(checks: Mapping[int, Unique | Relationship], tables: T
     per_value = occurrences.groupBy("value").agg(
         *(F.expr(f"count_if(slot = {slot}) AS rows_{slot}") for slot in range(len(columns)))
     )
-    aggregates = {}
+    terms = {}
     for number, check in checks.items():
         own, *parent = (f"rows_{columns.index(column)}" for column in check.reads)
-        failures = f"if({parent[0]} = 0, {own}, 0)" if parent else f"if({own} > 1, 1, 0)"
-        aggregates[number] = (f"sum({own})", f"sum(if(value IS NULL, 0, {failures}))")
-    return _result_rows(per_value, aggregates)
+        fails = f"{own} > 0 AND {parent[0]} = 0" if parent else f"{own} > 1"
+        terms[number] = (own, f"value IS NOT NULL AND {fails}")
+    return per_value, terms

@@ -1,4 +1,4 @@
-"""What the network measured around each technical complaint.
+"""What was known about a line, and what the network measured, around each complaint.
 
 Complaints and measurements are reduced to one row per line and day and laid on one timeline per line, so
 a line with many of both never multiplies them.
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linepulse.operators.joins import asof_join, union_all
-from linepulse.plans.lines import technical_days, valid_records
+from linepulse.plans.lines import technical_days, ticket_days, valid_records
 from linepulse.sources.registry import KEY, NETWORK_VOICE
 from linepulse.sources.tables import read_table
 
@@ -50,3 +50,23 @@ def throughput_around_complaint(spark: SparkSession, data_dir: str, days: int =
         .withColumn("recovery_ratio", F.expr("throughput_after / throughput_before"))
         .drop("complained", "speed", "day_no")
     )
+
+
+def complaints_by_segment_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each week's tickets by the device and segment that the line had on the day of the ticket.
+
+    Joining to today's base would move past tickets whenever a line changes. Tickets of lines that no earlier
+    snapshot holds are kept apart by `known_line`.
+    """
+    snapshots = valid_records(read_table(spark, data_dir, "subscriber_history"))
+    traits = snapshots.select(KEY, "dt", "screen_type", "p_segment")
+    return (
+        asof_join(ticket_days(read_table(spark, data_dir, "complaints")), traits, KEY, "dt", matched_day="snapshot_dt")
+        .withColumns({"week_start": F.trunc("dt", "week"), "known_line": F.isnotnull("snapshot_dt")})
+        .groupBy("week_start", "known_line", "screen_type", "p_segment")
+        .agg(
+            F.sum("tickets").alias("tickets"),
+            F.sum("technical_tickets").alias("technical_tickets"),
+            F.count_distinct(KEY).alias("complainants"),
+        )
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linepulse.functions.telecom import is_technical
 from linepulse.operators.sequences import days_from, merge_spans
-from linepulse.plans.lines import HAS_LINE_AND_DAY, Lines, join_lines, technical_days
+from linepulse.plans.lines import HAS_LINE_AND_DAY, Lines, join_lines, technical_days, ticket_days
 from linepulse.report_dates import COMPLAINT_WINDOW_DAYS, DEFAULT_END_DATE, ReportDates
 from linepulse.sources.registry import COMPLAINTS, KEY
 from linepulse.sources.tables import read_table
@@ -41,13 +41,7 @@ def complaint_window_counts(spark: SparkSession, data_dir: str, end_date: date =
 
 def complaint_episodes(spark: SparkSession, data_dir: str, max_gap_days: int = 7) -> DataFrame:
     """Group each line's tickets into episodes, to find repeat contacts about problems that weren't solved."""
-    days = (
-        read_table(spark, data_dir, "complaints")
-        .where(HAS_LINE_AND_DAY)
-        .groupBy(KEY, "dt")
-        .agg(F.count("*").alias("tickets"), F.count_if(is_technical()).alias("technical_tickets"))
-        .selectExpr("*", "dt AS first_dt", "dt AS last_dt")
-    )
+    days = ticket_days(read_table(spark, data_dir, "complaints")).selectExpr("*", "dt AS first_dt", "dt AS last_dt")
     totals = [
         F.sum("tickets").alias("tickets"),
         F.sum("technical_tickets").alias("technical_tickets"),

@@ -86,7 +86,8 @@ def kpi_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         status_rows(spark, pairs, "pair int, variable_a string, variable_b string")
         .join(measured, "pair", "left")
-        .selectExpr("variable_a", "variable_b", "coalesce(pairs, 0) AS pairs", "if(both_vary, pearson, NULL) AS correlation")
+        .fillna(0, ["pairs"])
+        .selectExpr("variable_a", "variable_b", "pairs", "if(both_vary, pearson, NULL) AS correlation")
     )
 
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linepulse.functions.scalar import positive, share_of
 from linepulse.functions.telecom import kbit_to_gb, tenure_bucket, tenure_days
 from linepulse.operators.ranking import value_distribution, with_position
-from linepulse.plans.lines import Lines, join_lines
+from linepulse.plans.lines import Lines, join_lines, valid_records
+from linepulse.report_dates import DEFAULT_END_DATE, ReportDates
 from linepulse.sources.registry import KEY
 
 
@@ -82,6 +85,38 @@ def data_traffic_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fading_usage_lines(
+    spark: SparkSession, data_dir: str, end_date: date = DEFAULT_END_DATE, days: int = 30, below: float = 0.25
+) -> DataFrame:
+    """List the subscribers who haven't churned yet but whose data use has collapsed, for retention calls.
+
+    A line is 'fading' if its mean traffic per report in the last `days` is under `below` of that in the same
+    span before, and 'silent' if it has stopped reporting. `technical` tells whether it complained lately.
+    """
+    lines = Lines(spark, data_dir)
+    is_recent = F.col("dt") > end_date - timedelta(days=days)
+    in_span = F.col("dt").between(end_date - timedelta(days=2 * days - 1), end_date)
+    gigabytes = kbit_to_gb(F.col("data_traffic"))
+    fading = (
+        valid_records(lines.table("network_data_history").where(in_span))
+        .where("data_traffic >= 0")
+        .groupBy(KEY)
+        .agg(
+            F.avg(F.when(~is_recent, gigabytes)).alias("earlier_gb"),
+            F.avg(F.when(is_recent, gigabytes)).alias("recent_gb"),
+            F.max("dt").alias("last_dt"),
+        )
+        .where(F.coalesce("recent_gb", F.lit(0)) < below * F.col("earlier_gb"))
+    )
+    recent_tickets = lines.technical(ReportDates(end_date).complaint_window)
+    return (
+        join_lines(lines.subscribers().join(fading, KEY), lines.churned(), recent_tickets)
+        .where("NOT churned")
+        .withColumn("status", F.expr("nvl2(recent_gb, 'fading', 'silent')"))
+        .select(KEY, "p_segment", "arpu", "status", "earlier_gb", "recent_gb", "last_dt", "technical")
+    )
+
+
 def stratified_survey_sample(spark: SparkSession, data_dir: str, one_in: int = 10, seed: int = 1) -> DataFrame:
     """Draw one in `one_in` subscribers, rounded up, from each segment with and without technical tickets.
 

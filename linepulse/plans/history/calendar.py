@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -11,13 +12,16 @@ from linepulse.plans.lines import HAS_LINE_AND_DAY
 
 
 class SnapshotCalendar:
-    """A history's distinct days as a literal. The calendar bounds their number, whatever the table's size."""
+    """Snapshot days as a literal. The calendar bounds their number, whatever the table's size."""
 
-    def __init__(self, history: DataFrame):
-        distinct_days = history.where(HAS_LINE_AND_DAY).select("dt").distinct()
-        self.days: list[date] = sorted(row.dt for row in distinct_days.collect())
+    def __init__(self, days: Iterable[date]):
+        self.days = sorted(days)
         self._array = F.expr(f"array({', '.join(repr(str(day)) for day in self.days)})").cast("array<date>")
 
+    @classmethod
+    def of(cls, history: DataFrame) -> SnapshotCalendar:
+        return cls(row.dt for row in history.where(HAS_LINE_AND_DAY).select("dt").distinct().collect())
+
     def each(self) -> Column:
         """Generator: every snapshot day."""
         return F.explode(self._array)

@@ -41,7 +41,7 @@ def subscriber_attribute_versions(
 def subscriber_base_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the lines that joined, left, stayed or changed segment between snapshots, with their revenue."""
     history = read_table(spark, data_dir, "subscriber_history")
-    calendar = SnapshotCalendar(history)
+    calendar = SnapshotCalendar.of(history)
     by_day = Window.partitionBy(KEY).orderBy("dt")
     state = F.struct("p_segment", "arpu")
     in_previous = F.lag("dt").over(by_day).eqNullSafe(calendar.previous("dt"))
@@ -79,7 +79,7 @@ def subscriber_base_movement(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the lines of the first snapshot through all later ones, by month of subscription."""
     history = read_table(spark, data_dir, "subscriber_history")
-    calendar = SnapshotCalendar(history)
+    calendar = SnapshotCalendar.of(history)
     by_day = Window.partitionBy(KEY).orderBy("dt")
     presence = (
         valid_records(history)
@@ -118,7 +118,7 @@ def kpi_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     The distance is the exact two-sample Kolmogorov-Smirnov statistic.
     """
     history = read_table(spark, data_dir, "subscriber_history")
-    calendar = SnapshotCalendar(history)
+    calendar = SnapshotCalendar.of(history)
     counts = (
         valid_records(history)
         .unpivot("dt", SUBSCRIBERS.measures, "measure", "value")

@@ -41,15 +41,13 @@ def stage_in_place(warehouse: Warehouse, data_dir: str) -> dict[str, DataFrame]:
 
 
 def published_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Everything that earlier runs left in a warehouse, by full name, with the staging views over its sources."""
+    """Give everything that earlier runs left in a warehouse its catalog name, and return it by that name."""
     stored = warehouse.published()
-    tables = {warehouse.name(*table): warehouse.table(*table).read() for table in stored}
+    side_by_side(warehouse.spark, lambda table: warehouse.register(*table), stored)
     if all((RAW, name) in stored for name in SOURCES):
-        for name in SOURCES:
-            warehouse.register(RAW, name)
-        for name, view in create_staging_views(warehouse).items():
-            tables[warehouse.name(STAGING, SOURCES[name].view)] = view
-    return tables
+        create_staging_views(warehouse)
+        stored += [(STAGING, source.view) for source in SOURCES.values()]
+    return {warehouse.name(*table): warehouse.read(*table) for table in stored}
 
 
 def staging_layer_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from linepulse.operators.joins import union_all
 from linepulse.session import side_by_side
-from linepulse.sources.landing import REJECTED, REJECTED_SCHEMA, file_layouts, routed_lines
+from linepulse.sources.landing import DESTINATIONS, REJECTED, file_layouts, routed_lines
 from linepulse.sources.registry import SOURCES
 from linepulse.sources.tables import read_table, status_rows
-from linepulse.storage.files import Folder, OwnFolder
-from linepulse.storage.table import WHOLE, Version
+from linepulse.storage.table import Version, draft_several
 from linepulse.storage.warehouse import RAW, Warehouse
 
 log = logging.getLogger(__name__)
@@ -41,15 +40,8 @@ def draft_raw_tables(
     warehouse: Warehouse, lines: DataFrame, layouts: DataFrame, sources: Collection[str] = tuple(SOURCES)
 ) -> dict[str, Version]:
     """Write the typed rows of `sources` and their rejected lines in one pass, without publishing them."""
-    spark = warehouse.spark
-    path = f"{OwnFolder(spark, warehouse.path('loads'), 'load').path}/rows"
-    routed_lines(lines, layouts, sources).write.partitionBy("destination").parquet(path)
-    drafts = {}
-    for name, schema in ({name: SOURCES[name].schema for name in sources} | {REJECTED: REJECTED_SCHEMA}).items():
-        folder = Folder(spark, f"{path}/destination={name}")
-        folder.create()
-        drafts[name] = Version(schema, {WHOLE: [folder.path]})
-    return drafts
+    schemas = {name: DESTINATIONS[name] for name in (*sources, REJECTED)}
+    return draft_several(routed_lines(lines, layouts, sources), warehouse.path("loads"), schemas)
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:

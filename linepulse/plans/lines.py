@@ -94,6 +94,12 @@ def newest_records(history: DataFrame) -> DataFrame:
     return latest_per_key(history.where(HAS_LINE_AND_DAY), [KEY], ["dt", "record_id"])
 
 
+def ticket_days(complaints: DataFrame) -> DataFrame:
+    """One row per line and day with a ticket, and its number of `tickets` and `technical_tickets`."""
+    days = complaints.where(HAS_LINE_AND_DAY).groupBy(KEY, "dt")
+    return days.agg(F.count("*").alias("tickets"), F.count_if(is_technical()).alias("technical_tickets"))
+
+
 def technical_days(complaints: DataFrame) -> DataFrame:
     """One row per line and day with a technical ticket, and the number of those `tickets`."""
     tickets = complaints.where(HAS_LINE_AND_DAY).where(is_technical())

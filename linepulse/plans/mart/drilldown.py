@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linepulse.functions.telecom import kbit_to_gb, tenure_days
@@ -45,6 +45,30 @@ def subscriber_cx_profile(spark: SparkSession, data_dir: str, warehouse_dir: str
     return Warehouse(spark, warehouse_dir).replace(MARTS, "subscriber_cx_profile", profiles)
 
 
+def additive_kpis() -> list[Column]:
+    """Aggregates over subscribers: the sums and counts that can be added up again to any coarser level."""
+    return [
+        F.count("*").alias("subs"),
+        F.count_if("technical").alias("technical_subs"),
+        F.count_if("churned").alias("churned_subs"),
+        F.sum("arpu").alias("arpu_sum"),
+        F.count("arpu").alias("arpu_count"),
+        F.sum("dl_throughput_4g").alias("speed_sum"),
+        F.count("dl_throughput_4g").alias("speed_count"),
+        F.sum("data_traffic").alias("data_traffic"),
+    ]
+
+
+def finished_kpis() -> dict[str, Column]:
+    """The KPIs that follow from the columns of `additive_kpis`."""
+    return {
+        **{name: F.col(name) for name in ("subs", "technical_subs", "churned_subs")},
+        "avg_arpu": F.try_divide("arpu_sum", "arpu_count"),
+        "avg_dl_throughput_4g": F.try_divide("speed_sum", "speed_count"),
+        "total_data_gb": kbit_to_gb(F.col("data_traffic")),
+    }
+
+
 def cx_kpi_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subtotals over every subset of site, device and segment, with means taken over subscribers.
 
@@ -54,22 +78,11 @@ def cx_kpi_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     finest = (
         join_lines(lines.subscribers(), lines.sites(), lines.data(), lines.technical(), lines.churned())
         .groupBy(*SUBTOTAL_KEYS)
-        .agg(
-            F.count("*").alias("subs"),
-            F.count_if("technical").alias("technical_subs"),
-            F.count_if("churned").alias("churned_subs"),
-            F.sum("arpu").alias("arpu_sum"),
-            F.count("arpu").alias("arpu_count"),
-            F.sum("dl_throughput_4g").alias("speed_sum"),
-            F.count("dl_throughput_4g").alias("speed_count"),
-            F.sum("data_traffic").alias("data_traffic"),
-        )
+        .agg(*additive_kpis())
     )
     subtotals = finest.cube(*SUBTOTAL_KEYS).agg(
         F.grouping_id().cast("int").alias("rollup_level"),
-        *(F.sum(name).alias(name) for name in ("subs", "technical_subs", "churned_subs")),
-        F.try_divide(F.sum("arpu_sum"), F.sum("arpu_count")).alias("avg_arpu"),
-        F.try_divide(F.sum("speed_sum"), F.sum("speed_count")).alias("avg_dl_throughput_4g"),
-        kbit_to_gb(F.sum("data_traffic")).alias("total_data_gb"),
+        *(F.sum(name).alias(name) for name in finest.columns if name not in SUBTOTAL_KEYS),
     )
-    return subtotals.select("rollup_level", *subtotals.drop("rollup_level").columns)
+    kpis = (value.alias(name) for name, value in finished_kpis().items())
+    return subtotals.select("rollup_level", *SUBTOTAL_KEYS, *kpis)

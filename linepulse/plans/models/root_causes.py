@@ -103,7 +103,10 @@ def _cells(readings: DataFrame) -> DataFrame:
     readings = materialize(readings)
     overall = (
         readings.groupBy("kpi")
-        .agg(*(F.expr(f"{of}({side}) AS {name}_{side}") for side in SIDES for name, of in (("all", "count"), ("kpi", "avg"))))
+        .agg(
+            *(F.count(side).alias(f"all_{side}") for side in SIDES),
+            *(F.avg(side).alias(f"kpi_{side}") for side in SIDES),
+        )
         .where("abs(kpi_after - kpi_before) > 1e-9 * abs(kpi_before)")
     )
     pull_before, pull_after = (F.expr(f"coalesce(({side} - kpi_before) / all_{side}, 0)") for side in SIDES)

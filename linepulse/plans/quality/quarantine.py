@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +15,7 @@ from linepulse.operators.keys import key_agreement
 from linepulse.session import side_by_side
 from linepulse.sources.registry import KEY, SOURCES, Source
 from linepulse.sources.tables import read_sources
-from linepulse.storage.files import Folder, OwnFolder
-from linepulse.storage.table import WHOLE, Version
+from linepulse.storage.table import draft_several
 from linepulse.storage.warehouse import QUALITY, Warehouse
 
 KEPT = "kept"
@@ -70,15 +69,12 @@ def _validate(warehouse: Warehouse, source: Source, rows: DataFrame) -> DataFram
     """
     spark = warehouse.spark
     verdicts = _verdicts(warehouse, source, rows)
-    path = f"{OwnFolder(spark, warehouse.path(QUALITY, f'valid_{source.name}'), 'data').path}/rows"
-    verdicts.withColumn(KEPT, F.col("outcome") == KEPT).write.partitionBy(KEPT).parquet(path)
-    kept_folder, refused_folder = Folder(spark, f"{path}/{KEPT}=true"), Folder(spark, f"{path}/{KEPT}=false")
-    kept_folder.create()
-    refused_folder.create()
-    warehouse.publish(QUALITY, f"valid_{source.name}", Version(source.schema, {WHOLE: [kept_folder.path]}))
-
-    stored = spark.read.schema(verdicts.schema).parquet(kept_folder.path, refused_folder.path)
-    refused = spark.read.schema(verdicts.schema).parquet(refused_folder.path)
+    routed = verdicts.selectExpr("*", f"if(outcome = '{KEPT}', '{KEPT}', 'refused') AS destination")
+    schemas = dict.fromkeys((KEPT, "refused"), verdicts.schema.toNullable().toDDL())
+    drafts = draft_several(routed, warehouse.path(QUALITY, f"valid_{source.name}"), schemas)
+    warehouse.publish(QUALITY, f"valid_{source.name}", replace(drafts[KEPT], schema=source.schema))
+    refused = drafts["refused"].read(spark)
+    stored = drafts[KEPT].read(spark).unionByName(refused)
 
     def labelled(part: DataFrame, outcome: str, copies: str = "1L") -> DataFrame:
         labels = f"'{source.name}' AS source_name", f"{outcome} AS outcome", f"{copies} AS copies"

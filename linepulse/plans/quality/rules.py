@@ -16,6 +16,7 @@ from linepulse.operators.checks import (
     Relationship,
     Tables,
     Unique,
+    offending_values,
     run_checks,
     why_unusable,
 )
@@ -29,6 +30,9 @@ except ImportError:
 
 log = logging.getLogger(__name__)
 
+# Rules are configuration that the job holds in memory; a table with more is taken for a mistake.
+MAX_RULES = 10_000
+
 
 def parse_rule_file(text: str) -> list[dict]:
     """The rules under the key `checks` of a file, in the shape of check_rules rows. YAML needs PyYAML."""
@@ -50,14 +54,7 @@ def parse_rule_file(text: str) -> list[dict]:
 
 def run_rules(spark: SparkSession, rules: Sequence[Mapping], tables: Tables) -> DataFrame:
     """One row per rule, 'passed' or 'failed'. A rule that can't run gets 'error' and affects no other."""
-    usable = {}
-    for rule in rules:
-        check = _as_check(rule)
-        problem = why_unusable(check, tables) if check else "unknown type or no list of values"
-        if problem:
-            log.warning("rule %s can't run: %s", rule["rule_id"], problem)
-        else:
-            usable[rule["rule_id"]] = check
+    usable = _usable_checks(rules, tables)
     outcomes = {
         rule_id: ("passed" if result.passed else "failed", result.failures)
         for rule_id, result in zip(usable, run_checks(list(usable.values()), tables))
@@ -82,15 +79,43 @@ def rule_driven_checks(
 
     The report is returned whatever the outcome, unless `strict` asks for `ChecksFailed` on a failure.
     """
-    rules = read_table(spark, data_dir, "check_rules")
-    tables = read_sources(spark, data_dir) | {"check_rules": rules}
-    report = run_rules(spark, [rule.asDict() for rule in rules.collect()], tables)
+    report = run_rules(spark, *_rules_and_tables(spark, data_dir))
     stored = Warehouse(spark, warehouse_dir).replace(QUALITY, "rule_report", report)
     if strict:
         require_all_rules_passed(report)
     return stored
 
 
+def rule_failure_values(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store every value that breaks a rule in check_rules, as text with its rows, so that owners can repair it."""
+    rules, tables = _rules_and_tables(spark, data_dir)
+    if usable := _usable_checks(rules, tables):
+        failures = offending_values(usable, tables).withColumnRenamed("number", "rule_id")
+    else:
+        failures = status_rows(spark, [], "rule_id bigint, value string, row_count bigint")
+    return Warehouse(spark, warehouse_dir).replace(QUALITY, "rule_failure_values", failures)
+
+
+def _rules_and_tables(spark: SparkSession, data_dir: str) -> tuple[list[dict], Tables]:
+    table = read_table(spark, data_dir, "check_rules")
+    rules = table.take(MAX_RULES + 1)
+    if len(rules) > MAX_RULES:
+        raise ValueError(f"check_rules holds more than {MAX_RULES} rules")
+    return [rule.asDict() for rule in rules], read_sources(spark, data_dir) | {"check_rules": table}
+
+
+def _usable_checks(rules: Sequence[Mapping], tables: Tables) -> dict[int, Check]:
+    usable = {}
+    for rule in rules:
+        check = _as_check(rule)
+        problem = why_unusable(check, tables) if check else "unknown type or no list of values"
+        if problem:
+            log.warning("rule %s can't run: %s", rule["rule_id"], problem)
+        else:
+            usable[rule["rule_id"]] = check
+    return usable
+
+
 def _as_check(rule: Mapping) -> Check | None:
     target = (rule["table_name"], rule["column_name"])
     match rule["check_type"]:

@@ -32,6 +32,7 @@ REJECTED_COLUMNS = {
 }
 REJECTED_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in REJECTED_COLUMNS.items())
 REJECTED = "rejected_lines"
+DESTINATIONS = {name: source.schema for name, source in SOURCES.items()} | {REJECTED: REJECTED_SCHEMA}
 
 
 def header_names(line: str) -> Column:

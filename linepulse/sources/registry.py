@@ -110,16 +110,16 @@ SOURCES = {
     for source in (SUBSCRIBERS, DEVICE_LOCATION, NETWORK_VOICE, NETWORK_DATA, COMPLAINTS, CHURN_LABEL)
 }
 
-
-def _history_schema(source: Source) -> str:
-    return f"record_id bigint, {source.schema}, loaded_at timestamp_ntz"
-
+# Feeds with many snapshots of a source. Of several records for a line and day, the highest record_id is valid.
+HISTORIES = {
+    "subscriber_history": SUBSCRIBERS,
+    "network_voice_history": NETWORK_VOICE,
+    "network_data_history": NETWORK_DATA,
+}
 
 SCHEMAS = {
     **{name: source.schema for name, source in SOURCES.items()},
-    "subscriber_history": _history_schema(SUBSCRIBERS),
-    "network_voice_history": _history_schema(NETWORK_VOICE),
-    "network_data_history": _history_schema(NETWORK_DATA),
+    **{name: f"record_id bigint, {source.schema}, loaded_at timestamp_ntz" for name, source in HISTORIES.items()},
     "landing_lines": "file_name string, line_no bigint, run_date date, source_name string, line_text string",
     "check_rules": (
         "rule_id bigint, check_name string, check_type string, table_name string, column_name string, "

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -39,16 +40,22 @@ class Folder:
             stream.close()
 
     def add_text(self, name: str, text: str) -> None:
-        """Add a file that readers see whole or not at all. An existing file is never replaced."""
+        def write(path: str) -> None:
+            stream = self._fs.create(self._new_path(path), False)
+            try:
+                stream.write(text.encode("utf-8"))
+            finally:
+                stream.close()
+
+        self.add(name, write)
+
+    def add(self, name: str, write: Callable[[str], None]) -> None:
+        """Add what `write` puts at a path, so that readers see it whole or not at all. Nothing is ever replaced."""
         if self.has(name):
             raise FileExistsError(f"{self.path}/{name}")
-        hidden = self._new_path(self._path, f".{name}.{uuid4().hex}")
-        stream = self._fs.create(hidden, False)
-        try:
-            stream.write(text.encode("utf-8"))
-        finally:
-            stream.close()
-        if not self._fs.rename(hidden, self._new_path(self._path, name)):
+        hidden = f"{self.path}/.{name}.{uuid4().hex}"
+        write(hidden)
+        if not self._fs.rename(self._new_path(hidden), self._new_path(self._path, name)):
             raise OSError(f"could not add {self.path}/{name}")
 
 

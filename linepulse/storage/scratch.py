@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linepulse.storage.files import Folder, OwnFolder
 
+_short_lived: ContextVar[list[OwnFolder] | None] = ContextVar("short_lived", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may go without naming one."""
@@ -22,12 +27,28 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new shared folder that lasts until the application ends."""
+    """A new shared folder that lasts until the application ends, or the enclosing `short_lived_scratch`."""
     folder = OwnFolder(spark, shared_folder(spark), label)
-    folder.remove_at_exit()
+    if (made := _short_lived.get()) is None:
+        folder.remove_at_exit()
+    else:
+        made.append(folder)
     return folder.path
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes in the block when it ends, as a stream's batch must."""
+    made: list[OwnFolder] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and continue from the written copy, which survives the loss of any executor.
 

@@ -8,7 +8,7 @@ That is all the jobs need in place of a transactional table format. A table has
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +41,28 @@ class Version:
         return spark.read.schema(self.schema).parquet(*paths)
 
 
+def draft_several(
+    rows: DataFrame, parent: str, schemas: Mapping[str, str], partition: str | None = None
+) -> dict[str, Version]:
+    """Write several tables under `parent` in one pass. A row's `destination` names its table in `schemas`."""
+    spark = rows.sparkSession
+    path = f"{OwnFolder(spark, parent, 'data').path}/rows"
+    if partition:
+        rows.selectExpr("*", f"{partition} AS part").write.partitionBy("destination", "part").parquet(path)
+    else:
+        rows.write.partitionBy("destination").parquet(path)
+    drafts = {}
+    for name, schema in schemas.items():
+        folder = Folder(spark, f"{path}/destination={name}")
+        folder.create()
+        drafts[name] = Version(schema, _partition_folders(folder) if partition else {WHOLE: [folder.path]})
+    return drafts
+
+
+def _partition_folders(folder: Folder) -> dict[str, list[str]]:
+    return {name.removeprefix("part="): [f"{folder.path}/{name}"] for name in folder.names()}
+
+
 class StoredTable:
     """A table under `root`, optionally divided by `partition`, the SQL of a non-null date or bucket number.
 
@@ -87,8 +109,7 @@ class StoredTable:
             # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
             divided = rows.selectExpr("*", f"{self._partition} AS part").hint("rebalance", "part")
             divided.write.partitionBy("part").parquet(path)
-            names = Folder(self.spark, path).names()
-            folders = {name.removeprefix("part="): [f"{path}/{name}"] for name in names}
+            folders = _partition_folders(Folder(self.spark, path))
         self._written.append(folder)
         return Version(rows.schema.toNullable().toDDL(), folders)
 
@@ -108,8 +129,9 @@ class StoredTable:
             untouched = {name: paths for name, paths in self.current.folders.items() if name not in partitions}
         self.publish(Version(draft.schema, untouched | draft.folders), **note)
 
-    def append(self, rows: DataFrame, **note: object) -> None:
-        draft = self.draft(rows)
+    def append(self, rows: DataFrame | Version, **note: object) -> None:
+        """Add new rows, or a draft that is already written."""
+        draft = rows if isinstance(rows, Version) else self.draft(rows)
         folders = dict(self.current.folders) if self.current else {}
         for name, paths in draft.folders.items():
             folders[name] = folders.get(name, []) + paths

@@ -72,12 +72,22 @@ class Warehouse:
         self.register(layer, table)
 
     def register(self, layer: str, table: str) -> None:
-        """Point the catalog at what was last published, also by an earlier application."""
+        """Point the catalog at what was last published, also by an earlier application.
+
+        A divided table lies in many folders, and is named by a view over those that are current now.
+        """
         version = self.table(layer, table).current
         if version is None:
             raise FileNotFoundError(f"{self.name(layer, table)} has not been published in {self.root}")
-        (path,) = version.paths()
-        self.attach(layer, table, path, version.schema)
+        if version.partition is None:
+            (path,) = version.paths()
+            self.attach(layer, table, path, version.schema)
+            return
+        if folders := ",".join(path.removeprefix(f"{self.root}/") for path in version.paths()):
+            query = f"SELECT * FROM parquet.`{self.root}/{{{folders}}}`"
+        else:
+            query = f"SELECT inline(CAST(array() AS array<struct<{version.schema}>>))"
+        self.create_view(layer, table, query, f"Divided by {version.partition}")
 
     def attach(self, layer: str, table: str, path: str, schema: str | None = None) -> None:
         """Give existing Parquet files a catalog name, without copying or owning them."""

@@ -59,6 +59,9 @@ class TechnicalComplainants(StreamJob):
     feeds = ("complaints",)
     output_mode = "update"
 
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse, NUMBER_BLOCK)
+
     def transform(self, tickets: DataFrame) -> DataFrame:
         return (
             tickets.where(is_technical() & F.isnotnull(KEY))
@@ -79,8 +82,8 @@ class TechnicalComplainants(StreamJob):
 class ComplaintsAfterDrops(StreamJob):
     """Each technical complaint day matched with the line's poor voice reports of that day and the few before.
 
-    Both sides are remembered by day, so either may arrive first and however late. A batch looks only at the
-    complaint days that it can affect, and appends the matches that aren't stored yet.
+    Both sides are remembered by week, so either may arrive first and however late. A batch looks only at the
+    weeks that it can affect, and appends the matches that aren't stored yet.
     """
 
     name = "complaints_after_drops"
@@ -88,8 +91,8 @@ class ComplaintsAfterDrops(StreamJob):
     LOOKBACK_DAYS = 3
 
     def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse, "complaint_dt")
-        self._events = self.state_table("events", "dt")
+        super().__init__(warehouse, "trunc(complaint_dt, 'week')")
+        self._events = self.state_table("events", "trunc(dt, 'week')")
 
     def transform(self, tickets: DataFrame, voice: DataFrame) -> DataFrame:
         complaints = tickets.where(HAS_LINE_AND_DAY).where(is_technical()).select(KEY, "dt")
@@ -97,18 +100,18 @@ class ComplaintsAfterDrops(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         touched = self._events.upsert(batch, lambda events: events.distinct())
-        complaint_days = _shifted(touched, range(self.LOOKBACK_DAYS + 1))
-        report_days = _shifted(complaint_days, range(-self.LOOKBACK_DAYS, 1))
-        complaints = self._events.read(complaint_days).where("record_id IS NULL").selectExpr(KEY, "dt AS complaint_dt")
+        weeks = _with_neighbours(touched, 1)
+        complaints = self._events.read(weeks).where("record_id IS NULL").selectExpr(KEY, "dt AS complaint_dt")
         matches = (
-            self._events.read(report_days)
+            self._events.read(_with_neighbours(weeks, -1))
             .where("record_id IS NOT NULL")
             .withColumn("complaint_dt", days_from("dt", self.LOOKBACK_DAYS))
             .join(complaints, [KEY, "complaint_dt"])
         )
         if self.table.current:
-            matches = matches.join(self.table.read(complaint_days), ["complaint_dt", "record_id"], "left_anti")
-        self.table.append(matches.selectExpr(KEY, "complaint_dt", "record_id", "dt AS measured_dt", "call_drop_ratio_2g"))
+            matches = matches.join(self.table.read(weeks), ["complaint_dt", "record_id"], "left_anti")
+        columns = (KEY, "complaint_dt", "record_id", "dt AS measured_dt", "call_drop_ratio_2g")
+        self.table.append(matches.selectExpr(*columns))
 
 
 class PoorVoiceAlerts(StreamJob):
@@ -143,8 +146,9 @@ class PoorVoiceAlerts(StreamJob):
         return merge_spans(spans.groupBy(KEY, "first_dt", "last_dt").agg(worst), KEY, 1, [worst]).drop("span_no")
 
 
-def _shifted(days: list[str], offsets: range) -> list[str]:
-    return sorted({str(date.fromisoformat(day) + timedelta(days=offset)) for day in days for offset in offsets})
+def _with_neighbours(weeks: list[str], step: int) -> list[str]:
+    """The weeks, given by their Mondays, and those `step` weeks from them."""
+    return sorted({*weeks, *(str(date.fromisoformat(monday) + timedelta(weeks=step)) for monday in weeks)})
 
 
 def stream_rolling_complaints(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

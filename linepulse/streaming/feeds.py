@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from linepulse.session import side_by_side
 from linepulse.sources.registry import SCHEMAS
 from linepulse.sources.tables import read_table
 from linepulse.storage.files import Folder
+from linepulse.storage.scratch import short_lived_scratch
 from linepulse.storage.table import StoredTable
 from linepulse.storage.warehouse import MARTS, STATE, Warehouse
 
@@ -41,9 +43,14 @@ def start_batches(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Resume from `checkpoint`, and run at the interval `every` or else until nothing is waiting."""
+
+    def store_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch():
+            store(batch, batch_id)
+
     return (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(store)
+        .foreachBatch(store_and_tidy)
         .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
@@ -107,12 +114,16 @@ def replay(job: StreamJob, data_dir: str, instalments: int = 2) -> DataFrame:
     """
     spark = job.warehouse.spark
     inbox = job.warehouse.path("inbox", job.name)
-    archives = {feed: _instalments(read_table(spark, data_dir, feed), instalments) for feed in job.feeds}
-    for number in range(instalments):
-        for feed, parts in archives.items():
-            folder = Folder(spark, f"{inbox}/{feed}/replay-{number}")
-            if not folder.has("_SUCCESS"):
-                parts[number].write.mode("overwrite").parquet(folder.path)
+
+    def deliver(instalment: tuple[str, int, DataFrame]) -> None:
+        feed, number, records = instalment
+        arrivals = Folder(spark, f"{inbox}/{feed}")
+        if not arrivals.has(f"replay-{number}"):
+            arrivals.add(f"replay-{number}", records.write.parquet)
+
+    archives = side_by_side(spark, lambda feed: _instalments(read_table(spark, data_dir, feed), instalments), job.feeds)
+    for number, parts in enumerate(zip(*archives)):
+        side_by_side(spark, deliver, [(feed, number, records) for feed, records in zip(job.feeds, parts)])
         job.follow(inbox).awaitTermination()
     return job.table.read()
 

@@ -3,27 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linepulse.sources.csv_files import as_landing_lines, stream_deliveries
-from linepulse.sources.landing import REJECTED, REJECTED_SCHEMA, file_layouts, routed_lines
+from linepulse.sources.landing import DESTINATIONS, REJECTED, file_layouts, routed_lines
 from linepulse.sources.registry import SOURCES
-from linepulse.storage.files import Folder
+from linepulse.sources.tables import status_rows
+from linepulse.storage.table import draft_several
 from linepulse.storage.warehouse import RAW, Warehouse
-from linepulse.streaming.feeds import MAX_BATCH_BYTES, start_batches
+from linepulse.streaming.feeds import MAX_BATCH_BYTES, already_stored, start_batches
+
+DATED_SCHEMAS = DESTINATIONS | {name: f"run_date date, {source.schema}" for name, source in SOURCES.items()}
 
 
 class LandingIngest:
-    """Appends the lines of arriving files to one raw table per source, and bad lines to a seventh.
+    """Appends the lines of arriving files to `raw.<source>_deliveries`, and bad lines to a seventh table.
 
-    The tables are divided by run date and, within it, by batch. A batch that is repeated after a failure
-    overwrites its own partitions and no others, so every line is stored exactly once.
+    The tables are divided by run date. Each records the last batch that it took in the step that publishes
+    the rows, so a batch that is repeated after a failure reaches only the tables that missed it.
     """
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self._path = warehouse.path(RAW, "deliveries")
+        self._tables = {name: warehouse.table(RAW, f"{name}_deliveries", "run_date") for name in DATED_SCHEMAS}
 
     def follow(self, landing_dir: str, every: str | None = None) -> StreamingQuery:
         """Resume on `landing_dir/<run date>/<source>/*.csv`, at the interval `every` or until caught up."""
@@ -32,23 +34,15 @@ class LandingIngest:
 
     def store(self, text: DataFrame, batch_id: int) -> None:
         lines = as_landing_lines(text)
-        (
-            routed_lines(lines, file_layouts(lines))
-            .withColumn("batch_id", F.lit(batch_id))
-            .write.partitionBy("destination", "run_date", "batch_id")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self._path, mode="overwrite")
-        )
+        parsed = routed_lines(lines, file_layouts(lines))
+        for name, draft in draft_several(parsed, self._warehouse.path("loads"), DATED_SCHEMAS, "run_date").items():
+            if not already_stored(self._tables[name], batch_id):
+                self._tables[name].append(draft, batch_id=batch_id)
 
     def read(self, source: str) -> DataFrame:
         """All loaded rows of a source, each with its run_date."""
-        rows = self._read(source, f"run_date date, {SOURCES[source].schema}")
-        return rows.select("run_date", *SOURCES[source].columns)
+        table = self._tables[source]
+        return table.read() if table.current else status_rows(self._warehouse.spark, [], DATED_SCHEMAS[source])
 
     def rejected_lines(self) -> DataFrame:
-        return self._read(REJECTED, REJECTED_SCHEMA).drop("batch_id")
-
-    def _read(self, destination: str, schema: str) -> DataFrame:
-        folder = Folder(self._warehouse.spark, f"{self._path}/destination={destination}")
-        folder.create()
-        return self._warehouse.spark.read.schema(schema).parquet(folder.path)
+        return self.read(REJECTED)

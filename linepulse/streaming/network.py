@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import date
+from typing import ClassVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,15 +21,18 @@ from linepulse.streaming.feeds import StreamJob, already_stored, replay
 
 
 class SiteNetworkKpis(StreamJob):
-    """Daily data traffic and speed per site. A correction must undo what it corrects, so the valid record
-    of each line and day is kept, and the days that a batch touches are added up again."""
+    """Daily data traffic and speed per site.
+
+    A correction must undo what it corrects, so the valid record of each line and day is kept, and the days
+    that a batch touches are added up again.
+    """
 
     name = "site_network_kpis"
     feeds = ("network_data_history",)
     reads_tables = True
 
     def __init__(self, warehouse: Warehouse, data_dir: str):
-        super().__init__(warehouse, "dt")
+        super().__init__(warehouse, "trunc(dt, 'month')")
         self._records = self.state_table("records", "dt")
         self._sites = self.static_table("sites", Lines(warehouse.spark, data_dir).sites())
 
@@ -46,7 +52,10 @@ class SiteNetworkKpis(StreamJob):
                 F.avg("dl_throughput_5g").alias("avg_dl_throughput_5g"),
             )
         )
-        self.table.overwrite(kpis, days)
+        months = {str(date.fromisoformat(day).replace(day=1)) for day in days}
+        if self.table.current:
+            kpis = kpis.unionByName(self.table.read(months).where(~F.col("dt").isin(days)))
+        self.table.overwrite(kpis, months)
 
 
 class LatestVoiceSnapshot(StreamJob):
@@ -72,7 +81,7 @@ class VoiceDataAlignment(StreamJob):
 
     name = "voice_data_alignment"
     feeds = ("network_voice_history", "network_data_history")
-    SIDES: dict[str, tuple[str, ...]] = {
+    SIDES: ClassVar[dict[str, tuple[str, ...]]] = {
         "voice_record_id": ("call_drop_ratio_2g",),
         "data_record_id": ("data_traffic", "dl_throughput_4g"),
     }
@@ -123,8 +132,10 @@ class FeedChecks(StreamJob):
         if already_stored(self.table, batch_id):
             return
         days = self._seen.upsert(batch.select("load_date", "record_id"), lambda ids: ids.distinct())
-        parts = [self._tally(batch), self._seen.read(days).groupBy("load_date").agg(F.count("*").alias("records"))]
-        parts.append(self.table.read() if self.table.current else batch.selectExpr("0L AS repeated_rows").where("false"))
+        distinct_records = self._seen.read(days).groupBy("load_date").agg(F.count("*").alias("records"))
+        parts = [self._tally(batch).withColumn("repeated_rows", F.lit(0)), distinct_records]
+        if self.table.current:
+            parts.append(self.table.read())
         report = union_all(parts).groupBy("load_date").agg(
             F.sum("row_count").alias("row_count"),
             F.expr("coalesce(sum(row_count) - sum(records), sum(repeated_rows)) AS repeated_rows"),
