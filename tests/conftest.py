@@ -10,6 +10,11 @@ from linepulse.session import build_session
 from linepulse.storage.warehouse import Warehouse
 from tests.datasets import awkward_tables, write_tables
 
+pytest.register_assert_rewrite("tests.comparison")
+
+# Thousands of tiny jobs end before the JVM's optimising compiler would pay off.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +22,9 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.checkpoint.dir": str(folder / "shared"),

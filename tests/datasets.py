@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from linepulse.report_dates import DEFAULT_END_DATE
-from linepulse.sources.registry import SCHEMAS, SOURCES, Source
+from linepulse.sources.registry import HISTORIES, SCHEMAS, SOURCES, Source
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -89,16 +89,27 @@ def delivery_lines(run_date: date, files: Mapping[str, Sequence[str | None]]) ->
     return [row for source, lines in files.items() for row in landing_file(run_date, source, lines)]
 
 
+def write_delivery(folder: Path, files: Mapping[str, Sequence[str]]) -> str:
+    """Write a delivery as real CSV files, one folder per source."""
+    for source, lines in files.items():
+        (folder / source).mkdir(parents=True)
+        (folder / source / "1.csv").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    return str(folder)
+
+
+def as_history(rows: Sequence[dict]) -> list[dict]:
+    """Rows as records of a history, numbered in order. Unless a row says otherwise, it came the next day."""
+    return [
+        {"record_id": number, "loaded_at": datetime.combine(row["dt"] + timedelta(days=1), time.min)} | row
+        for number, row in enumerate(rows)
+    ]
+
+
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """Tables full of what real extracts get wrong: nulls, copies, conflicts, ties, odd text and a hot line."""
     pick = random.Random(seed)
     tables = {name: _awkward_source(pick, source) for name, source in SOURCES.items()}
-    for history, source in (
-        ("subscriber_history", "subscribers"),
-        ("network_voice_history", "network_voice"),
-        ("network_data_history", "network_data"),
-    ):
-        tables[history] = _awkward_history(pick, SOURCES[source])
+    tables |= {name: _awkward_history(pick, source) for name, source in HISTORIES.items()}
     return tables | {"landing_lines": _awkward_landing(pick), "check_rules": _awkward_rules()}
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 import numpy as np
 import pandas as pd
@@ -16,14 +16,12 @@ from linepulse.plans.models.churn import (
     complaint_effect_on_churn,
     technical_complaint_risk,
 )
+from linepulse.plans.models.clusters import subscriber_usage_clusters
 from linepulse.plans.models.forecast import network_week, site_complaint_forecast
 from linepulse.plans.models.root_causes import kpi_change_root_causes
 from linepulse.plans.models.throughput import missing_throughput_estimates, site_device_effects
-from linepulse.plans.models.clusters import subscriber_usage_clusters
 from tests.comparison import assert_same_rows, sql_frame
-from tests.datasets import awkward_tables, days_before_end, write_tables
-
-LOADED = datetime(2025, 7, 1)
+from tests.datasets import as_history, awkward_tables, days_before_end, write_tables
 
 
 def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
@@ -31,10 +29,6 @@ def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
     return (scores.fillna(-np.inf).rank()[labels].sum() - hits * (hits + 1) / 2) / (hits * misses)
 
 
-def as_history(rows):
-    return [row | {"record_id": number, "loaded_at": LOADED} for number, row in enumerate(rows)]
-
-
 def test_site_effects_equal_the_dense_ridge_solution(spark, data_dir):
     lines = sql_frame(
         """SELECT site_id, screen_type, ln(dl_throughput_4g) AS y FROM ${subscriber_cx_profile}
