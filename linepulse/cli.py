@@ -92,6 +92,12 @@ def sql(args: argparse.Namespace) -> None:
     warehouse.spark.sql(args.query).show(args.rows, truncate=False)
 
 
+def unused(args: argparse.Namespace) -> None:
+    """List the folders that no table uses, for a retention job to remove while no other job is running."""
+    for folder in Warehouse(_session(), args.warehouse).unused_folders():
+        print(folder)
+
+
 def job(args: argparse.Namespace) -> None:
     """Run one job on a folder of Parquet tables, and print or write its result."""
     chosen = JOBS[args.name]
@@ -153,6 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("query")
     options.add_argument("--rows", type=int, default=20)
 
+    add(unused)
     add(jobs, needs_warehouse=False)
 
     options = add(job, needs_warehouse=False)

@@ -39,12 +39,25 @@ def unescape(field: str) -> str:
     return f"""replace({field}, '""', '"')"""
 
 
+def fits(field: str, data_type: str) -> str:
+    """Whether a field is a valid bigint, a finite double or a day of the calendar."""
+    if data_type == "date":
+        return f"{typed_value(field, data_type)} IS NOT NULL"
+    if data_type == "double":
+        # Only an exponent or hundreds of digits can overflow, so most numbers needn't be parsed to tell.
+        is_modest = f"octet_length({field}) < 300 AND NOT contains({field}, 'e') AND NOT contains({field}, 'E')"
+        return f"{_is_spelt_as(field, data_type)} AND ({is_modest} OR {typed_value(field, data_type)} IS NOT NULL)"
+    return _is_spelt_as(field, data_type)
+
+
 def typed_value(field: str, data_type: str) -> str:
-    """A non-empty field as a value of `data_type`, or null if it isn't spelt like one."""
+    """A non-empty field as a value of `data_type`, or null if it doesn't fit."""
     if data_type == "string":
         return unescape(field)
     value = f"try_cast({field} AS {data_type})"
-    fits = rf"{field} RLIKE r'\A{_SPELLINGS[data_type]}\z'"
-    if data_type == "double":
-        fits += f" AND abs({value}) < double('inf')"
-    return f"CASE WHEN {fits} THEN {value} END"
+    is_finite = f" AND abs({value}) < double('inf')" if data_type == "double" else ""
+    return f"CASE WHEN {_is_spelt_as(field, data_type)}{is_finite} THEN {value} END"
+
+
+def _is_spelt_as(field: str, data_type: str) -> str:
+    return rf"{field} RLIKE r'\A{_SPELLINGS[data_type]}\z'"

@@ -70,14 +70,15 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     extrapolation), which needs a fraction of the steps. If a jump ever gains less than plain steps are sure
     to, the remaining passes are plain, so the loop always ends.
     """
-    links = materialize(_links(nodes, edges, damping))
-    keys = ["node"] if links.where("shards > 1").isEmpty() else ["node", "shard"]
+    # With the filter that Spark infers for all steps but the last, the steps of a pass share one shuffle of the links.
+    links = materialize(_links(nodes, edges, damping)).where("target IS NOT NULL")
+    sharded = not links.where("shards > 1").isEmpty()
     state = links.where("stays").selectExpr("target AS node", "shards", "0D AS mass", "1D AS residual")
     names = [f"residual_{step}" for step in range(STEPS_PER_PASS + 1)]
     plain_mix = np.eye(len(names))[-1]
     extrapolate, promised = True, float("inf")
     while True:
-        steps = materialize(_power_steps(state, links, keys, names))
+        steps = materialize(_power_steps(state, links, sharded, names))
         first_total, last_largest = steps.agg(F.sum(F.abs(names[0])), F.max(F.abs(names[-1]))).first()
         if first_total is None or last_largest <= tolerance:
             masses = _mix(steps, names, plain_mix)
@@ -110,16 +111,19 @@ def _links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     return union_all([moving, staying])
 
 
-def _power_steps(state: DataFrame, links: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
+def _power_steps(state: DataFrame, links: DataFrame, sharded: bool, names: list[str]) -> DataFrame:
     """Send the residual along the edges repeatedly, keeping each step's result as a column.
 
     Unless some node has several shards, each step's sums already lie where the next join needs them.
     """
+    keys = ["node", "shard"] if sharded else ["node"]
     state = state.withColumnRenamed("residual", names[0])
     for step, name in enumerate(names[1:], start=1):
         kept = ["mass", *names[:step]]
+        if sharded:
+            state = state.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
         state = (
-            state.selectExpr("node", "explode(sequence(0, shards - 1)) AS shard", *kept)
+            state.selectExpr(*keys, *kept)
             .join(links.hint("merge"), keys)
             .groupBy(F.col("target").alias("node"))
             .agg(

@@ -1,14 +1,21 @@
-"""Joins and unions. None forces a broadcast: Spark picks one only for a side whose size it has measured."""
+"""Joins and unions that stay even when one key holds much of a table."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linepulse.storage.files import Folder
+from linepulse.storage.scratch import materialize
+
 SALTS = 256
+# A key is hot if it holds more rows than this fraction of an even shuffle partition.
+HOT_FRACTION = 0.25
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -21,6 +28,30 @@ def left_star_join(base: DataFrame, sides: Iterable[DataFrame], *keys: str) -> D
     return reduce(lambda joined, side: joined.join(side, list(keys), "left"), sides, base)
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str | Column, how: str = "left") -> DataFrame:
+    """Join `rows`, however uneven their keys, to a stored `lookup` that has at most one row per key.
+
+    A lookup whose files are within the session's broadcast limit is left for Spark to broadcast. Beyond that,
+    each hot key's rows, null's too, are dealt out by the hash of `spread_by` over as many salts as they need,
+    and only those keys' lookup rows are copied. That takes two more passes over the key column of `rows`.
+    """
+    if _fits_broadcast(lookup):
+        return rows.join(lookup, key, how)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows_per_salt = max(rows.count() * HOT_FRACTION / partitions, 1)
+    key_hash = F.xxhash64(key).alias("_hash")
+    salts = F.ceil(F.count("*") / rows_per_salt).alias("_salts")
+    # At most partitions / HOT_FRACTION keys can be hot, so the broadcast is bounded.
+    hot = F.broadcast(materialize(rows.groupBy(key_hash).agg(salts).where("_salts > 1")))
+
+    def with_salts(side: DataFrame) -> DataFrame:
+        return side.select("*", key_hash).join(hot, "_hash", "left").fillna(1, ["_salts"]).drop("_hash")
+
+    dealt = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(spread_by), "_salts"))
+    copied = with_salts(lookup).withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
+    return dealt.join(copied, [key, "_salt"], how).drop("_salt", "_salts")
+
+
 def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which a null key matches a null key, as it does in GROUP BY."""
 
@@ -63,3 +94,11 @@ def with_group_value(
         .withColumn(name, combine(name).over(Window.partitionBy(group)))
     )
     return salted.join(values, [group, "_salt"]).drop("_salt")
+
+
+def _fits_broadcast(stored: DataFrame) -> bool:
+    spark = stored.sparkSession
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    limit = int(number) * 1024 ** " kmgtp".index(unit)
+    return all(size <= limit for size in accumulate(Folder(spark, file).size() for file in stored.inputFiles()))

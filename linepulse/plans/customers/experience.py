@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linepulse.functions.scalar import first_match, non_negative, share_of, valid_ratio
+from linepulse.operators.joins import lookup_join
 from linepulse.operators.ranking import value_distribution, with_position
 from linepulse.plans.lines import Lines, join_lines
 from linepulse.sources.registry import KEY
@@ -106,11 +107,10 @@ def subscriber_experience_index(spark: SparkSession, data_dir: str) -> DataFrame
         )
     )
     distribution = value_distribution(scored.unpivot([], list(goodness), "kpi", "value"), ["kpi"], "value")
-    # Both sides of the lookups are stored, so Spark broadcasts few values and otherwise splits hot ones.
     scores = materialize(distribution.selectExpr("kpi", "value", "(n_so_far - n) / n_total AS score"))
     for name in goodness:
         lookup = scores.where(F.col("kpi") == name).selectExpr("value", f"score AS {name}")
-        scored = scored.withColumnRenamed(name, "value").join(lookup, "value", "left").drop("value")
+        scored = lookup_join(scored.withColumnRenamed(name, "value"), lookup, "value", spread_by=KEY).drop("value")
     total = " + ".join(f"coalesce({name}, 0)" for name in goodness)
     present = " + ".join(f"nvl2({name}, 1, 0)" for name in goodness)
     return scored.selectExpr(KEY, *goodness, f"100 * try_divide({total}, {present}) AS experience_index")

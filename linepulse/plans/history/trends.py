@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linepulse.functions.telecom import tenure_days
@@ -64,7 +64,8 @@ def device_change_effect(
     """What changing the kind of device did to speed and traffic, to judge whether upgrade offers pay.
 
     A ratio is the geometric mean of after over before. An effect divides it by the ratio of the lines that
-    kept the same earlier device, which takes out whatever changed for everyone.
+    kept the same earlier device, which takes out whatever changed for everyone. With 95% confidence, the true
+    effect lies within a factor of its margin.
     """
     lines = Lines(spark, data_dir)
     measures = {"speed": "dl_throughput_4g", "traffic": "data_traffic"}
@@ -78,21 +79,25 @@ def device_change_effect(
             .select(KEY, F.col("screen_type").alias(f"device_{side}"), F.struct(*measures.values()).alias(side))
         )
 
-    ratios = (
-        F.expr(f"exp(avg(ln(after.{column}) - ln(before.{column}))) AS {name}_ratio")
-        for name, column in measures.items()
-    )
-    effects = (
-        f"""{name}_ratio / max(if(device_after = device_before, {name}_ratio, NULL))
-                OVER (PARTITION BY device_before) AS {name}_effect"""
-        for name in measures
-    )
+    def summary(name: str, column: str) -> Column:
+        change = f"ln(after.{column}) - ln(before.{column})"
+        return F.expr(f"struct(avg({change}) AS mean, var_samp({change}) / count(*) AS variance) AS {name}")
+
+    def compared(name: str) -> list[str]:
+        kept = f"(max(if(device_after = device_before, {name}, NULL)) OVER (PARTITION BY device_before))"
+        margin = f"exp(1.96D * sqrt({name}.variance + {kept}.variance))"
+        return [
+            f"exp({name}.mean) AS {name}_ratio",
+            f"exp({name}.mean - {kept}.mean) AS {name}_effect",
+            f"if(device_after = device_before, NULL, {margin}) AS {name}_margin",
+        ]
+
     return (
         observed(from_date, "before")
         .join(observed(to_date, "after"), KEY)
         .groupBy("device_before", "device_after")
-        .agg(F.count("*").alias("lines"), *ratios)
-        .selectExpr("*", *effects)
+        .agg(F.count("*").alias("lines"), *(summary(*measure) for measure in measures.items()))
+        .selectExpr("device_before", "device_after", "lines", *compared("speed"), *compared("traffic"))
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linepulse.functions.csv_text import typed_value
+from linepulse.functions.csv_text import fits
 from linepulse.functions.scalar import first_match
 from linepulse.sources import landing
 from linepulse.sources.registry import SOURCES
@@ -28,7 +28,7 @@ def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # A whole number is a double too, so the first type that fits settles all three.
     implied = TYPE_BITS | {"bigint": TYPE_BITS["bigint"] | TYPE_BITS["double"]}
-    possible = first_match([(F.isnotnull(F.expr(typed_value("field", t))), bits) for t, bits in implied.items()], 0)
+    possible = first_match([(F.expr(fits("field", kind)), bits) for kind, bits in implied.items()], 0)
     fitting = values.groupBy("file_name", "index").agg(F.count("*").alias("filled"), F.bit_and(possible).alias("bits"))
     inferred = first_match([(F.expr(f"bits & {bit} > 0"), kind) for kind, bit in TYPE_BITS.items()], "string")
     return (
@@ -46,14 +46,15 @@ def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each file's header with its source's declared columns: exact, reordered, extended or unusable."""
+    file = ("file_name", "run_date", "source_name")
+    # Aggregating text sorts its input, so the lines are first counted down to two rows per file.
     files = (
         read_table(spark, data_dir, "landing_lines")
         .where(F.col("source_name").isin(*SOURCES))
-        .groupBy("file_name", "run_date", "source_name")
-        .agg(
-            F.expr(f"get(collect_set(if({landing.IS_HEADER}, line_text, NULL)), 0) AS header_line"),
-            F.expr(f"count_if({landing.IS_DATA_LINE}) AS data_lines"),
-        )
+        .groupBy(*file, F.expr(f"if({landing.IS_HEADER}, line_text, NULL) AS header_line"))
+        .agg(F.expr(f"count_if({landing.IS_DATA_LINE}) AS data_lines"))
+        .groupBy(*file)
+        .agg(F.max("header_line").alias("header_line"), F.sum("data_lines").alias("data_lines"))
         .withColumn("header", F.coalesce(landing.header_names("header_line"), F.array()))
         .withColumn("declared", landing.declared_names())
         .withColumn("missing", F.array_except("declared", "header"))

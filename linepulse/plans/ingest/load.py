@@ -15,7 +15,7 @@ from linepulse.sources.landing import DESTINATIONS, REJECTED, file_layouts, rout
 from linepulse.sources.registry import SOURCES
 from linepulse.sources.tables import read_table, status_rows
 from linepulse.storage.table import Version, draft_several
-from linepulse.storage.warehouse import RAW, Warehouse
+from linepulse.storage.warehouse import LOADS, RAW, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +41,7 @@ def draft_raw_tables(
 ) -> dict[str, Version]:
     """Write the typed rows of `sources` and their rejected lines in one pass, without publishing them."""
     schemas = {name: DESTINATIONS[name] for name in (*sources, REJECTED)}
-    return draft_several(routed_lines(lines, layouts, sources), warehouse.path("loads"), schemas)
+    return draft_several(routed_lines(lines, layouts, sources), warehouse.path(LOADS), schemas)
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:

@@ -1,20 +1,19 @@
-"""A daily run that goes table by table, so that a restart repeats only what was unfinished."""
+"""A daily run that finishes each table on its own, so that a restart repeats only what was unfinished."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linepulse.plans.ingest.layers import create_staging_views
 from linepulse.plans.ingest.load import draft_raw_tables, latest_delivery, row_counts
 from linepulse.plans.mart.rollup import MART, kpi_rollup
+from linepulse.session import side_by_side
 from linepulse.sources.landing import REJECTED, file_layouts
 from linepulse.sources.registry import SOURCES
 from linepulse.sources.tables import status_rows
-from linepulse.storage.table import Version
 from linepulse.storage.warehouse import MARTS, RAW, Warehouse
 
 RUN_TABLES = (*((RAW, name) for name in SOURCES), (MARTS, MART))
@@ -41,34 +40,41 @@ def resume_run(
 ) -> bool:
     """Finish the raw tables and the mart of a delivery, keeping those that earlier attempts finished.
 
-    `should_stop` is asked between writing a table and publishing it, which lets a caller end the attempt
+    `should_stop` is asked between writing a source and publishing it, which lets a caller end the attempt
     early, as at the close of a batch window. Returns whether the run is complete.
     """
     finished = finished_tables(warehouse, run_date)
-    attempt = max(finished.values(), default=0) + 1
-    layouts = cache(lambda: file_layouts(lines))
-    for layer, table in RUN_TABLES:
-        if (layer, table) in finished:
-            warehouse.register(layer, table)
-            continue
-        drafts = _draft_mart(warehouse) if table == MART else _draft_source(warehouse, lines, layouts(), table)
-        if should_stop(table):
+    note = {"run_date": str(run_date), "attempt": max(finished.values(), default=0) + 1}
+    unfinished = [name for name in SOURCES if (RAW, name) not in finished]
+    layouts = file_layouts(lines) if unfinished else None
+
+    def load(source: str) -> bool:
+        drafts = draft_raw_tables(warehouse, lines, layouts, [source])
+        if should_stop(source):
             return False
-        for name, draft in drafts.items():
-            warehouse.publish(layer, name, draft, run_date=str(run_date), attempt=attempt)
+        warehouse.publish(RAW, f"{source}_{REJECTED}", drafts[REJECTED], **note)
+        warehouse.publish(RAW, source, drafts[source], **note)
+        return True
+
+    side_by_side(warehouse.spark, lambda table: warehouse.register(*table), finished)
+    if not all(side_by_side(warehouse.spark, load, unfinished)):
+        return False
+    if unfinished or (MARTS, MART) not in finished:
+        warehouse.replace(MARTS, MART, kpi_rollup(create_staging_views(warehouse)), **note)
     return True
 
 
 def daily_run_restart(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, stop_at: str = "network_data"
 ) -> DataFrame:
-    """Rehearse recovery: stop the latest delivery's run while `stop_at` is unfinished, and resume it twice.
+    """Rehearse recovery: stop the latest run with the sources from `stop_at` on unfinished, and resume it twice.
 
     Every attempt starts from stored state alone. Reports each table's size and the attempt that finished it.
     """
     root = Warehouse(spark, warehouse_dir).root
     run_date, lines = latest_delivery(spark, data_dir)
-    resume_run(Warehouse(spark, root), lines, run_date, should_stop=lambda table: table == stop_at)
+    too_late = list(SOURCES)[list(SOURCES).index(stop_at) :]
+    resume_run(Warehouse(spark, root), lines, run_date, should_stop=lambda source: source in too_late)
     resume_run(Warehouse(spark, root), lines, run_date)
     warehouse = Warehouse(spark, root)
     resume_run(warehouse, lines, run_date)
@@ -80,13 +86,3 @@ def daily_run_restart(
         [(name, sizes[name], attempt) for name, attempt in attempts.items()],
         "table_name string, row_count bigint, finished_in_attempt int",
     )
-
-
-def _draft_source(warehouse: Warehouse, lines: DataFrame, layouts: DataFrame, source: str) -> dict[str, Version]:
-    """A source's rejected lines and then its rows, whose publication marks it as finished."""
-    drafts = draft_raw_tables(warehouse, lines, layouts, [source])
-    return {f"{source}_{REJECTED}": drafts[REJECTED], source: drafts[source]}
-
-
-def _draft_mart(warehouse: Warehouse) -> dict[str, Version]:
-    return {MART: warehouse.table(MARTS, MART).draft(kpi_rollup(create_staging_views(warehouse)))}

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linepulse.operators.joins import join_matching_nulls
+from linepulse.operators.joins import join_matching_nulls, lookup_join
 from linepulse.plans.mart.rollup import MART, MART_KEYS, line_facts, roll_up, summarise
 from linepulse.sources.registry import KEY
 from linepulse.sources.tables import read_sources
@@ -42,16 +42,21 @@ class LiveMart:
         return self._mart.read()
 
     def update(self, current: DataFrame, changed: DataFrame) -> None:
-        """Follow `current`, the live source with one row per line, for the lines named in `changed`."""
-        facts = self._facts.read()
+        """Follow `current`, the stored live source with one row per line, for the lines named in `changed`."""
         live = summarise(self._live_source, current, unique_keys=True)
+
+        def groups_of(facts: DataFrame) -> DataFrame:
+            return roll_up(lookup_join(facts, live, KEY, spread_by="cell"))
+
+        facts = self._facts.read().withColumn("cell", F.struct(*CELL))
         if self._mart.current is None:
-            self._mart.overwrite(roll_up(facts.join(live, KEY, "left")))
+            self._mart.overwrite(groups_of(facts))
             return
-        cells = materialize(facts.join(changed.select(KEY).distinct(), KEY).select(*CELL).distinct())
-        if buckets := self._mart.partitions_of(cells):
-            renewed = roll_up(join_matching_nulls(facts, cells, CELL, "left_semi").join(live, KEY, "left"))
-            unaffected = join_matching_nulls(self._mart.read(buckets), cells, CELL, "left_anti")
+        moved = lookup_join(facts, materialize(changed.select(KEY).distinct()), KEY, "cell", "left_semi")
+        cells = materialize(moved.select("cell").distinct())
+        if buckets := self._mart.partitions_of(cells.select("cell.*")):
+            renewed = groups_of(lookup_join(facts, cells, "cell", KEY, "left_semi"))
+            unaffected = self._mart.read(buckets).join(cells, F.struct(*CELL) == cells.cell, "left_anti")
             self._mart.overwrite(renewed.unionByName(unaffected), buckets)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from linepulse.functions.scalar import non_negative, positive, valid_ratio
 from linepulse.functions.telecom import tenure_days
+from linepulse.operators.joins import lookup_join
 from linepulse.operators.linear import standardizers
 from linepulse.sources.registry import SUBSCRIBERS
 from linepulse.storage.scratch import materialize
@@ -101,14 +102,14 @@ def feature_table(
 ) -> FeatureTable:
     """Store `keep` and `features`, and add the mean at the line's site of each feature in `by_site`.
 
-    A site's mean is a far steadier sign of its quality than one line's reading. Lines and sites are both
-    stored before they meet, so Spark broadcasts the sites if they are few and else splits the hot ones.
+    A site's mean is a far steadier sign of its quality than one line's reading.
     """
     columns = (value.cast("double").alias(name) for name, value in features.items())
     rows = materialize(lines.select("msisdn", "site_id", *keep, *columns))
     if by_site:
         means = (F.avg(name).alias(f"site_{name}") for name in by_site)
-        rows = materialize(rows.join(materialize(rows.groupBy("site_id").agg(*means)), "site_id", "left"))
+        sites = materialize(rows.groupBy("site_id").agg(*means))
+        rows = materialize(lookup_join(rows, sites, "site_id", spread_by="msisdn"))
     return FeatureTable(rows, [*features, *(f"site_{name}" for name in by_site)])
 
 

@@ -19,6 +19,9 @@ from linepulse.storage.scratch import materialize
 DIMENSIONS = ("site_id", "screen_type", "p_segment", "tenure_bucket")
 SIDES = ("before", "after")
 REST = "rest"
+# A slice must explain at least this share of the change, beyond the usual pull of its lines, to be named.
+MIN_SHARE = 0.02
+SUMS = ("lines", "contribution", "squares", "lines_before", "lines_after", "sum_before", "sum_after")
 
 CAUSE_COLUMNS = {
     "dimensions": "string",
@@ -51,15 +54,23 @@ def kpi_change_root_causes(
     lines can't give it. Its lines are taken out before the next search. The last row, 'rest', is the broad
     movement of all other lines, so that a KPI's `share_of_change` adds up to 1.
     """
-    remaining = _cells(_paired_readings(Lines(spark, data_dir), from_date, to_date))
+    readings = materialize(_paired_readings(Lines(spark, data_dir), from_date, to_date))
+    # One row per KPI, so this broadcast and the one in `_best_slices` are bounded.
+    changes = F.broadcast(materialize(_overall_changes(readings)))
+    cells = materialize(_cells(readings.join(changes, "kpi")))
+    slices = _slices(cells)
     found = []
     for rank in range(1, max_causes + 2):
-        best = _best_slices(remaining, len(DIMENSIONS) if rank <= max_causes else 0).collect()
+        # A slice's significance can't exceed the root of its lines, so small slices can never qualify.
+        slices = materialize(slices.join(changes, "kpi").where(f"dimensions = '{REST}' OR lines > pow(chance, 2)"))
+        best = _best_slices(slices if rank <= max_causes else slices.where(f"dimensions = '{REST}'")).collect()
         found += [(kpi, rank, *cause) for kpi, cause in best]
-        still_open = [(F.col("kpi") == kpi) & ~_is_in(cause) for kpi, cause in best if cause.dimensions != REST]
-        if not still_open:
+        causes = {kpi: _is_in(kpi, cause) for kpi, cause in best if cause.dimensions != REST}
+        if not causes:
             break
-        remaining = remaining.where(F.array_contains(F.array(*still_open), True))
+        is_explained = F.array_contains(F.array(*causes.values()), True)
+        slices = _without(slices.where(F.col("kpi").isin(*causes)), _slices(cells.where(is_explained)))
+        cells = cells.where(~is_explained)
     columns = ", ".join(f"{name} {kind}" for name, kind in CAUSE_COLUMNS.items())
     return status_rows(spark, found, f"kpi string, cause_rank int, {columns}")
 
@@ -95,51 +106,56 @@ def _paired_readings(lines: Lines, from_date: date, to_date: date) -> DataFrame:
     )
 
 
-def _cells(readings: DataFrame) -> DataFrame:
-    """Sums per KPI and combination of all dimensions, for the KPIs that changed by more than rounding.
-
-    A line's contribution is measured from the earlier mean, so the contributions add up to the change.
-    """
-    readings = materialize(readings)
-    overall = (
+def _overall_changes(readings: DataFrame) -> DataFrame:
+    """The KPIs that changed by more than rounding, each with the significance that `chance` alone would reach."""
+    return (
         readings.groupBy("kpi")
         .agg(
             *(F.count(side).alias(f"all_{side}") for side in SIDES),
             *(F.avg(side).alias(f"kpi_{side}") for side in SIDES),
+            F.expr("sqrt(2 * ln(count(*))) AS chance"),
         )
         .where("abs(kpi_after - kpi_before) > 1e-9 * abs(kpi_before)")
     )
+
+
+def _cells(readings: DataFrame) -> DataFrame:
+    """The `SUMS` per KPI and combination of all dimensions.
+
+    A line's contribution is measured from the earlier mean, so the contributions add up to the change.
+    """
     pull_before, pull_after = (F.expr(f"coalesce(({side} - kpi_before) / all_{side}, 0)") for side in SIDES)
     contribution = pull_after - pull_before
-    # One row per KPI, so this broadcast and the one below are bounded.
-    return materialize(
-        readings.join(F.broadcast(overall), "kpi")
-        .groupBy("kpi", *DIMENSIONS)
-        .agg(
-            F.count("*").alias("lines"),
-            F.sum(contribution).alias("contribution"),
-            F.sum(contribution**2).alias("squares"),
-            *(F.count(side).alias(f"lines_{side}") for side in SIDES),
-            *(F.sum(side).alias(f"sum_{side}") for side in SIDES),
-            *(F.max(f"kpi_{side}").alias(f"kpi_{side}") for side in SIDES),
-        )
+    return readings.groupBy("kpi", *DIMENSIONS).agg(
+        F.count("*").alias("lines"),
+        F.sum(contribution).alias("contribution"),
+        F.sum(contribution**2).alias("squares"),
+        *(F.count(side).alias(f"lines_{side}") for side in SIDES),
+        *(F.sum(side).alias(f"sum_{side}") for side in SIDES),
     )
 
 
-def _best_slices(cells: DataFrame, most_dimensions: int) -> DataFrame:
-    """One `cause` per KPI: its best slice, the plainest among equals, or all its cells if none qualifies."""
-    subsets = [subset for size in range(most_dimensions + 1) for subset in combinations(DIMENSIONS, size)]
+def _slices(cells: DataFrame) -> DataFrame:
+    """The `SUMS` of every slice. The one that fixes no dimension is the rest."""
+    subsets = [subset for size in range(len(DIMENSIONS) + 1) for subset in combinations(DIMENSIONS, size)]
     fixed = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in DIMENSIONS))
-    sums = ("lines", "contribution", "squares", "lines_before", "lines_after", "sum_before", "sum_after")
-    totals = cells.groupBy("kpi").agg(
-        F.sum("lines").alias("all_lines"),
-        F.expr("sum(contribution) / sum(lines) AS usual"),
-        *(F.max(f"kpi_{side}").alias(f"kpi_{side}") for side in SIDES),
+    return cells.groupingSets([["kpi", *subset] for subset in subsets], "kpi", *DIMENSIONS).agg(
+        F.when(fixed == "", REST).otherwise(fixed).alias("dimensions"), *(F.sum(name).alias(name) for name in SUMS)
     )
-    slices = (
-        cells.groupingSets([["kpi", *subset] for subset in subsets], "kpi", *DIMENSIONS)
-        .agg(F.when(fixed == "", REST).otherwise(fixed).alias("dimensions"), *(F.sum(n).alias(n) for n in sums))
-        .join(F.broadcast(totals), "kpi")
+
+
+def _without(slices: DataFrame, explained: DataFrame) -> DataFrame:
+    """Subtract the explained lines' sums, which spares adding up all the others again."""
+    negated = explained.withColumns({name: -F.col(name) for name in SUMS})
+    both = slices.select(*negated.columns).unionByName(negated)
+    return both.groupBy("kpi", *DIMENSIONS, "dimensions").agg(*(F.sum(name).alias(name) for name in SUMS))
+
+
+def _best_slices(slices: DataFrame) -> DataFrame:
+    """One `cause` per KPI: its best slice, the plainest among equals, or the rest if none qualifies."""
+    rest = slices.where(f"dimensions = '{REST}'")
+    qualified = (
+        slices.join(F.broadcast(rest.selectExpr("kpi", "lines AS all_lines", "contribution / lines AS usual")), "kpi")
         .selectExpr(
             "*",
             *(f"try_divide(sum_{side}, lines_{side}) AS mean_{side}" for side in SIDES),
@@ -148,14 +164,14 @@ def _best_slices(cells: DataFrame, most_dimensions: int) -> DataFrame:
             "sqrt(greatest(squares - usual * (2 * contribution - lines * usual), 0)) AS scatter",
         )
         .withColumn("significance", F.expr("try_divide(excess * abs(kpi_after - kpi_before), scatter)"))
-        .where(f"dimensions = '{REST}' OR (excess > 1e-6 AND significance > sqrt(2 * ln(all_lines)))")
+        .where(f"dimensions = '{REST}' OR (excess >= {MIN_SHARE}D AND significance > chance)")
     )
     # Single precision lets slices that hold the same lines tie, whatever the order of their sums.
     gain = F.expr("float(try_divide(pow(excess * all_lines, 2), double(lines) * (all_lines - lines)))")
     merit = F.struct(gain, -F.size(F.split("dimensions", ",")), "dimensions", *DIMENSIONS)
-    return slices.groupBy("kpi").agg(F.max_by(F.struct(*CAUSE_COLUMNS), merit).alias("cause"))
+    return qualified.groupBy("kpi").agg(F.max_by(F.struct(*CAUSE_COLUMNS), merit).alias("cause"))
 
 
-def _is_in(cause: Row) -> Column:
-    fixed = cause.dimensions.split(",")
-    return F.struct(*fixed) == F.struct(*(F.lit(cause[name]).cast("string").alias(name) for name in fixed))
+def _is_in(kpi: str, cause: Row) -> Column:
+    fixed = {"kpi": kpi} | {name: cause[name] for name in cause.dimensions.split(",")}
+    return F.struct(*fixed) == F.struct(*(F.lit(value).cast("string").alias(name) for name, value in fixed.items()))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linepulse.functions.scalar import first_match, positive
+from linepulse.operators.joins import lookup_join
 from linepulse.operators.linear import fit_group_effects
 from linepulse.plans.lines import Lines, join_lines
 from linepulse.plans.models import features
@@ -57,7 +58,7 @@ def missing_throughput_estimates(
     model = fit_group_effects(training, "site_id", list(inputs), "log_speed", penalty)
 
     estimate = F.exp(F.lit(mean) + model.linear_part + F.coalesce("effect", F.lit(0.0)))
-    estimates = rows.join(model.groups, "site_id", "left").select(
+    estimates = lookup_join(rows, model.groups, "site_id", spread_by=KEY).select(
         KEY, "split", "measured_throughput", estimate.alias("estimated_throughput")
     )
     warehouse = Warehouse(spark, warehouse_dir)

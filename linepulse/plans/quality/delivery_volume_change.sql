@@ -13,5 +13,6 @@ WITH loaded AS (
 SELECT run_date, source_name, loaded_rows, len(present) AS lines, len(earlier) AS lines_before,
     len(list_distinct(present || earlier)) - len(earlier) AS added_lines,
     added_lines + len(earlier) - len(present) AS dropped_lines,
-    added_lines + dropped_lines > 0.2::DOUBLE * len(earlier) AS suspect
+    if(source_name = 'complaints', abs(added_lines - dropped_lines), added_lines + dropped_lines)
+        > 0.2::DOUBLE * len(earlier) AS suspect
 FROM extracts

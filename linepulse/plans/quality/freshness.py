@@ -53,7 +53,8 @@ def delivery_volume_change(spark: SparkSession, data_dir: str, max_turnover: flo
     """Compare each source's loaded lines with the delivery before, to catch cut-off or mixed-up extracts.
 
     Half an extract passes every key and category check. It is `suspect` here if the lines that were added
-    and dropped together exceed `max_turnover` of the earlier delivery's lines.
+    and dropped together exceed `max_turnover` of the earlier delivery's lines. The ticket log names other
+    lines every day, so there only the change in their number counts.
     """
     lines = read_table(spark, data_dir, "landing_lines")
     calendar = SnapshotCalendar(run_dates(lines))
@@ -70,6 +71,8 @@ def delivery_volume_change(spark: SparkSession, data_dir: str, max_turnover: flo
             F.count_if(F.col("stayed") & F.isnotnull(KEY)).alias("stayed"),
         )
     )
+    is_snapshot = F.col("source_name").isin([name for name, source in SOURCES.items() if source.one_row_per_line])
+    turnover = F.when(is_snapshot, F.expr("added_lines + dropped_lines")).otherwise(F.expr("abs(lines - lines_before)"))
     expected = [(day, source) for day in calendar.days for source in SOURCES]
     return (
         status_rows(spark, expected, "run_date date, source_name string")
@@ -78,6 +81,6 @@ def delivery_volume_change(spark: SparkSession, data_dir: str, max_turnover: flo
         .withColumn("lines_before", F.lag("lines").over(Window.partitionBy("source_name").orderBy("run_date")))
         .withColumn("added_lines", F.expr("nvl2(lines_before, lines - stayed, NULL)"))
         .withColumn("dropped_lines", F.expr("lines_before - stayed"))
-        .withColumn("suspect", F.expr("added_lines + dropped_lines") > max_turnover * F.col("lines_before"))
+        .withColumn("suspect", turnover > max_turnover * F.col("lines_before"))
         .drop("stayed")
     )

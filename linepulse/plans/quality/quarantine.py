@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linepulse.functions.scalar import first_match
 from linepulse.operators.checks import AcceptedValues
-from linepulse.operators.joins import union_all
+from linepulse.operators.joins import lookup_join, union_all
 from linepulse.operators.keys import key_agreement
 from linepulse.session import side_by_side
 from linepulse.sources.registry import KEY, SOURCES, Source
@@ -82,8 +82,9 @@ def _validate(warehouse: Warehouse, source: Source, rows: DataFrame) -> DataFram
 
     parts = [labelled(rows.where(F.isnull(KEY)), "'null_key'"), labelled(refused.where("agree"), "outcome")]
     if source.one_row_per_line:
+        conflicting = lookup_join(rows, refused.where("NOT agree").select(KEY), KEY, _place_in_file(), "inner")
         parts += [
-            labelled(rows.join(refused.where("NOT agree").select(KEY), KEY), "'conflicting_key'"),
+            labelled(conflicting, "'conflicting_key'"),
             labelled(stored.where("agree AND row_count > 1"), "'repeated_row'", "row_count - 1"),
         ]
     return union_all(parts)
@@ -99,8 +100,12 @@ def _verdicts(warehouse: Warehouse, source: Source, rows: DataFrame) -> DataFram
     for column, values in source.accepted_values.items():
         cases.append((AcceptedValues(source.name, column, values).offends(), "unaccepted_value"))
     if source.must_be_subscriber:
-        # Both sides come straight from a scan, so adaptive execution can split a hot line's tickets.
         base = warehouse.read(QUALITY, "valid_subscribers").selectExpr(KEY, "true AS is_subscriber")
-        judged = judged.join(base, KEY, "left")
+        judged = lookup_join(judged, base, KEY, _place_in_file())
         cases.append((F.isnull("is_subscriber"), "orphan"))
     return judged.select(*source.columns, "row_count", "agree", first_match(cases, KEPT).alias("outcome"))
+
+
+def _place_in_file() -> Column:
+    """Tells identical rows apart. Taken before any shuffle, it is the same when a lost task is repeated."""
+    return F.monotonically_increasing_id()

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.functions.csv_text import split_record, typed_value, unescape
-from linepulse.operators.joins import union_all
+from linepulse.operators.joins import lookup_join, union_all
 from linepulse.sources.registry import SOURCES, Source
 from linepulse.storage.scratch import materialize
 
@@ -54,12 +54,8 @@ def headers(lines: DataFrame) -> DataFrame:
 
 
 def data_lines(lines: DataFrame, per_file: DataFrame, how: str = "inner") -> DataFrame:
-    """The non-empty lines below the headers, each with its file's row of `per_file`, and their `fields`.
-
-    `per_file` should be stored, so that it has a measured size: Spark then broadcasts it if that is small
-    and otherwise splits the large files over many tasks.
-    """
-    joined = lines.where(IS_DATA_LINE).join(per_file, "file_name", how)
+    """The non-empty lines below the headers, each with its file's row of the stored `per_file` and its `fields`."""
+    joined = lookup_join(lines.where(IS_DATA_LINE), per_file, "file_name", spread_by="line_no", how=how)
     return joined.withColumn("fields", F.expr(split_record("line_text")))
 
 

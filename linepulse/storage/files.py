@@ -24,6 +24,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._new_path(self._path, name))
 
+    def size(self) -> int:
+        """The bytes in the folder, or in the file if the path names one."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The visible files and folders directly inside, sorted."""
         if not self._fs.exists(self._path):

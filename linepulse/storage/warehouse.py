@@ -11,6 +11,8 @@ from linepulse.storage.scratch import shared_folder
 from linepulse.storage.table import StoredTable, Version
 
 RAW, STAGING, MARTS, QUALITY, STATE = LAYERS = ("raw", "staging", "marts", "quality", "state")
+# The folder for rows that were written for several raw tables at once.
+LOADS = "loads"
 
 
 def _quoted(text: str) -> str:
@@ -55,8 +57,18 @@ class Warehouse:
 
     def published(self) -> list[tuple[str, str]]:
         """The layer and name of every table that has been published here, by this application or an earlier one."""
-        tables = ((layer, table) for layer in LAYERS for table in Folder(self.spark, self.path(layer)).names())
-        return [table for table in tables if self.table(*table).current]
+        return [table for table in self._table_folders() if self.table(*table).current]
+
+    def unused_folders(self) -> list[str]:
+        """The folders of rows that no table shows any more, or not yet: replaced versions and drafts.
+
+        A run removes only what it wrote itself, so these are for the operator's retention job.
+        """
+        names = Folder(self.spark, self.path("sections")).names()
+        parts = [self, *map(self.section, names)]
+        in_use = {path for part in parts for table in part.published() for path in part.table(*table).current.paths()}
+        written = (folder for part in parts for folder in part._data_folders())
+        return [folder for folder in written if not any(path.startswith(folder) for path in in_use)]
 
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.name(layer, table))
@@ -113,6 +125,13 @@ class Warehouse:
             self._created.add(namespace)
         return f"{namespace}.{table}"
 
+    def _table_folders(self) -> list[tuple[str, str]]:
+        return [(layer, table) for layer in LAYERS for table in Folder(self.spark, self.path(layer)).names()]
+
+    def _data_folders(self) -> list[str]:
+        parents = (Folder(self.spark, self.path(*parts)) for parts in [*self._table_folders(), (LOADS,)])
+        return [f"{parent.path}/{name}" for parent in parents for name in parent.names() if name.startswith("data-")]
+
     def _catalog_columns(self, name: str) -> list[tuple[str, str]] | None:
         """The columns that the catalog has for a table that is to be replaced, read without touching its files."""
         if not self.spark.catalog.tableExists(name):

@@ -10,7 +10,7 @@ from linepulse.sources.landing import DESTINATIONS, REJECTED, file_layouts, rout
 from linepulse.sources.registry import SOURCES
 from linepulse.sources.tables import status_rows
 from linepulse.storage.table import draft_several
-from linepulse.storage.warehouse import RAW, Warehouse
+from linepulse.storage.warehouse import LOADS, RAW, Warehouse
 from linepulse.streaming.feeds import MAX_BATCH_BYTES, already_stored, start_batches
 
 DATED_SCHEMAS = DESTINATIONS | {name: f"run_date date, {source.schema}" for name, source in SOURCES.items()}
@@ -35,7 +35,7 @@ class LandingIngest:
     def store(self, text: DataFrame, batch_id: int) -> None:
         lines = as_landing_lines(text)
         parsed = routed_lines(lines, file_layouts(lines))
-        for name, draft in draft_several(parsed, self._warehouse.path("loads"), DATED_SCHEMAS, "run_date").items():
+        for name, draft in draft_several(parsed, self._warehouse.path(LOADS), DATED_SCHEMAS, "run_date").items():
             if not already_stored(self._tables[name], batch_id):
                 self._tables[name].append(draft, batch_id=batch_id)
 

@@ -91,7 +91,8 @@ def test_a_restart_keeps_finished_tables_and_a_finished_run_writes_nothing(spark
         return Warehouse(spark, str(tmp_path))
 
     lines = delivered(sound_files())
-    assert not resume_run(reopened(), lines, DAY, should_stop=lambda table: table == "network_data")
+    too_late = ("network_data", "complaints", "churn_label")
+    assert not resume_run(reopened(), lines, DAY, should_stop=lambda source: source in too_late)
     assert reopened().table(RAW, "network_data").current is None
     kept = {table: reopened().table(*table).current for table in finished_tables(reopened(), DAY)}
 

@@ -11,12 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from linepulse.operators import graph
-from linepulse.operators.joins import asof_join, join_matching_nulls, with_group_value
+from linepulse.operators.joins import asof_join, join_matching_nulls, lookup_join, with_group_value
 from linepulse.operators.keys import latest_per_key, one_row_per_key
 from linepulse.operators.ranking import exact_percentiles, with_position, with_running_totals
 from linepulse.operators.sequences import merge_spans
 from linepulse.plans.sites.mobility import site_importance_rank
 from linepulse.sources.tables import status_rows
+from linepulse.storage.scratch import materialize
 from tests.comparison import assert_same_rows, run_sql
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -73,6 +74,22 @@ def test_asof_join_takes_the_same_day_and_never_a_later_one(spark):
     )
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
+def test_lookup_join_equals_a_plain_join_and_spreads_hot_and_null_keys(spark, how):
+    rows = spark.range(3000).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS k", "id")
+    lookup = materialize(spark.range(1500).selectExpr("id AS k", "-id AS v"))
+    joined = lookup_join(rows, lookup, "k", "id", how).withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:-1] for row in joined], rows.join(lookup, "k", how).collect())
+    assert max(Counter(row.task for row in joined).values()) < 750
+
+
+def test_a_small_lookup_is_not_salted(spark, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1MB"})
+    lookup_join(spark.range(9), materialize(spark.range(3)), "id", "id").explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "_salt" not in plan
+
+
 def test_salted_group_value_equals_the_plain_total(spark, skewed):
     rows = status_rows(spark, skewed, "id int, g string, v double")
     totals = {name: sum(v for _, g, v in skewed if g == name) for name in ("hot", "a")}

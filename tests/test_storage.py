@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linepulse.storage import table as stored
-from linepulse.storage.scratch import materialize, shared_folder
+from linepulse.storage.scratch import materialize, scratch_folder, shared_folder, short_lived_scratch
 from linepulse.storage.table import StoredTable
 from linepulse.storage.warehouse import MARTS, RAW, STAGING, Warehouse
 
@@ -76,6 +76,30 @@ def test_only_superseded_folders_of_this_run_are_removed(spark, tmp_path):
     assert inherited.exists() and len(list(tmp_path.glob("data-*"))) == 3
 
 
+def test_replaced_versions_and_abandoned_drafts_are_listed_as_unused(spark, warehouse):
+    section = warehouse.section("trial")
+    (abandoned,) = section.table(MARTS, "kpis").draft(spark.range(1)).paths()
+    warehouse.replace(MARTS, "kpis", spark.range(2))
+    (replaced,) = warehouse.table(MARTS, "kpis").current.paths()
+    warehouse.publish(MARTS, "kpis", section.table(MARTS, "kpis").draft(spark.range(3)))
+    assert [f"{folder}/rows" for folder in warehouse.unused_folders()] == [replaced, abandoned]
+
+
+@pytest.mark.parametrize("size", [0, 5])
+def test_a_divided_table_gets_a_catalog_name(spark, warehouse, size):
+    warehouse.table(MARTS, "divided", "id % 2").overwrite(spark.range(size))
+    warehouse.register(MARTS, "divided")
+    assert spark.table("marts.divided").dtypes == [("id", "bigint")]
+    assert ids(spark.table("marts.divided")) == list(range(size))
+
+
+def test_short_lived_scratch_is_gone_when_its_block_ends(spark):
+    with short_lived_scratch():
+        inner = Path(scratch_folder(spark, "batch").removeprefix("file:"))
+        assert inner.exists()
+    assert not inner.exists() and inner.parent.exists()
+
+
 def test_a_catalog_name_follows_a_change_of_columns(spark, warehouse):
     warehouse.replace(MARTS, "widening", spark.range(1))
     warehouse.replace(MARTS, "widening", spark.range(1).withColumn("note", F.lit("new")))
