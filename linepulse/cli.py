@@ -8,18 +8,18 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from linepulse.jobs import JOBS, STREAMS
 from linepulse.operators.checks import ChecksFailed
-from linepulse.plans.ingest.daily_run import DailyRun, RunFailed
+from linepulse.plans.ingest.daily_run import STAGES, DailyRun, RunFailed
 from linepulse.plans.ingest.gated_publish import prepare_candidate, publish_if_sound
 from linepulse.plans.ingest.layers import published_tables
 from linepulse.plans.ingest.restart import resume_run
 from linepulse.plans.quality.rules import parse_rule_file, require_all_rules_passed, run_rules
 from linepulse.session import build_session
 from linepulse.sources.csv_files import delivery_dates, read_delivery
-from linepulse.storage.warehouse import QUALITY, Warehouse
+from linepulse.storage.warehouse import LAYERS, QUALITY, Warehouse
 from linepulse.streaming.landing import LandingIngest
 
 log = logging.getLogger(__name__)
@@ -46,27 +46,33 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def run(args: argparse.Namespace) -> None:
     """Load a delivery, build the mart, then test and check it, stopping at the first stage that fails."""
-    warehouse = Warehouse(_session(), args.warehouse)
-    DailyRun(warehouse, *_delivery(warehouse.spark, args)).execute(strict=True)
+    warehouse, stages = _warehouse(args), args.stage or STAGES
+    folder, run_date = _chosen_delivery(args)
+    if args.stage:
+        published_tables(warehouse)
+    lines = read_delivery(warehouse.spark, folder, run_date) if "load" in stages else None
+    DailyRun(warehouse, lines, run_date).execute(strict=True, only=stages)
 
 
 def publish(args: argparse.Namespace) -> None:
     """Build a delivery's mart out of sight and switch readers to it only if every check passes."""
-    warehouse = Warehouse(_session(), args.warehouse)
-    candidate = prepare_candidate(warehouse, *_delivery(warehouse.spark, args))
+    warehouse = _warehouse(args)
+    folder, run_date = _chosen_delivery(args)
+    candidate = prepare_candidate(warehouse, read_delivery(warehouse.spark, folder, run_date), run_date)
     if not publish_if_sound(warehouse, candidate):
-        raise ChecksFailed(f"{candidate.empty_sources} empty source(s), {candidate.failed_checks} failed check(s)")
+        empty = [f"{name} is empty" for name in candidate.empty_sources]
+        raise ChecksFailed("; ".join(empty + candidate.failed_checks))
 
 
 def resume(args: argparse.Namespace) -> None:
-    """Load a delivery and build the mart table by table, keeping what an earlier attempt finished."""
-    warehouse = Warehouse(_session(), args.warehouse)
-    resume_run(warehouse, *_delivery(warehouse.spark, args))
+    """Load a delivery and build the mart, keeping the tables that an earlier attempt finished."""
+    folder, run_date = _chosen_delivery(args)
+    resume_run(_warehouse(args), read_delivery(_session(), folder, run_date), run_date)
 
 
 def check(args: argparse.Namespace) -> None:
     """Run the checks of a YAML or JSON file on the tables of a warehouse."""
-    warehouse = Warehouse(_session(), args.warehouse)
+    warehouse = _warehouse(args)
     with open(args.rules, encoding="utf-8") as file:
         report = run_rules(warehouse.spark, parse_rule_file(file.read()), published_tables(warehouse))
     warehouse.replace(QUALITY, "rule_report", report)
@@ -76,7 +82,7 @@ def check(args: argparse.Namespace) -> None:
 
 def show(args: argparse.Namespace) -> None:
     """Print the first rows of a stored table, or the names of all tables."""
-    tables = published_tables(Warehouse(_session(), args.warehouse))
+    tables = published_tables(_warehouse(args))
     if args.table is None:
         print("\n".join(tables))
     elif args.table in tables:
@@ -87,14 +93,14 @@ def show(args: argparse.Namespace) -> None:
 
 def sql(args: argparse.Namespace) -> None:
     """Run one Spark SQL query on the tables of a warehouse and print its first rows."""
-    warehouse = Warehouse(_session(), args.warehouse)
+    warehouse = _warehouse(args)
     published_tables(warehouse)
     warehouse.spark.sql(args.query).show(args.rows, truncate=False)
 
 
 def unused(args: argparse.Namespace) -> None:
     """List the folders that no table uses, for a retention job to remove while no other job is running."""
-    for folder in Warehouse(_session(), args.warehouse).unused_folders():
+    for folder in _warehouse(args).unused_folders():
         print(folder)
 
 
@@ -124,14 +130,14 @@ def follow(args: argparse.Namespace) -> None:
     stream = STREAMS[args.name]
     if stream.reads_tables and not args.tables:
         raise UsageError(f"{args.name} needs --tables")
-    warehouse = Warehouse(_session(), args.warehouse)
+    warehouse = _warehouse(args)
     live = stream(warehouse, args.tables) if stream.reads_tables else stream(warehouse)
     live.follow(args.inbox, args.every).awaitTermination()
 
 
 def ingest(args: argparse.Namespace) -> None:
     """Append the CSV files of every delivery to the raw layer as they land."""
-    LandingIngest(Warehouse(_session(), args.warehouse)).follow(args.landing, args.every).awaitTermination()
+    LandingIngest(_warehouse(args)).follow(args.landing, args.every).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -143,9 +149,12 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(command=command)
         if needs_warehouse:
             options.add_argument("--warehouse", required=True, help="the folder that holds the stored tables")
+            options.add_argument("--namespace", action="append", default=[], metavar="LAYER=NAME")
         return options
 
-    for options in map(add, (run, publish, resume)):
+    running = add(run)
+    running.add_argument("--stage", action="append", choices=STAGES, help="run only this stage; may be repeated")
+    for options in (running, add(publish), add(resume)):
         options.add_argument("--landing", required=True, help="CSV files, or one yyyy-MM-dd folder of them per day")
         options.add_argument("--run-date", type=date.fromisoformat, help="by default, the latest delivery")
 
@@ -184,13 +193,20 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
-def _delivery(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, date]:
-    """The lines and the date of the chosen delivery. Files outside dated folders count as today's."""
-    days = delivery_dates(spark, args.landing)
+def _warehouse(args: argparse.Namespace) -> Warehouse:
+    namespaces = {layer: name for layer, _, name in (text.partition("=") for text in args.namespace)}
+    if not set(namespaces) <= set(LAYERS):
+        raise UsageError(f"the layers are: {', '.join(LAYERS)}")
+    return Warehouse(_session(), args.warehouse, namespaces)
+
+
+def _chosen_delivery(args: argparse.Namespace) -> tuple[str, date]:
+    """The folder and the date of the chosen delivery. Files outside dated folders count as today's."""
+    days = delivery_dates(_session(), args.landing)
     run_date = args.run_date or max(days, default=datetime.now(timezone.utc).date())
     if days and run_date not in days:
         raise UsageError(f"{args.landing} holds no delivery of {run_date}")
-    return read_delivery(spark, f"{args.landing}/{run_date}" if days else args.landing, run_date), run_date
+    return f"{args.landing}/{run_date}" if days else args.landing, run_date
 
 
 def _defaults(function: Callable) -> dict[str, object]:

@@ -88,6 +88,9 @@ class CheckResult:
     def passed(self) -> bool:
         return self.failures == 0
 
+    def __str__(self) -> str:
+        return f"{self.check}: {self.failures}"
+
 
 class ChecksFailed(Exception):
     """The failure status of a job whose data didn't pass its checks."""
@@ -95,7 +98,7 @@ class ChecksFailed(Exception):
 
 def require_passed(results: Sequence[CheckResult]) -> None:
     """Raise `ChecksFailed`, naming every failed check, unless all passed."""
-    if failed := [f"{result.check}: {result.failures}" for result in results if not result.passed]:
+    if failed := [str(result) for result in results if not result.passed]:
         raise ChecksFailed("; ".join(failed))
 
 

@@ -6,6 +6,8 @@ batch can be applied again without effect.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,39 +23,38 @@ from linepulse.storage.warehouse import MARTS, QUALITY, Warehouse
 ARRIVAL_MONTH = "trunc(date(loaded_at), 'month')"
 
 
-def set_aside_keyless(warehouse: Warehouse, table: str, records: DataFrame) -> None:
-    """Keep the records that lack a line or a day in `quality.<table>_set_aside`, each once."""
-    set_aside = warehouse.table(QUALITY, f"{table}_set_aside", ARRIVAL_MONTH)
-    set_aside.upsert(records.where(f"NOT ({HAS_LINE_AND_DAY})"), lambda rows: rows.distinct())
-
+def upsert_by_line(
+    warehouse: Warehouse, name: str, records: DataFrame, columns: Sequence[str], merge: Callable[[DataFrame], DataFrame]
+) -> StoredTable:
+    """Merge the records' `columns` into `marts.<name>`, a table with one row per line.
 
-class CurrentSubscribers:
-    """A stored table with each line's newest record and `first_dt`, the first day it was seen."""
-
-    NAME = "subscriber_current"
+    Records that lack a line or a day are kept in `quality.<name>_set_aside`, each once.
+    """
+    table = warehouse.table(MARTS, name, NUMBER_BLOCK)
+    set_aside = warehouse.table(QUALITY, f"{name}_set_aside", ARRIVAL_MONTH)
+    writes = (
+        lambda: table.upsert(records.where(HAS_LINE_AND_DAY).selectExpr(*columns), merge),
+        lambda: set_aside.upsert(records.where(f"NOT ({HAS_LINE_AND_DAY})"), lambda rows: rows.distinct()),
+    )
+    side_by_side(warehouse.spark, lambda write: write(), writes)
+    return table
 
-    def __init__(self, warehouse: Warehouse):
-        self._warehouse = warehouse
-        self.table = warehouse.table(MARTS, self.NAME, NUMBER_BLOCK)
 
-    def apply(self, records: DataFrame) -> None:
-        keyed = records.where(HAS_LINE_AND_DAY).selectExpr(*SUBSCRIBERS.columns, "record_id", "dt AS first_dt")
-        writes = (
-            lambda: self.table.upsert(keyed, self._newest),
-            lambda: set_aside_keyless(self._warehouse, self.NAME, records),
-        )
-        side_by_side(self._warehouse.spark, lambda write: write(), writes)
+def upsert_subscribers(warehouse: Warehouse, records: DataFrame) -> StoredTable:
+    """Merge a batch into the table of each line's newest record and `first_dt`, the first day it was seen."""
 
-    @staticmethod
-    def _newest(records: DataFrame) -> DataFrame:
+    def newest(rows: DataFrame) -> DataFrame:
         values = [name for name in SUBSCRIBERS.columns if name not in (KEY, "dt")]
         return (
-            records.groupBy(KEY)
+            rows.groupBy(KEY)
             .agg(F.max(F.struct("dt", "record_id", *values)).alias("newest"), F.min("first_dt").alias("first_dt"))
             .select(KEY, "newest.*", "first_dt")
-            .select(*records.columns)
+            .select(*rows.columns)
         )
 
+    columns = [*SUBSCRIBERS.columns, "record_id", "dt AS first_dt"]
+    return upsert_by_line(warehouse, "subscriber_current", records, columns, newest)
+
 
 def subscriber_current_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Upsert the subscriber history, one month of arrivals at a time, into a table with one row per line.
@@ -61,11 +62,11 @@ def subscriber_current_upsert(spark: SparkSession, data_dir: str, warehouse_dir:
     The oldest batch is applied once more at the end, as a sender's retry would; that changes nothing.
     """
     history = read_table(spark, data_dir, "subscriber_history")
-    current = CurrentSubscribers(Warehouse(spark, warehouse_dir))
+    warehouse = Warehouse(spark, warehouse_dir)
     batches = divide(history, ARRIVAL_MONTH) or [history]
-    for batch in [*batches, batches[0]]:
-        current.apply(batch)
-    return current.table.read()
+    for batch in batches:
+        upsert_subscribers(warehouse, batch)
+    return upsert_subscribers(warehouse, batches[0]).read()
 
 
 def daily_traffic_restatement(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

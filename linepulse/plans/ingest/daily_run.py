@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import asdict, astuple, dataclass
 from datetime import date
 
@@ -16,9 +17,10 @@ from linepulse.plans.quality.suites import DATA_CHECKS, KEY_TESTS, models_by_nam
 from linepulse.session import side_by_side
 from linepulse.sources.registry import SOURCES
 from linepulse.sources.tables import read_table, status_rows
-from linepulse.storage.warehouse import MARTS, RAW, Warehouse
+from linepulse.storage.warehouse import MARTS, RAW, STAGING, Warehouse
 
 PASSED, FAILED, SKIPPED = "passed", "failed", "skipped"
+STAGES = ("load", "models", "tests", "checks")
 
 
 @dataclass(frozen=True)
@@ -34,51 +36,47 @@ class RunFailed(Exception):
 
 
 class DailyRun:
-    """One full refresh of `warehouse` from the landing lines of one delivery."""
+    """One full refresh of `warehouse` from the landing lines of one delivery, which only the load reads."""
 
-    def __init__(self, warehouse: Warehouse, lines: DataFrame, run_date: date | None, log: RunLog | None = None):
+    def __init__(self, warehouse: Warehouse, lines: DataFrame | None, run_date: date | None, log: RunLog | None = None):
         self._warehouse = warehouse
         self._lines = lines
         self._run_date = run_date
         self._log = log or RunLog(warehouse)
-        self._models: dict[str, DataFrame] = {}
-
-    def execute(self, strict: bool = False) -> list[StageResult]:
-        """Run and log the stages. With `strict`, a failed stage raises `RunFailed`."""
-        stages = {
-            "load": self._load,
-            "models": self._build_models,
-            "tests": lambda: self._check(KEY_TESTS),
-            "checks": lambda: self._check(DATA_CHECKS),
-        }
+
+    def execute(self, strict: bool = False, only: Collection[str] = STAGES) -> list[StageResult]:
+        """Run and log the stages. With `strict`, a failed stage raises `RunFailed`.
+
+        Each stage reads its input from the catalog, so a scheduler can run `only` one of them per task.
+        """
+        steps = (self._load, self._build_models, lambda: self._check(KEY_TESTS), lambda: self._check(DATA_CHECKS))
         results = []
-        for stage, run_stage in stages.items():
-            if results and results[-1].status != PASSED:
+        for stage, run_stage in zip(STAGES, steps):
+            if stage not in only or any(result.status == FAILED for result in results):
                 results.append(StageResult(stage, SKIPPED))
                 continue
-            result = StageResult(stage, FAILED)
+            result, problems = StageResult(stage, FAILED), ["ended by an error"]
             try:
-                failures, rows_written = run_stage()
-                result = StageResult(stage, FAILED if failures else PASSED, failures, rows_written)
+                problems, rows_written = run_stage()
+                result = StageResult(stage, FAILED if problems else PASSED, len(problems), rows_written)
             finally:
-                self._log.append(self._run_date, **asdict(result))
-            if strict and failures:
-                raise RunFailed(f"stage '{stage}' of the run of {self._run_date} had {failures} failure(s)")
+                self._log.append(self._run_date, **asdict(result), problems=problems)
+            if strict and problems:
+                raise RunFailed(f"stage '{stage}' of the run of {self._run_date} failed: {'; '.join(problems)}")
             results.append(result)
         return results
 
-    def _load(self) -> tuple[int, int]:
-        loaded = load_delivery(self._warehouse, self._lines).values()
-        return sum(rows == 0 for rows in loaded), sum(loaded)
+    def _load(self) -> tuple[list[str], int]:
+        loaded = load_delivery(self._warehouse, self._lines)
+        return [f"{name} is empty" for name, rows in loaded.items() if rows == 0], sum(loaded.values())
 
-    def _build_models(self) -> tuple[int, int]:
-        staged = create_staging_views(self._warehouse)
-        mart = self._warehouse.replace(MARTS, MART, kpi_rollup(staged))
-        self._models = models_by_name(staged, mart)
-        return 0, mart.count()
+    def _build_models(self) -> tuple[list[str], int]:
+        return [], self._warehouse.replace(MARTS, MART, kpi_rollup(create_staging_views(self._warehouse))).count()
 
-    def _check(self, checks: tuple[Check, ...]) -> tuple[int, None]:
-        return sum(not result.passed for result in run_checks(checks, self._models)), None
+    def _check(self, checks: tuple[Check, ...]) -> tuple[list[str], None]:
+        staged = {name: self._warehouse.read(STAGING, source.view) for name, source in SOURCES.items()}
+        results = run_checks(checks, models_by_name(staged, self._warehouse.read(MARTS, MART)))
+        return [str(result) for result in results if not result.passed], None
 
 
 def csv_to_mart_run(

@@ -25,12 +25,12 @@ class Candidate:
 
     run_date: date
     mart: Version
-    empty_sources: int
-    failed_checks: int
+    empty_sources: list[str]
+    failed_checks: list[str]
 
     @property
     def is_sound(self) -> bool:
-        return self.empty_sources == 0 and self.failed_checks == 0
+        return not self.empty_sources and not self.failed_checks
 
 
 def prepare_candidate(warehouse: Warehouse, lines: DataFrame, run_date: date) -> Candidate:
@@ -46,8 +46,8 @@ def prepare_candidate(warehouse: Warehouse, lines: DataFrame, run_date: date) ->
     return Candidate(
         run_date,
         mart,
-        empty_sources=sum(sizes[source.view] == 0 for source in SOURCES.values()),
-        failed_checks=sum(not result.passed for result in results),
+        empty_sources=[name for name, source in SOURCES.items() if sizes[source.view] == 0],
+        failed_checks=[str(result) for result in results if not result.passed],
     )
 
 
@@ -69,7 +69,8 @@ def gated_mart_publish(spark: SparkSession, data_dir: str, warehouse_dir: str |
     for candidate in candidates:
         if published := publish_if_sound(warehouse, candidate):
             live = _what_readers_see(warehouse)
-        report.append((candidate.run_date, candidate.empty_sources, candidate.failed_checks, published, *live))
+        problems = len(candidate.empty_sources), len(candidate.failed_checks)
+        report.append((candidate.run_date, *problems, published, *live))
     return status_rows(
         spark,
         report,

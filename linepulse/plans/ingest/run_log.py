@@ -15,7 +15,8 @@ from linepulse.storage.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 ENTRY_SCHEMA = (
-    "logged_at timestamp, run_date date, stage string, status string, failures bigint, rows_written bigint"
+    "logged_at timestamp, run_date date, stage string, status string, failures bigint, rows_written bigint, "
+    "problems array<string>"
 )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from linepulse.functions.telecom import kbit_to_gb
 from linepulse.operators.joins import union_all
 from linepulse.operators.keys import key_flag
-from linepulse.plans.history.upserts import set_aside_keyless
+from linepulse.plans.history.upserts import upsert_by_line
 from linepulse.plans.lines import HAS_LINE_AND_DAY, NUMBER_BLOCK, Lines, join_lines, newest_records, valid_records
 from linepulse.plans.mart.incremental import SITE_BUCKET, LiveMart
 from linepulse.sources.registry import KEY, NETWORK_DATA, NETWORK_VOICE
@@ -68,8 +68,7 @@ class LatestVoiceSnapshot(StreamJob):
         super().__init__(warehouse, NUMBER_BLOCK)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        set_aside_keyless(self.warehouse, self.name, batch)
-        self.table.upsert(batch.where(HAS_LINE_AND_DAY).select(*NETWORK_VOICE.columns, "record_id"), newest_records)
+        upsert_by_line(self.warehouse, self.name, batch, [*NETWORK_VOICE.columns, "record_id"], newest_records)
 
 
 class VoiceDataAlignment(StreamJob):

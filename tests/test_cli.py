@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pytest
 
 from linepulse.cli import main
 from linepulse.jobs import JOBS
+from linepulse.plans.ingest.daily_run import STAGES
 from tests.datasets import sound_files, write_delivery, write_rows
 
+PROJECT = Path(__file__).parent.parent
 UNKNOWN_CHURNER = {"churn_label": ["msisdn,dt", "404,2025-05-31"]}
 
 
@@ -31,6 +34,14 @@ def test_run_takes_the_latest_delivery_and_fails_with_its_checks(command, tmp_pa
     assert "3000" in capsys.readouterr().out
 
 
+def test_stages_run_as_separate_tasks_in_their_own_namespaces(spark, command, tmp_path, caplog):
+    landing = write_delivery(tmp_path / "landing", sound_files() | UNKNOWN_CHURNER)
+    options = "--landing", landing, "--namespace", "marts=reporting"
+    assert [command("run", *options, "--stage", stage) for stage in STAGES] == [0, 0, 0, 1]
+    assert "churn_msisdn_exists_in_subscribers: 1" in caplog.text
+    assert spark.table("reporting.mart_cx_kpi_rollup").count() == 3
+
+
 def test_a_flat_folder_of_extracts_is_loaded_and_checked_by_a_rule_file(command, tmp_path):
     extracts, rules = tmp_path / "extracts", tmp_path / "rules.json"
     extracts.mkdir()
@@ -50,6 +61,12 @@ def test_a_flat_folder_of_extracts_is_loaded_and_checked_by_a_rule_file(command,
     assert command("check", "--rules", rules) == 1
 
 
+def test_the_example_rules_pass_on_a_sound_delivery(command, tmp_path):
+    pytest.importorskip("yaml")
+    assert command("resume", "--landing", write_delivery(tmp_path / "landing", sound_files())) == 0
+    assert command("check", "--rules", PROJECT / "examples" / "checks.yml") == 0
+
+
 def test_publish_refuses_a_delivery_that_fails_a_check(command, tmp_path, capsys):
     assert command("publish", "--landing", write_delivery(tmp_path / "bad", sound_files() | UNKNOWN_CHURNER)) == 1
     command("show")
@@ -86,3 +103,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["jobs"]) == 0
     listed = [line.partition(": ") for line in capsys.readouterr().out.splitlines() if not line.startswith(" ")]
     assert [name for name, _, purpose in listed if purpose] == list(JOBS)
+
+
+def test_every_job_is_documented():
+    catalogue = (PROJECT / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in catalogue] == []
