@@ -28,6 +28,15 @@ def left_star_join(base: DataFrame, sides: Iterable[DataFrame], *keys: str) -> D
     return reduce(lambda joined, side: joined.join(side, list(keys), "left"), sides, base)
 
 
+def is_small(stored: DataFrame) -> bool:
+    """Whether the files that `stored` reads are within the session's broadcast limit."""
+    spark = stored.sparkSession
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    limit = int(number) * 1024 ** " kmgtp".index(unit)
+    return all(size <= limit for size in accumulate(Folder(spark, file).size() for file in stored.inputFiles()))
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str | Column, how: str = "left") -> DataFrame:
     """Join `rows`, however uneven their keys, to a stored `lookup` that has at most one row per key.
 
@@ -35,7 +44,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str | C
     each hot key's rows, null's too, are dealt out by the hash of `spread_by` over as many salts as they need,
     and only those keys' lookup rows are copied. That takes two more passes over the key column of `rows`.
     """
-    if _fits_broadcast(lookup):
+    if is_small(lookup):
         return rows.join(lookup, key, how)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows_per_salt = max(rows.count() * HOT_FRACTION / partitions, 1)
@@ -52,6 +61,17 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str | C
     return dealt.join(copied, [key, "_salt"], how).drop("_salt", "_salts")
 
 
+def salted_left_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], is_hot: Column, spread_by: str
+) -> DataFrame:
+    """A left join in which the keys that meet `is_hot`, which must all occur in `right`, are split over many tasks."""
+    salts = F.when(is_hot, SALTS).otherwise(1)
+    copied = left.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    dealt = right.withColumns({"_salt": F.pmod(F.hash(spread_by), salts), "_matched": F.lit(True)})
+    joined = copied.join(dealt, [*keys, "_salt"], "left")
+    return joined.where((salts == 1) | F.col("_matched")).drop("_salt", "_matched")
+
+
 def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which a null key matches a null key, as it does in GROUP BY."""
 
@@ -69,7 +89,8 @@ def asof_join(left: DataFrame, right: DataFrame, key: str, day: str, matched_day
     sorts. The sides are interleaved rather than paired, which keeps the work linear.
     """
     values = [name for name in right.columns if name not in (key, day)]
-    measurements = right.select(key, day, F.struct(F.col(day).alias(matched_day), *values).alias("_right"))
+    wanted = right.join(left.select(key), key, "left_semi")
+    measurements = wanted.select(key, day, F.struct(F.col(day).alias(matched_day), *values).alias("_right"))
     timeline = union_all([left.withColumn("_is_left", F.lit(True)), measurements])
     so_far = Window.partitionBy(key).orderBy(day, "_is_left").rowsBetween(Window.unboundedPreceding, 0)
     return (
@@ -94,11 +115,3 @@ def with_group_value(
         .withColumn(name, combine(name).over(Window.partitionBy(group)))
     )
     return salted.join(values, [group, "_salt"]).drop("_salt")
-
-
-def _fits_broadcast(stored: DataFrame) -> bool:
-    spark = stored.sparkSession
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    limit = int(number) * 1024 ** " kmgtp".index(unit)
-    return all(size <= limit for size in accumulate(Folder(spark, file).size() for file in stored.inputFiles()))

@@ -1,4 +1,4 @@
-"""Reducing a table to one row per key.
+"""Reducing a table to one row per key, and finding the keys that flood it.
 
 All of these are aggregations rather than windows, so the rows of a hot key collapse inside each map task
 and only one row per task crosses the shuffle.
@@ -6,11 +6,15 @@ and only one row per task crosses the shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Sketches are merged in two steps, so that no task merges more than one in this many of them.
+SKETCH_MERGERS = 256
+
 
 def key_agreement(rows: DataFrame, *keys: str) -> DataFrame:
     """Per non-null key: one of its rows, its `row_count`, and whether all its rows `agree`.
@@ -46,3 +50,26 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 def key_flag(rows: DataFrame, key: str, flag: str) -> DataFrame:
     """The distinct non-null keys, with a true column `flag`: an event log made safe to join."""
     return rows.where(f"{key} IS NOT NULL").select(key).distinct().withColumn(flag, F.lit(True))
+
+
+def frequent_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
+    """Every non-null key with at least `share` of the rows: key, `approx_rows` and `all_rows`. No key is shuffled.
+
+    A count is off by less than a fifth of `share`, and the cut is made at three quarters of it, so no such key
+    is missed and none with less than half of it is named.
+    """
+    cut = 0.75 * share
+    at_most = math.ceil(1 / cut)
+    tracked = 20 * at_most
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {at_most})"
+    # The second step groups by a constant, so that an empty table gives no row rather than an untyped sketch.
+    return (
+        rows.where(f"{key} IS NOT NULL")
+        .select(key, (F.spark_partition_id() % SKETCH_MERGERS).alias("merger"))
+        .groupBy("merger")
+        .agg(F.expr(f"approx_top_k_accumulate({key}, {tracked}) AS sketch"), F.count("*").alias("all_rows"))
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"{top} AS top"), F.sum("all_rows").alias("all_rows"))
+        .selectExpr(f"inline(top) AS ({key}, approx_rows)", "all_rows")
+        .where(F.col("approx_rows") >= cut * F.col("all_rows"))
+    )

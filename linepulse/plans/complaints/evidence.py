@@ -31,6 +31,7 @@ def throughput_around_complaint(spark: SparkSession, data_dir: str, days: int =
     speeds = (
         valid_records(read_table(spark, data_dir, "network_data_history"))
         .where("dl_throughput_4g > 0")
+        .join(complaints.select(KEY), KEY, "left_semi")
         .selectExpr(KEY, "dt", "dl_throughput_4g AS speed")
     )
     timeline = Window.partitionBy(KEY).orderBy("day_no")

@@ -23,8 +23,8 @@ class SnapshotCalendar:
         return cls(row.dt for row in history.where(HAS_LINE_AND_DAY).select("dt").distinct().collect())
 
     def each(self) -> Column:
-        """Generator: every snapshot day."""
-        return F.explode(self._array)
+        """Generator: every snapshot's place, from 0, and day."""
+        return F.posexplode(self._array)
 
     def number(self, day: str) -> Column:
         """The snapshot's place in the calendar, from 1."""

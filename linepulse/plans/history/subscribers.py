@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from linepulse.operators.joins import union_all
 from linepulse.operators.ranking import with_running_totals
 from linepulse.plans.history.calendar import SnapshotCalendar
-from linepulse.plans.lines import valid_records
+from linepulse.plans.lines import HAS_LINE_AND_DAY, valid_records
 from linepulse.sources.registry import KEY, SUBSCRIBERS
 from linepulse.sources.tables import read_table, status_rows
 from linepulse.storage.warehouse import MARTS, Warehouse
@@ -77,36 +77,35 @@ def subscriber_base_movement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the lines of the first snapshot through all later ones, by month of subscription."""
+    """Follow the lines of the first snapshot through all later ones, by month of subscription.
+
+    A line's presence is one bit per snapshot, so the history needs a single aggregation and no sort.
+    """
     history = read_table(spark, data_dir, "subscriber_history")
     calendar = SnapshotCalendar.of(history)
-    by_day = Window.partitionBy(KEY).orderBy("dt")
-    presence = (
-        valid_records(history)
-        .withColumn("snapshot_no", calendar.number("dt"))
-        .select(
-            "dt",
-            F.first("snapshot_no").over(by_day).alias("first_snapshot_no"),
-            F.trunc(F.first("line_subscription_date").over(by_day), "month").alias("cohort_month"),
-            (F.row_number().over(by_day) == F.col("snapshot_no")).alias("unbroken"),
-        )
-        .where("first_snapshot_no = 1")
-        .groupBy("cohort_month", "dt")
-        .agg(F.expr("struct(count(*) AS present, count_if(unbroken) AS unbroken) AS subs"))
+    words = (
+        f"bit_or(if(place DIV 64 = {word}, shiftleft(1L, place % 64), 0))"
+        for word in range(len(calendar.days) // 64 + 1)
     )
+    present = f"transform(sequence(0, {len(calendar.days)}), place -> getbit(bits[int(place / 64)], place % 64) = 1)"
     return (
-        presence.groupBy("cohort_month")
+        history.where(HAS_LINE_AND_DAY)
+        .withColumn("place", calendar.number("dt") - 1)
+        .groupBy(KEY)
         .agg(
-            F.max("subs.present").alias("cohort_size"),
-            F.map_from_entries(F.collect_list(F.struct("dt", "subs"))).alias("by_snapshot"),
+            F.expr(f"array({', '.join(words)}) AS bits"),
+            F.expr("trunc(max_by(line_subscription_date, if(place = 0, record_id, NULL)), 'month') AS cohort_month"),
         )
-        .withColumn("dt", calendar.each())
-        .selectExpr(
-            "cohort_month",
-            "dt",
-            "cohort_size",
-            "coalesce(by_snapshot[dt].present, 0) AS present_subs",
-            "coalesce(by_snapshot[dt].unbroken, 0) AS unbroken_subs",
+        .where("getbit(bits[0], 0) = 1")
+        .groupBy("cohort_month", "bits")
+        .count()
+        .withColumn("present", F.expr(present))
+        .select("*", calendar.each().alias("place", "dt"))
+        .groupBy("cohort_month", "dt")
+        .agg(
+            F.sum("count").alias("cohort_size"),
+            F.expr("sum(if(present[place], count, 0)) AS present_subs"),
+            F.expr("sum(if(place + 1 < array_position(present, false), count, 0)) AS unbroken_subs"),
         )
         .withColumn("retention", F.expr("present_subs / cohort_size"))
     )

@@ -16,11 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.functions.telecom import TECHNICAL, is_technical, kbit_to_gb, site_id, tenure_bucket
-from linepulse.operators.joins import left_star_join
+from linepulse.operators.joins import is_small, left_star_join, salted_left_join
+from linepulse.operators.keys import frequent_keys
 from linepulse.sources.registry import KEY, SOURCES
 
 MART = "mart_cx_kpi_rollup"
 MART_KEYS = ("site_id", "screen_type", "p_segment", "sr_classification", "tenure_bucket")
+# A line with this share of a large location table may name too many sites for one task.
+FLOODING_SHARE = 0.001
 
 
 class Metric(NamedTuple):
@@ -59,8 +62,11 @@ def line_facts(sources: Mapping[str, DataFrame], unique_keys: bool = False, per:
     """The joined summaries of subscribers, their locations and whichever other sources are given."""
     summaries = {name: summarise(name, rows, unique_keys, per) for name, rows in sources.items()}
     base, sites = summaries.pop("subscribers"), summaries.pop("device_location")
-    # Only the sites can have several rows for a line, so they come last.
-    return left_star_join(base, [*summaries.values(), sites], KEY, *per)
+    # Only the sites can have many rows for a line, so they come last and are split for lines that flood them.
+    facts, keys = left_star_join(base, summaries.values(), KEY, *per), [KEY, *per]
+    if not unique_keys and (flooding := _flooding_lines(sources["device_location"])):
+        return salted_left_join(facts, sites, keys, F.col(KEY).isin(flooding), spread_by="site_id")
+    return facts.join(sites, keys, "left")
 
 
 def summarise(source: str, rows: DataFrame, unique_keys: bool = False, per: Sequence[str] = ()) -> DataFrame:
@@ -90,6 +96,10 @@ def roll_up(facts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _flooding_lines(locations: DataFrame) -> list[int]:
+    return [] if is_small(locations) else [row[KEY] for row in frequent_keys(locations, KEY, FLOODING_SHARE).collect()]
+
+
 def _mart_keys_from(source: str) -> list[str | Column]:
     if source == "subscribers":
         return ["screen_type", "p_segment", tenure_bucket().alias("tenure_bucket")]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linepulse.operators.joins import union_all
@@ -78,7 +78,6 @@ def _line_deviations(lines: Lines) -> DataFrame:
         },
         "network_data_history": {SPEED: log_speed()},
     }
-    recent = Window.partitionBy(KEY).orderBy("day_no").rangeBetween(-BASELINE_DAYS, -1)
     sites = lines.sites().dropna()
     deviations = []
     for feed, metrics in feeds.items():
@@ -86,8 +85,16 @@ def _line_deviations(lines: Lines) -> DataFrame:
         deviations.append(
             valid_records(lines.table(feed))
             .select(KEY, F.unix_date("dt").alias("day_no"), *(value.alias(name) for name, value in metrics.items()))
-            .withColumns({f"normal_{name}": F.avg(name).over(recent) for name in metrics})
+            .withColumns({f"normal_{name}": _recent_mean(name) for name in metrics})
             .join(sites, KEY)
             .selectExpr("site_id", "day_no", f"stack({len(metrics)}, {stacked}) AS (metric, normal, deviation)")
         )
     return union_all(deviations).where("deviation IS NOT NULL")
+
+
+def _recent_mean(name: str) -> Column:
+    """A line's mean over the baseline, from running totals: a sliding frame is added up anew for every row."""
+    by_day = Window.partitionBy(KEY).orderBy("day_no")
+    earlier, expired = (by_day.rangeBetween(Window.unboundedPreceding, -days) for days in (1, BASELINE_DAYS + 1))
+    total = F.sum(name).over(earlier) - F.coalesce(F.sum(name).over(expired), F.lit(0))
+    return F.try_divide(total, F.count(name).over(earlier) - F.count(name).over(expired))

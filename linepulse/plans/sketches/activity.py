@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linepulse.functions.telecom import speed_by_technology
 from linepulse.operators.joins import union_all
+from linepulse.operators.keys import frequent_keys
 from linepulse.operators.sequences import days_from
 from linepulse.plans.lines import HAS_LINE_AND_DAY, Lines, join_lines, valid_records
 from linepulse.sources.registry import KEY
@@ -20,8 +20,6 @@ from linepulse.storage.warehouse import MARTS, Warehouse
 HLL_BITS = 14
 # A quantile's rank is off by at most one in this many.
 QUANTILE_ACCURACY = 1_000
-# A line's count is off by at most about 3.5 in this many of all rows.
-TRACKED_LINES = 10_000
 
 FEEDS = ("complaints", "network_voice_history", "network_data_history")
 
@@ -89,21 +87,10 @@ def approx_throughput_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_frequent_reporters(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """Find the lines that hold at least `share` of a feed's rows, in one pass that shuffles no keys.
-
-    The cut is made at three quarters of `share`, so that the sketch's error can't hide such a line.
-    """
-    cut = 0.75 * share
-    at_most = math.ceil(1 / cut)
-
-    def frequent(feed: str) -> DataFrame:
-        sketch = f"approx_top_k({KEY}, {at_most}, {max(TRACKED_LINES, 20 * at_most)})"
-        return (
-            read_table(spark, data_dir, feed)
-            .where(F.isnotnull(KEY))
-            .selectExpr(f"{sketch} AS top", "count(*) AS source_rows")
-            .selectExpr(f"'{feed}' AS source_name", f"inline(top) AS ({KEY}, approx_rows)", "source_rows")
-            .where(F.col("approx_rows") >= cut * F.col("source_rows"))
+    """Find the lines that hold at least `share` of a feed's rows, and so would distort counts and joins."""
+    return union_all(
+        frequent_keys(read_table(spark, data_dir, feed), KEY, share).selectExpr(
+            f"'{feed}' AS source_name", KEY, "approx_rows", "all_rows AS source_rows"
         )
-
-    return union_all(map(frequent, FEEDS))
+        for feed in FEEDS
+    )

@@ -18,7 +18,7 @@ from linepulse.plans.quality.audits import mart_reconciliation
 from linepulse.sources.registry import DEVICE_LOCATION
 from linepulse.sources.tables import read_sources, status_rows
 from tests.comparison import assert_matches_sql
-from tests.datasets import write_tables
+from tests.datasets import HOT_LINE, awkward_tables, write_tables
 
 ONE_LINE = {
     "subscribers": [{"msisdn": 1, "arpu": 10.0, "voice_traffic": 5.0}],
@@ -72,6 +72,15 @@ def test_a_line_repeated_in_every_source_is_weighted_without_building_the_combin
     assert (row.avg_arpu, row.total_voice_traffic) == pytest.approx((10.0, 5.0 * copies**5))
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_splitting_the_sites_of_flooding_lines_changes_no_group(spark, tmp_path):
+    tables = awkward_tables(seed=1)
+    tables["device_location"] += [{"msisdn": 1000 + number} for number in range(5000)]
+    tables["device_location"] += [{"msisdn": HOT_LINE, "h09toh16_site": f"S{number}"} for number in range(100)]
+    data_dir = write_tables(tmp_path, **tables)
+    assert_matches_sql(kpi_rollup(read_sources(spark, data_dir)), plain_sql("cx_kpi_rollup"), data_dir)
+
+
 @pytest.mark.parametrize(("copies", "unbalanced"), [(1, set()), (2, {"total_voice_traffic", "total_data_gb"})])
 def test_reconciliation_notices_a_join_that_fans_out(spark, tmp_path, copies, unbalanced):
     data_dir = write_tables(tmp_path, **ONE_LINE | {"churn_label": ONE_LINE["churn_label"] * copies})
