@@ -124,7 +124,7 @@ def _power_steps(state: DataFrame, links: DataFrame, sharded: bool, names: list[
             state = state.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
         state = (
             state.selectExpr(*keys, *kept)
-            .join(links.hint("merge"), keys)
+            .join(links, keys)
             .groupBy(F.col("target").alias("node"))
             .agg(
                 F.expr("max(shards) AS shards"),

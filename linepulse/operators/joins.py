@@ -37,12 +37,17 @@ def is_small(stored: DataFrame) -> bool:
     return all(size <= limit for size in accumulate(Folder(spark, file).size() for file in stored.inputFiles()))
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str | Column, how: str = "left") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str | None = None, how: str = "left"
+) -> DataFrame:
     """Join `rows`, however uneven their keys, to a stored `lookup` that has at most one row per key.
 
     A lookup whose files are within the session's broadcast limit is left for Spark to broadcast. Beyond that,
     each hot key's rows, null's too, are dealt out by the hash of `spread_by` over as many salts as they need,
     and only those keys' lookup rows are copied. That takes two more passes over the key column of `rows`.
+
+    Without `spread_by`, rows are dealt out by position, which also separates identical ones. They must then come
+    from files with no shuffle in between, so that a repeated task deals them the same way.
     """
     if is_small(lookup):
         return rows.join(lookup, key, how)
@@ -56,7 +61,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str | C
     def with_salts(side: DataFrame) -> DataFrame:
         return side.select("*", key_hash).join(hot, "_hash", "left").fillna(1, ["_salts"]).drop("_hash")
 
-    dealt = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(spread_by), "_salts"))
+    lot = F.xxhash64(spread_by or F.monotonically_increasing_id())
+    dealt = with_salts(rows).withColumn("_salt", F.pmod(lot, "_salts"))
     copied = with_salts(lookup).withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
     return dealt.join(copied, [key, "_salt"], how).drop("_salt", "_salts")
 

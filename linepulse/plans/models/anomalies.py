@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,8 +16,8 @@ from linepulse.sources.registry import KEY
 # Long enough to hold the previous report of a line that reports only monthly.
 BASELINE_DAYS = 35
 MIN_BASELINE_DAYS = 5
-# The median absolute value of normal noise, in standard deviations.
-MEDIAN_DEVIATION = 0.6745
+# The standard deviation of normal noise, per unit of its mean absolute value.
+SIGMA_PER_MEAN_DEVIATION = math.sqrt(math.pi / 2)
 # No site is taken to be steadier than about 2% per line and day.
 MIN_NOISE = 0.02
 
@@ -29,32 +30,28 @@ def network_anomaly_detection(
     """Flag the site days on which calls dropped or failed more, or downloads were slower, than is normal.
 
     Each line is compared with its own recent days, so a change in who reports can't look like a change in
-    quality. A site's shift on a day is the median over its lines, which one faulty reading can't move, and
-    `score` is that shift in units of the noise that the site showed before. A day is flagged if it is at
-    least `min_factor` times worse and scores `min_score`. Only earlier days are ever used, so a day can be
-    judged as soon as it is in, before its complaints.
+    quality. A site's shift on a day is the mean over its lines without the worst and the best, which one
+    faulty reading can't move, and `score` is that shift in units of the noise that the site showed before. A
+    day is flagged if it is at least `min_factor` times worse and scores `min_score`. Only earlier days are ever
+    used, so a day can be judged as soon as it is in, before its complaints.
     """
-    before = Window.partitionBy("site_id", "metric").orderBy("day_no").rangeBetween(-BASELINE_DAYS, -1)
     worsening = F.expr(f"if(metric = '{SPEED}', -1, 1)")
     floor = F.expr(f"if(metric = '{SPEED}', 0D, {RATE_FLOOR}D)")
-    site_days = (
+    site = ("site_id", "metric")
+    line_noise = F.try_divide(_recent_sum(site, F.col("scatter")), _recent_sum(site, F.col("measured_lines")))
+    noise = F.greatest(SIGMA_PER_MEAN_DEVIATION * line_noise, F.lit(MIN_NOISE)) / F.sqrt("measured_lines")
+    return (
         _line_deviations(Lines(spark, data_dir))
-        .groupBy("site_id", "metric", "day_no")
+        .withColumn("worse", worsening * F.col("deviation"))
+        .groupBy(*site, "day_no")
         .agg(
             F.count("*").alias("measured_lines"),
             F.avg("normal").alias("normal"),
-            F.percentile_approx(worsening * F.col("deviation"), 0.5, 1000).alias("shift"),
-            F.sum(F.least(F.abs("deviation"), F.lit(1.0))).alias("scatter"),
+            F.expr("if(count(*) < 3, min(worse), (sum(worse) - min(worse) - max(worse)) / (count(*) - 2)) AS shift"),
+            F.sum(F.least(F.abs("worse"), F.lit(1.0))).alias("scatter"),
         )
-        .withColumn("evidence", F.col("shift") * F.sqrt("measured_lines"))
-        .withColumn("past", F.array_sort(F.collect_list(F.abs("evidence")).over(before)))
-        .withColumn("line_noise", F.sum("scatter").over(before) / F.sum("measured_lines").over(before))
-    )
-    # Few past days can understate a site's noise, so it is never put below that of its single lines.
-    noise = F.expr(f"greatest(get(past, int(size(past) / 2)) / {MEDIAN_DEVIATION}D, line_noise, {MIN_NOISE}D)")
-    return (
-        site_days.withColumn("score", F.col("evidence") / noise)
-        .where((F.size("past") >= MIN_BASELINE_DAYS) & (F.col("measured_lines") >= min_lines))
+        .withColumns({"score": F.col("shift") / noise, "baseline_days": _recent_sum(site, F.lit(1))})
+        .where((F.col("baseline_days") >= MIN_BASELINE_DAYS) & (F.col("measured_lines") >= min_lines))
         .where((F.col("score") >= min_score) & (F.col("shift") >= math.log(min_factor)))
         .select(
             "site_id",
@@ -81,20 +78,25 @@ def _line_deviations(lines: Lines) -> DataFrame:
     sites = lines.sites().dropna()
     deviations = []
     for feed, metrics in feeds.items():
+        normals = {
+            f"normal_{name}": F.try_divide(
+                _recent_sum([KEY], F.col(name)), _recent_sum([KEY], F.isnotnull(name).cast("int"))
+            )
+            for name in metrics
+        }
         stacked = ", ".join(f"'{name}', normal_{name}, {name} - normal_{name}" for name in metrics)
         deviations.append(
             valid_records(lines.table(feed))
             .select(KEY, F.unix_date("dt").alias("day_no"), *(value.alias(name) for name, value in metrics.items()))
-            .withColumns({f"normal_{name}": _recent_mean(name) for name in metrics})
+            .withColumns(normals)
             .join(sites, KEY)
             .selectExpr("site_id", "day_no", f"stack({len(metrics)}, {stacked}) AS (metric, normal, deviation)")
         )
     return union_all(deviations).where("deviation IS NOT NULL")
 
 
-def _recent_mean(name: str) -> Column:
-    """A line's mean over the baseline, from running totals: a sliding frame is added up anew for every row."""
-    by_day = Window.partitionBy(KEY).orderBy("day_no")
+def _recent_sum(keys: Sequence[str], value: Column) -> Column:
+    """The sum over the baseline days, from running totals: a sliding frame is added up anew for every row."""
+    by_day = Window.partitionBy(*keys).orderBy("day_no")
     earlier, expired = (by_day.rangeBetween(Window.unboundedPreceding, -days) for days in (1, BASELINE_DAYS + 1))
-    total = F.sum(name).over(earlier) - F.coalesce(F.sum(name).over(expired), F.lit(0))
-    return F.try_divide(total, F.count(name).over(earlier) - F.count(name).over(expired))
+    return F.sum(value).over(earlier) - F.coalesce(F.sum(value).over(expired), F.lit(0))

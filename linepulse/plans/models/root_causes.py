@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from datetime import date
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -68,7 +70,7 @@ def kpi_change_root_causes(
         causes = {kpi: _is_in(kpi, cause) for kpi, cause in best if cause.dimensions != REST}
         if not causes:
             break
-        is_explained = F.array_contains(F.array(*causes.values()), True)
+        is_explained = reduce(operator.or_, causes.values())
         slices = _without(slices.where(F.col("kpi").isin(*causes)), _slices(cells.where(is_explained)))
         cells = cells.where(~is_explained)
     columns = ", ".join(f"{name} {kind}" for name, kind in CAUSE_COLUMNS.items())
@@ -174,4 +176,4 @@ def _best_slices(slices: DataFrame) -> DataFrame:
 
 def _is_in(kpi: str, cause: Row) -> Column:
     fixed = {"kpi": kpi} | {name: cause[name] for name in cause.dimensions.split(",")}
-    return F.struct(*fixed) == F.struct(*(F.lit(value).cast("string").alias(name) for name, value in fixed.items()))
+    return reduce(operator.and_, (F.col(name).eqNullSafe(value) for name, value in fixed.items()))

@@ -3,23 +3,36 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linepulse.functions.scalar import first_match
 from linepulse.operators.checks import AcceptedValues
-from linepulse.operators.joins import union_all
+from linepulse.operators.joins import lookup_join, union_all
 from linepulse.operators.keys import key_flag
 from linepulse.plans.lines import join_lines
 from linepulse.sources.registry import KEY, SOURCES, Source
 from linepulse.sources.tables import read_sources, read_table
+from linepulse.storage.scratch import materialize
 
 OUTER_SPACES = " \N{NO-BREAK SPACE}"
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every repeated key, with the columns in which its rows differ; none means harmless copies."""
+    """List every repeated key, with the columns in which its rows differ; none means harmless copies.
+
+    The keys alone are counted first, so that whole rows are shuffled only for the few lines that repeat.
+    """
+    keyed = [source for source in SOURCES.values() if source.one_row_per_line]
+    tables = read_sources(spark, data_dir)
+    repeated = materialize(
+        _mentions([tables[source.name] for source in keyed])
+        .groupBy(KEY)
+        .agg(F.expr("count(*) > bit_count(bit_or(source_bit)) AS repeats"))
+        .where("repeats")
+    )
 
     def repeated_keys(source: Source) -> DataFrame:
         differing = (
@@ -28,8 +41,7 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
             if name != KEY
         )
         return (
-            read_table(spark, data_dir, source.name)
-            .where(F.isnotnull(KEY))
+            lookup_join(tables[source.name], repeated, KEY, how="left_semi")
             .groupBy(*source.columns)
             .agg(F.count("*").alias("copies"))
             .groupBy(KEY)
@@ -42,7 +54,7 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
             .select(F.lit(source.name).alias("source_name"), "*")
         )
 
-    return union_all(repeated_keys(source) for source in SOURCES.values() if source.one_row_per_line)
+    return union_all(map(repeated_keys, keyed))
 
 
 def unaccepted_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,29 +82,32 @@ def unaccepted_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the numbers that other sources mention but the base lacks, and whether any snapshot had them."""
     sources = read_sources(spark, data_dir)
-    in_base = key_flag(sources.pop("subscribers"), KEY, "in_base")
     in_history = key_flag(read_table(spark, data_dir, "subscriber_history"), KEY, "known_in_history")
-
-    def orphans(name: str, rows: DataFrame) -> DataFrame:
-        day = F.col("dt") if "dt" in rows.columns else F.lit(None).cast("date")
-        mentions = rows.where(F.isnotnull(KEY)).groupBy(KEY)
-        return (
-            mentions.agg(F.count("*").alias("row_count"), F.min(day).alias("first_dt"), F.max(day).alias("last_dt"))
-            .join(in_base, KEY, "left")
-            .where("in_base IS NULL")
-            .select(F.lit(name).alias("source_name"), KEY, "row_count", "first_dt", "last_dt")
-        )
-
-    found = union_all(orphans(name, rows) for name, rows in sources.items())
-    return join_lines(found, in_history).select(*found.columns, "known_in_history")
+    bits = {name: 1 << place for place, name in enumerate(sources)}
+    base_bit = bits.pop("subscribers")
+    findings = ", ".join(
+        f"""struct('{name}' AS source_name, count_if(source_bit = {bit}) AS row_count,
+                   min(if(source_bit = {bit}, dt, NULL)) AS first_dt,
+                   max(if(source_bit = {bit}, dt, NULL)) AS last_dt)"""
+        for name, bit in bits.items()
+    )
+    orphans = (
+        _mentions(sources.values())
+        .groupBy(KEY)
+        .agg(F.expr(f"any(source_bit = {base_bit}) AS in_base"), F.expr(f"array({findings}) AS findings"))
+        .where("NOT in_base")
+    )
+    return (
+        join_lines(orphans, in_history)
+        .selectExpr("*", "inline(findings)")
+        .where("row_count > 0")
+        .select("source_name", KEY, "row_count", "first_dt", "last_dt", "known_in_history")
+    )
 
 
 def source_coverage_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the numbers for each combination of sources that they occur in, with one shuffle and no join."""
-    mentions = union_all(
-        rows.where(F.isnotnull(KEY)).selectExpr(KEY, f"{1 << bit} AS source_bit")
-        for bit, rows in enumerate(read_sources(spark, data_dir).values())
-    )
+    mentions = _mentions(read_sources(spark, data_dir).values())
     patterns = mentions.groupBy(KEY).agg(F.bit_or("source_bit").alias("pattern")).groupBy("pattern").count()
     # Six sources give at most 63 patterns, so they can meet their total in one row.
     return (
@@ -104,3 +119,10 @@ def source_coverage_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
             "msisdns / total AS share",
         )
     )
+
+
+def _mentions(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows with a key of all tables, stacked, each with the `source_bit` of its table's place."""
+    return union_all(
+        rows.where(F.isnotnull(KEY)).withColumn("source_bit", F.lit(1 << place)) for place, rows in enumerate(tables)
+    )

@@ -82,7 +82,7 @@ def _validate(warehouse: Warehouse, source: Source, rows: DataFrame) -> DataFram
 
     parts = [labelled(rows.where(F.isnull(KEY)), "'null_key'"), labelled(refused.where("agree"), "outcome")]
     if source.one_row_per_line:
-        conflicting = lookup_join(rows, refused.where("NOT agree").select(KEY), KEY, _place_in_file(), "inner")
+        conflicting = lookup_join(rows, refused.where("NOT agree").select(KEY), KEY, how="inner")
         parts += [
             labelled(conflicting, "'conflicting_key'"),
             labelled(stored.where("agree AND row_count > 1"), "'repeated_row'", "row_count - 1"),
@@ -101,11 +101,6 @@ def _verdicts(warehouse: Warehouse, source: Source, rows: DataFrame) -> DataFram
         cases.append((AcceptedValues(source.name, column, values).offends(), "unaccepted_value"))
     if source.must_be_subscriber:
         base = warehouse.read(QUALITY, "valid_subscribers").selectExpr(KEY, "true AS is_subscriber")
-        judged = lookup_join(judged, base, KEY, _place_in_file())
+        judged = lookup_join(judged, base, KEY)
         cases.append((F.isnull("is_subscriber"), "orphan"))
     return judged.select(*source.columns, "row_count", "agree", first_match(cases, KEPT).alias("outcome"))
-
-
-def _place_in_file() -> Column:
-    """Tells identical rows apart. Taken before any shuffle, it is the same when a lost task is repeated."""
-    return F.monotonically_increasing_id()
