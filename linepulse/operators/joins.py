@@ -6,6 +6,7 @@ import re
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,7 +35,8 @@ def is_small(stored: DataFrame) -> bool:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     limit = int(number) * 1024 ** " kmgtp".index(unit)
-    return all(size <= limit for size in accumulate(Folder(spark, file).size() for file in stored.inputFiles()))
+    sizes = (Folder(spark, unquote(file)).size() for file in stored.inputFiles())
+    return all(total <= limit for total in accumulate(sizes))
 
 
 def lookup_join(

@@ -19,7 +19,7 @@ UNKNOWN_CHURNER = {"churn_label": ["msisdn,dt", "404,2025-05-31"]}
 @pytest.fixture
 def command(spark, tmp_path):
     """A function that runs a command on this test's warehouse and returns its exit status."""
-    return lambda *words: main([*map(str, words), "--warehouse", str(tmp_path / "warehouse")])
+    return lambda *words: main([*map(str, words), "--warehouse", str(tmp_path / "our warehouse")])
 
 
 def test_run_takes_the_latest_delivery_and_fails_with_its_checks(command, tmp_path, capsys):
@@ -43,7 +43,7 @@ def test_stages_run_as_separate_tasks_in_their_own_namespaces(spark, command, tm
 
 
 def test_a_flat_folder_of_extracts_is_loaded_and_checked_by_a_rule_file(command, tmp_path):
-    extracts, rules = tmp_path / "extracts", tmp_path / "rules.json"
+    extracts, rules = tmp_path / "daily extracts", tmp_path / "rules.json"
     extracts.mkdir()
     for source, lines in sound_files().items():
         (extracts / f"{source}.csv").write_bytes("\r\n".join(lines).encode("utf-8-sig"))
