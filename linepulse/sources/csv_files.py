@@ -27,11 +27,27 @@ _DAY = r"\d{4}-\d{2}-\d{2}"
 
 # A file that may hold quoted line breaks is read by a single task, so written files are kept modest.
 ROWS_PER_FILE = 2_000_000
+# The file that marks an export as whole.
+COMPLETE = "_COMPLETE"
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write `rows` as the folder's only content, with a header in every file."""
-    rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
+def export_csv(rows: DataFrame, folder: str) -> None:
+    """Replace the folder's current export by `rows`, with a header in every file.
+
+    Each export is a new numbered subfolder, so a receiver who is still fetching the last one loses nothing.
+    """
+    spark = rows.sparkSession
+    path = f"{folder}/{max(map(int, _export_names(spark, folder)), default=0) + 1:06d}"
+    rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    Folder(spark, path).add_text(COMPLETE, "")
+
+
+def current_export(spark: SparkSession, folder: str) -> str:
+    """The subfolder of the newest export that was written to its end."""
+    for name in reversed(_export_names(spark, folder)):
+        if Folder(spark, f"{folder}/{name}").has(COMPLETE):
+            return f"{folder}/{name}"
+    raise FileNotFoundError(f"nothing has been exported to {folder}")
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -79,6 +95,10 @@ def as_landing_lines(text: DataFrame, run_date: date | None = None) -> DataFrame
     )
 
 
+def _export_names(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in Folder(spark, folder).names() if name.isdecimal()]
+
+
 def _with_origin(text: DataFrame) -> DataFrame:
     return text.selectExpr(
         "_metadata.file_path AS file_name", "_metadata.file_block_start AS split_start", "value AS line_text"

@@ -102,8 +102,11 @@ class StreamJob(ABC):
 
 
 def already_stored(table: StoredTable, batch_id: int) -> bool:
-    """Whether the table was last published by this batch or a later one."""
-    return table.note.get("batch_id", -1) >= batch_id
+    """Whether the table was last published by this batch. Spark repeats no batch but the last."""
+    last = table.note.get("batch_id", -1)
+    if last > batch_id:
+        raise RuntimeError(f"{table.root} holds batch {last}, but the stream is at {batch_id}: its checkpoint was lost")
+    return last == batch_id
 
 
 def replay(job: StreamJob, data_dir: str, instalments: int = 2) -> DataFrame:

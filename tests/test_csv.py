@@ -8,7 +8,7 @@ import pytest
 
 from linepulse.functions.csv_text import typed_value
 from linepulse.sources import landing
-from linepulse.sources.csv_files import read_csv, read_delivery, write_csv
+from linepulse.sources.csv_files import current_export, export_csv, read_csv, read_delivery
 from linepulse.sources.registry import CHURN_LABEL, SUBSCRIBERS
 from linepulse.sources.tables import read_table, status_rows
 from tests.comparison import assert_same_rows
@@ -80,10 +80,12 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, settings, t
 def test_an_export_reads_back_unchanged_and_replaces_the_one_before(spark, awkward_dir, tmp_path):
     subscribers = read_table(spark, awkward_dir, "subscribers")
     folder = str(tmp_path / "export")
-    write_csv(subscribers, folder)
-    write_csv(subscribers.repartition(3), folder)
+    export_csv(subscribers, folder)
+    export_csv(subscribers.repartition(3), folder)
+    with pytest.raises(Exception, match="lost"):
+        export_csv(subscribers.where("isnull(raise_error('lost'))"), folder)
     expected = [tuple(None if value == "" else value for value in row) for row in subscribers.collect()]
-    read_back = map(tuple, read_csv(spark, folder, SUBSCRIBERS.schema).collect())
+    read_back = map(tuple, read_csv(spark, current_export(spark, folder), SUBSCRIBERS.schema).collect())
     assert sorted(read_back, key=repr) == sorted(expected, key=repr)
 
 

@@ -14,6 +14,7 @@ from linepulse.plans.lines import valid_records
 from linepulse.sources.tables import read_table
 from linepulse.storage.warehouse import MARTS, QUALITY, Warehouse
 from linepulse.streaming import care, network
+from linepulse.streaming.feeds import already_stored
 from linepulse.streaming.landing import LandingIngest
 from tests.comparison import assert_matches_sql
 from tests.datasets import (
@@ -81,6 +82,14 @@ def test_replaying_an_archive_again_adds_nothing_and_keyless_records_are_set_asi
     assert_matches_sql(set_aside.select("record_id"), keyless, awkward_dir)
 
 
+def test_a_stream_that_lost_its_checkpoint_stops_instead_of_skipping_batches(spark, warehouse):
+    table = warehouse.table(MARTS, "tallies")
+    table.append(spark.range(1), batch_id=5)
+    assert already_stored(table, 5) and not already_stored(table, 6)
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        already_stored(table, 0)
+
+
 def test_landed_lines_are_stored_once_across_a_crash(spark, tmp_path):
     def restarted() -> LandingIngest:
         return LandingIngest(Warehouse(spark, str(tmp_path / "warehouse")))
