@@ -44,10 +44,13 @@ class Folder:
             stream.close()
 
     def add_text(self, name: str, text: str) -> None:
+        self.add_bytes(name, text.encode("utf-8"))
+
+    def add_bytes(self, name: str, content: bytes) -> None:
         def write(path: str) -> None:
             stream = self._fs.create(self._new_path(path), False)
             try:
-                stream.write(text.encode("utf-8"))
+                stream.write(content)
             finally:
                 stream.close()
 
