@@ -56,7 +56,8 @@ def build_graph(vectors: np.ndarray, degree: int, width: int) -> Graph:
                 links[new, :degree] = _diverse(vectors, new, nodes, degree)
                 _link_back(vectors, links, new, links[new, :degree])
         done = end
-    layers[0] = np.column_stack([layers[0], np.roll(np.arange(len(vectors), dtype=np.int32), -1)])
+    ring = np.roll(np.arange(len(vectors), dtype=np.int32), -1)[:, None]
+    layers[0] = np.hstack([layers[0], np.where((layers[0] == ring).any(axis=1, keepdims=True), NO_NODE, ring)])
     return Graph(vectors, layers)
 
 
