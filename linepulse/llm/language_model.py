@@ -164,7 +164,7 @@ def _most_frequent(vocabulary: DataFrame, wanted: int) -> pa.Table:
 def _outcome_counts(common: CommonWords, mass: int) -> np.ndarray:
     """Add-one counts of the predicted words, and then of all other words together, the unknown one included."""
     own = common.counts[: common.predicted] + 1
-    return np.append(own, mass - own.sum())
+    return np.append(own, max(mass - own.sum(), 1))
 
 
 def _descend(texts: DataFrame, common: CommonWords, maxent: MaxEnt, experience: np.ndarray) -> DataFrame:
