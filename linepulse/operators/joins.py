@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
-from itertools import accumulate
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linepulse.storage.files import Folder
+from linepulse.operators.keys import frequent_keys
 from linepulse.storage.scratch import materialize
 
 SALTS = 256
 # A key is hot if it holds more rows than this fraction of an even shuffle partition.
 HOT_FRACTION = 0.25
+# The least share of the rows that the sketch of frequent keys can tell apart.
+LEAST_HOT_SHARE = 1 / 30_000
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -29,24 +28,26 @@ def left_star_join(base: DataFrame, sides: Iterable[DataFrame], *keys: str) -> D
     return reduce(lambda joined, side: joined.join(side, list(keys), "left"), sides, base)
 
 
-def is_small(stored: DataFrame) -> bool:
-    """Whether the files that `stored` reads are within the session's broadcast limit."""
-    spark = stored.sparkSession
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    limit = int(number) * 1024 ** " kmgtp".index(unit)
-    sizes = (Folder(spark, unquote(file)).size() for file in stored.inputFiles())
-    return all(total <= limit for total in accumulate(sizes))
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's own estimate of `rows` is within the session's broadcast limit. An unknown size is large."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str | None = None, how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    spread_by: str | None = None,
+    how: str = "left",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows`, however uneven their keys, to a stored `lookup` that has at most one row per key.
 
-    A lookup whose files are within the session's broadcast limit is left for Spark to broadcast. Beyond that,
-    each hot key's rows, null's too, are dealt out by the hash of `spread_by` over as many salts as they need,
-    and only those keys' lookup rows are copied. That takes two more passes over the key column of `rows`.
+    A lookup within the session's broadcast limit is left for Spark to broadcast. Beyond that, each hot key's
+    rows, null's too, are dealt out by the hash of `spread_by` over as many salts as they need, and only those
+    keys' lookup rows are copied. Hot keys are found by one sketch of the key column, with no shuffle. If `rows`
+    are costly to compute, name the stored table that their keys come from in `keys_from`.
 
     Without `spread_by`, rows are dealt out by position, which also separates identical ones. They must then come
     from files with no shuffle in between, so that a repeated task deals them the same way.
@@ -54,11 +55,11 @@ def lookup_join(
     if is_small(lookup):
         return rows.join(lookup, key, how)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows_per_salt = max(rows.count() * HOT_FRACTION / partitions, 1)
+    share = max(HOT_FRACTION / partitions, LEAST_HOT_SHARE)
     key_hash = F.xxhash64(key).alias("_hash")
-    salts = F.ceil(F.count("*") / rows_per_salt).alias("_salts")
-    # At most partitions / HOT_FRACTION keys can be hot, so the broadcast is bounded.
-    hot = F.broadcast(materialize(rows.groupBy(key_hash).agg(salts).where("_salts > 1")))
+    frequent = frequent_keys((rows if keys_from is None else keys_from).select(key_hash), "_hash", share)
+    # Fewer than 2 / share keys can be hot, so the broadcast is bounded.
+    hot = F.broadcast(materialize(frequent.selectExpr("_hash", f"ceil(approx_rows / all_rows / {share}D) AS _salts")))
 
     def with_salts(side: DataFrame) -> DataFrame:
         return side.select("*", key_hash).join(hot, "_hash", "left").fillna(1, ["_salts"]).drop("_hash")

@@ -107,10 +107,13 @@ def subscriber_experience_index(spark: SparkSession, data_dir: str) -> DataFrame
         )
     )
     distribution = value_distribution(scored.unpivot([], list(goodness), "kpi", "value"), ["kpi"], "value")
-    scores = materialize(distribution.selectExpr("kpi", "value", "(n_so_far - n) / n_total AS score"))
-    for name in goodness:
-        lookup = scores.where(F.col("kpi") == name).selectExpr("value", f"score AS {name}")
-        scored = lookup_join(scored.withColumnRenamed(name, "value"), lookup, "value", spread_by=KEY).drop("value")
+    scores = materialize(distribution.selectExpr("struct(kpi, value) AS reading", "(n_so_far - n) / n_total AS score"))
+    readings = scored.unpivot(KEY, list(goodness), "kpi", "value").selectExpr(KEY, "struct(kpi, value) AS reading")
+    scored = (
+        lookup_join(readings, scores, "reading", spread_by=KEY)
+        .groupBy(KEY)
+        .agg(*(F.expr(f"max(if(reading.kpi = '{name}', score, NULL)) AS {name}") for name in goodness))
+    )
     total = " + ".join(f"coalesce({name}, 0)" for name in goodness)
     present = " + ".join(f"nvl2({name}, 1, 0)" for name in goodness)
     return scored.selectExpr(KEY, *goodness, f"100 * try_divide({total}, {present}) AS experience_index")

@@ -101,6 +101,6 @@ def _verdicts(warehouse: Warehouse, source: Source, rows: DataFrame) -> DataFram
         cases.append((AcceptedValues(source.name, column, values).offends(), "unaccepted_value"))
     if source.must_be_subscriber:
         base = warehouse.read(QUALITY, "valid_subscribers").selectExpr(KEY, "true AS is_subscriber")
-        judged = lookup_join(judged, base, KEY)
+        judged = lookup_join(judged, base, KEY, KEY if source.one_row_per_line else None, keys_from=rows)
         cases.append((F.isnull("is_subscriber"), "orphan"))
     return judged.select(*source.columns, "row_count", "agree", first_match(cases, KEPT).alias("outcome"))
