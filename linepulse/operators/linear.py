@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -11,6 +12,12 @@ from pyspark.sql import functions as F
 
 from linepulse.storage.scratch import materialize
 
+MAX_NEWTON_STEPS = 200
+
+
+class NotConverged(UserWarning):
+    """A fit used up its steps, so its result is only approximate."""
+
 
 def gram_matrix(rows: DataFrame, columns: Sequence[str], weight: str = "1D") -> np.ndarray:
     """The weighted sum over all rows of the product of each two columns."""
@@ -81,7 +88,7 @@ def fit_flag_odds(rows: DataFrame, flags: Sequence[str], label: str, penalty: fl
     table = np.array(sorted(counts), dtype=float).reshape(-1, len(flags) + 2)
     design, trials, hits = table[:, :-2], table[:, -2], table[:, -1]
     coefficients = np.zeros(len(flags))
-    for _ in range(200):
+    for _ in range(MAX_NEWTON_STEPS):
         chance = 1 / (1 + np.exp(-design @ coefficients))
         gradient = design.T @ (trials * chance - hits) + penalty * coefficients
         curvature = (design.T * trials * chance * (1 - chance)) @ design + penalty * np.eye(len(flags))
@@ -90,4 +97,6 @@ def fit_flag_odds(rows: DataFrame, flags: Sequence[str], label: str, penalty: fl
         coefficients -= step / np.abs(design @ step).max(initial=1.0)
         if np.abs(step).max() < 1e-13:
             break
+    else:
+        warnings.warn(f"the odds had not settled after {MAX_NEWTON_STEPS} steps", NotConverged, stacklevel=2)
     return [(flag, int(n), float(odds)) for flag, n, odds in zip(flags, trials @ design, np.exp(coefficients))]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linepulse.functions.scalar import non_negative
 from linepulse.operators.joins import union_all
-from linepulse.operators.linear import standardizers
+from linepulse.operators.linear import NotConverged, standardizers
 from linepulse.plans.lines import Lines, join_lines
 from linepulse.sources.registry import KEY
 from linepulse.storage.scratch import materialize
@@ -19,12 +21,18 @@ USAGE = ("arpu", "voice_traffic", "data_traffic")
 
 
 def subscriber_usage_clusters(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, clusters: int = 5, seed: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    clusters: int = 5,
+    seed: int = 1,
+    max_steps: int = 200,
 ) -> DataFrame:
     """Find usage groups by k-means on standardised log revenue, voice and data, beside the assigned segments.
 
     Each subscriber gets a cluster and the distance to its mean, or nulls if a value is missing or negative.
     `marts.usage_cluster_centres` gets each cluster's size, centre and typical values in their own units.
+    If the centres still move after `max_steps`, the job warns with `NotConverged`.
     """
     lines = Lines(spark, data_dir)
     logs = [f"log_{name}" for name in USAGE]
@@ -42,7 +50,9 @@ def subscriber_usage_clusters(
         assigned = points.withColumn("cluster_id", F.lit(0))
     else:
         vectors = VectorAssembler(inputCols=list(USAGE), outputCol="features").transform(points)
-        model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.005, predictionCol="cluster_id").fit(vectors)
+        model = KMeans(k=clusters, seed=seed, maxIter=max_steps, tol=0.005, predictionCol="cluster_id").fit(vectors)
+        if model.summary.numIter >= max_steps:
+            warnings.warn(f"the usage clusters had not settled after {max_steps} steps", NotConverged, stacklevel=2)
         assigned = model.transform(vectors)
 
     summary = assigned.groupBy("cluster_id").agg(

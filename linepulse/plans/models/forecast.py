@@ -16,6 +16,7 @@ from linepulse.storage.scratch import materialize
 WEEK = 7
 LEVEL_WEEKS = 3
 SHARE_HALF_LIFE_DAYS = 42
+WEEKDAY_HALF_LIFE_DAYS = 364
 # Tickets of imagined even history behind each weekday's factor, which keep thin data from tilting it.
 WEEKDAY_PRIOR_TICKETS = 10
 
@@ -64,16 +65,21 @@ def site_complaint_forecast(spark: SparkSession, data_dir: str, first_day: date
 def network_week(tickets: Mapping[int, float]) -> list[float]:
     """The network's expected tickets on days 0 to 6, from its totals on earlier, negative days.
 
-    The level is the middle one of the last weeks' means, so that one bad week doesn't carry over.
+    All days count towards the weekday factors, the older the less. The level is the middle one of the last
+    weeks' means, so that one bad week doesn't carry over.
     """
     if not tickets:
         return [0.0] * WEEK
-    history = range(max(min(tickets), -52 * WEEK), 0)
-    overall = fmean(tickets.get(day, 0.0) for day in history)
-    factors = []
-    for weekday in range(WEEK):
-        seen = [tickets.get(day, 0.0) for day in history if day % WEEK == weekday]
-        factors.append((sum(seen) + WEEKDAY_PRIOR_TICKETS) / (len(seen) * overall + WEEKDAY_PRIOR_TICKETS))
+    history = range(min(tickets), 0)
+    days, totals = [0.0] * WEEK, [0.0] * WEEK
+    for day in history:
+        weight = 0.5 ** (-day / WEEKDAY_HALF_LIFE_DAYS)
+        days[day % WEEK] += weight
+        totals[day % WEEK] += weight * tickets.get(day, 0.0)
+    overall = sum(totals) / sum(days)
+    factors = [
+        (total + WEEKDAY_PRIOR_TICKETS) / (count * overall + WEEKDAY_PRIOR_TICKETS) for total, count in zip(totals, days)
+    ]
     recent = [tickets.get(day, 0.0) / factors[day % WEEK] for day in reversed(history)][: LEVEL_WEEKS * WEEK]
     level = median(fmean(recent[start : start + WEEK]) for start in range(0, len(recent), WEEK))
     return [level * factor for factor in factors]

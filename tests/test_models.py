@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from linepulse.operators import linear
 from linepulse.plans.models.anomalies import network_anomaly_detection
 from linepulse.plans.models.churn import (
     churn_driver_odds,
@@ -200,6 +201,20 @@ def test_network_week_repeats_the_weekly_pattern_and_shrugs_off_one_bad_week():
     assert network_week(tickets) == pytest.approx(pattern, rel=0.01)
 
 
+def test_the_weekly_pattern_learns_from_days_of_earlier_years_too():
+    even_year = dict.fromkeys(range(-364, 0), 100.0)
+    week = network_week(even_year | {day: 400.0 if day % 7 == 0 else 50.0 for day in range(-728, -364)})
+    assert 1.5 < week[0] / week[1] < 3
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(linear, "MAX_NEWTON_STEPS", 1)
+    with pytest.warns(linear.NotConverged):
+        churn_driver_odds(spark, awkward_dir)
+    with pytest.warns(linear.NotConverged):
+        subscriber_usage_clusters(spark, awkward_dir, max_steps=1)
+
+
 def test_anomalies_are_the_planted_outages_and_nothing_else(spark, tmp_path):
     pick = random.Random(3)
     slow_day, dropping_day = days_before_end(5), days_before_end(9)
