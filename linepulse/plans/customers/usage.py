@@ -86,34 +86,48 @@ def data_traffic_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fading_usage_lines(
-    spark: SparkSession, data_dir: str, end_date: date = DEFAULT_END_DATE, days: int = 30, below: float = 0.25
+    spark: SparkSession,
+    data_dir: str,
+    end_date: date = DEFAULT_END_DATE,
+    days: int = 30,
+    below: float = 0.25,
+    min_days: int = 3,
 ) -> DataFrame:
     """List the subscribers who haven't churned yet but whose data use has collapsed, for retention calls.
 
-    A line is 'fading' if its mean traffic per report in the last `days` is under `below` of that in the same
-    span before, and 'silent' if it has stopped reporting. `technical` tells whether it complained lately.
+    The last `days` are compared with the same span before, in which the line must have used data and have
+    readings for `min_days` at least. It is 'silent' if it has sent no report since, not even one without a usable
+    reading, and 'fading' if the mean of `min_days` or more readings is under `below` of the earlier mean.
+    `technical` tells whether it complained lately.
     """
     lines = Lines(spark, data_dir)
     is_recent = F.col("dt") > end_date - timedelta(days=days)
     in_span = F.col("dt").between(end_date - timedelta(days=2 * days - 1), end_date)
-    gigabytes = kbit_to_gb(F.col("data_traffic"))
+
+    def mean_gigabytes(period: Column) -> Column:
+        readings = F.when(period & (F.col("data_traffic") >= 0), kbit_to_gb(F.col("data_traffic")))
+        return F.when(F.count(readings) >= min_days, F.avg(readings))
+
+    status = F.when(F.col("recent_reports") == 0, "silent").when(F.expr(f"recent_gb < {below}D * earlier_gb"), "fading")
     fading = (
         valid_records(lines.table("network_data_history").where(in_span))
-        .where("data_traffic >= 0")
         .groupBy(KEY)
         .agg(
-            F.avg(F.when(~is_recent, gigabytes)).alias("earlier_gb"),
-            F.avg(F.when(is_recent, gigabytes)).alias("recent_gb"),
+            mean_gigabytes(~is_recent).alias("earlier_gb"),
+            mean_gigabytes(is_recent).alias("recent_gb"),
+            F.count_if(~is_recent).alias("earlier_reports"),
+            F.count_if(is_recent).alias("recent_reports"),
             F.max("dt").alias("last_dt"),
         )
-        .where(F.coalesce("recent_gb", F.lit(0)) < below * F.col("earlier_gb"))
+        .withColumn("status", status)
+        .where("earlier_gb > 0 AND status IS NOT NULL")
     )
     recent_tickets = lines.technical(ReportDates(end_date).complaint_window)
+    evidence = ("earlier_gb", "recent_gb", "earlier_reports", "recent_reports", "last_dt")
     return (
         join_lines(lines.subscribers().join(fading, KEY), lines.churned(), recent_tickets)
         .where("NOT churned")
-        .withColumn("status", F.expr("nvl2(recent_gb, 'fading', 'silent')"))
-        .select(KEY, "p_segment", "arpu", "status", "earlier_gb", "recent_gb", "last_dt", "technical")
+        .select(KEY, "p_segment", "arpu", "status", *evidence, "technical")
     )
 
 
