@@ -93,13 +93,17 @@ class CheckResult:
 
 
 class ChecksFailed(Exception):
-    """The failure status of a job whose data didn't pass its checks."""
+    """The failure status of a job whose data didn't pass its checks, with the `result` that it would have returned."""
 
+    def __init__(self, message: str, result: DataFrame | None = None):
+        super().__init__(message)
+        self.result = result
 
-def require_passed(results: Sequence[CheckResult]) -> None:
+
+def require_passed(results: Sequence[CheckResult], report: DataFrame | None = None) -> None:
     """Raise `ChecksFailed`, naming every failed check, unless all passed."""
     if failed := [str(result) for result in results if not result.passed]:
-        raise ChecksFailed("; ".join(failed))
+        raise ChecksFailed("; ".join(failed), report)
 
 
 def why_unusable(check: Check, tables: Tables) -> str | None:

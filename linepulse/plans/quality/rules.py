@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linepulse.operators.checks import (
     AcceptedValues,
@@ -20,7 +22,9 @@ from linepulse.operators.checks import (
     run_checks,
     why_unusable,
 )
+from linepulse.operators.joins import union_all
 from linepulse.sources.tables import read_sources, read_table, status_rows
+from linepulse.storage.scratch import materialize
 from linepulse.storage.warehouse import QUALITY, Warehouse
 
 try:
@@ -30,8 +34,12 @@ except ImportError:
 
 log = logging.getLogger(__name__)
 
-# Rules are configuration that the job holds in memory; a table with more is taken for a mistake.
-MAX_RULES = 10_000
+# This many different checks are evaluated in one query; any number of such queries may follow each other.
+CHECKS_PER_QUERY = 200
+# The columns that say what a rule checks. Rules that agree in them are evaluated once.
+DEFINITION = ("check_type", "table_name", "column_name", "accepted_values", "parent_table", "parent_column")
+REPORT_SCHEMA = "rule_id bigint, check_name string, status string, failures bigint"
+RULES_IN_MESSAGE = 50
 
 
 def parse_rule_file(text: str) -> list[dict]:
@@ -54,54 +62,81 @@ def parse_rule_file(text: str) -> list[dict]:
 
 def run_rules(spark: SparkSession, rules: Sequence[Mapping], tables: Tables) -> DataFrame:
     """One row per rule, 'passed' or 'failed'. A rule that can't run gets 'error' and affects no other."""
-    usable = _usable_checks(rules, tables)
-    outcomes = {
-        rule_id: ("passed" if result.passed else "failed", result.failures)
-        for rule_id, result in zip(usable, run_checks(list(usable.values()), tables))
-    }
-    return status_rows(
-        spark,
-        [(rule["rule_id"], rule["check_name"], *outcomes.get(rule["rule_id"], ("error", None))) for rule in rules],
-        "rule_id bigint, check_name string, status string, failures bigint",
-    )
+    outcomes = {}
+    for chunk in _chunks(iter(rules)):
+        usable = _usable_checks(chunk, tables)
+        for rule_id, result in zip(usable, run_checks(list(usable.values()), tables)):
+            outcomes[rule_id] = ("passed" if result.passed else "failed", result.failures)
+    rows = [(rule["rule_id"], rule["check_name"], *outcomes.get(rule["rule_id"], ("error", None))) for rule in rules]
+    return status_rows(spark, rows, REPORT_SCHEMA)
 
 
 def require_all_rules_passed(report: DataFrame) -> None:
-    """Raise `ChecksFailed` unless every rule in a report of `run_rules` passed."""
-    if unmet := report.where("status <> 'passed'").collect():
-        raise ChecksFailed("; ".join(f"rule {rule.rule_id}: {rule.status}" for rule in sorted(unmet)))
+    """Raise `ChecksFailed`, with the report and its first unmet rules, unless every rule in it passed."""
+    unmet = report.where("status <> 'passed'")
+    if named := [f"rule {rule.rule_id}: {rule.status}" for rule in unmet.orderBy("rule_id").take(RULES_IN_MESSAGE)]:
+        raise ChecksFailed(f"{unmet.count()} unmet; {'; '.join(named)}", report)
 
 
 def rule_driven_checks(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Run the hand-written rules in check_rules and store the report.
+    """Run the hand-written rules in check_rules, however many there are, and store the report.
 
-    The report is returned whatever the outcome, unless `strict` asks for `ChecksFailed` on a failure.
+    The report is returned whatever the outcome, unless `strict` asks for a `ChecksFailed` that carries it.
     """
-    report = run_rules(spark, *_rules_and_tables(spark, data_dir))
+    rules = _RuleTable(spark, data_dir)
+    outcomes = [run_rules(spark, chunk, rules.tables).drop("check_name") for chunk in rules.distinct_chunks()]
+    report = rules.for_every_rule(outcomes, REPORT_SCHEMA)
     stored = Warehouse(spark, warehouse_dir).replace(QUALITY, "rule_report", report)
     if strict:
-        require_all_rules_passed(report)
+        require_all_rules_passed(stored)
     return stored
 
 
 def rule_failure_values(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store every value that breaks a rule in check_rules, as text with its rows, so that owners can repair it."""
-    rules, tables = _rules_and_tables(spark, data_dir)
-    if usable := _usable_checks(rules, tables):
-        failures = offending_values(usable, tables).withColumnRenamed("number", "rule_id")
-    else:
-        failures = status_rows(spark, [], "rule_id bigint, value string, row_count bigint")
+    rules = _RuleTable(spark, data_dir)
+    outcomes = [
+        materialize(offending_values(usable, rules.tables).withColumnRenamed("number", "rule_id"))
+        for chunk in rules.distinct_chunks()
+        if (usable := _usable_checks(chunk, rules.tables))
+    ]
+    failures = rules.for_every_rule(outcomes, "rule_id bigint, value string, row_count bigint")
     return Warehouse(spark, warehouse_dir).replace(QUALITY, "rule_failure_values", failures)
 
 
-def _rules_and_tables(spark: SparkSession, data_dir: str) -> tuple[list[dict], Tables]:
-    table = read_table(spark, data_dir, "check_rules")
-    rules = table.take(MAX_RULES + 1)
-    if len(rules) > MAX_RULES:
-        raise ValueError(f"check_rules holds more than {MAX_RULES} rules")
-    return [rule.asDict() for rule in rules], read_sources(spark, data_dir) | {"check_rules": table}
+class _RuleTable:
+    """The table check_rules. Of several rules with one definition, the first is evaluated for them all."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._spark = spark
+        self._rules = read_table(spark, data_dir, "check_rules")
+        self._distinct = self._rules.groupBy(F.struct(*DEFINITION).alias("definition")).agg(
+            F.min("rule_id").alias("evaluated_id")
+        )
+        self.tables = read_sources(spark, data_dir) | {"check_rules": self._rules}
+
+    def distinct_chunks(self) -> Iterator[list[Mapping]]:
+        rules = self._distinct.selectExpr("evaluated_id AS rule_id", "NULL AS check_name", "definition.*")
+        return _chunks(rule.asDict() for rule in rules.toLocalIterator())
+
+    def for_every_rule(self, outcomes: Sequence[DataFrame], schema: str) -> DataFrame:
+        """Rows of `schema` that give each rule the outcome of the one that was evaluated for it."""
+        result = status_rows(self._spark, [], schema)
+        if not outcomes:
+            return result
+        return (
+            self._rules.select("rule_id", "check_name", F.struct(*DEFINITION).alias("definition"))
+            .join(self._distinct, "definition")
+            .join(union_all(outcomes).withColumnRenamed("rule_id", "evaluated_id"), "evaluated_id")
+            .select(*result.columns)
+        )
+
+
+def _chunks(rules: Iterator[Mapping]) -> Iterator[list[Mapping]]:
+    while chunk := list(islice(rules, CHECKS_PER_QUERY)):
+        yield chunk
 
 
 def _usable_checks(rules: Sequence[Mapping], tables: Tables) -> dict[int, Check]:

@@ -20,7 +20,8 @@ from linepulse.plans.ingest.layers import stage_in_place
 from linepulse.plans.mart.rollup import MART, kpi_rollup
 from linepulse.sources.registry import KEY, SOURCES
 from linepulse.sources.tables import status_rows
-from linepulse.storage.warehouse import MARTS, Warehouse
+from linepulse.storage.scratch import materialize
+from linepulse.storage.warehouse import Warehouse
 
 # With these keys unique and present, no join of the mart can multiply or lose a subscriber.
 KEY_TESTS = (
@@ -71,12 +72,15 @@ def model_key_tests(
 ) -> DataFrame:
     """Test the join keys of the staging views and the mart's subscriber count.
 
-    The report is returned whatever the outcome, unless `strict` asks for `ChecksFailed` on a failure.
+    The report is returned whatever the outcome, unless `strict` asks for a `ChecksFailed` that carries it.
     """
-    report = _build_and_check(Warehouse(spark, warehouse_dir), data_dir, KEY_TESTS, strict)
-    return report.selectExpr(
+    results = _build_and_check(Warehouse(spark, warehouse_dir), data_dir, KEY_TESTS)
+    report = check_report(spark, results).selectExpr(
         "table_name AS model_name", "check_type AS test_type", "column_name", "failures", "passed"
     )
+    if strict:
+        require_passed(results, report)
+    return report
 
 
 def declared_data_checks(
@@ -84,16 +88,16 @@ def declared_data_checks(
 ) -> DataFrame:
     """Check the categories, the references to subscribers and the mart.
 
-    The report is returned whatever the outcome, unless `strict` asks for `ChecksFailed` on a failure.
+    The report is returned whatever the outcome, unless `strict` asks for a `ChecksFailed` that carries it.
     """
-    report = _build_and_check(Warehouse(spark, warehouse_dir), data_dir, DATA_CHECKS, strict)
-    return report.drop("table_name").withColumnRenamed("failures", "failing_rows")
+    results = _build_and_check(Warehouse(spark, warehouse_dir), data_dir, DATA_CHECKS)
+    report = check_report(spark, results).drop("table_name").withColumnRenamed("failures", "failing_rows")
+    if strict:
+        require_passed(results, report)
+    return report
 
 
-def _build_and_check(warehouse: Warehouse, data_dir: str, checks: Sequence[Check], strict: bool) -> DataFrame:
+def _build_and_check(warehouse: Warehouse, data_dir: str, checks: Sequence[Check]) -> list[CheckResult]:
+    """Check a draft of the mart, so that checking never changes which mart readers see."""
     staged = stage_in_place(warehouse, data_dir)
-    mart = warehouse.replace(MARTS, MART, kpi_rollup(staged))
-    results = run_checks(checks, models_by_name(staged, mart))
-    if strict:
-        require_passed(results)
-    return check_report(warehouse.spark, results)
+    return run_checks(checks, models_by_name(staged, materialize(kpi_rollup(staged))))
