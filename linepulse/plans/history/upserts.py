@@ -1,21 +1,22 @@
 """Keeping stored tables current by merging arriving records, instead of reloading everything.
 
 Each merge keeps the greatest record per key, so the order and the boundaries of batches don't matter and a
-batch can be applied again without effect.
+batch can be applied again without effect. Tables by line take a batch without reading or rewriting what they hold.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linepulse.functions.telecom import kbit_to_gb
-from linepulse.plans.lines import HAS_LINE_AND_DAY, NUMBER_BLOCK, valid_records
+from linepulse.plans.lines import HAS_LINE_AND_DAY, valid_records
 from linepulse.session import side_by_side
-from linepulse.sources.registry import KEY, SUBSCRIBERS
+from linepulse.sources.registry import KEY, SUBSCRIBERS, Source
 from linepulse.sources.tables import read_table
+from linepulse.storage.merged import DISTINCT, MergedTable
 from linepulse.storage.scratch import divide, materialize
 from linepulse.storage.table import StoredTable
 from linepulse.storage.warehouse import MARTS, QUALITY, Warehouse
@@ -23,37 +24,37 @@ from linepulse.storage.warehouse import MARTS, QUALITY, Warehouse
 ARRIVAL_MONTH = "trunc(date(loaded_at), 'month')"
 
 
+def newest_record_merge(source: Source, keys: Sequence[str] = (KEY,), earliest: Sequence[str] = ()) -> str:
+    """The merge that keeps, for `keys`, the whole record of the last day, and the least of each of `earliest`."""
+    values = [name for name in source.columns if name not in (KEY, "dt")]
+    newest = f"max(struct(dt, record_id, {', '.join(values)}))"
+    columns = [f"{newest}.{name} AS {name}" for name in ("dt", *values, "record_id")]
+    columns += [f"min({name}) AS {name}" for name in earliest]
+    return f"SELECT {', '.join([*keys, *columns])} FROM {{rows}} GROUP BY {', '.join(keys)}"
+
+
 def upsert_by_line(
-    warehouse: Warehouse, name: str, records: DataFrame, columns: Sequence[str], merge: Callable[[DataFrame], DataFrame]
+    warehouse: Warehouse, name: str, records: DataFrame, columns: Sequence[str], merge: str
 ) -> StoredTable:
     """Merge the records' `columns` into `marts.<name>`, a table with one row per line.
 
     Records that lack a line or a day are kept in `quality.<name>_set_aside`, each once.
     """
-    table = warehouse.table(MARTS, name, NUMBER_BLOCK)
-    set_aside = warehouse.table(QUALITY, f"{name}_set_aside", ARRIVAL_MONTH)
+    table = MergedTable(warehouse.table(MARTS, name), merge)
+    set_aside = MergedTable(warehouse.table(QUALITY, f"{name}_set_aside"), DISTINCT)
     writes = (
-        lambda: table.upsert(records.where(HAS_LINE_AND_DAY).selectExpr(*columns), merge),
-        lambda: set_aside.upsert(records.where(f"NOT ({HAS_LINE_AND_DAY})"), lambda rows: rows.distinct()),
+        lambda: table.add(records.where(HAS_LINE_AND_DAY).selectExpr(*columns)),
+        lambda: set_aside.add(records.where(f"NOT ({HAS_LINE_AND_DAY})")),
     )
     side_by_side(warehouse.spark, lambda write: write(), writes)
-    return table
+    return table.table
 
 
 def upsert_subscribers(warehouse: Warehouse, records: DataFrame) -> StoredTable:
     """Merge a batch into the table of each line's newest record and `first_dt`, the first day it was seen."""
-
-    def newest(rows: DataFrame) -> DataFrame:
-        values = [name for name in SUBSCRIBERS.columns if name not in (KEY, "dt")]
-        return (
-            rows.groupBy(KEY)
-            .agg(F.max(F.struct("dt", "record_id", *values)).alias("newest"), F.min("first_dt").alias("first_dt"))
-            .select(KEY, "newest.*", "first_dt")
-            .select(*rows.columns)
-        )
-
     columns = [*SUBSCRIBERS.columns, "record_id", "dt AS first_dt"]
-    return upsert_by_line(warehouse, "subscriber_current", records, columns, newest)
+    merge = newest_record_merge(SUBSCRIBERS, earliest=["first_dt"])
+    return upsert_by_line(warehouse, "subscriber_current", records, columns, merge)
 
 
 def subscriber_current_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -63,7 +64,7 @@ def subscriber_current_upsert(spark: SparkSession, data_dir: str, warehouse_dir:
     """
     history = read_table(spark, data_dir, "subscriber_history")
     warehouse = Warehouse(spark, warehouse_dir)
-    batches = divide(history, ARRIVAL_MONTH) or [history]
+    batches = list(divide(history, ARRIVAL_MONTH).values()) or [history]
     for batch in batches:
         upsert_subscribers(warehouse, batch)
     return upsert_subscribers(warehouse, batches[0]).read()

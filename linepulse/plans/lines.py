@@ -20,10 +20,6 @@ from linepulse.sources.tables import read_table
 
 HAS_LINE_AND_DAY = "msisdn IS NOT NULL AND dt IS NOT NULL"
 
-# Tables with one row per line are divided into blocks of ten million numbers. Blocks grow in number with the
-# base, and since numbers are given out by market, a batch from one market leaves the others untouched.
-NUMBER_BLOCK = "pmod(msisdn DIV 10000000, 1024)"
-
 
 @dataclass(frozen=True)
 class Lines:

@@ -12,52 +12,57 @@ from linepulse.operators.joins import join_matching_nulls, lookup_join
 from linepulse.plans.mart.rollup import MART, MART_KEYS, line_facts, roll_up, summarise
 from linepulse.sources.registry import KEY
 from linepulse.sources.tables import read_sources
+from linepulse.storage.merged import DISTINCT, MergedTable, slot_of, slots_of
 from linepulse.storage.scratch import materialize
-from linepulse.storage.table import StoredTable
 from linepulse.storage.warehouse import MARTS, STATE, Warehouse
 
-# How the table that holds a live mart is divided.
-SITE_BUCKET = "pmod(xxhash64(site_id), 16)"
-
 # A line never leaves its cell; tickets only move it between the cell's two complaint classes.
 CELL = tuple(key for key in MART_KEYS if key != "sr_classification")
+# An update writes all groups of a cell under a new revision, which supersedes the cell's earlier groups.
+_LATEST_GROUPS = f"""
+    SELECT * EXCEPT (latest)
+    FROM (SELECT *, max(revision) OVER (PARTITION BY {", ".join(CELL)}) AS latest FROM {{rows}})
+    WHERE revision = latest"""
 
 
 class LiveMart:
-    """A mart, divided by site, that follows the source `live_source`: complaints or a network source.
+    """The mart `marts.<name>`, which follows `live_source`: complaints or a network source.
+
+    The joined summaries of the other five sources are stored once, in the order of their cells, and so is each line's
+    cell, in the order of the lines. An update looks up the changed lines, stores their rows by cell, and recomputes
+    those cells alone. It adds no differences, so rounding errors don't pile up and it can safely be repeated.
 
-    The joined summaries of the other five are stored once. An update recomputes the cells of the changed
-    lines from those summaries instead of adding differences, so rounding errors don't pile up and an
-    update can safely be repeated.
+    `merge` reduces the live source's rows to one per `slot` and line; see `MergedTable`.
     """
 
-    def __init__(self, mart: StoredTable, facts: StoredTable, sources: Mapping[str, DataFrame], live_source: str):
-        self._mart = mart
-        self._facts = facts
+    def __init__(self, warehouse: Warehouse, name: str, sources: Mapping[str, DataFrame], live_source: str, merge: str):
+        self._mart = MergedTable(warehouse.table(MARTS, name), _LATEST_GROUPS, "SELECT * EXCEPT (revision) FROM {rows}")
+        self._facts = MergedTable(warehouse.table(STATE, f"{name}_line_facts"))
+        self._cells = MergedTable(warehouse.table(STATE, f"{name}_line_cells"))
+        self._live = MergedTable(warehouse.table(STATE, f"{name}_live_rows"), merge)
         self._live_source = live_source
-        if facts.current is None:
-            facts.overwrite(line_facts({name: rows for name, rows in sources.items() if name != live_source}))
+        if self._cells.table.current is None:
+            facts = line_facts({source: rows for source, rows in sources.items() if source != live_source})
+            self._facts.add(materialize(facts.select("*", slot_of(*CELL))))
+            self._cells.add(self._facts.table.read().select(KEY, F.col("slot").alias("cell_slot"), slot_of(KEY)))
 
     def read(self) -> DataFrame:
-        return self._mart.read()
-
-    def update(self, current: DataFrame, changed: DataFrame) -> None:
-        """Follow `current`, the stored live source with one row per line, for the lines named in `changed`."""
-        live = summarise(self._live_source, current, unique_keys=True)
-
-        def groups_of(facts: DataFrame) -> DataFrame:
-            return roll_up(lookup_join(facts, live, KEY, spread_by="cell"))
-
-        facts = self._facts.read().withColumn("cell", F.struct(*CELL))
-        if self._mart.current is None:
-            self._mart.overwrite(groups_of(facts))
-            return
-        moved = lookup_join(facts, materialize(changed.select(KEY).distinct()), KEY, "cell", "left_semi")
-        cells = materialize(moved.select("cell").distinct())
-        if buckets := self._mart.partitions_of(cells.select("cell.*")):
-            renewed = groups_of(lookup_join(facts, cells, "cell", KEY, "left_semi"))
-            unaffected = self._mart.read(buckets).join(cells, F.struct(*CELL) == cells.cell, "left_anti")
-            self._mart.overwrite(renewed.unionByName(unaffected), buckets)
+        return self._mart.table.read()
+
+    def update(self, rows: DataFrame) -> None:
+        """Take in new `rows` of the live source, each of which names a line."""
+        changed = materialize(self._live.merged(rows.select(slot_of(KEY), "*")))
+        cells = self._cells.read(slots_of(changed)).selectExpr(KEY, "cell_slot AS slot")
+        placed = materialize(lookup_join(cells, changed.drop("slot"), KEY, "slot", "inner"))
+        self._live.add(placed)
+        revision = self._mart.table.note.get("revision", 0) + 1
+        affected = slots_of(placed) if revision > 1 else F.lit(True)
+        stored = facts = self._facts.read(affected)
+        if revision > 1:
+            facts = lookup_join(stored, materialize(placed.select("slot").distinct()), "slot", KEY, "left_semi")
+        live = summarise(self._live_source, self._live.read(affected), unique_keys=True, per=["slot"])
+        groups = roll_up(facts.join(live, ["slot", KEY], "left"))
+        self._mart.add(groups.withColumn("revision", F.lit(revision)), revision=revision)
 
 
 class TicketMerger:
@@ -65,22 +70,18 @@ class TicketMerger:
 
     def __init__(self, warehouse: Warehouse, sources: Mapping[str, DataFrame]):
         name = f"{MART}_merged"
-        mart = warehouse.table(MARTS, name, SITE_BUCKET)
-        self.mart = LiveMart(mart, warehouse.table(STATE, f"{name}_line_facts"), sources, "complaints")
-        self._known = warehouse.table(STATE, f"{name}_complainants")
+        self.mart = LiveMart(warehouse, name, sources, "complaints", DISTINCT)
+        self._known = MergedTable(warehouse.table(STATE, f"{name}_complainants"))
 
     def apply(self, tickets: DataFrame) -> None:
-        complainants = summarise("complaints", tickets.where(F.isnotnull(KEY)))
-        if self._known.current is None:
-            new = current = materialize(complainants)
-        else:
-            new = materialize(complainants.join(self._known.read(), KEY, "left_anti"))
+        new = materialize(summarise("complaints", tickets.where(F.isnotnull(KEY))).select("*", slot_of(KEY)))
+        if self._known.table.current:
+            new = materialize(new.join(self._known.read(slots_of(new)), KEY, "left_anti"))
             if new.isEmpty():
                 return
-            current = self._known.read().unionByName(new)
         # The mart goes first: if the job dies in between, the same tickets count as new again.
-        self.mart.update(current, new)
-        self._known.append(new)
+        self.mart.update(new.drop("slot"))
+        self._known.add(new.select(KEY, "slot"))
 
 
 def mart_changes(before: DataFrame, after: DataFrame) -> DataFrame:

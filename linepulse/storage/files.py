@@ -36,6 +36,14 @@ class Folder:
         names = (entries[index].getPath().getName() for index in range(len(entries)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def is_empty(self) -> bool:
+        return not self._fs.exists(self._path) or len(self._fs.listStatus(self._path)) == 0
+
+    def stamp(self) -> list[int]:
+        """The size and the time of the last change of the file that the path names."""
+        status = self._fs.getFileStatus(self._path)
+        return [status.getLen(), status.getModificationTime()]
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._new_path(self._path, name))
         try:
@@ -60,10 +68,16 @@ class Folder:
         """Add what `write` puts at a path, so that readers see it whole or not at all. Nothing is ever replaced."""
         if self.has(name):
             raise FileExistsError(f"{self.path}/{name}")
-        hidden = f"{self.path}/.{name}.{uuid4().hex}"
-        write(hidden)
-        if not self._fs.rename(self._new_path(hidden), self._new_path(self._path, name)):
-            raise OSError(f"could not add {self.path}/{name}")
+        hidden = f".{name}.{uuid4().hex}"
+        write(f"{self.path}/{hidden}")
+        self.rename(hidden, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is free, also one in a subfolder."""
+        target = self._new_path(self._path, new_name)
+        self._fs.mkdirs(target.getParent())
+        if self.has(new_name) or not self._fs.rename(self._new_path(self._path, name), target):
+            raise OSError(f"could not rename {self.path}/{name} to {new_name}")
 
 
 class OwnFolder(Folder):

@@ -60,9 +60,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def divide(rows: DataFrame, day: str) -> list[DataFrame]:
-    """Split `rows` by the SQL date `day`, oldest first, in one pass instead of one scan for each part."""
+def divide(rows: DataFrame, part: str) -> dict[str, DataFrame]:
+    """Split `rows` by the SQL `part`, a date or a plain name, in one pass instead of one scan for each part.
+
+    The parts are keyed by their value as text, in rising order.
+    """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'parts')}/rows"
-    rows.selectExpr("*", f"{day} AS part").write.partitionBy("part").parquet(path)
-    return [spark.read.schema(rows.schema).parquet(f"{path}/{name}") for name in Folder(spark, path).names()]
+    rows.selectExpr("*", f"{part} AS part").write.partitionBy("part").parquet(path)
+    reader = spark.read.schema(rows.schema)
+    return {name.removeprefix("part="): reader.parquet(f"{path}/{name}") for name in Folder(spark, path).names()}

@@ -8,6 +8,7 @@ That is all the jobs need in place of a transactional table format. A table has
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 
@@ -19,16 +20,22 @@ from linepulse.storage.files import Folder, OwnFolder
 WHOLE = "all"
 # A partition that has gathered this many appends is rewritten as one, so that small files don't pile up.
 MAX_APPENDS = 64
+# How long replaced folders stay, for queries that began on an earlier version.
+RETENTION_SECONDS = 6 * 3600
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its schema, the folders of each partition and the writer's own note."""
+    """One state of a table: its schema, the folders of each partition and the writer's own note.
+
+    If there is a `query`, the table's content is that SQL over the stored `{rows}`.
+    """
 
     schema: str
     folders: dict[str, list[str]]
     note: dict = field(default_factory=dict)
     partition: str | None = None
+    query: str | None = None
 
     def paths(self, partitions: Iterable[str] | None = None) -> list[str]:
         chosen = self.folders if partitions is None else partitions
@@ -36,9 +43,8 @@ class Version:
 
     def read(self, spark: SparkSession, partitions: Iterable[str] | None = None) -> DataFrame:
         paths = self.paths(partitions)
-        if not paths:
-            return status_rows(spark, [], self.schema)
-        return spark.read.schema(self.schema).parquet(*paths)
+        rows = spark.read.schema(self.schema).parquet(*paths) if paths else status_rows(spark, [], self.schema)
+        return spark.sql(self.query, rows=rows) if self.query else rows
 
 
 def draft_several(
@@ -66,14 +72,17 @@ def _partition_folders(folder: Folder) -> dict[str, list[str]]:
 class StoredTable:
     """A table under `root`, optionally divided by `partition`, the SQL of a non-null date or bucket number.
 
-    A table stays divided as it was when it was first published.
+    A table stays divided as it was when it was first published. `on_publish` is called after every change.
     """
 
-    def __init__(self, spark: SparkSession, root: str, partition: str | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, partition: str | None = None, on_publish: Callable[[], None] | None = None
+    ):
         self.spark = spark
         self.root = root
         self._log = Folder(spark, f"{root}/versions")
-        self._written: list[OwnFolder] = []
+        self._on_publish = on_publish
+        self._last_used: dict[OwnFolder, float] = {}
         self._number = 0
         self.current: Version | None = None
         if names := self._log.names():
@@ -96,29 +105,31 @@ class StoredTable:
         distinct = rows.selectExpr(f"{self._partition} AS part").distinct()
         return sorted(row[0] for row in distinct.selectExpr("string(part)").collect())
 
-    def draft(self, rows: DataFrame, partitions: Collection[str] | None = None) -> Version:
+    def draft(self, rows: DataFrame, partitions: Collection[str] | None = None, **options: object) -> Version:
         """Write `rows`, which all fall in `partitions` if those are given, without showing them to readers."""
         folder = OwnFolder(self.spark, self.root, "data")
         path = f"{folder.path}/rows"
         if self._partition is None:
             partitions = [WHOLE]
         if partitions is not None and len(partitions) == 1:
-            rows.write.parquet(path)
+            rows.write.options(**options).parquet(path)
             folders = {name: [path] for name in partitions}
         else:
             # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
             divided = rows.selectExpr("*", f"{self._partition} AS part").hint("rebalance", "part")
-            divided.write.partitionBy("part").parquet(path)
+            divided.write.options(**options).partitionBy("part").parquet(path)
             folders = _partition_folders(Folder(self.spark, path))
-        self._written.append(folder)
+        self._last_used[folder] = time.monotonic()
         return Version(rows.schema.toNullable().toDDL(), folders)
 
     def publish(self, version: Version, **note: object) -> None:
-        """Make `version` the table's content, in one step. The version before it stays readable."""
+        """Make `version` the table's content, in one step. Earlier versions stay readable for a while."""
         version = replace(version, note=note, partition=self._partition)
         self._log.add_text(f"{self._number + 1:010d}.json", json.dumps(asdict(version)))
         self._number += 1
         previous, self.current = self.current, version
+        if self._on_publish:
+            self._on_publish()
         self._remove_own_folders_except(version.paths() + (previous.paths() if previous else []))
 
     def overwrite(self, rows: DataFrame, partitions: Collection[str] | None = None, **note: object) -> None:
@@ -149,7 +160,10 @@ class StoredTable:
         return touched
 
     def _remove_own_folders_except(self, in_use: list[str]) -> None:
-        for folder in list(self._written):
-            if not any(path.startswith(folder.path) for path in in_use):
+        now = time.monotonic()
+        for folder, last_used in list(self._last_used.items()):
+            if any(path.startswith(folder.path) for path in in_use):
+                self._last_used[folder] = now
+            elif now - last_used >= RETENTION_SECONDS:
                 folder.remove()
-                self._written.remove(folder)
+                del self._last_used[folder]

@@ -2,28 +2,48 @@
 
 from __future__ import annotations
 
+import json
+import logging
 from collections.abc import Mapping
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from linepulse.storage.files import Folder, OwnFolder
 from linepulse.storage.scratch import shared_folder
 from linepulse.storage.table import StoredTable, Version
 
+log = logging.getLogger(__name__)
+
 RAW, STAGING, MARTS, QUALITY, STATE = LAYERS = ("raw", "staging", "marts", "quality", "state")
 # The folder for rows that were written for several raw tables at once.
 LOADS = "loads"
+EXPORTS = "exports"
+# Where an export goes, beside its folder, when a newer one takes its place. Spark's readers skip this name.
+REPLACED = "_replaced"
+# The catalog property that names the root of the warehouse to which a table or view belongs.
+OWNER = "linepulse.warehouse"
+SCRATCH = "scratch"
 
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _properties(values: Mapping[str, str]) -> str:
+    return f"TBLPROPERTIES ({', '.join(f'{_quoted(key)} = {_quoted(value)}' for key, value in values.items())})"
+
+
 class Warehouse:
     """The tables under `root`; without one, a new folder in the cluster's shared folder is used.
 
     `namespaces` renames layers in the catalog. A name is used as given, trimmed and with no prefix; a
     layer that is mapped to None or blanks lives in the session's current namespace.
+
+    A catalog name is taken only if it is free, this warehouse's own, or left by one without a `root`. Otherwise
+    a warehouse with a `root` fails, and one without uses a name with a random suffix.
     """
 
     def __init__(
@@ -34,13 +54,15 @@ class Warehouse:
         self._namespaces = {layer: layer for layer in LAYERS} | dict(namespaces or {})
         self._tables: dict[tuple[str, str], StoredTable] = {}
         self._created: set[str] = set()
+        self._owner = self.root if root else SCRATCH
+        self._suffixes: dict[tuple[str, str], str] = {}
 
     def namespace(self, layer: str) -> str:
         return (self._namespaces[layer] or "").strip() or self.spark.catalog.currentDatabase()
 
     def name(self, layer: str, table: str) -> str:
         """The table's name in the catalog, such as `marts.mart_cx_kpi_rollup`."""
-        return f"{self.namespace(layer)}.{table}"
+        return f"{self.namespace(layer)}.{table}{self._suffixes.get((layer, table), '')}"
 
     def path(self, *parts: str) -> str:
         return "/".join((self.root, *parts))
@@ -48,11 +70,15 @@ class Warehouse:
     def section(self, label: str) -> Warehouse:
         """A warehouse inside this one, with `label` appended to every namespace."""
         namespaces = {layer: f"{self.namespace(layer)}_{label}" for layer in LAYERS}
-        return Warehouse(self.spark, self.path("sections", label), namespaces)
+        section = Warehouse(self.spark, self.path("sections", label), namespaces)
+        section._owner = self._owner
+        return section
 
     def table(self, layer: str, table: str, partition: str | None = None) -> StoredTable:
+        """A stored table. Its catalog name follows every change, unless it is a job's private state."""
         if (layer, table) not in self._tables:
-            self._tables[layer, table] = StoredTable(self.spark, self.path(layer, table), partition)
+            register = None if layer == STATE else partial(self.register, layer, table)
+            self._tables[layer, table] = StoredTable(self.spark, self.path(layer, table), partition, register)
         return self._tables[layer, table]
 
     def published(self) -> list[tuple[str, str]]:
@@ -60,7 +86,7 @@ class Warehouse:
         return [table for table in self._table_folders() if self.table(*table).current]
 
     def unused_folders(self) -> list[str]:
-        """The folders of rows that no table shows any more, or not yet: replaced versions and drafts.
+        """The folders of rows that no table shows any more, or not yet: replaced versions and exports, and drafts.
 
         A run removes only what it wrote itself, so these are for the operator's retention job.
         """
@@ -68,7 +94,9 @@ class Warehouse:
         parts = [self, *map(self.section, names)]
         in_use = {path for part in parts for table in part.published() for path in part.table(*table).current.paths()}
         written = (folder for part in parts for folder in part._data_folders())
-        return [folder for folder in written if not any(path.startswith(folder) for path in in_use)]
+        exports = Folder(self.spark, self.path(EXPORTS, REPLACED))
+        unused = [folder for folder in written if not any(path.startswith(folder) for path in in_use)]
+        return unused + [f"{exports.path}/{name}" for name in exports.names()]
 
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.name(layer, table))
@@ -81,49 +109,66 @@ class Warehouse:
     def publish(self, layer: str, table: str, version: Version, **note: object) -> None:
         """Switch the table and its catalog name to rows that are already written."""
         self.table(layer, table).publish(version, **note)
-        self.register(layer, table)
 
     def register(self, layer: str, table: str) -> None:
         """Point the catalog at what was last published, also by an earlier application.
 
-        A divided table lies in many folders, and is named by a view over those that are current now.
+        A table that may lie in many folders is named by a view over those that are current now.
         """
         version = self.table(layer, table).current
         if version is None:
             raise FileNotFoundError(f"{self.name(layer, table)} has not been published in {self.root}")
-        if version.partition is None:
-            (path,) = version.paths()
-            self.attach(layer, table, path, version.schema)
+        if version.partition is None and version.query is None and len(version.paths()) == 1:
+            self.attach(layer, table, version.paths()[0], version.schema)
             return
-        if folders := ",".join(path.removeprefix(f"{self.root}/") for path in version.paths()):
-            query = f"SELECT * FROM parquet.`{self.root}/{{{folders}}}`"
+        if any(Folder(self.spark, path).names() for path in version.paths()):
+            folders = ",".join(path.removeprefix(f"{self.root}/") for path in version.paths())
+            columns = ", ".join(f"`{name}`" for name in StructType.fromDDL(version.schema).names)
+            rows = f"SELECT {columns} FROM parquet.`{self.root}/{{{folders}}}`"
         else:
-            query = f"SELECT inline(CAST(array() AS array<struct<{version.schema}>>))"
-        self.create_view(layer, table, query, f"Divided by {version.partition}")
+            rows = f"SELECT inline(CAST(array() AS array<struct<{version.schema}>>))"
+        query = version.query.format(rows=f"({rows})") if version.query else rows
+        self.create_view(layer, table, query, f"The current rows of {self.path(layer, table)}")
 
     def attach(self, layer: str, table: str, path: str, schema: str | None = None) -> None:
         """Give existing Parquet files a catalog name, without copying or owning them."""
-        name = self.create_namespace(layer, table)
+        name, entry = self._claim(layer, table)
         path = Folder(self.spark, path).path
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        columns = reader.parquet(path).schema
-        if self._catalog_columns(name) == [(c.name, c.dataType.simpleString()) for c in columns]:
+        columns = StructType.fromDDL(schema) if schema else self.spark.read.parquet(path).schema
+        # Spark would look at the old files to tell a table's columns, so they are recorded beside its owner.
+        properties = {OWNER: self._owner, "linepulse.columns": columns.simpleString()}
+        if entry.get("type") == "EXTERNAL" and properties.items() <= entry["table_properties"].items():
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(path)}")
-        else:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            self.spark.sql(f"CREATE TABLE {name} ({columns.toDDL()}) USING parquet LOCATION {_quoted(path)}")
+            return
+        if entry:
+            self.spark.sql(f"DROP {'VIEW' if entry['type'] == 'VIEW' else 'TABLE'} {name}")
+        location = f"USING parquet LOCATION {_quoted(path)}"
+        self.spark.sql(f"CREATE TABLE {name} ({columns.toDDL()}) {location} {_properties(properties)}")
 
     def create_view(self, layer: str, view: str, query: str, comment: str) -> None:
-        name = self.create_namespace(layer, view)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {_quoted(comment)} AS {query}")
-
-    def create_namespace(self, layer: str, table: str) -> str:
-        """Create the layer's namespace if it is absent, and return the name that `table` has in it."""
-        namespace = self.namespace(layer)
+        name, entry = self._claim(layer, view)
+        if entry.get("type") == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {name}")
+        described = f"COMMENT {_quoted(comment)} {_properties({OWNER: self._owner})}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} {described} AS {query}")
+
+    def _claim(self, layer: str, table: str) -> tuple[str, dict]:
+        """A catalog name that this warehouse may use, in a namespace that exists, and what the name stands for now."""
+        namespace, name = self.namespace(layer), self.name(layer, table)
         if namespace not in self._created:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {_quoted(self.path(layer))}")
             self._created.add(namespace)
-        return f"{namespace}.{table}"
+        if not self.spark.catalog.tableExists(name):
+            return name, {}
+        entry = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").collect()[0][0])
+        owner = entry.get("table_properties", {}).get(OWNER)
+        if entry["type"] != "MANAGED" and owner in (self._owner, SCRATCH):
+            return name, entry
+        if self._owner != SCRATCH:
+            raise FileExistsError(f"{name} belongs to {owner or 'someone else'}; give this layer another namespace")
+        self._suffixes[layer, table] = f"_{uuid4().hex[:8]}"
+        log.warning("%s is taken, so this run uses %s", name, self.name(layer, table))
+        return self.name(layer, table), {}
 
     def _table_folders(self) -> list[tuple[str, str]]:
         return [(layer, table) for layer in LAYERS for table in Folder(self.spark, self.path(layer)).names()]
@@ -131,12 +176,3 @@ class Warehouse:
     def _data_folders(self) -> list[str]:
         parents = (Folder(self.spark, self.path(*parts)) for parts in [*self._table_folders(), (LOADS,)])
         return [f"{parent.path}/{name}" for parent in parents for name in parent.names() if name.startswith("data-")]
-
-    def _catalog_columns(self, name: str) -> list[tuple[str, str]] | None:
-        """The columns that the catalog has for a table that is to be replaced, read without touching its files."""
-        if not self.spark.catalog.tableExists(name):
-            return None
-        # Dropping a managed table deletes its files, and those are someone else's.
-        if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise FileExistsError(f"{name} is a managed table or a view; give this layer another namespace")
-        return [(row.col_name, row.data_type) for row in self.spark.sql(f"DESCRIBE TABLE {name}").collect()]

@@ -8,18 +8,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linepulse.functions.telecom import TECHNICAL, is_technical
-from linepulse.operators.joins import union_all
-from linepulse.operators.sequences import days_from, merge_spans
+from linepulse.operators.joins import lookup_join, union_all
+from linepulse.operators.sequences import days_from
 from linepulse.plans.complaints.tickets import CLASSES
-from linepulse.plans.lines import HAS_LINE_AND_DAY, NUMBER_BLOCK
+from linepulse.plans.lines import HAS_LINE_AND_DAY
 from linepulse.report_dates import COMPLAINT_WINDOW_DAYS
 from linepulse.sources.registry import KEY
+from linepulse.storage.merged import MergedTable
 from linepulse.storage.warehouse import Warehouse
 from linepulse.streaming.feeds import StreamJob, already_stored, replay
 
 # A voice report is poor above this share of dropped calls; shares above 1 are input errors.
 POOR_DROP_RATIO = 0.03
 
+# Runs of days that overlap or touch become one. Equal runs are reduced first, so the calendar bounds a line's window.
+_FUSED_RUNS = f"""
+    WITH runs AS (
+        SELECT {KEY}, first_dt, last_dt, max(worst_drop_ratio) AS worst_drop_ratio FROM {{rows}} GROUP BY ALL
+    ), reached AS (
+        SELECT *, max(last_dt) OVER (
+            PARTITION BY {KEY} ORDER BY first_dt, last_dt ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        ) AS reached_dt
+        FROM runs
+    ), numbered AS (
+        SELECT *, count_if(datediff(first_dt, reached_dt) > 1) OVER (PARTITION BY {KEY} ORDER BY first_dt, last_dt) AS gaps
+        FROM reached
+    )
+    SELECT {KEY}, min(first_dt) AS first_dt, max(last_dt) AS last_dt, max(worst_drop_ratio) AS worst_drop_ratio
+    FROM numbered GROUP BY {KEY}, gaps"""
+
 
 def poor_reports(voice: DataFrame) -> DataFrame:
     return voice.where(f"{HAS_LINE_AND_DAY} AND call_drop_ratio_2g > {POOR_DROP_RATIO}D AND call_drop_ratio_2g <= 1")
@@ -59,9 +76,6 @@ class TechnicalComplainants(StreamJob):
     feeds = ("complaints",)
     output_mode = "update"
 
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse, NUMBER_BLOCK)
-
     def transform(self, tickets: DataFrame) -> DataFrame:
         return (
             tickets.where(is_technical() & F.isnotnull(KEY))
@@ -83,7 +97,7 @@ class ComplaintsAfterDrops(StreamJob):
     """Each technical complaint day matched with the line's poor voice reports of that day and the few before.
 
     Both sides are remembered by week, so either may arrive first and however late. A batch looks only at the
-    weeks that it can affect, and appends the matches that aren't stored yet.
+    weeks that it can affect, and appends the matches that aren't stored yet. A flooding line's reports are salted.
     """
 
     name = "complaints_after_drops"
@@ -101,13 +115,15 @@ class ComplaintsAfterDrops(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         touched = self._events.upsert(batch, lambda events: events.distinct())
         weeks = _with_neighbours(touched, 1)
-        complaints = self._events.read(weeks).where("record_id IS NULL").selectExpr(KEY, "dt AS complaint_dt")
-        matches = (
+        line_day = f"struct({KEY}, complaint_dt) AS line_day"
+        complaints = self._events.read(weeks).where("record_id IS NULL").withColumnRenamed("dt", "complaint_dt")
+        reports = (
             self._events.read(_with_neighbours(weeks, -1))
             .where("record_id IS NOT NULL")
             .withColumn("complaint_dt", days_from("dt", self.LOOKBACK_DAYS))
-            .join(complaints, [KEY, "complaint_dt"])
+            .selectExpr("*", line_day)
         )
+        matches = lookup_join(reports, complaints.selectExpr(line_day), "line_day", "record_id", "left_semi")
         if self.table.current:
             matches = matches.join(self.table.read(weeks), ["complaint_dt", "record_id"], "left_anti")
         columns = (KEY, "complaint_dt", "record_id", "dt AS measured_dt", "call_drop_ratio_2g")
@@ -125,8 +141,11 @@ class PoorVoiceAlerts(StreamJob):
     MIN_RUN_DAYS = 3
 
     def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse, NUMBER_BLOCK)
-        self._runs = self.state_table("runs", NUMBER_BLOCK)
+        super().__init__(warehouse)
+        alerts = f"""
+            SELECT {KEY}, first_dt, last_dt, datediff(last_dt, first_dt) + 1 AS run_days, worst_drop_ratio
+            FROM {{rows}} WHERE datediff(last_dt, first_dt) + 1 >= {self.MIN_RUN_DAYS}"""
+        self._runs = MergedTable(self.table, _FUSED_RUNS, alerts)
 
     def transform(self, voice: DataFrame) -> DataFrame:
         return poor_reports(voice).selectExpr(
@@ -134,16 +153,7 @@ class PoorVoiceAlerts(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        buckets = self._runs.upsert(batch, self._fuse)
-        runs = self._runs.read(buckets).selectExpr(
-            KEY, "first_dt", "last_dt", "datediff(last_dt, first_dt) + 1 AS run_days", "worst_drop_ratio"
-        )
-        self.table.overwrite(runs.where(F.col("run_days") >= self.MIN_RUN_DAYS), buckets)
-
-    @staticmethod
-    def _fuse(spans: DataFrame) -> DataFrame:
-        worst = F.max("worst_drop_ratio").alias("worst_drop_ratio")
-        return merge_spans(spans.groupBy(KEY, "first_dt", "last_dt").agg(worst), KEY, 1, [worst]).drop("span_no")
+        self._runs.add(batch)
 
 
 def _with_neighbours(weeks: list[str], step: int) -> list[str]:

@@ -1,16 +1,18 @@
 """What the streaming jobs have in common: reading a feed, running against a checkpoint, and replay.
 
 Feeds carry corrections and records that are weeks late, and none may be dropped, so there is no watermark.
-State that must therefore live for ever is kept in stored tables, divided so that a batch reads and rewrites
-only the days or buckets it touches. After a failure Spark hands over the last batch again; every job either
+State that must therefore live for ever is kept in stored tables: a batch rewrites only the days that it touches,
+and only appends to tables by line. After a failure Spark hands over the last batch again; every job either
 merges in a way that can be repeated or publishes the batch number together with its rows.
 """
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Mapping
 from typing import ClassVar
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linepulse.session import side_by_side
 from linepulse.sources.registry import SCHEMAS
-from linepulse.sources.tables import read_table
+from linepulse.sources.tables import read_table, status_rows
 from linepulse.storage.files import Folder
 from linepulse.storage.scratch import short_lived_scratch
 from linepulse.storage.table import StoredTable
@@ -109,26 +111,56 @@ def already_stored(table: StoredTable, batch_id: int) -> bool:
     return last == batch_id
 
 
+class ArchiveChanged(Exception):
+    """Files that a job has already taken in are gone or different, so its tables no longer follow from the archive."""
+
+
 def replay(job: StreamJob, data_dir: str, instalments: int = 2) -> DataFrame:
-    """Bootstrap a job from the archived feeds in `data_dir`, and return its table.
+    """Bring a job up to date with the archived feeds in `data_dir`, and return its table.
 
-    The archive goes into the job's inbox unchanged, in instalments of rising arrival time. The job stops
-    after each and resumes from its checkpoint, and can then go on to follow the same inbox live.
+    Archive files that the job hasn't had yet go into its inbox unchanged, in instalments of rising arrival time.
+    The job stops after each and resumes from its checkpoint, and can then go on to follow the same inbox live.
+    Each shipment's files are recorded before it begins, so that one that was interrupted is completed next time.
     """
     spark = job.warehouse.spark
+    ledger = Folder(spark, job.warehouse.path("shipments", job.name))
+    shipments = [json.loads(ledger.read_text(name)) for name in ledger.names()]
+    new = {}
+    for feed in job.feeds:
+        files = map(unquote, read_table(spark, data_dir, feed).inputFiles())
+        archived = {file: Folder(spark, file).stamp() for file in files}
+        shipped = {file: stamp for shipment in shipments for file, stamp in shipment[feed].items()}
+        if changed := [file for file, stamp in shipped.items() if archived.get(file) != stamp]:
+            raise ArchiveChanged(f"{job.name} has taken in {changed[0]}, which {data_dir} no longer holds as it was")
+        new[feed] = {file: stamp for file, stamp in archived.items() if file not in shipped}
+    if shipments:
+        _ship(job, len(shipments) - 1, shipments[-1], shipments[-1]["instalments"])
+    if any(new.values()) or not shipments:
+        ledger.add_text(f"{len(shipments):06d}.json", json.dumps(new | {"instalments": instalments}))
+        _ship(job, len(shipments), new, instalments)
+    return job.table.read()
+
+
+def _ship(job: StreamJob, shipment: int, files: Mapping[str, Collection[str]], instalments: int) -> None:
+    """Put those instalments of a shipment into the inbox that aren't there yet, and run the job after each."""
+    spark = job.warehouse.spark
     inbox = job.warehouse.path("inbox", job.name)
 
-    def deliver(instalment: tuple[str, int, DataFrame]) -> None:
-        feed, number, records = instalment
+    def divided(feed: str) -> list[DataFrame]:
+        schema = SCHEMAS[feed]
+        archive = spark.read.schema(schema).parquet(*files[feed]) if files[feed] else status_rows(spark, [], schema)
+        return _instalments(archive, instalments)
+
+    def deliver(instalment: tuple[str, str, DataFrame]) -> None:
+        feed, name, records = instalment
         arrivals = Folder(spark, f"{inbox}/{feed}")
-        if not arrivals.has(f"replay-{number}"):
-            arrivals.add(f"replay-{number}", records.write.parquet)
+        if not arrivals.has(name):
+            arrivals.add(name, records.write.parquet)
 
-    archives = side_by_side(spark, lambda feed: _instalments(read_table(spark, data_dir, feed), instalments), job.feeds)
-    for number, parts in enumerate(zip(*archives)):
-        side_by_side(spark, deliver, [(feed, number, records) for feed, records in zip(job.feeds, parts)])
+    for number, parts in enumerate(zip(*side_by_side(spark, divided, job.feeds))):
+        name = f"replay-{shipment}-{number}"
+        side_by_side(spark, deliver, [(feed, name, records) for feed, records in zip(job.feeds, parts)])
         job.follow(inbox).awaitTermination()
-    return job.table.read()
 
 
 def _instalments(archive: DataFrame, count: int) -> list[DataFrame]:

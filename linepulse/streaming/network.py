@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from linepulse.functions.telecom import kbit_to_gb
 from linepulse.operators.joins import union_all
 from linepulse.operators.keys import key_flag
-from linepulse.plans.history.upserts import upsert_by_line
-from linepulse.plans.lines import HAS_LINE_AND_DAY, NUMBER_BLOCK, Lines, join_lines, newest_records, valid_records
-from linepulse.plans.mart.incremental import SITE_BUCKET, LiveMart
+from linepulse.plans.history.upserts import newest_record_merge, upsert_by_line
+from linepulse.plans.lines import HAS_LINE_AND_DAY, Lines, join_lines, valid_records
+from linepulse.plans.mart.incremental import LiveMart
 from linepulse.sources.registry import KEY, NETWORK_DATA, NETWORK_VOICE
 from linepulse.sources.tables import read_sources, read_table
 from linepulse.storage.warehouse import Warehouse
@@ -64,11 +64,9 @@ class LatestVoiceSnapshot(StreamJob):
     name = "latest_voice_snapshot"
     feeds = ("network_voice_history",)
 
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse, NUMBER_BLOCK)
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        upsert_by_line(self.warehouse, self.name, batch, [*NETWORK_VOICE.columns, "record_id"], newest_records)
+        columns = [*NETWORK_VOICE.columns, "record_id"]
+        upsert_by_line(self.warehouse, self.name, batch, columns, newest_record_merge(NETWORK_VOICE))
 
 
 class VoiceDataAlignment(StreamJob):
@@ -164,17 +162,15 @@ class MartRefresh(StreamJob):
     reads_tables = True
 
     def __init__(self, warehouse: Warehouse, data_dir: str):
-        super().__init__(warehouse, SITE_BUCKET)
-        self._current = self.state_table("records", NUMBER_BLOCK)
-        sources = read_sources(warehouse.spark, data_dir)
-        self._mart = LiveMart(self.table, self.state_table("line_facts"), sources, "network_data")
+        super().__init__(warehouse)
+        merge = newest_record_merge(NETWORK_DATA, ["slot", KEY])
+        self._mart = LiveMart(warehouse, self.name, read_sources(warehouse.spark, data_dir), "network_data", merge)
 
     def transform(self, records: DataFrame) -> DataFrame:
         return records.where(HAS_LINE_AND_DAY).select(*NETWORK_DATA.columns, "record_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._current.upsert(batch, newest_records)
-        self._mart.update(self._current.read(), changed=batch)
+        self._mart.update(batch)
 
 
 def stream_site_network_kpis(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

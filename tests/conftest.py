@@ -34,6 +34,19 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(autouse=True)
+def free_catalog_names(request):
+    """Empty the catalog after a test with folders of its own, as its warehouse would keep the next from its names."""
+    spark = request.getfixturevalue("spark") if {"spark", "tmp_path"} <= set(request.fixturenames) else None
+    yield
+    if spark:
+        catalog = spark._jsparkSession.sharedState().externalCatalog()
+        for namespace in catalog.listDatabases().mkString(" ").split():
+            for table in catalog.listTables(namespace).mkString(" ").split():
+                catalog.dropTable(namespace, table, True, False)
+        spark._jsparkSession.sessionState().catalog().invalidateAllCachedTables()
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings for the length of one test."""

@@ -21,6 +21,7 @@ from linepulse.plans.quality.rules import rule_driven_checks, rule_failure_value
 from linepulse.plans.quality.suites import DATA_CHECKS, KEY_TESTS, declared_data_checks, model_key_tests
 from linepulse.sources.tables import read_sources, status_rows
 from tests.comparison import assert_same_rows, run_sql
+from tests.datasets import write_tables
 
 # Each check, its number of failures, and the offending values with their rows.
 CASES = (
@@ -85,6 +86,22 @@ def test_strict_jobs_fail_on_dirty_tables(spark, awkward_dir, job):
         job(spark, awkward_dir, strict=True)
 
 
+def test_checking_leaves_a_published_mart_alone(spark, awkward_dir, warehouse):
+    warehouse.replace("marts", "mart_cx_kpi_rollup", spark.range(3))
+    for warehouse_dir in (warehouse.root, None):
+        assert declared_data_checks(spark, awkward_dir, warehouse_dir).count() == 7
+        assert spark.table("marts.mart_cx_kpi_rollup").count() == 3
+
+
+def test_any_number_of_rules_is_run(spark, tmp_path):
+    rule = {"check_type": "accepted_values", "table_name": "subscribers", "column_name": "line_type"}
+    rules = [rule | {"rule_id": number, "accepted_values": [str(number % 250)]} for number in range(10_001)]
+    data_dir = write_tables(tmp_path, check_rules=rules, subscribers=[{"line_type": "0"}])
+    outcomes = rule_driven_checks(spark, data_dir).groupBy("status").count()
+    assert dict(outcomes.collect()) == {"passed": 41, "failed": 9960}
+    assert rule_failure_values(spark, data_dir).count() == 9960
+
+
 def test_failure_values_add_up_to_each_rules_failures(spark, data_dir):
     _, failed = run_sql(
         """SELECT rule_id, check_type, failures

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from linepulse.storage import merged
 from linepulse.storage import table as stored
 from linepulse.storage.scratch import materialize, scratch_folder, shared_folder, short_lived_scratch
 from linepulse.storage.table import StoredTable
@@ -67,7 +68,8 @@ def test_many_appends_are_compacted(spark, tmp_path, monkeypatch):
     assert (ids(table.read()), len(table.current.paths())) == ([0, 1, 2, 3], 2)
 
 
-def test_only_superseded_folders_of_this_run_are_removed(spark, tmp_path):
+def test_only_superseded_folders_of_this_run_are_removed_when_their_time_is_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "RETENTION_SECONDS", 0)
     StoredTable(spark, str(tmp_path)).overwrite(spark.range(1))
     (inherited,) = tmp_path.glob("data-*")
     table = StoredTable(spark, str(tmp_path))
@@ -88,11 +90,40 @@ def test_replaced_versions_and_abandoned_drafts_are_listed_as_unused(spark, ware
 @pytest.mark.parametrize("size", [0, 5])
 def test_a_divided_table_gets_a_catalog_name(spark, warehouse, size):
     warehouse.table(MARTS, "divided", "id % 2").overwrite(spark.range(size))
-    warehouse.register(MARTS, "divided")
     assert spark.table("marts.divided").dtypes == [("id", "bigint")]
     assert ids(spark.table("marts.divided")) == list(range(size))
 
 
+def test_a_name_follows_every_upsert_and_an_earlier_query_can_still_finish(spark, warehouse):
+    table = warehouse.table(MARTS, "followed", "id % 2")
+    table.overwrite(spark.range(2))
+    earlier = spark.table("marts.followed")
+    for size in (3, 4, 5):
+        table.upsert(spark.range(size), lambda rows: rows.distinct())
+    assert (ids(spark.table("marts.followed")), ids(earlier)) == ([0, 1, 2, 3, 4], [0, 1])
+
+
+def test_small_batches_are_compacted_without_rewriting_a_large_part(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(merged, "MAX_PARTS", 3)
+    table = merged.MergedTable(warehouse.table(MARTS, "merged"), "SELECT id, max(n) AS n FROM {rows} GROUP BY id")
+    table.add(spark.range(9000).withColumn("n", F.lit(0)))
+    (large,) = table.table.current.paths()
+    for n in (2, 3, 1):
+        table.add(spark.range(n).withColumn("n", F.lit(n)))
+    assert table.table.current.paths()[:-1] == [large]
+    assert spark.table("marts.merged").selectExpr("count(*)", "sum(n)").first() == (9000, 9)
+
+
+def test_a_name_of_another_warehouse_or_tool_is_never_taken_over(spark, warehouse, tmp_path):
+    warehouse.replace(MARTS, "ours", spark.range(1))
+    spark.range(2).write.saveAsTable("marts.theirs", path=str(tmp_path / "theirs"))
+    for name, size in (("ours", 1), ("theirs", 2)):
+        with pytest.raises(FileExistsError):
+            Warehouse(spark, str(tmp_path / "other")).replace(MARTS, name, spark.range(9))
+        assert Warehouse(spark).replace(MARTS, name, spark.range(9)).count() == 9
+        assert spark.table(f"marts.{name}").count() == size
+
+
 def test_short_lived_scratch_is_gone_when_its_block_ends(spark):
     with short_lived_scratch():
         inner = Path(scratch_folder(spark, "batch").removeprefix("file:"))
