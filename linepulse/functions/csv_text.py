@@ -7,12 +7,20 @@ function takes and returns SQL text, since the loader combines many of them in o
 
 from __future__ import annotations
 
+from typing import Literal
+
 # Possessive quantifiers keep matching linear, with no recursion, on fields of any length.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _BARE_TEXT = r'[^",\r\n]*+'
 _FIELD = f'(?:"{_QUOTED_TEXT}"|{_BARE_TEXT})'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _FIELD_AFTER_COMMA = f',"?+((?<="){_QUOTED_TEXT}|{_BARE_TEXT})"?'
+_QUOTE_OPENS = f'(?:{_FIELD},)*+"{_QUOTED_TEXT}'
+_LINE_PARTS = {
+    "first": _QUOTE_OPENS,
+    "middle": f'{_QUOTED_TEXT}(?:",{_QUOTE_OPENS})?',
+    "last": rf'{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?',
+}
 
 # The spellings that each column type accepts.
 _SPELLINGS = {
@@ -20,6 +28,8 @@ _SPELLINGS = {
     "double": r"[-+]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][-+]?[0-9]++)?",
     "date": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
 }
+# The types that can be inferred, in the order of preference, each with a bit of its own.
+_TYPE_BITS = {"bigint": 1, "double": 2, "date": 4}
 
 
 def split_record(line: str) -> str:
@@ -35,6 +45,16 @@ def split_record(line: str) -> str:
     END"""
 
 
+def has_odd_quotes(line: str) -> str:
+    """Whether a line can't be a whole record, because it leaves a quote open or closes one of an earlier line."""
+    return f"""contains({line}, '"') AND (octet_length({line}) - octet_length(replace({line}, '"'))) % 2 = 1"""
+
+
+def can_be_line(line: str, part: Literal["first", "middle", "last"]) -> str:
+    """Whether a line can be this `part` of a record that holds quoted line breaks."""
+    return rf"{line} RLIKE r'\A{_LINE_PARTS[part]}\z'"
+
+
 def unescape(field: str) -> str:
     return f"""replace({field}, '""', '"')"""
 
@@ -50,6 +70,18 @@ def fits(field: str, data_type: str) -> str:
     return _is_spelt_as(field, data_type)
 
 
+def possible_types(field: str) -> str:
+    """The types that a field fits, as bits that `bit_and` can combine. A whole number is a double too."""
+    implied = _TYPE_BITS | {"bigint": _TYPE_BITS["bigint"] | _TYPE_BITS["double"]}
+    return f"CASE {' '.join(f'WHEN {fits(field, kind)} THEN {bits}' for kind, bits in implied.items())} ELSE 0 END"
+
+
+def narrowest_type(bits: str) -> str:
+    """The name of the preferred type among `possible_types`; text if there is none, or no value to tell by."""
+    cases = (f"WHEN {bits} & {bit} > 0 THEN '{kind}'" for kind, bit in _TYPE_BITS.items())
+    return f"CASE {' '.join(cases)} ELSE 'string' END"
+
+
 def typed_value(field: str, data_type: str) -> str:
     """A non-empty field as a value of `data_type`, or null if it doesn't fit."""
     if data_type == "string":

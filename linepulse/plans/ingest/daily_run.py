@@ -8,15 +8,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linepulse.operators.checks import Check, run_checks
+from linepulse.operators.checks import Check, ChecksFailed, run_checks
 from linepulse.plans.ingest.layers import create_staging_views
-from linepulse.plans.ingest.load import delivery, latest_delivery, load_delivery, run_dates
+from linepulse.plans.ingest.load import all_deliveries, latest_delivery, load_delivery, stray_files
 from linepulse.plans.ingest.run_log import RunLog
 from linepulse.plans.mart.rollup import MART, kpi_rollup
 from linepulse.plans.quality.suites import DATA_CHECKS, KEY_TESTS, models_by_name
 from linepulse.session import side_by_side
+from linepulse.sources.landing import REJECTED
 from linepulse.sources.registry import SOURCES
-from linepulse.sources.tables import read_table, status_rows
+from linepulse.sources.tables import status_rows
 from linepulse.storage.warehouse import MARTS, RAW, STAGING, Warehouse
 
 PASSED, FAILED, SKIPPED = "passed", "failed", "skipped"
@@ -31,7 +32,7 @@ class StageResult:
     rows_written: int | None = None
 
 
-class RunFailed(Exception):
+class RunFailed(ChecksFailed):
     """The failure status of a daily run."""
 
 
@@ -62,13 +63,21 @@ class DailyRun:
             finally:
                 self._log.append(self._run_date, **asdict(result), problems=problems)
             if strict and problems:
-                raise RunFailed(f"stage '{stage}' of the run of {self._run_date} failed: {'; '.join(problems)}")
+                message = f"stage '{stage}' of the run of {self._run_date} failed: {'; '.join(problems)}"
+                raise RunFailed(message, self.mart(built=stage != "load"))
             results.append(result)
         return results
 
+    def mart(self, built: bool) -> DataFrame:
+        """The stored mart if this run got as far as building it, or else its columns without any row."""
+        if built:
+            return self._warehouse.read(MARTS, MART)
+        return kpi_rollup({name: self._warehouse.read(RAW, name) for name in SOURCES}, unique_keys=True).where("false")
+
     def _load(self) -> tuple[list[str], int]:
         loaded = load_delivery(self._warehouse, self._lines)
-        return [f"{name} is empty" for name, rows in loaded.items() if rows == 0], sum(loaded.values())
+        empty = [f"{name} is empty" for name, rows in loaded.items() if rows == 0]
+        return empty + stray_files(self._warehouse.read(RAW, REJECTED)), sum(loaded.values())
 
     def _build_models(self) -> tuple[list[str], int]:
         return [], self._warehouse.replace(MARTS, MART, kpi_rollup(create_staging_views(self._warehouse))).count()
@@ -84,15 +93,13 @@ def csv_to_mart_run(
 ) -> DataFrame:
     """Run the latest delivery from CSV lines to the checked mart and return the stored mart.
 
-    Each stage's status goes to the run log, and with `strict` a failed stage raises `RunFailed`. A failed
-    load builds no mart and gives no rows.
+    Each stage's status goes to the run log, and with `strict` a failed stage raises a `RunFailed` that carries
+    the result. A failed load builds no mart and gives no rows.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
     run_date, lines = latest_delivery(spark, data_dir)
-    load, *_ = DailyRun(warehouse, lines, run_date).execute(strict)
-    if load.status == FAILED:
-        return kpi_rollup({name: warehouse.read(RAW, name) for name in SOURCES}).where("false")
-    return warehouse.read(MARTS, MART)
+    run = DailyRun(Warehouse(spark, warehouse_dir), lines, run_date)
+    load, *_ = run.execute(strict)
+    return run.mart(built=load.status == PASSED)
 
 
 def daily_run_stage_status(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -103,15 +110,15 @@ def daily_run_stage_status(spark: SparkSession, data_dir: str, warehouse_dir: st
     """
     warehouse = Warehouse(spark, warehouse_dir)
     log = RunLog(warehouse)
-    lines = read_table(spark, data_dir, "landing_lines")
+    deliveries = all_deliveries(spark, data_dir)
 
     def run(run_date: date) -> list[tuple]:
         section = warehouse.section(f"{run_date:%Y%m%d}")
-        results = DailyRun(section, delivery(lines, run_date), run_date, log).execute()
+        results = DailyRun(section, deliveries[run_date], run_date, log).execute()
         return [(run_date, number, *astuple(result)) for number, result in enumerate(results, start=1)]
 
     return status_rows(
         spark,
-        [row for rows in side_by_side(spark, run, run_dates(lines)) for row in rows],
+        [row for rows in side_by_side(spark, run, deliveries) for row in rows],
         "run_date date, stage_no int, stage string, status string, failures bigint, rows_written bigint",
     )

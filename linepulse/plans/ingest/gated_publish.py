@@ -8,13 +8,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from linepulse.operators.checks import run_checks
-from linepulse.plans.ingest.load import delivery, draft_raw_tables, run_dates
+from linepulse.plans.ingest.load import all_deliveries, draft_raw_tables, stray_files
 from linepulse.plans.mart.rollup import MART, kpi_rollup
 from linepulse.plans.quality.suites import ALL_CHECKS, check_report, models_by_name
 from linepulse.session import side_by_side
-from linepulse.sources.landing import file_layouts
+from linepulse.sources.landing import REJECTED
 from linepulse.sources.registry import SOURCES
-from linepulse.sources.tables import read_table, status_rows
+from linepulse.sources.tables import status_rows
 from linepulse.storage.table import Version
 from linepulse.storage.warehouse import MARTS, QUALITY, Warehouse
 
@@ -27,17 +27,22 @@ class Candidate:
     mart: Version
     empty_sources: list[str]
     failed_checks: list[str]
+    stray_files: list[str]
+
+    @property
+    def problems(self) -> list[str]:
+        return [*(f"{name} is empty" for name in self.empty_sources), *self.stray_files, *self.failed_checks]
 
     @property
     def is_sound(self) -> bool:
-        return not self.empty_sources and not self.failed_checks
+        return not self.problems
 
 
 def prepare_candidate(warehouse: Warehouse, lines: DataFrame, run_date: date) -> Candidate:
     """Load one delivery, build its mart and store its check report, all in that day's own section."""
     spark = warehouse.spark
     section = warehouse.section(f"{run_date:%Y%m%d}")
-    drafts = draft_raw_tables(section, lines, file_layouts(lines))
+    drafts = draft_raw_tables(section, lines)
     sources = {name: drafts[name].read(spark) for name in SOURCES}
     mart = section.table(MARTS, MART).draft(kpi_rollup(sources))
     results = run_checks(ALL_CHECKS, models_by_name(sources, mart.read(spark)))
@@ -48,6 +53,7 @@ def prepare_candidate(warehouse: Warehouse, lines: DataFrame, run_date: date) ->
         mart,
         empty_sources=[name for name, source in SOURCES.items() if sizes[source.view] == 0],
         failed_checks=[str(result) for result in results if not result.passed],
+        stray_files=stray_files(drafts[REJECTED].read(spark)),
     )
 
 
@@ -61,10 +67,8 @@ def publish_if_sound(warehouse: Warehouse, candidate: Candidate) -> bool:
 def gated_mart_publish(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Put every delivery through the gate in date order and report what readers see after each."""
     warehouse = Warehouse(spark, warehouse_dir)
-    lines = read_table(spark, data_dir, "landing_lines")
-    candidates = side_by_side(
-        spark, lambda day: prepare_candidate(warehouse, delivery(lines, day), day), run_dates(lines)
-    )
+    deliveries = all_deliveries(spark, data_dir)
+    candidates = side_by_side(spark, lambda day: prepare_candidate(warehouse, deliveries[day], day), deliveries)
     report, live = [], _what_readers_see(warehouse)
     for candidate in candidates:
         if published := publish_if_sound(warehouse, candidate):

@@ -5,17 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linepulse.functions.csv_text import fits
-from linepulse.functions.scalar import first_match
+from linepulse.functions.csv_text import narrowest_type, possible_types
 from linepulse.sources import landing
 from linepulse.sources.registry import SOURCES
 from linepulse.sources.tables import read_table
 from linepulse.storage.scratch import materialize
 from linepulse.storage.warehouse import QUALITY, Warehouse
 
-# The types that can be inferred, in the order of preference, each with a bit of its own.
-TYPE_BITS = {"bigint": 1, "double": 2, "date": 4}
-
 
 def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of every column of every file from all its values; one misfit makes it text."""
@@ -26,11 +22,8 @@ def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("file_name", "posexplode(if(array_size(fields) = width, fields, NULL)) AS (index, field)")
         .where("field <> ''")
     )
-    # A whole number is a double too, so the first type that fits settles all three.
-    implied = TYPE_BITS | {"bigint": TYPE_BITS["bigint"] | TYPE_BITS["double"]}
-    possible = first_match([(F.expr(fits("field", kind)), bits) for kind, bits in implied.items()], 0)
-    fitting = values.groupBy("file_name", "index").agg(F.count("*").alias("filled"), F.bit_and(possible).alias("bits"))
-    inferred = first_match([(F.expr(f"bits & {bit} > 0"), kind) for kind, bit in TYPE_BITS.items()], "string")
+    bits = F.expr(f"bit_and({possible_types('field')}) AS bits")
+    fitting = values.groupBy("file_name", "index").agg(F.count("*").alias("filled"), bits)
     return (
         headers.selectExpr("file_name", "posexplode(header) AS (index, column_name)")
         .join(fitting, ["file_name", "index"], "left")
@@ -38,7 +31,7 @@ def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
             "file_name",
             (F.col("index") + 1).alias("position"),
             "column_name",
-            inferred.alias("inferred_type"),
+            F.expr(narrowest_type("bits")).alias("inferred_type"),
             F.coalesce("filled", F.lit(0)).alias("filled_values"),
         )
     )

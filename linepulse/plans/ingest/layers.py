@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from linepulse.operators.joins import union_all
 from linepulse.operators.profile import column_statistics, counts
 from linepulse.session import side_by_side
-from linepulse.sources.csv_files import current_export, export_csv, read_csv
+from linepulse.sources.csv_files import export_csv, read_csv
 from linepulse.sources.registry import SOURCES, Source
 from linepulse.sources.tables import read_table, table_path
-from linepulse.storage.warehouse import RAW, STAGING, Warehouse
+from linepulse.storage.warehouse import EXPORTS, RAW, STAGING, Warehouse
 
 
 def create_staging_views(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -79,9 +79,9 @@ def source_csv_export(spark: SparkSession, data_dir: str, warehouse_dir: str | N
             characters = f"coalesce(sum(char_length({column})), 0)" if is_text else "bigint(NULL)"
             return {**counts(column), "text_chars": characters}
 
-        folder = warehouse.path("exports", source.name)
+        folder = warehouse.path(EXPORTS, source.name)
         export_csv(read_table(spark, data_dir, source.name), folder)
-        read_back = read_csv(spark, current_export(spark, folder), source.schema)
+        read_back = read_csv(spark, folder, source.schema)
         profile = column_statistics(read_back, list(source.columns), statistics)
         return profile.select(F.lit(source.name).alias("source_name"), "*")
 

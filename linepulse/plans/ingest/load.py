@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,37 +11,45 @@ from pyspark.sql import functions as F
 
 from linepulse.operators.joins import union_all
 from linepulse.session import side_by_side
-from linepulse.sources.landing import DESTINATIONS, REJECTED, file_layouts, routed_lines
+from linepulse.sources.landing import DESTINATIONS, REJECTED, UNKNOWN_SOURCE, file_layouts, routed_lines
 from linepulse.sources.registry import SOURCES
 from linepulse.sources.tables import read_table, status_rows
+from linepulse.storage.scratch import divide
 from linepulse.storage.table import Version, draft_several
 from linepulse.storage.warehouse import LOADS, RAW, Warehouse
 
 log = logging.getLogger(__name__)
 
+FILES_IN_MESSAGE = 50
+
 
 def run_dates(lines: DataFrame) -> list[date]:
     """The days on which something was delivered, oldest first."""
     return sorted(row.run_date for row in lines.select("run_date").distinct().collect())
 
 
-def delivery(lines: DataFrame, run_date: date | None) -> DataFrame:
-    return lines.where(F.col("run_date") == F.lit(run_date))
+def all_deliveries(spark: SparkSession, data_dir: str) -> dict[date, DataFrame]:
+    """The landing lines of each run date, oldest first. They are divided once, so that no run scans the others."""
+    parts = divide(read_table(spark, data_dir, "landing_lines"), "run_date")
+    return {date.fromisoformat(day): lines for day, lines in parts.items()}
 
 
 def latest_delivery(spark: SparkSession, data_dir: str) -> tuple[date | None, DataFrame]:
     """The newest run date among the landing lines, and its lines."""
     lines = read_table(spark, data_dir, "landing_lines")
     latest = max(run_dates(lines), default=None)
-    return latest, delivery(lines, latest)
+    return latest, lines.where(F.col("run_date") == F.lit(latest))
+
+
+def draft_raw_tables(warehouse: Warehouse, lines: DataFrame) -> dict[str, Version]:
+    """Write the typed rows of the sources and the rejected lines in one pass, without publishing them."""
+    return draft_several(routed_lines(lines, file_layouts(lines)), warehouse.path(LOADS), DESTINATIONS)
 
 
-def draft_raw_tables(
-    warehouse: Warehouse, lines: DataFrame, layouts: DataFrame, sources: Collection[str] = tuple(SOURCES)
-) -> dict[str, Version]:
-    """Write the typed rows of `sources` and their rejected lines in one pass, without publishing them."""
-    schemas = {name: DESTINATIONS[name] for name in (*sources, REJECTED)}
-    return draft_several(routed_lines(lines, layouts, sources), warehouse.path(LOADS), schemas)
+def stray_files(rejected: DataFrame) -> list[str]:
+    """A complaint about each of the first files whose lines were rejected because they belong to no source."""
+    files = rejected.where(F.col("reason") == UNKNOWN_SOURCE).select("file_name").distinct()
+    return [f"{row.file_name} belongs to no source" for row in files.orderBy("file_name").take(FILES_IN_MESSAGE)]
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
@@ -52,7 +60,7 @@ def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
 
 def load_delivery(warehouse: Warehouse, lines: DataFrame) -> dict[str, int]:
     """Replace the six raw tables and `raw.rejected_lines`, and count each source as it is then stored."""
-    drafts = draft_raw_tables(warehouse, lines, file_layouts(lines))
+    drafts = draft_raw_tables(warehouse, lines)
     side_by_side(warehouse.spark, lambda name: warehouse.publish(RAW, name, drafts[name]), drafts)
     loaded = row_counts({name: warehouse.read(RAW, name) for name in SOURCES})
     for name, rows in loaded.items():

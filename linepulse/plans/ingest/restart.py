@@ -4,19 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from linepulse.plans.ingest.daily_run import RunFailed
 from linepulse.plans.ingest.layers import create_staging_views
-from linepulse.plans.ingest.load import draft_raw_tables, latest_delivery, row_counts
+from linepulse.plans.ingest.load import draft_raw_tables, latest_delivery, row_counts, stray_files
 from linepulse.plans.mart.rollup import MART, kpi_rollup
 from linepulse.session import side_by_side
-from linepulse.sources.landing import REJECTED, file_layouts
+from linepulse.sources.landing import IS_EXPECTED, REJECTED, REJECTED_SCHEMA
 from linepulse.sources.registry import SOURCES
 from linepulse.sources.tables import status_rows
+from linepulse.storage.scratch import divide
+from linepulse.storage.table import Version
 from linepulse.storage.warehouse import MARTS, RAW, Warehouse
 
 RUN_TABLES = (*((RAW, name) for name in SOURCES), (MARTS, MART))
+NO_SOURCE = "none"
 
 
 def finished_tables(warehouse: Warehouse, run_date: date | None) -> dict[tuple[str, str], int]:
@@ -41,22 +47,35 @@ def resume_run(
     """Finish the raw tables and the mart of a delivery, keeping those that earlier attempts finished.
 
     `should_stop` is asked between writing a source and publishing it, which lets a caller end the attempt
-    early, as at the close of a batch window. Returns whether the run is complete.
+    early, as at the close of a batch window. Returns whether the run is complete. Each source's rejected lines
+    join `raw.rejected_lines` just before the source is published. A file of no source raises `RunFailed`.
     """
     finished = finished_tables(warehouse, run_date)
     note = {"run_date": str(run_date), "attempt": max(finished.values(), default=0) + 1}
     unfinished = [name for name in SOURCES if (RAW, name) not in finished]
-    layouts = file_layouts(lines) if unfinished else None
+    side_by_side(warehouse.spark, lambda table: warehouse.register(*table), finished)
+    wanted = lines.where(IS_EXPECTED).where(F.coalesce(F.col("source_name").isin(unfinished), F.lit(True)))
+    parts = divide(wanted, f"coalesce(source_name, '{NO_SOURCE}')") if unfinished else {}
+    rejected, turn = warehouse.table(RAW, REJECTED), Lock()
+
+    def reject(source: str, draft: Version) -> None:
+        with turn:
+            earlier = rejected.current.folders if rejected.note.get("run_date") == note["run_date"] else {}
+            folders = {name: paths for name, paths in earlier.items() if name in SOURCES} | {source: draft.paths()}
+            rejected.publish(Version(REJECTED_SCHEMA, folders), **note)
 
     def load(source: str) -> bool:
-        drafts = draft_raw_tables(warehouse, lines, layouts, [source])
+        drafts = draft_raw_tables(warehouse, parts.get(source, lines.where("false")))
         if should_stop(source):
             return False
-        warehouse.publish(RAW, f"{source}_{REJECTED}", drafts[REJECTED], **note)
+        reject(source, drafts[REJECTED])
         warehouse.publish(RAW, source, drafts[source], **note)
         return True
 
-    side_by_side(warehouse.spark, lambda table: warehouse.register(*table), finished)
+    if NO_SOURCE in parts:
+        reject(NO_SOURCE, draft_raw_tables(warehouse, parts[NO_SOURCE])[REJECTED])
+        if strays := stray_files(rejected.read()):
+            raise RunFailed("; ".join(strays))
     if not all(side_by_side(warehouse.spark, load, unfinished)):
         return False
     if unfinished or (MARTS, MART) not in finished:

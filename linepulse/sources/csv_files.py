@@ -1,16 +1,20 @@
-"""CSV files: writing and reading trusted extracts, and reading untrusted deliveries line by line."""
+"""CSV files: writing and reading trusted extracts, and reading untrusted deliveries record by record."""
 
 from __future__ import annotations
 
 import re
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linepulse.functions.csv_text import has_odd_quotes
+from linepulse.sources.records import join_continued_lines
 from linepulse.sources.registry import SOURCES
 from linepulse.storage.files import Folder
 from linepulse.storage.scratch import materialize
+from linepulse.storage.warehouse import REPLACED
 
 # RFC 4180 with a header, nothing trimmed, and an empty field for null.
 _DIALECT = {
@@ -24,30 +28,32 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _DAY = r"\d{4}-\d{2}-\d{2}"
+_NAME_ENDS = r"(?:/|\.csv(?:\.gz)?$)"
+_DECLARED = rf".*[/=]({'|'.join(SOURCES)}){_NAME_ENDS}"
 
 # A file that may hold quoted line breaks is read by a single task, so written files are kept modest.
 ROWS_PER_FILE = 2_000_000
-# The file that marks an export as whole.
-COMPLETE = "_COMPLETE"
+# The file that marks a folder as a whole export of this library.
+EXPORT_MARK = "_LINEPULSE_EXPORT"
 
 
 def export_csv(rows: DataFrame, folder: str) -> None:
-    """Replace the folder's current export by `rows`, with a header in every file.
+    """Make `folder` hold exactly `rows`, with a header in every file.
 
-    Each export is a new numbered subfolder, so a receiver who is still fetching the last one loses nothing.
+    The files are written out of sight and then take the folder's place, so a failed export changes nothing. The
+    export before is kept under `_replaced`, beside the folder. A folder with any other content is refused.
     """
     spark = rows.sparkSession
-    path = f"{folder}/{max(map(int, _export_names(spark, folder)), default=0) + 1:06d}"
-    rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
-    Folder(spark, path).add_text(COMPLETE, "")
-
-
-def current_export(spark: SparkSession, folder: str) -> str:
-    """The subfolder of the newest export that was written to its end."""
-    for name in reversed(_export_names(spark, folder)):
-        if Folder(spark, f"{folder}/{name}").has(COMPLETE):
-            return f"{folder}/{name}"
-    raise FileNotFoundError(f"nothing has been exported to {folder}")
+    target = Folder(spark, folder)
+    if not target.is_empty() and not target.has(EXPORT_MARK):
+        raise FileExistsError(f"{target.path} holds something other than an export")
+    above, _, name = target.path.rpartition("/")
+    parent, draft = Folder(spark, f"{above}/"), f"{name}-{uuid4().hex[:16]}"
+    rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(f"{above}/_{draft}")
+    Folder(spark, f"{above}/_{draft}").add_text(EXPORT_MARK, "")
+    if parent.has(name):
+        parent.rename(name, f"{REPLACED}/{draft}")
+    parent.rename(f"_{draft}", name)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -61,42 +67,57 @@ def delivery_dates(spark: SparkSession, landing_dir: str) -> list[date]:
     return [date.fromisoformat(name) for name in Folder(spark, landing_dir).names() if re.fullmatch(_DAY, name)]
 
 
-def read_delivery(spark: SparkSession, folder: str, run_date: date) -> DataFrame:
-    """The CSV files under `folder` as landing lines; see `as_landing_lines`."""
-    text = spark.read.text(folder, recursiveFileLookup=True)
-    return as_landing_lines(_with_origin(text), run_date)
+def read_delivery(spark: SparkSession, folder: str, run_date: date, any_source: bool = False) -> DataFrame:
+    """The CSV files under `folder` as landing lines; see `as_landing_lines`.
+
+    With `any_source`, each file or folder directly inside is a source of that name, whether it is declared or not.
+    """
+    text = _with_origin(spark.read.text(folder, lineSep="\n", recursiveFileLookup=True))
+    if not any_source:
+        return as_landing_lines(text, run_date)
+    depth = len([part for part in Folder(spark, folder).path.split("/") if part])
+    return as_landing_lines(text, run_date, rf"\A(?:[^/]+/+){{{depth}}}(?:\w+=)?(\w+){_NAME_ENDS}")
 
 
 def stream_deliveries(spark: SparkSession, landing_dir: str, **options: object) -> DataFrame:
     """The text of the CSV files that arrive under `landing_dir`; pass each batch to `as_landing_lines`."""
-    return _with_origin(spark.readStream.options(**options).text(landing_dir, recursiveFileLookup=True))
+    return _with_origin(spark.readStream.options(**options).text(landing_dir, lineSep="\n", recursiveFileLookup=True))
 
 
-def as_landing_lines(text: DataFrame, run_date: date | None = None) -> DataFrame:
-    """Give each line of text its file_name, line_no, run_date and source_name.
+def as_landing_lines(text: DataFrame, run_date: date | None = None, source_pattern: str = _DECLARED) -> DataFrame:
+    """One row per record of the text: file_name, line_no (of its first line), run_date, source_name and line_text.
 
-    A file is `<source>.csv` or lies under a folder `<source>`. Unless `run_date` is given, it is that of the
-    nearest `yyyy-MM-dd` folder above the file. Folders may also be named `key=value`. Large files stay split
-    over many tasks: a line's number is its place in its split plus the lines of the splits before it.
+    A file is `<source>.csv` or lies under a folder `<source>`; any other gets a null source_name. Unless `run_date`
+    is given, it is that of the nearest `yyyy-MM-dd` folder above the file. Folders may also be named `key=value`.
+    Records end with LF or CRLF, and quoted line breaks are kept as they are. Large files stay split over many
+    tasks: a line's number is its place in its split plus the lines of the splits before it.
     """
-    split = ["file_name", "split_start"]
-    named = F.regexp_extract("file_name", rf".*[/=]({'|'.join(SOURCES)})(?:/|\.csv(?:\.gz)?$)", 1)
+    split, file = ["file_name", "split_start"], Window.partitionBy("file_name")
     dated = F.regexp_extract("file_name", f".*[/=]({_DAY})/", 1).try_cast("date")
-    lines = materialize(text.withColumns({"source_name": named, "row_id": F.monotonically_increasing_id()}))
-    so_far = Window.partitionBy("file_name").orderBy("split_start")
-    splits = (
-        lines.groupBy(*split)
-        .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("lines"))
-        .withColumn("lines_before", F.sum("lines").over(so_far) - F.col("lines"))
+    stored = materialize(text.withColumn("row_id", F.monotonically_increasing_id()))
+    splits = materialize(
+        stored.groupBy(*split)
+        .agg(
+            F.min("row_id").alias("first_row_id"),
+            F.count("*").alias("lines"),
+            F.expr(f"count_if({has_odd_quotes('line_text')}) AS odd_lines"),
+        )
+        .withColumn("lines_before", F.sum("lines").over(file.orderBy("split_start")) - F.col("lines"))
+        .withColumn("may_span_lines", F.sum("odd_lines").over(file) > 1)
         .withColumn("run_date", F.lit(run_date) if run_date else dated)
-    )
-    return lines.join(materialize(splits), split).selectExpr(
-        "file_name", "lines_before + row_id - first_row_id + 1 AS line_no", "run_date", "source_name", "line_text"
+        .withColumn("source_name", F.nullif(F.regexp_extract("file_name", source_pattern, 1), F.lit("")))
     )
 
+    def numbered(chosen: DataFrame) -> DataFrame:
+        return stored.join(chosen, split).selectExpr(
+            "file_name", "lines_before + row_id - first_row_id + 1 AS line_no", "run_date", "source_name", "line_text"
+        )
 
-def _export_names(spark: SparkSession, folder: str) -> list[str]:
-    return [name for name in Folder(spark, folder).names() if name.isdecimal()]
+    records = numbered(splits.where("NOT may_span_lines"))
+    if not (spanning := splits.where("may_span_lines")).isEmpty():
+        records = records.unionByName(join_continued_lines(numbered(spanning)))
+    without_return = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
+    return records.withColumn("line_text", F.expr(without_return))
 
 
 def _with_origin(text: DataFrame) -> DataFrame:

@@ -3,18 +3,18 @@
 Landing lines are rows of (file_name, line_no, run_date, source_name, line_text). Every file brings its own
 header, so columns may be reordered or added from one file to the next. Each header is reduced to the
 positions of the declared columns and joined to its lines, which are then parsed wherever they happen to
-lie: no file is gathered in one task.
+lie: no file is gathered in one task, and one scan serves all sources.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.functions.csv_text import split_record, typed_value, unescape
-from linepulse.operators.joins import lookup_join, union_all
+from linepulse.operators.joins import lookup_join
 from linepulse.sources.registry import SOURCES, Source
 from linepulse.storage.scratch import materialize
 
@@ -33,6 +33,25 @@ REJECTED_COLUMNS = {
 REJECTED_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in REJECTED_COLUMNS.items())
 REJECTED = "rejected_lines"
 DESTINATIONS = {name: source.schema for name, source in SOURCES.items()} | {REJECTED: REJECTED_SCHEMA}
+# A delivered file that names no source has a null source_name.
+IS_EXPECTED = f"source_name IS NULL OR source_name IN {tuple(SOURCES)}"
+UNKNOWN_SOURCE = "source"
+
+
+def _slots(source: Source) -> dict[str, str]:
+    """Where each column is parsed: a source's second date goes to 'date_2', and so on."""
+    taken: Counter[str] = Counter()
+    slots = {}
+    for name, kind in source.columns.items():
+        taken[kind] += 1
+        slots[name] = f"{kind}_{taken[kind]}"
+    return slots
+
+
+# Sources share slots of each type, so the parser is only as long as the widest source needs. One with a place for
+# every column of every source would be too long for the JVM to compile, and four times slower.
+_SLOTS = {name: _slots(source) for name, source in SOURCES.items()}
+_ALL_SLOTS = sorted({slot for slots in _SLOTS.values() for slot in slots.values()})
 
 
 def header_names(line: str) -> Column:
@@ -60,54 +79,77 @@ def data_lines(lines: DataFrame, per_file: DataFrame, how: str = "inner") -> Dat
 
 
 def file_layouts(lines: DataFrame) -> DataFrame:
-    """The `width` and the declared columns' `positions` of each file that names all of those just once."""
+    """Each file that names all declared columns just once: its `width`, and the field that each slot is filled from."""
+
+    def position(slot: str) -> str:
+        cases = (f"WHEN '{source}' THEN '{name}'" for source, name in _users_of(slot))
+        return f"int(array_position(header, CASE source_name {' '.join(cases)} END)) - 1 AS {slot}_at"
+
     return materialize(
         headers(lines)
         .withColumn("declared", declared_names())
         .where("forall(declared, name -> size(filter(header, field -> field = name)) = 1)")
-        .selectExpr(
-            "file_name",
-            "size(header) AS width",
-            "transform(declared, name -> int(array_position(header, name)) - 1) AS positions",
-        )
+        .selectExpr("file_name", "size(header) AS width", *map(position, _ALL_SLOTS))
     )
 
 
-def parse_source(lines: DataFrame, layouts: DataFrame, source: Source) -> DataFrame:
-    """Every data line of `source`, with its origin, its text and the source's typed columns.
+def parsed_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Every data line of the sources, with its origin, its text and the typed columns, null where its source has none.
 
-    `reason` is null for a line that can be loaded. Otherwise it is 'header' (the file has no row in
-    `layouts`), 'shape' (no record of the header's length) or 'type', with the first field that misfits in
-    `bad_column`.
+    `reason` is null for a line that can be loaded. Otherwise it is 'source' (the file belongs to none), 'header'
+    (the file has no row in `layouts`), 'shape' (no record of the header's length) or 'type', with the first field
+    that misfits in `bad_column`.
     """
-    columns = source.columns
-    texts = (f"nullif(get(fields, get(positions, {place})), '') AS {name}_text" for place, name in enumerate(columns))
-    values = (f"{typed_value(f'{name}_text', kind)} AS {name}" for name, kind in columns.items())
-    misfits = " ".join(f"WHEN {name} IS NULL AND {name}_text IS NOT NULL THEN '{name}'" for name in columns)
+    texts = (f"nullif(get(fields, {slot}_at), '') AS {slot}_text" for slot in _ALL_SLOTS)
+    values = (f"{typed_value(f'{slot}_text', slot.partition('_')[0])} AS {slot}" for slot in _ALL_SLOTS)
+    typed = [slot for slot in _ALL_SLOTS if not slot.startswith("string")]
+    bits = " + ".join(f"if({slot} IS NULL AND {slot}_text IS NOT NULL, {1 << bit}, 0)" for bit, slot in enumerate(typed))
     # As the output of a generator, a filter on it isn't pushed down to repeat all the parsing.
-    bad_column = f"explode(array(if(array_size(fields) = width, CASE {misfits} END, NULL))) AS bad_column"
-    reason = """CASE WHEN width IS NULL THEN 'header'
-                     WHEN array_size(fields) IS DISTINCT FROM width THEN 'shape'
-                     WHEN bad_column IS NOT NULL THEN 'type' END AS reason"""
+    misfits = f"explode(array(if(array_size(fields) = width, {bits}, NULL))) AS misfits"
+    numbers = " ".join(f"WHEN '{name}' THEN {number}" for number, name in enumerate(SOURCES))
+
+    def first_misfit(number: int, slots: dict[str, str]) -> str:
+        cases = (f"WHEN misfits & {1 << typed.index(s)} > 0 THEN '{name}'" for name, s in slots.items() if s in typed)
+        return f"WHEN {number} THEN CASE {' '.join(cases)} END"
+
+    def column(name: str) -> str:
+        users: dict[str, list[str]] = {}
+        for number, slots in enumerate(_SLOTS.values()):
+            if name in slots:
+                users.setdefault(slots[name], []).append(f"source_no = {number}")
+        cases = (f"WHEN {' OR '.join(tests)} THEN {slot}" for slot, tests in users.items())
+        return f"CASE {' '.join(cases)} END AS {name}"
+
     return (
-        data_lines(lines.where(f"source_name = '{source.name}'"), layouts, "left")
-        .selectExpr("*", *texts)
+        data_lines(lines.where(IS_EXPECTED), layouts, "left")
+        .selectExpr("*", *texts, f"CASE source_name {numbers} END AS source_no")
         .selectExpr("*", *values)
-        .selectExpr("*", bad_column)
-        .selectExpr(*(reason if name == "reason" else name for name in REJECTED_COLUMNS), *columns)
+        .selectExpr("*", misfits)
+        .selectExpr(
+            *("file_name", "line_no", "run_date", "source_name"),
+            f"""CASE WHEN source_name IS NULL THEN '{UNKNOWN_SOURCE}' WHEN width IS NULL THEN 'header'
+                     WHEN misfits IS NULL THEN 'shape' WHEN misfits > 0 THEN 'type' END AS reason""",
+            f"CASE source_no {' '.join(first_misfit(*each) for each in enumerate(_SLOTS.values()))} END AS bad_column",
+            "line_text",
+            *map(column, dict.fromkeys(name for slots in _SLOTS.values() for name in slots)),
+        )
     )
 
 
-def routed_lines(lines: DataFrame, layouts: DataFrame, sources: Collection[str] = tuple(SOURCES)) -> DataFrame:
+def routed_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """The parsed lines with their `destination`, their source or the rejected lines, for one write to them all.
 
-    Only rejected lines keep their text and origin. Each source has its own branch, whose scan skips the row
-    groups of the others: one projection for all six is too long for the JVM to compile, and four times slower.
+    Only rejected lines keep their text and origin.
     """
     origin = ("file_name", "line_no", "source_name", "line_text")
-    return union_all(parse_source(lines, layouts, SOURCES[name]) for name in sources).withColumns(
+    return parsed_lines(lines, layouts).withColumns(
         {
             "destination": F.expr(f"if(reason IS NULL, source_name, '{REJECTED}')"),
             **{name: F.expr(f"if(reason IS NULL, NULL, {name})") for name in origin},
         }
     )
+
+
+def _users_of(slot: str) -> list[tuple[str, str]]:
+    """The source and name of each column that is parsed in `slot`."""
+    return [(source, name) for source, slots in _SLOTS.items() for name, own in slots.items() if own == slot]

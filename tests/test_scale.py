@@ -9,14 +9,22 @@ import pytest
 from pyspark.sql import DataFrame
 
 from linepulse.jobs import JOBS
+from linepulse.operators.joins import is_small, union_all
 from linepulse.operators.keys import latest_per_key, one_row_per_key
+from linepulse.plans.history.upserts import upsert_subscribers
+from linepulse.plans.ingest.load import all_deliveries, draft_raw_tables
 from linepulse.plans.lines import Lines
 from linepulse.plans.mart.drilldown import line_profiles
+from linepulse.plans.mart.incremental import TicketMerger
 from linepulse.plans.mart.rollup import kpi_rollup
 from linepulse.plans.mart.snapshots import aligned_rollups
 from linepulse.report_dates import DEFAULT_END_DATE
 from linepulse.sources.landing import file_layouts, routed_lines
-from linepulse.sources.tables import read_sources, read_table
+from linepulse.sources.registry import SCHEMAS
+from linepulse.sources.tables import read_sources, read_table, status_rows
+from linepulse.streaming.care import PoorVoiceAlerts
+from tests.datasets import delivery_lines, sound_files, write_tables
+from tests.measuring import rows_moved
 
 # The JVM interprets, and never compiles, a method with more bytes than this.
 LONGEST_COMPILED_METHOD = 8000
@@ -92,3 +100,58 @@ def test_no_report_pairs_up_rows_or_gathers_them_in_one_task(spark, awkward_dir,
 def test_a_hot_key_is_reduced_before_it_is_shuffled(spark, plan_of, reduce):
     plan = plan_of(reduce(spark.range(9).selectExpr("id % 2 AS key", "id", "string(id) AS text")))
     assert plan.count("Exchange") == 1 and "partial_" in plan.partition("Exchange")[2]
+
+
+def test_only_a_known_size_within_the_limit_is_small(spark):
+    unknown = spark.sparkContext.parallelize([(1,)]).toDF("id long")
+    assert is_small(spark.range(9)) and not is_small(spark.range(10**12)) and not is_small(unknown)
+
+
+def numbered_rows(spark, table: str, count: int, *columns: str) -> DataFrame:
+    """Rows of `table` for so many lines, with `columns` given as SQL over `id` and all others null."""
+    return union_all([status_rows(spark, [], SCHEMAS[table]), spark.range(count).selectExpr("id AS msisdn", *columns)])
+
+
+def test_an_upsert_of_ten_lines_reads_none_of_a_large_table_and_writes_ten(spark, warehouse, tmp_path):
+    def apply(count: int, day: int) -> None:
+        record = "id AS record_id", f"DATE '2025-06-0{day}' AS dt"
+        upsert_subscribers(warehouse, numbered_rows(spark, "subscriber_history", count, *record))
+        voice = numbered_rows(spark, "network_voice_history", count, *record, "0.5D AS call_drop_ratio_2g")
+        alerts.store(alerts.transform(voice), day)
+
+    alerts = PoorVoiceAlerts(warehouse)
+    apply(50_000, 1)
+    apply(50_000, 3)
+    with rows_moved(spark, tmp_path / "log") as rows:
+        apply(10, 2)
+    assert rows["read"] <= 40 and rows["written"] == 20
+    assert (spark.table("marts.subscriber_current").count(), spark.table("marts.poor_voice_alerts").count()) == (50_000, 10)
+
+
+def test_ten_tickets_touch_a_small_part_of_a_large_mart(spark, warehouse, empty_dir, tmp_path):
+    lines = 300_000
+    sources = read_sources(spark, empty_dir) | {
+        "subscribers": numbered_rows(spark, "subscribers", lines),
+        "device_location": numbered_rows(spark, "device_location", lines, "string(id % 60000) AS h09toh16_site"),
+    }
+    merger = TicketMerger(warehouse, sources)
+    merger.apply(sources["complaints"])
+    with rows_moved(spark, tmp_path / "log") as rows:
+        merger.apply(numbered_rows(spark, "complaints", 10, "'Technical' AS sr_classification"))
+    assert rows["read"] < lines / 10 and rows["written"] < 100
+    totals = merger.mart.read().selectExpr("count(*)", "sum(total_subs)", "sum(total_technical_complaints)")
+    assert totals.first() == (60_010, lines, 10)
+
+
+@pytest.mark.parametrize(("broadcast_limit", "passes"), [("10m", 3), ("-1", 4)])
+def test_loading_scans_the_lines_a_few_times_however_many_deliveries_and_sources(
+    spark, settings, warehouse, tmp_path, broadcast_limit, passes
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    files = {name: [header, *body * 100] for name, (header, *body) in sound_files().items()}
+    lines = [line for days in range(4) for line in delivery_lines(DEFAULT_END_DATE + timedelta(days=days), files)]
+    data_dir = write_tables(tmp_path, landing_lines=lines)
+    with rows_moved(spark, tmp_path / "log") as rows:
+        for delivered in all_deliveries(spark, data_dir).values():
+            draft_raw_tables(warehouse, delivered)
+    assert round(rows["read"] / len(lines)) == passes

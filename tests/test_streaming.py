@@ -14,7 +14,7 @@ from linepulse.plans.lines import valid_records
 from linepulse.sources.tables import read_table
 from linepulse.storage.warehouse import MARTS, QUALITY, Warehouse
 from linepulse.streaming import care, network
-from linepulse.streaming.feeds import already_stored
+from linepulse.streaming.feeds import ArchiveChanged, already_stored, replay
 from linepulse.streaming.landing import LandingIngest
 from tests.comparison import assert_matches_sql
 from tests.datasets import (
@@ -73,6 +73,24 @@ def test_shuffled_arrivals_and_a_crash_change_nothing(spark, settings, awkward_d
     assert_matches_sql(restarted().table.read(), plain_sql(FINAL_TABLES[stream]), awkward_dir)
 
 
+@pytest.mark.parametrize("stream", FINAL_TABLES, ids=lambda stream: stream.name)
+def test_replaying_a_grown_archive_equals_a_fresh_run_also_by_table_name(spark, settings, awkward_dir, tmp_path, stream):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    tables, archive = awkward_tables(seed=1), tmp_path / "archive"
+    for number in range(3):
+        for feed in stream.feeds:
+            write_rows(archive / f"{feed}.parquet" / f"{number}.parquet", feed, tables[feed][number::3])
+        warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+        replay(stream(warehouse, awkward_dir) if stream.reads_tables else stream(warehouse), str(archive), instalments=1)
+    assert_matches_sql(spark.table(f"marts.{stream.name}"), plain_sql(FINAL_TABLES[stream]), awkward_dir)
+
+
+def test_a_replay_refuses_an_archive_that_is_not_the_one_it_has_taken_in(spark, awkward_dir, empty_dir, tmp_path):
+    care.stream_technical_complainants(spark, empty_dir, str(tmp_path))
+    with pytest.raises(ArchiveChanged):
+        care.stream_technical_complainants(spark, awkward_dir, str(tmp_path))
+
+
 def test_replaying_an_archive_again_adds_nothing_and_keyless_records_are_set_aside(spark, awkward_dir, tmp_path):
     first = network.stream_latest_network_snapshot(spark, awkward_dir, str(tmp_path))
     again = network.stream_latest_network_snapshot(spark, awkward_dir, str(tmp_path))
@@ -97,14 +115,17 @@ def test_landed_lines_are_stored_once_across_a_crash(spark, tmp_path):
     landing = tmp_path / "landing"
     # The last line is corrupted on purpose.
     churn = ["dt,msisdn", "2025-05-31,1", "2025-05-31,1", "", "2025-05-31,one"]
+    tickets = ["msisdn,dt,sr_classification", '9,2025-06-01,"pasted:\n8,2025-06-02,Technical\nend"']
     write_delivery(landing / "2025-07-01", sound_files() | {"churn_label": churn})
     crash_after_storing(restarted(), str(landing))
-    write_delivery(landing / "2025-07-02", sound_files(1))
+    write_delivery(landing / "2025-07-02", sound_files(1) | {"complaints": tickets})
     restarted().follow(str(landing)).awaitTermination()
 
     first, second = date(2025, 7, 1), date(2025, 7, 2)
     assert sorted(restarted().read("churn_label").drop("dt").collect()) == [(first, 1), (first, 1), (second, 1)]
     assert restarted().read("subscribers").count() == 4
+    (pasted,) = spark.table("raw.complaints_deliveries").where("msisdn > 3").collect()
+    assert pasted.sr_classification == "pasted:\n8,2025-06-02,Technical\nend"
     rejected = restarted().rejected_lines().select("run_date", "line_no", "bad_column", "line_text")
     assert rejected.collect() == [(first, 5, "msisdn", churn[-1])]
 
