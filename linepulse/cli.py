@@ -8,18 +8,21 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from linepulse.jobs import JOBS, STREAMS
 from linepulse.operators.checks import ChecksFailed
-from linepulse.plans.ingest.daily_run import STAGES, DailyRun, RunFailed
+from linepulse.plans.ingest.daily_run import STAGES, DailyRun
 from linepulse.plans.ingest.gated_publish import prepare_candidate, publish_if_sound
+from linepulse.plans.ingest.inferred import load_inferred, profile_tables
 from linepulse.plans.ingest.layers import published_tables
+from linepulse.plans.ingest.load import stray_files
 from linepulse.plans.ingest.restart import resume_run
 from linepulse.plans.quality.rules import parse_rule_file, require_all_rules_passed, run_rules
 from linepulse.session import build_session
 from linepulse.sources.csv_files import delivery_dates, read_delivery
-from linepulse.storage.warehouse import LAYERS, QUALITY, Warehouse
+from linepulse.sources.landing import REJECTED
+from linepulse.storage.warehouse import LAYERS, QUALITY, RAW, Warehouse
 from linepulse.streaming.landing import LandingIngest
 
 log = logging.getLogger(__name__)
@@ -38,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         args.command(args)
     except UsageError as problem:
         parser.error(str(problem))
-    except (RunFailed, ChecksFailed) as failure:
+    except ChecksFailed as failure:
         log.error("%s", failure)
         return 1
     return 0
@@ -60,8 +63,7 @@ def publish(args: argparse.Namespace) -> None:
     folder, run_date = _chosen_delivery(args)
     candidate = prepare_candidate(warehouse, read_delivery(warehouse.spark, folder, run_date), run_date)
     if not publish_if_sound(warehouse, candidate):
-        empty = [f"{name} is empty" for name in candidate.empty_sources]
-        raise ChecksFailed("; ".join(empty + candidate.failed_checks))
+        raise ChecksFailed("; ".join(candidate.problems))
 
 
 def resume(args: argparse.Namespace) -> None:
@@ -70,6 +72,15 @@ def resume(args: argparse.Namespace) -> None:
     resume_run(_warehouse(args), read_delivery(_session(), folder, run_date), run_date)
 
 
+def infer(args: argparse.Namespace) -> None:
+    """Load every source of a delivery into the raw layer, declared or not, with types inferred from its values."""
+    warehouse = _warehouse(args)
+    tables = load_inferred(warehouse, read_delivery(warehouse.spark, *_chosen_delivery(args), any_source=True))
+    profile_tables(warehouse.spark, tables).show(sum(len(table.columns) for table in tables.values()), truncate=False)
+    if strays := stray_files(warehouse.read(RAW, REJECTED)):
+        raise ChecksFailed("; ".join(strays))
+
+
 def check(args: argparse.Namespace) -> None:
     """Run the checks of a YAML or JSON file on the tables of a warehouse."""
     warehouse = _warehouse(args)
@@ -105,16 +116,24 @@ def unused(args: argparse.Namespace) -> None:
 
 
 def job(args: argparse.Namespace) -> None:
-    """Run one job on a folder of Parquet tables, and print or write its result."""
+    """Run one job on a folder of Parquet tables, and print or write its result, also if its checks fail."""
     chosen = JOBS[args.name]
-    settings = dict(_setting(chosen, text) for text in args.set)
+    settings = _defaults(chosen) | dict(_setting(chosen, text) for text in args.set)
     if "warehouse_dir" in inspect.signature(chosen).parameters:
         settings["warehouse_dir"] = args.warehouse
-    result = chosen(_session(), args.tables, **settings)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.rows)
+
+    def deliver(result: DataFrame) -> None:
+        if args.output:
+            result.write.parquet(args.output)
+        else:
+            result.show(args.rows)
+
+    try:
+        deliver(chosen(_session(), args.tables, **settings))
+    except ChecksFailed as failure:
+        if failure.result is not None:
+            deliver(failure.result)
+        raise
 
 
 def jobs(args: argparse.Namespace) -> None:
@@ -154,7 +173,7 @@ def _parser() -> argparse.ArgumentParser:
 
     running = add(run)
     running.add_argument("--stage", action="append", choices=STAGES, help="run only this stage; may be repeated")
-    for options in (running, add(publish), add(resume)):
+    for options in (running, add(publish), add(resume), add(infer)):
         options.add_argument("--landing", required=True, help="CSV files, or one yyyy-MM-dd folder of them per day")
         options.add_argument("--run-date", type=date.fromisoformat, help="by default, the latest delivery")
 
@@ -211,7 +230,8 @@ def _chosen_delivery(args: argparse.Namespace) -> tuple[str, date]:
 
 def _defaults(function: Callable) -> dict[str, object]:
     parameters = inspect.signature(function).parameters.values()
-    return {each.name: each.default for each in parameters if each.default not in (each.empty, None)}
+    defaults = {each.name: each.default for each in parameters if each.default not in (each.empty, None)}
+    return defaults | {"strict": True} if "strict" in defaults else defaults
 
 
 def _setting(function: Callable, assignment: str) -> tuple[str, object]:

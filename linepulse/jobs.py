@@ -2,8 +2,8 @@
 
 from linepulse.plans.complaints import evidence, tickets
 from linepulse.plans.customers import experience, usage
-from linepulse.plans.history import alignment, subscribers, trends, upserts
-from linepulse.plans.ingest import daily_run, gated_publish, inspection, layers, load, restart
+from linepulse.plans.history import alignment, erasure, subscribers, trends, upserts
+from linepulse.plans.ingest import daily_run, gated_publish, inferred, inspection, layers, load, restart
 from linepulse.plans.mart import build, drilldown, incremental, sharing, snapshots
 from linepulse.plans.models import anomalies, churn, clusters, forecast, root_causes, throughput
 from linepulse.plans.quality import audits, freshness, key_reports, quarantine, rules, suites
@@ -16,6 +16,7 @@ JOBS = {
     job.__name__: job
     for job in (
         load.raw_load_full_refresh,
+        inferred.raw_load_inferred,
         layers.staging_layer_build,
         layers.source_csv_export,
         daily_run.csv_to_mart_run,
@@ -59,6 +60,7 @@ JOBS = {
         trends.tenure_survival_curve,
         upserts.subscriber_current_upsert,
         upserts.daily_traffic_restatement,
+        erasure.former_subscriber_erasure,
         scorecards.site_scorecard,
         scorecards.worst_sites_per_segment,
         scorecards.revenue_at_risk,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,8 @@ import pytest
 from linepulse.cli import main
 from linepulse.jobs import JOBS
 from linepulse.plans.ingest.daily_run import STAGES
+from linepulse.plans.ingest.handover import export_sources
+from linepulse.sources.tables import read_sources
 from tests.datasets import sound_files, write_delivery, write_rows
 
 PROJECT = Path(__file__).parent.parent
@@ -61,6 +64,48 @@ def test_a_flat_folder_of_extracts_is_loaded_and_checked_by_a_rule_file(command,
     assert command("check", "--rules", rules) == 1
 
 
+def test_two_exports_and_a_load_give_exactly_the_sources(spark, settings, command, awkward_dir, tmp_path):
+    sources = read_sources(spark, awkward_dir)
+    for _ in range(2):
+        export_sources(sources, str(tmp_path / "exports"))
+    settings({"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"})
+    assert command("run", "--landing", tmp_path / "exports", "--stage", "load") == 0
+    for name, rows in sources.items():
+        expected = Counter(tuple(None if value == "" else value for value in row) for row in rows.collect())
+        assert Counter(map(tuple, spark.table(f"raw.{name}").collect())) == expected
+
+
+@pytest.mark.parametrize("name", ["run", "resume", "publish"])
+def test_a_file_of_no_source_is_rejected_and_fails_the_run(spark, command, tmp_path, caplog, name):
+    landing = write_delivery(tmp_path / "landing", sound_files())
+    Path(landing, "complaints_part2.csv").write_text("\n".join(sound_files()["complaints"]))
+    assert command(name, "--landing", landing) == 1
+    assert "complaints_part2.csv belongs to no source" in caplog.text
+    if name != "publish":
+        assert [row.reason for row in spark.table("raw.rejected_lines").collect()] == ["source"] * 3
+
+
+def test_a_resumed_run_replaces_the_rejected_lines_of_the_run_before(spark, command, tmp_path):
+    for name in ("run", "resume"):
+        # Each file gets a line that is corrupted on purpose.
+        files = {source: [*lines, name] for source, lines in sound_files().items()}
+        assert command(name, "--landing", write_delivery(tmp_path / name, files)) == 0
+        assert [row.line_text for row in spark.table("raw.rejected_lines").collect()] == [name] * 6
+
+
+def test_infer_loads_files_and_folders_that_nobody_declared(spark, command, tmp_path):
+    landing = write_delivery(tmp_path / "new extracts", {"handsets": ["imei,note", '1,"two', 'lines"']})
+    Path(landing, "tariffs.csv").write_text("code,fee\nS,9.5\n")
+    assert command("infer", "--landing", landing) == 0
+    assert (spark.table("raw.handsets").first(), spark.table("raw.tariffs").first()) == ((1, "two\nlines"), ("S", 9.5))
+
+
+@pytest.mark.parametrize("name", ["model_key_tests", "declared_data_checks", "rule_driven_checks", "csv_to_mart_run"])
+def test_a_job_whose_checks_fail_gives_both_its_result_and_the_status(spark, command, awkward_dir, tmp_path, name):
+    assert command("job", name, "--tables", awkward_dir, "--output", tmp_path / "result") == 1
+    assert spark.read.parquet(str(tmp_path / "result")).count() >= 7
+
+
 def test_the_example_rules_pass_on_a_sound_delivery(command, tmp_path):
     pytest.importorskip("yaml")
     assert command("resume", "--landing", write_delivery(tmp_path / "landing", sound_files())) == 0

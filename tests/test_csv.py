@@ -7,9 +7,10 @@ from datetime import date
 import pytest
 
 from linepulse.functions.csv_text import typed_value
-from linepulse.sources import landing
-from linepulse.sources.csv_files import current_export, export_csv, read_csv, read_delivery
-from linepulse.sources.registry import CHURN_LABEL, SUBSCRIBERS
+from linepulse.plans.ingest.inferred import load_inferred
+from linepulse.sources import landing, records
+from linepulse.sources.csv_files import export_csv, read_csv, read_delivery
+from linepulse.sources.registry import SUBSCRIBERS
 from linepulse.sources.tables import read_table, status_rows
 from tests.comparison import assert_same_rows
 from tests.datasets import landing_file, sound_files, write_delivery, write_tables
@@ -56,7 +57,7 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     }
     rows = [row for name, lines in files.items() for row in landing_file(DAY, "churn_label", lines, name)]
     lines = read_table(spark, write_tables(tmp_path, landing_lines=rows), "landing_lines")
-    parsed = landing.parse_source(lines, landing.file_layouts(lines), CHURN_LABEL).collect()
+    parsed = landing.parsed_lines(lines, landing.file_layouts(lines)).collect()
     assert {row.msisdn: row.dt for row in parsed if not row.reason} == {1: date(2025, 5, 31), 2: None}
     assert {row.line_text: (row.reason, row.bad_column) for row in parsed if row.reason} == {
         "x,3": ("shape", None),
@@ -77,6 +78,51 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, settings, t
     )
 
 
+def test_records_span_lines_and_splits_and_a_cut_off_line_swallows_nothing(spark, settings, monkeypatch, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "90", "spark.sql.files.openCostInBytes": "1"})
+    monkeypatch.setattr(records, "CHUNK_LINES", 4)
+    texts = [
+        'msisdn,dt,"the\nclass"',
+        '1,2025-06-01,"pasted:\n2,2025-06-02,Technical\nend"',
+        '3,2025-06-01,"cut off',
+        "4,2025-06-01,Billing",
+        '5,"a\r\n\r\nsay ""hi""\r\nb","c\nd"',
+        '"\n",",\n","\n"',
+        '"\n"',
+        '"\n"',
+        '6,2025-06-01,"cut off too',
+        '7,2025-06-01,"whole, and quoted"',
+        '8,2025-06-01,stray"',
+        '9,2025-06-01,"lone\rreturn' + "\nmore" * 60 + '"',
+        '10,2025-06-01,"open at the end',
+    ]
+    (tmp_path / "complaints.csv").write_bytes("".join(text + "\r\n"[n % 2 :] for n, text in enumerate(texts)).encode())
+    delivered = sorted(read_delivery(spark, str(tmp_path), DAY).select("line_no", "line_text").collect())
+    assert [text for _, text in delivered] == texts
+    assert [number for number, _ in delivered[:4]] == [1, 3, 6, 7]
+
+
+def test_a_folder_that_is_no_export_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        export_csv(spark.range(1), str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_an_inferred_load_takes_new_sources_and_columns_and_one_misfit_decides(spark, warehouse, tmp_path):
+    prices = [f"{number},{number},2025-01-01" for number in range(500)]
+    rows = landing_file(DAY, "handsets", ["IMEI,list.price,since", *prices, "500,n/a,2025-01-01", "501"])
+    rows += landing_file(DAY, "handsets", ["weight,imei", "0.5,7", "weight,imei"], "2.csv")
+    rows += landing_file(DAY, "Odd name", ["a"]) + landing_file(DAY, "unusable", ["a,A", "1,2"])
+    tables = load_inferred(warehouse, read_table(spark, write_tables(tmp_path, landing_lines=rows), "landing_lines"))
+    assert {name: table.count() for name, table in tables.items()} == {"handsets": 502, "Odd name": 0}
+    types = {"imei": "bigint", "list.price": "string", "since": "date", "weight": "double"}
+    assert dict(spark.table("raw.handsets").dtypes) == types
+    rejected = spark.table("raw.rejected_lines").select("line_text", "reason")
+    assert dict(rejected.collect()) == {"501": "shape", "weight,imei": "header", "1,2": "header"}
+
+
 def test_an_export_reads_back_unchanged_and_replaces_the_one_before(spark, awkward_dir, tmp_path):
     subscribers = read_table(spark, awkward_dir, "subscribers")
     folder = str(tmp_path / "export")
@@ -85,7 +131,7 @@ def test_an_export_reads_back_unchanged_and_replaces_the_one_before(spark, awkwa
     with pytest.raises(Exception, match="lost"):
         export_csv(subscribers.where("isnull(raise_error('lost'))"), folder)
     expected = [tuple(None if value == "" else value for value in row) for row in subscribers.collect()]
-    read_back = map(tuple, read_csv(spark, current_export(spark, folder), SUBSCRIBERS.schema).collect())
+    read_back = map(tuple, read_csv(spark, folder, SUBSCRIBERS.schema).collect())
     assert sorted(read_back, key=repr) == sorted(expected, key=repr)
 
 

@@ -22,10 +22,12 @@ SAME_NAMES = {
     "cx_kpi_rollup_validated",
     "daily_run_restart",
     "declared_data_checks",
+    "former_subscriber_erasure",
     "gated_mart_publish",
     "mart_preview",
     "model_key_tests",
     "raw_load_full_refresh",
+    "raw_load_inferred",
     "snapshot_aligned_rollup",
     "source_row_quarantine",
     "staging_layer_build",
