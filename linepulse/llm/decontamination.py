@@ -108,7 +108,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: float)
 
 
 def _blocks(benchmark: DataFrame, max_edit_rate: float, recall: float) -> Iterator[_Block]:
-    """The benchmark, which passes through the driver one bounded block at a time."""
+    """The benchmark, of which one bounded block at a time is collected and indexed."""
     rows = benchmark.select("item_id", F.col("text").cast("binary")).where(F.length("text") >= SHORTEST_ITEM)
     sample = (normalize(row.text) for row in rows.orderBy(F.xxhash64("text")).limit(RECALL_TRIALS).collect())
     sample = [item for item in sample if len(item) >= SHORTEST_ITEM]

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.llm.arrays import Texts, text_slices
-from linepulse.llm.frames import groups_for, hash_group, lottery, ship_library, store
+from linepulse.llm.frames import groups_for, hash_group, lottery, one_row_per_id, ship_library, store
 from linepulse.llm.sparse import SparseRows
 from linepulse.storage.scratch import short_lived_scratch
 
@@ -118,12 +118,13 @@ class Learner:
 def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, max_examples: int = MAX_EXAMPLES) -> DataFrame:
     """The `text` and 0/1 `label` of labelled documents: all, or a repeatable sample of about `max_examples` ids.
 
-    Rows with a null id or label teach nothing, and an id that is labelled both ways counts as 1.
+    Rows with a null id or label teach nothing. A repeated id counts once, with its greatest text and label.
     """
     known = labels.select("doc_id", (F.col(label).cast("int") > 0).cast("int").alias("label")).dropna()
     share = max_examples / max(known.count(), 1)
     drawn = known.where(lottery("doc_id") < share).groupBy("doc_id").agg(F.max("label").alias("label"))
-    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    # The sample bounds this broadcast.
+    return one_row_per_id(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"))
 
 
 def fit_ftrl(
@@ -132,7 +133,7 @@ def fit_ftrl(
     """Learn from `examples` (doc_id, text, label). Without any, all weights are zero and every score is 0.5.
 
     Shards and the order within them follow from the rows alone, so the model doesn't depend on the cluster. Only
-    coordinates with a weight leave a shard, and the driver holds no more than their average.
+    coordinates with a weight leave a shard, and only their average is collected.
     """
     spark = examples.sparkSession
     ship_library(spark)

@@ -53,38 +53,37 @@ def _prepared(column: pa.Array | pa.ChunkedArray) -> pa.Array | pa.ChunkedArray:
 
 @dataclass(frozen=True)
 class Landmarks:
-    """`holds[g, l]` tells whether landmark l has the n-gram `grams[g]`."""
+    """Bit l of row g of `holds` tells whether landmark l has the n-gram `grams[g]`, of its `norms[l]` squared."""
 
     grams: np.ndarray
     holds: np.ndarray
+    norms: np.ndarray
 
     @classmethod
     def of(cls, column: pa.ChunkedArray) -> Landmarks:
         held = [grams for _, texts in text_slices(_prepared(column), _SLICE_BYTES) for grams, _ in spectra(texts)]
         grams, position = np.unique(np.concatenate(held), return_inverse=True)
-        holds = np.zeros((len(grams), len(held)), bool)
-        holds[position, owners([len(own) for own in held])] = True
-        return cls(grams, holds)
-
-    @property
-    def norms(self) -> np.ndarray:
-        return np.sqrt(self.holds.sum(axis=0))
+        sizes = np.array([len(own) for own in held])
+        landmark, holds = owners(sizes), np.zeros((len(grams), len(held) // 8 + 1), np.uint8)
+        np.bitwise_or.at(holds, (position, landmark // 8), (128 >> landmark % 8).astype(np.uint8))
+        return cls(grams, holds, np.sqrt(sizes))
 
     def kernel(self, column: pa.Array) -> np.ndarray:
         """The kernel value of each text with each landmark."""
         position = _positions(self.grams)
-        values = np.zeros((len(column), self.holds.shape[1]))
+        values = np.zeros((len(column), len(self.norms)))
         for rows, texts in text_slices(_prepared(column), _SLICE_BYTES):
             for row, (grams, _) in enumerate(spectra(texts), rows.start):
                 shared = position[grams]
-                values[row] = self.holds[shared[shared >= 0]].sum(axis=0, dtype=np.int32) / np.sqrt(len(grams))
+                held = np.unpackbits(self.holds[shared[shared >= 0]], axis=1, count=len(self.norms))
+                values[row] = held.sum(axis=0, dtype=np.int32) / np.sqrt(len(grams))
         return values / self.norms
 
     def fold(self, coefficients: np.ndarray) -> np.ndarray:
         """Weights per n-gram that give the same products as `coefficients` per landmark, as the kernel is bilinear."""
         weights = np.zeros((len(self.grams), coefficients.shape[1]))
-        for held, share in zip(self.holds.T, coefficients / self.norms[:, None], strict=True):
-            weights[held] += share
+        for landmark, share in enumerate(coefficients / self.norms[:, None]):
+            weights[self.holds[:, landmark // 8] & (128 >> landmark % 8) > 0] += share
         return weights.astype(np.float32)
 
 
@@ -142,12 +141,13 @@ class LanguageClassifier:
 
 
 def fit_languages(
-    docs: DataFrame, examples_per_language: int = 4000, landmarks_per_language: int = 96, ridge: float = 1e-3
+    docs: DataFrame, examples_per_language: int = 4000, landmark_count: int = 400, ridge: float = 1e-3
 ) -> LanguageClassifier:
     """Learn `lang` from the whole `text` of a repeatable sample of about `examples_per_language` rows at most.
 
-    Rows without a language or a letter teach nothing. Tasks add up the normal equations, so the driver sees only the
-    landmarks and a matrix of their number squared.
+    The languages share `landmark_count` landmarks evenly, and get two each at least. Rows without a language or a
+    letter teach nothing, and repeated rows count once. Tasks add up the normal equations, so only the landmarks and
+    a matrix of their number squared are collected.
     """
     spark = docs.sparkSession
     ship_library(spark)
@@ -157,9 +157,11 @@ def fit_languages(
     drawn = labelled.withColumn("draw", lottery("doc_id", "text"))
     share = F.create_map(*shares).cast("map<string, double>")[F.col("lang")]
     with short_lived_scratch():
-        sample = store(drawn.where((F.col("draw") < share) & F.col("text").rlike(_LETTER)).hint("rebalance"))
+        usable = drawn.where((F.col("draw") < share) & F.col("text").rlike(_LETTER))
+        sample = store(usable.distinct())
         turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-        chosen = sample.withColumn("turn", turn).where(F.col("turn") <= landmarks_per_language).toArrow().sort_by("draw")
+        is_landmark = F.col("turn") <= max(landmark_count // max(len(sizes), 1), 2)
+        chosen = sample.withColumn("turn", turn).where(is_landmark).toArrow().sort_by("draw")
         languages = sorted(set(chosen["lang"].to_pylist()))
         if not languages:
             return LanguageClassifier([], np.zeros(0, np.int32), np.zeros((0, 0), np.float32))
@@ -173,7 +175,7 @@ def fit_languages(
 def _normal_equations(sample: DataFrame, landmarks: Landmarks, languages: list[str]) -> np.ndarray:
     """K'[K Y], where K holds the sample's kernel values with the landmarks, and Y marks each row's language."""
     shared = sample.sparkSession.sparkContext.broadcast(landmarks)
-    count = landmarks.holds.shape[1]
+    count = len(landmarks.norms)
     shape = (count, count + len(languages))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

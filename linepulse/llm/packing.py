@@ -118,7 +118,7 @@ def fewest_sequences(lengths: Mapping[int, int], capacity: int) -> int:
 
 
 def _places(pieces: DataFrame, capacity: int, lane_rows: int) -> DataFrame:
-    """The rounds. Between two of them the driver learns only how many pieces and gaps there are of each size."""
+    """The rounds. Between two of them only the number of pieces and gaps of each size is collected."""
     ship_library(pieces.sparkSession)
     state = pieces.select(F.lit(WAITING), "length", "doc_id", "piece", F.lit(0), F.lit(0)).toDF(*_STATE)
     state = state.select(*(F.col(name).cast("long") for name in _STATE))

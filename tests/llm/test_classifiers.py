@@ -40,7 +40,7 @@ def test_languages_are_learned_and_texts_without_letters_are_undetermined(spark)
     chance, languages = random.Random(1), list(SYLLABLES)
     known = [(i, prose(chance, 30, languages[i % 3]), languages[i % 3]) for i in range(90)]
     known += [known[0], (None, "kalo", "aa"), (91, None, "dd"), (92, "12 34", "dd"), (93, "kalo", None)]
-    model = fit_languages(documents(spark, known, WITH_LANGUAGE), examples_per_language=20, landmarks_per_language=6)
+    model = fit_languages(documents(spark, known, WITH_LANGUAGE), examples_per_language=20, landmark_count=24)
     unseen = [(i, prose(chance, 8, languages[i % 3])) for i in range(30)]
     unseen += [(30, prose(chance, 300, "aa") + " " + prose(chance, 60_000, "bb")), (31, "Ñ")]
     unseen += [(40 + i, text) for i, text in enumerate([None, "", "12 + 3 = 15", "😀"])]
