@@ -94,3 +94,20 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(starts)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        document_languages,
+        toxicity_scores,
+        quality_scores,
+        benchmark_leaks,
+        packed_pieces,
+        embedding_neighbours,
+        language_model_scores,
+        token_length_histogram,
+        near_duplicate_components,
+        repeated_passage_removal,
+    )
+}

@@ -9,9 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from linepulse.llm import decontamination
+from linepulse.llm.__main__ import main
 from linepulse.llm.cgk import WindowHasher, embed, substring_edit_distance
 from linepulse.llm.decontamination import drop_contaminated, find_leaks, normalize, randomly_edited
-from linepulse.llm.queries import benchmark_leaks, read_corpus_table
+from linepulse.llm.queries import read_corpus_table
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 ITEMS = "item_id long, text string"
@@ -76,8 +77,9 @@ def test_empty_tables_give_no_leaks(spark):
     assert find_leaks(docs.limit(0), benchmark).collect() == find_leaks(docs, benchmark.limit(0)).collect() == []
 
 
-def test_every_verbatim_leak_of_the_samples_is_found(spark, sample_dir):
+def test_the_command_finds_every_verbatim_leak_of_the_samples(spark, sample_dir, tmp_path):
     docs, items = (read_corpus_table(spark, sample_dir, name).collect() for name in ("documents", "benchmark"))
     planted = {(doc.doc_id, item.item_id) for doc in docs for item in items if item.text in doc.text}
-    found = {leak[:2] for leak in benchmark_leaks(spark, sample_dir).collect()}
+    main(["benchmark_leaks", "--tables", sample_dir, "--output", str(tmp_path / "leaks")])
+    found = {leak[:2] for leak in spark.read.parquet(str(tmp_path / "leaks")).collect()}
     assert planted and planted <= found and len(found) < 1.2 * len(planted)
