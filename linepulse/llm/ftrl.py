@@ -2,8 +2,8 @@
 
 The update is that of McMahan et al., "Ad Click Prediction: a View from the Trenches" (2013): every coordinate has its
 own learning rate, and the L1 term holds all but a few weights at exactly zero, so the model is small enough to
-broadcast. Shards of the examples are learned side by side, and their weights averaged after each round (McDonald et al.,
-"Distributed Training Strategies for the Structured Perceptron", 2010).
+broadcast. Shards of the examples are learned side by side, and their weights averaged after each round (McDonald
+et al., "Distributed Training Strategies for the Structured Perceptron", 2010).
 """
 
 from __future__ import annotations

@@ -1,9 +1,9 @@
 """Language identification by kernel ridge regression on a string kernel.
 
 The kernel is the blended-spectrum presence kernel (Ionescu et al., "Can characters reveal your native language?",
-2014): the number of distinct byte n-grams, of all lengths up to a limit, that two texts share, normalised so that a text
-has 1 with itself. The Nyström method replaces the kernel matrix by each text's kernel values with a few landmark texts,
-which leaves one small ridge regression per language, each against the rest.
+2014): the number of distinct byte n-grams, of all lengths up to a limit, that two texts share, normalised so that a
+text has 1 with itself. The Nyström method replaces the kernel matrix by each text's kernel values with a few landmark
+texts, which leaves one small ridge regression per language, each against the rest.
 """
 
 from __future__ import annotations

@@ -58,7 +58,7 @@ class LanguageModel:
     maxent: MaxEnt
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """For each row's whole `text`: doc_id, n_tokens, n_known (seen in training), train_tokens, base_score and score.
+        """For each whole `text`: doc_id, n_tokens, n_known (seen in training), train_tokens, base_score and score.
 
         `score` is the model's log10 probability of the text, and `base_score` that of add-one unigrams. Null text is
         empty. Every row is scored on its own, also with a null or repeated id, and other columns are ignored.

@@ -38,7 +38,7 @@ def near_duplicate_groups(
     """Per document: doc_id, n_shingles, component_id (the smallest id it reaches by links) and `kept` (it is that one).
 
     Documents are linked if their sets of word shingles, over the whole text and with A-Z in lower case, have a Jaccard
-    similarity of `threshold` or more. No link is false, and one at the very threshold is missed once in 100,000 at most.
+    similarity of `threshold` or more. No link is false, and at most one in 100,000 at the threshold is missed.
     A text of too few words is one shingle; one that is null or has no word is linked with nothing. Rows without an id
     are left out, the greatest text stands for a repeated id, and other columns are ignored.
     """
@@ -68,7 +68,9 @@ def near_duplicate_groups(
     return store_result(docs.sparkSession, build)
 
 
-def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
     """The document with the smallest id of each group of `near_duplicate_groups`, once and with all its columns."""
     dropped = near_duplicate_groups(docs, threshold, shingle_words).where("NOT kept")
     return one_row_per_id(docs).join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)

@@ -84,7 +84,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, lane_rows: int = LA
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of `packed` pieces: sequence_id, n_tokens, token_ids, and each piece's document and length."""
+    """One row per sequence of `packed` pieces: sequence_id, n_tokens, doc_ids, piece_lengths and token_ids."""
     ship_library(packed.sparkSession)
 
     @F.arrow_udf("array<int>")

@@ -151,7 +151,7 @@ def _places_and_repeats(docs: DataFrame, window: int, block_bytes: int, flooding
 
 
 def _parcels(to: str, addresses: np.ndarray, sender: pa.Table, **columns: np.ndarray | pa.Array) -> pa.Table:
-    """One row per address, with the `sender`'s first value and the lists of those entries of `columns` that go there."""
+    """One row per address, with the `sender`'s first value and the lists of the entries of `columns` that go there."""
     order = np.argsort(addresses, kind="stable")
     starts, counts = runs(addresses[order])
     (signed,) = sender.column_names
@@ -250,7 +250,7 @@ def _scan_shard(shard: pa.Table, window: int) -> pa.Table:
 
 
 def _occurrences(places: pa.Table, repeats: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """In bounded batches: the document and start of each occurrence in a block, and its entry in the `repeats` lists."""
+    """In bounded batches: the document and start of each occurrence in a block, and its entry in `repeats`."""
     if not len(repeats):
         return
     holders, offset = flat(repeats, "segment"), flat(repeats, "offset")

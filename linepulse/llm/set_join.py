@@ -1,10 +1,10 @@
 """Exact links between similar sets that aren't yet known to belong together.
 
 Two sets of Jaccard similarity t share one of their rarest (1 - t) * size + 1 elements (Chaudhuri et al., "A Primitive
-Operator for Similarity Joins in Data Cleaning", 2006). Sets that are connected by such elements form a family, and links
-exist only within a family. A passage that many sets have in common is never among their rarest elements unless there is
-little else to them, so it creates no work. Families are compared in tiles of bounded size, and each tile reports a
-spanning forest, not its pairs.
+Operator for Similarity Joins in Data Cleaning", 2006). Sets that are connected by such elements form a family, and
+links exist only within a family. A passage that many sets have in common is never among their rarest elements unless
+there is little else to them, so it creates no work. Families are compared in tiles of bounded size, and each tile
+reports a spanning forest, not its pairs.
 """
 
 from __future__ import annotations
@@ -71,7 +71,7 @@ def _rare_element_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _tiles(members: DataFrame, tile_weight: int) -> DataFrame:
-    """Copy each set to the tiles (left, right) of its slice. Slices of the heaviest label come last, and meet no other."""
+    """Copy each set to the tiles (left, right) of its slice. Two slices of the heaviest label never meet."""
     plans = store(
         members.groupBy("family", "label")
         .agg(F.sum("weight").alias("weight"))

@@ -30,7 +30,7 @@ class SuffixArray:
 
     @classmethod
     def of(cls, strings: Texts, min_length: int) -> SuffixArray:
-        """Sort the suffixes of at least `min_length` bytes by ever longer prefixes, going on only with those that tie."""
+        """Sort the suffixes of at least `min_length` bytes by ever longer prefixes, going on only with ties."""
         counts = np.maximum(strings.lengths - min_length + 1, 0)
         string, start = owners(counts), ranges(strings.offsets[:-1], counts)
         length = strings.offsets[string + 1] - start
@@ -70,7 +70,7 @@ def prefix_intervals(lcp: np.ndarray, min_length: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Repeats:
-    """Repeat r is `length[r]` bytes long and has `size[r]` entries in `string` and `offset`, which are laid end to end."""
+    """Repeat r is `length[r]` bytes long and has `size[r]` entries in `string` and `offset`, laid end to end."""
 
     length: np.ndarray
     size: np.ndarray

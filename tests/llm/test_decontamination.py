@@ -54,7 +54,8 @@ def test_edited_copies_reach_the_recall_and_clean_documents_are_left_alone(spark
     assert len(leaks) >= 0.95 * len(copies)
     assert all(leak.doc_id < len(copies) and leak.item_id == leak.doc_id % 40 for leak in leaks)
     for leak in leaks[:20]:
-        assert leak.edit_distance == plain_distance(items[leak.item_id].encode(), normalize(texts[leak.doc_id].encode()))
+        text = normalize(texts[leak.doc_id].encode())
+        assert leak.edit_distance == plain_distance(items[leak.item_id].encode(), text)
 
 
 def test_copies_are_found_anywhere_in_any_case_and_in_any_block(spark, monkeypatch):

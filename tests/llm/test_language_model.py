@@ -12,7 +12,7 @@ import pytest
 from linepulse.llm.language_model import fit_language_model
 from linepulse.llm.maxent import MaxEnt, WordClasses, context_hashes
 from linepulse.llm.queries import language_model_scores
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
+from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 SMALL = {"predicted_words": 30, "common_words": 60, "table_bits": 12}
 
@@ -54,9 +54,10 @@ def test_neighbouring_and_skipped_words_are_learned(spark):
     texts = [f"{a} w{chance.randrange(12)} {b} {c}" for a, b, c in [("if", "then", "go"), ("or", "else", "stay")] * 900]
     model = fit_language_model(documents(spark, list(enumerate(texts))), **SMALL)
     asked = ["if new then go", "if new else stay", "if new then stay", "go then new if"]
-    usual, skip_broken, pair_broken, reversed_ = map(by_id(model.score(documents(spark, [*enumerate(asked)]))).get, range(4))
+    scores = model.score(documents(spark, list(enumerate(asked))))
+    usual, skip_broken, pair_broken, backwards = sorted(scores.collect())
     assert usual.score > usual.base_score + 2
-    assert usual.score > max(skip_broken.score, pair_broken.score, reversed_.score) + 0.5
+    assert usual.score > max(skip_broken.score, pair_broken.score, backwards.score) + 0.5
 
 
 def test_without_training_text_every_token_is_unknown(spark):

@@ -52,7 +52,8 @@ def test_early_stopping_gives_the_signature_of_full_permutations():
 
 def test_signatures_estimate_similarity_with_less_variance_than_minhash():
     elements = np.random.default_rng(16).integers(1 << 63, size=(500, 40), dtype=np.uint64)
-    a, b = (ShingleSets(side.ravel(), np.full(500, 30)).signatures(128) for side in (elements[:, :30], elements[:, 10:]))
+    half_alike = elements[:, :30], elements[:, 10:]
+    a, b = (ShingleSets(side.ravel(), np.full(500, 30)).signatures(128) for side in half_alike)
     estimates = (a == b).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.5, abs=0.01) and estimates.var() < 0.7 * 0.25 / 128
 

@@ -60,7 +60,8 @@ def test_no_vectors_give_no_neighbours(spark):
 
 
 def test_the_samples_reach_the_recall(spark, large_dir):
-    vectors = {row.vec_id: np.array(row.embedding) for row in read_corpus_table(spark, large_dir, "embeddings").collect()}
+    rows = read_corpus_table(spark, large_dir, "embeddings").collect()
+    vectors = {row.vec_id: np.array(row.embedding) for row in rows}
     found = found_neighbours(embedding_neighbours(spark, large_dir), vectors)
     assert set(found) == {i for i in vectors if i % 20 == 0}
     assert np.mean([len(set(found[i]) & set(exact_neighbours(vectors, i, 20))) for i in found]) >= 0.95 * 20
