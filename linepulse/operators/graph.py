@@ -7,7 +7,7 @@ A hub's edges are spread over many tasks in both algorithms.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linepulse.operators.joins import union_all, with_group_value
@@ -16,6 +16,7 @@ from linepulse.storage.scratch import materialize
 
 STEPS_PER_PASS = 8
 WEIGHT_PER_SHARD = 1_000_000
+LINKS_PER_TASK = 500_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -70,9 +71,11 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     extrapolation), which needs a fraction of the steps. If a jump ever gains less than plain steps are sure
     to, the remaining passes are plain, so the loop always ends.
     """
+    loop = _loop_session(nodes.sparkSession)
     # With the filter that Spark infers for all steps but the last, the steps of a pass share one shuffle of the links.
-    links = materialize(_links(nodes, edges, damping)).where("target IS NOT NULL")
-    sharded = not links.where("shards > 1").isEmpty()
+    links = materialize(_links(nodes, edges, damping), loop).where("target IS NOT NULL")
+    size, sharded = links.selectExpr("count(*)", "any(shards > 1)").first()
+    loop.conf.set("spark.sql.shuffle.partitions", size // LINKS_PER_TASK + 1)
     state = links.where("stays").selectExpr("target AS node", "shards", "0D AS mass", "1D AS residual")
     names = [f"residual_{step}" for step in range(STEPS_PER_PASS + 1)]
     plain_mix = np.eye(len(names))[-1]
@@ -81,13 +84,21 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         steps = materialize(_power_steps(state, links, sharded, names))
         first_total, last_largest = steps.agg(F.sum(F.abs(names[0])), F.max(F.abs(names[-1]))).first()
         if first_total is None or last_largest <= tolerance:
-            masses = _mix(steps, names, plain_mix)
+            masses = materialize(_mix(steps, names, plain_mix), nodes.sparkSession)
             return masses.select("node", (F.col("mass") / masses.agg(F.sum("mass")).scalar()).alias("rank"))
         extrapolate = extrapolate and first_total <= promised
         promised = first_total * damping**STEPS_PER_PASS
         state = _mix(steps, names, _least_residual_mix(gram_matrix(steps, names)) if extrapolate else plain_mix)
 
 
+def _loop_session(spark: SparkSession) -> SparkSession:
+    """A session in which a pass is planned once and runs as one job. Its steps all have the same, known size."""
+    loop = spark.newSession()
+    loop.conf.set("spark.sql.adaptive.enabled", False)
+    loop.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return loop
+
+
 def _links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     """Edges with the `share` they pass on, and one link by which each node keeps its own state.
 

@@ -19,14 +19,21 @@ SKETCH_MERGERS = 256
 def key_agreement(rows: DataFrame, *keys: str) -> DataFrame:
     """Per non-null key: one of its rows, its `row_count`, and whether all its rows `agree`.
 
-    Rows agree exactly when the smallest equals the largest, with null equal to null.
+    Rows are compared by a 64-bit hash, with null equal to null. So a key ships one row and not the two that bound
+    its rows, columns that nobody reads afterwards aren't shuffled, and numeric ones stay in a hash aggregate.
     """
-    values = F.struct(*(name for name in rows.columns if name not in keys))
+    values = [name for name in rows.columns if name not in keys]
+    # The hash function passes over nulls, so their places are hashed too.
+    digest = f"xxhash64(0{''.join(f', {name}, isnull({name})' for name in values)})"
     return (
         rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+        .selectExpr("*", f"{digest} AS _digest")
         .groupBy(*keys)
-        .agg(F.min(values).alias("lowest"), F.max(values).alias("highest"), F.count("*").alias("row_count"))
-        .selectExpr(*keys, "lowest.*", "row_count", "lowest = highest AS agree")
+        .agg(
+            *(F.expr(f"any_value({name}) AS {name}") for name in values),
+            F.count("*").alias("row_count"),
+            F.expr("min(_digest) = max(_digest) AS agree"),
+        )
     )
 
 

@@ -49,15 +49,15 @@ def short_lived_scratch() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once and continue from the written copy, which survives the loss of any executor.
 
     Unlike a plain checkpoint, the copy is columnar and has a measured size, so later steps prune columns
-    and Spark broadcasts it only if it really is small.
+    and Spark broadcasts it only if it really is small. It may be continued in another `session`.
     """
     path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (session or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 def divide(rows: DataFrame, part: str) -> dict[str, DataFrame]:

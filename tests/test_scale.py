@@ -54,6 +54,15 @@ def test_per_line_tables_join_without_a_further_shuffle(spark, sample_dir, plan_
     assert plan_of(kpi_rollup(read_sources(spark, sample_dir), unique_keys=True)).count("Exchange") == 7
 
 
+def test_repeated_keys_cost_the_mart_one_more_shuffle_each_of_subscribers_and_locations(spark, sample_dir, plan_of):
+    assert plan_of(kpi_rollup(read_sources(spark, sample_dir))).count("Exchange") == 9
+
+
+def test_a_table_by_line_shuffles_only_the_columns_that_are_read_and_needs_no_sort(spark, sample_dir, plan_of):
+    plan = plan_of(Lines(spark, sample_dir).subscribers().select("arpu"))
+    assert "Sort" not in plan and "any_value(screen_type" not in plan
+
+
 def test_a_backfill_of_many_dates_costs_the_scans_and_shuffles_of_one(spark, sample_dir, plan_of):
     end_dates = [DEFAULT_END_DATE - timedelta(days=days) for days in range(8)]
     plan = plan_of(aligned_rollups(Lines(spark, sample_dir), end_dates))
@@ -125,7 +134,8 @@ def test_an_upsert_of_ten_lines_reads_none_of_a_large_table_and_writes_ten(spark
     with rows_moved(spark, tmp_path / "log") as rows:
         apply(10, 2)
     assert rows["read"] <= 40 and rows["written"] == 20
-    assert (spark.table("marts.subscriber_current").count(), spark.table("marts.poor_voice_alerts").count()) == (50_000, 10)
+    assert spark.table("marts.subscriber_current").count() == 50_000
+    assert spark.table("marts.poor_voice_alerts").count() == 10
 
 
 def test_ten_tickets_touch_a_small_part_of_a_large_mart(spark, warehouse, empty_dir, tmp_path):
