@@ -1,5 +1,6 @@
 WITH reports AS (
-    SELECT msisdn, dt, dt > DATE '2025-05-31' AS recent, CASE WHEN data_traffic >= 0 THEN data_traffic / 8388608 END AS gb
+    SELECT msisdn, dt, dt > DATE '2025-05-31' AS recent,
+        CASE WHEN data_traffic >= 0 THEN data_traffic / 8388608 END AS gb
     FROM ${valid_data_records} WHERE dt BETWEEN DATE '2025-05-02' AND DATE '2025-06-30'
 ), usage AS (
     SELECT msisdn, max(dt) AS last_dt,

@@ -82,6 +82,7 @@ def former_subscriber_erasure(
         due = materialize(due_lines(copies, cut_off))
         groups_before, subs_before = size(materialize(kpi_rollup({name: copies[name] for name in SOURCES})))
         audit = side_by_side(spark, erase, TABLES)
-    groups, subs = size(warehouse.replace(MARTS, MART, kpi_rollup({name: warehouse.read(RAW, name) for name in SOURCES})))
+    cleaned = {name: warehouse.read(RAW, name) for name in SOURCES}
+    groups, subs = size(warehouse.replace(MARTS, MART, kpi_rollup(cleaned)))
     audit.append((MART, groups_before, groups, subs_before - subs))
     return warehouse.replace(QUALITY, "erasure_audit", status_rows(spark, audit, AUDIT_SCHEMA))

@@ -78,7 +78,8 @@ def network_week(tickets: Mapping[int, float]) -> list[float]:
         totals[day % WEEK] += weight * tickets.get(day, 0.0)
     overall = sum(totals) / sum(days)
     factors = [
-        (total + WEEKDAY_PRIOR_TICKETS) / (count * overall + WEEKDAY_PRIOR_TICKETS) for total, count in zip(totals, days)
+        (total + WEEKDAY_PRIOR_TICKETS) / (count * overall + WEEKDAY_PRIOR_TICKETS)
+        for total, count in zip(totals, days)
     ]
     recent = [tickets.get(day, 0.0) / factors[day % WEEK] for day in reversed(history)][: LEVEL_WEEKS * WEEK]
     level = median(fmean(recent[start : start + WEEK]) for start in range(0, len(recent), WEEK))

@@ -103,7 +103,7 @@ def parsed_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     texts = (f"nullif(get(fields, {slot}_at), '') AS {slot}_text" for slot in _ALL_SLOTS)
     values = (f"{typed_value(f'{slot}_text', slot.partition('_')[0])} AS {slot}" for slot in _ALL_SLOTS)
     typed = [slot for slot in _ALL_SLOTS if not slot.startswith("string")]
-    bits = " + ".join(f"if({slot} IS NULL AND {slot}_text IS NOT NULL, {1 << bit}, 0)" for bit, slot in enumerate(typed))
+    bits = " + ".join(f"if({slot} IS NULL AND {slot}_text IS NOT NULL, {1 << n}, 0)" for n, slot in enumerate(typed))
     # As the output of a generator, a filter on it isn't pushed down to repeat all the parsing.
     misfits = f"explode(array(if(array_size(fields) = width, {bits}, NULL))) AS misfits"
     numbers = " ".join(f"WHEN '{name}' THEN {number}" for number, name in enumerate(SOURCES))

@@ -70,7 +70,7 @@ def _running(
     value: Column,
     name: str,
 ) -> DataFrame:
-    """Add the `aggregate` of a non-negative `value` over a file's rows so far: that of its chunk and of earlier ones."""
+    """Add the `aggregate` of a non-negative `value` over a file's rows so far, in its chunk and in earlier ones."""
     chunk = ["file_name", "chunk"]
     rows = rows.withColumn("chunk", F.expr(f"{order} DIV {CHUNK_LINES}"))
     earlier_chunks = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)

@@ -31,7 +31,8 @@ _FUSED_RUNS = f"""
         ) AS reached_dt
         FROM runs
     ), numbered AS (
-        SELECT *, count_if(datediff(first_dt, reached_dt) > 1) OVER (PARTITION BY {KEY} ORDER BY first_dt, last_dt) AS gaps
+        SELECT *, count_if(datediff(first_dt, reached_dt) > 1)
+            OVER (PARTITION BY {KEY} ORDER BY first_dt, last_dt) AS gaps
         FROM reached
     )
     SELECT {KEY}, min(first_dt) AS first_dt, max(last_dt) AS last_dt, max(worst_drop_ratio) AS worst_drop_ratio

@@ -17,8 +17,9 @@ def rows_moved(spark: SparkSession, folder: Path) -> Iterator[Counter]:
     folder.mkdir()
     context, counts = spark.sparkContext._jsc.sc(), Counter()
     conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    where = spark._jvm.java.net.URI(folder.as_uri())
     listener = spark._jvm.org.apache.spark.scheduler.EventLoggingListener(
-        "events", context.applicationAttemptId(), spark._jvm.java.net.URI(folder.as_uri()), conf, context.hadoopConfiguration()
+        "events", context.applicationAttemptId(), where, conf, context.hadoopConfiguration()
     )
     context.listenerBus().waitUntilEmpty()
     listener.start()

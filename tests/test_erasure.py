@@ -15,13 +15,14 @@ GONE, RETURNED, JUST_LEFT = 999000000123, 999000000124, 999000000125
 
 
 def test_only_due_lines_go_and_erasing_again_changes_nothing(spark, as_on_a_cluster, tmp_path):
-    labelled = {GONE: date(2025, 5, 30), RETURNED: date(2025, 4, 1), JUST_LEFT: date(2025, 5, 31), None: date(2025, 4, 1)}
+    april = date(2025, 4, 1)
+    labelled = {GONE: date(2025, 5, 30), RETURNED: april, JUST_LEFT: date(2025, 5, 31), None: april}
     texts = ["msisdn,dt", f"{GONE},", f'1,"call {GONE}', f"{RETURNED},", f"0{RETURNED},", None]
     data_dir = write_tables(
         tmp_path / "input",
         churn_label=[{"msisdn": line, "dt": day} for line, day in labelled.items()],
         subscribers=[{"msisdn": line} for line in (*labelled, GONE)],
-        subscriber_history=as_history([{"msisdn": GONE, "dt": date(2025, 5, 1)}, {"msisdn": RETURNED, "dt": date(2025, 6, 30)}]),
+        subscriber_history=as_history([{"msisdn": GONE, "dt": april}, {"msisdn": RETURNED, "dt": date(2025, 6, 30)}]),
         landing_lines=landing_file(date(2025, 7, 1), "churn_label", texts),
     )
     shared = Path(spark.conf.get("spark.checkpoint.dir"))

@@ -74,14 +74,15 @@ def test_shuffled_arrivals_and_a_crash_change_nothing(spark, settings, awkward_d
 
 
 @pytest.mark.parametrize("stream", FINAL_TABLES, ids=lambda stream: stream.name)
-def test_replaying_a_grown_archive_equals_a_fresh_run_also_by_table_name(spark, settings, awkward_dir, tmp_path, stream):
+def test_replaying_a_growing_archive_equals_a_fresh_run(spark, settings, awkward_dir, tmp_path, stream):
     settings({"spark.sql.shuffle.partitions": "2"})
     tables, archive = awkward_tables(seed=1), tmp_path / "archive"
     for number in range(3):
         for feed in stream.feeds:
             write_rows(archive / f"{feed}.parquet" / f"{number}.parquet", feed, tables[feed][number::3])
         warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
-        replay(stream(warehouse, awkward_dir) if stream.reads_tables else stream(warehouse), str(archive), instalments=1)
+        job = stream(warehouse, awkward_dir) if stream.reads_tables else stream(warehouse)
+        replay(job, str(archive), instalments=1)
     assert_matches_sql(spark.table(f"marts.{stream.name}"), plain_sql(FINAL_TABLES[stream]), awkward_dir)
 
 
