@@ -17,7 +17,8 @@ import numpy as np
 
 from linepulse.llm.arrays import Texts, equal_pairs, gram_hashes, mix
 
-OPENING_BYTES = 12
+# With every tenth byte edited, runs of nine are still intact.
+OPENING_BYTES = 9
 SHORTEST_ITEM = 16
 # An item's windows have the largest of these sizes that leaves a quarter of it as room for different starts.
 WINDOW_SIZES = np.array([12, 16, 24, 32, 48, 64, 96, 128, 192, 256])

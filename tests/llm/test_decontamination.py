@@ -58,6 +58,14 @@ def test_edited_copies_reach_the_recall_and_clean_documents_are_left_alone(spark
         assert leak.edit_distance == plain_distance(items[leak.item_id].encode(), text)
 
 
+def test_evenly_spread_edits_do_not_hide_a_copy(spark):
+    chance = random.Random(22)
+    items = [prose(chance, 40) for _ in range(50)]
+    copies = ["".join("x" if place % 12 == 5 else letter for place, letter in enumerate(item)) for item in items]
+    leaks = find_leaks(documents(spark, list(enumerate(copies))), documents(spark, list(enumerate(items)), ITEMS))
+    assert leaks.where("doc_id = item_id").count() >= 45
+
+
 def test_copies_are_found_anywhere_in_any_case_and_in_any_block(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", 100)
     chance = random.Random(6)
