@@ -32,7 +32,18 @@ _SPREAD = 0x9E3779B1
 
 
 def spectra(texts: Texts) -> SparseRows:
-    """The hashed n-grams of 1 to `LONGEST_GRAM` bytes that occur in each text."""
+    """The hashed n-grams of 1 to `LONGEST_GRAM` bytes in each text of a slice. A long text is read in stretches."""
+    if len(texts.data) <= _SLICE_BYTES:
+        return _spectra_at_once(texts)
+    present = np.zeros((len(texts), 1 << GRAM_BITS), bool)
+    for start in range(0, len(texts.data), _SLICE_BYTES):
+        stretch = texts.data[start : start + _SLICE_BYTES + LONGEST_GRAM]
+        found = _spectra_at_once(Texts(stretch, (texts.offsets - start).clip(0, len(stretch))))
+        present[owners(found.lengths), found.columns] = True
+    return SparseRows.counting(*np.nonzero(present), len(texts), GRAM_BITS)
+
+
+def _spectra_at_once(texts: Texts) -> SparseRows:
     data = np.frombuffer(texts.data, np.uint8)
     row = owners(texts.lengths).astype(np.uint32)
     rows, grams = [], []

@@ -73,7 +73,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the smallest id of each group of `near_duplicate_groups`, once and with all its columns."""
     dropped = near_duplicate_groups(docs, threshold, shingle_words).where("NOT kept")
-    return one_row_per_id(docs).join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    rows = one_row_per_id(docs)
+    return rows.join(dropped, rows["doc_id"] == dropped["doc_id"], "left_anti")
 
 
 def _sketches(texts: DataFrame, shingle_words: int, band: int) -> DataFrame:

@@ -113,7 +113,7 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, **settings: in
 
     A character that loses some of its bytes goes as a whole, so the text stays valid. Null text stays null.
     """
-    rows = one_row_per_id(docs).select("doc_id", F.struct(*docs.columns).alias("row"))
+    rows = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
     joined = rows.join(repeated_spans(docs, min_length, **settings), "doc_id", "left")
     is_cut = F.col("starts").isNotNull()
     rest = _text_between(F.when(is_cut, F.col("row.text")), F.col("starts"), F.col("ends"))

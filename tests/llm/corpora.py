@@ -16,7 +16,7 @@ SYLLABLES = {
 # Names that the operators use for their own columns, in between or in their results.
 CLASHING = (
     "score predicted lang_pred row label shard block bucket starts ends kept data size count piece offset sequence_id "
-    "turn draw others length_before pivot fingerprint dimensions rank"
+    "turn draw others length_before pivot fingerprint dimensions rank `row.text`"
 ).split()
 ODD_TEXTS = [None, "", " \t\n ", "x", "\x00\x00", "😀 " * 40, "y" * 200_000]
 
