@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+from collections.abc import Mapping
 from datetime import date
 from functools import reduce
 from itertools import combinations
@@ -57,26 +58,46 @@ def kpi_change_root_causes(
     movement of all other lines, so that a KPI's `share_of_change` adds up to 1.
     """
     readings = materialize(_paired_readings(Lines(spark, data_dir), from_date, to_date))
-    # One row per KPI, so this broadcast and the one in `_best_slices` are bounded.
-    changes = F.broadcast(materialize(_overall_changes(readings)))
-    cells = materialize(_cells(readings.join(changes, "kpi")))
-    slices = _slices(cells)
-    found = []
-    for rank in range(1, max_causes + 2):
-        # A slice's significance can't exceed the root of its lines, so small slices can never qualify.
-        slices = materialize(slices.join(changes, "kpi").where(f"dimensions = '{REST}' OR lines > pow(chance, 2)"))
-        best = _best_slices(slices if rank <= max_causes else slices.where(f"dimensions = '{REST}'")).collect()
-        found += [(kpi, rank, *cause) for kpi, cause in best]
-        causes = {kpi: _is_in(kpi, cause) for kpi, cause in best if cause.dimensions != REST}
-        if not causes:
-            break
-        is_explained = reduce(operator.or_, causes.values())
-        slices = _without(slices.where(F.col("kpi").isin(*causes)), _slices(cells.where(is_explained)))
-        cells = cells.where(~is_explained)
+    changes = {row.kpi: row.asDict() for row in _overall_changes(readings).collect()}
+    found = _search(readings, changes, max_causes) if changes else []
     columns = ", ".join(f"{name} {kind}" for name, kind in CAUSE_COLUMNS.items())
     return status_rows(spark, found, f"kpi string, cause_rank int, {columns}")
 
 
+def _search(readings: DataFrame, changes: dict[str, dict], max_causes: int) -> list[tuple]:
+    """The causes of each KPI in `changes`. The slices are stored once, and each search is one query on them."""
+    cells = materialize(_cells(_with_figures(readings, changes)))
+    # A slice's significance can't exceed the root of its lines, so small slices can never qualify.
+    may_qualify = f"dimensions = '{REST}' OR lines > pow(chance, 2)"
+    slices = left = materialize(_with_figures(_slices(cells), changes).where(may_qualify))
+    found, explained = [], []
+    for rank in range(1, max_causes + 2):
+        searched = _with_figures(left, changes).where(may_qualify if rank <= max_causes else f"dimensions = '{REST}'")
+        for kpi, cause in _best_slices(searched).collect():
+            found.append((kpi, rank, *(cause[name] for name in CAUSE_COLUMNS)))
+            if cause.dimensions == REST:
+                del changes[kpi]
+            else:
+                explained.append(_is_in(kpi, cause))
+                changes[kpi]["all_lines"] -= cause.lines
+                changes[kpi]["all_contribution"] -= cause.contribution
+        if not changes:
+            break
+        left = _without(slices, _slices(cells.where(F.col("kpi").isin(*changes) & reduce(operator.or_, explained))))
+    return found
+
+
+def _with_figures(rows: DataFrame, changes: Mapping[str, Mapping[str, float]]) -> DataFrame:
+    """The rows of the KPIs in `changes`, each with its KPI's figures."""
+
+    def figure(name: str) -> Column:
+        cases = (f"WHEN '{kpi}' THEN {float(figures[name])!r}D" for kpi, figures in changes.items())
+        return F.expr(f"CASE kpi {' '.join(cases)} END")
+
+    names = [name for name in next(iter(changes.values())) if name != "kpi"]
+    return rows.where(F.col("kpi").isin(*changes)).withColumns({name: figure(name) for name in names})
+
+
 def _paired_readings(lines: Lines, from_date: date, to_date: date) -> DataFrame:
     """One row per line and KPI, with its dimensions and its values `before` and `after`."""
     kpis = {
@@ -116,7 +137,9 @@ def _overall_changes(readings: DataFrame) -> DataFrame:
             *(F.count(side).alias(f"all_{side}") for side in SIDES),
             *(F.avg(side).alias(f"kpi_{side}") for side in SIDES),
             F.expr("sqrt(2 * ln(count(*))) AS chance"),
+            F.count("*").alias("all_lines"),
         )
+        .withColumn("all_contribution", F.expr("kpi_after - kpi_before"))
         .where("abs(kpi_after - kpi_before) > 1e-9 * abs(kpi_before)")
     )
 
@@ -155,9 +178,8 @@ def _without(slices: DataFrame, explained: DataFrame) -> DataFrame:
 
 def _best_slices(slices: DataFrame) -> DataFrame:
     """One `cause` per KPI: its best slice, the plainest among equals, or the rest if none qualifies."""
-    rest = slices.where(f"dimensions = '{REST}'")
     qualified = (
-        slices.join(F.broadcast(rest.selectExpr("kpi", "lines AS all_lines", "contribution / lines AS usual")), "kpi")
+        slices.withColumn("usual", F.expr("all_contribution / all_lines"))
         .selectExpr(
             "*",
             *(f"try_divide(sum_{side}, lines_{side}) AS mean_{side}" for side in SIDES),
@@ -171,7 +193,7 @@ def _best_slices(slices: DataFrame) -> DataFrame:
     # Single precision lets slices that hold the same lines tie, whatever the order of their sums.
     gain = F.expr("float(try_divide(pow(excess * all_lines, 2), double(lines) * (all_lines - lines)))")
     merit = F.struct(gain, -F.size(F.split("dimensions", ",")), "dimensions", *DIMENSIONS)
-    return qualified.groupBy("kpi").agg(F.max_by(F.struct(*CAUSE_COLUMNS), merit).alias("cause"))
+    return qualified.groupBy("kpi").agg(F.max_by(F.struct(*CAUSE_COLUMNS, "lines"), merit).alias("cause"))
 
 
 def _is_in(kpi: str, cause: Row) -> Column:
