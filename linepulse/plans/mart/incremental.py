@@ -32,7 +32,8 @@ class LiveMart:
     cell, in the order of the lines. An update looks up the changed lines, stores their rows by cell, and recomputes
     those cells alone. It adds no differences, so rounding errors don't pile up and it can safely be repeated.
 
-    `merge` reduces the live source's rows to one per `slot` and line; see `MergedTable`.
+    Live rows are passed in stored, with one row per line. `merge` reduces those of several updates to one per
+    `slot` and line; see `MergedTable`.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, sources: Mapping[str, DataFrame], live_source: str, merge: str):
@@ -41,28 +42,39 @@ class LiveMart:
         self._cells = MergedTable(warehouse.table(STATE, f"{name}_line_cells"))
         self._live = MergedTable(warehouse.table(STATE, f"{name}_live_rows"), merge)
         self._live_source = live_source
-        if self._cells.table.current is None:
-            facts = line_facts({source: rows for source, rows in sources.items() if source != live_source})
-            self._facts.add(materialize(facts.select("*", slot_of(*CELL))))
-            self._cells.add(self._facts.table.read().select(KEY, F.col("slot").alias("cell_slot"), slot_of(KEY)))
+        self._still = {source: rows for source, rows in sources.items() if source != live_source}
 
     def read(self) -> DataFrame:
         return self._mart.table.read()
 
+    def rebuild(self, rows: DataFrame) -> None:
+        """Start over, from the other sources as they are now and these `rows` of the live one."""
+        self._facts.replace(materialize(line_facts(self._still).select("*", slot_of(*CELL))))
+        facts = self._facts.table.read()
+        self._cells.replace(facts.select(KEY, F.col("slot").alias("cell_slot"), slot_of(KEY)))
+        self._live.replace(self._by_cell(facts, rows))
+        self._mart.replace(self._groups(facts, self._live.table.read(), revision=1), revision=1)
+
     def update(self, rows: DataFrame) -> None:
-        """Take in new `rows` of the live source, each of which names a line."""
-        changed = materialize(self._live.merged(rows.select(slot_of(KEY), "*")))
-        cells = self._cells.read(slots_of(changed)).selectExpr(KEY, "cell_slot AS slot")
-        placed = materialize(lookup_join(cells, changed.drop("slot"), KEY, "slot", "inner"))
+        """Take in new `rows` of the live source."""
+        if self._mart.table.current is None:
+            self.rebuild(rows)
+            return
+        cells = self._cells.read(slots_of(rows.select(slot_of(KEY))))
+        placed = self._by_cell(cells.selectExpr(KEY, "cell_slot AS slot"), rows)
         self._live.add(placed)
-        revision = self._mart.table.note.get("revision", 0) + 1
-        affected = slots_of(placed) if revision > 1 else F.lit(True)
-        stored = facts = self._facts.read(affected)
-        if revision > 1:
-            facts = lookup_join(stored, materialize(placed.select("slot").distinct()), "slot", KEY, "left_semi")
-        live = summarise(self._live_source, self._live.read(affected), unique_keys=True, per=["slot"])
-        groups = roll_up(facts.join(live, ["slot", KEY], "left"))
-        self._mart.add(groups.withColumn("revision", F.lit(revision)), revision=revision)
+        affected, revision = slots_of(placed), self._mart.table.note["revision"] + 1
+        facts = lookup_join(self._facts.read(affected), placed.select("slot").distinct(), "slot", KEY, "left_semi")
+        self._mart.add(self._groups(facts, self._live.read(affected), revision), revision=revision)
+
+    @staticmethod
+    def _by_cell(cells: DataFrame, changed: DataFrame) -> DataFrame:
+        """The changed lines' rows, once for each cell that the line is in."""
+        return materialize(lookup_join(cells.select(KEY, "slot"), changed.drop("slot"), KEY, "slot", "inner"))
+
+    def _groups(self, facts: DataFrame, live: DataFrame, revision: int) -> DataFrame:
+        summaries = summarise(self._live_source, live, unique_keys=True, per=["slot"])
+        return roll_up(facts.join(summaries, ["slot", KEY], "left")).withColumn("revision", F.lit(revision))
 
 
 class TicketMerger:
@@ -73,15 +85,26 @@ class TicketMerger:
         self.mart = LiveMart(warehouse, name, sources, "complaints", DISTINCT)
         self._known = MergedTable(warehouse.table(STATE, f"{name}_complainants"))
 
+    def rebuild(self, tickets: DataFrame) -> None:
+        """Start over with the mart of these `tickets` alone."""
+        complainants = self._complainants(tickets)
+        self.mart.rebuild(complainants)
+        self._known.replace(complainants.select(KEY, "slot"))
+
     def apply(self, tickets: DataFrame) -> None:
-        new = materialize(summarise("complaints", tickets.where(F.isnotnull(KEY))).select("*", slot_of(KEY)))
-        if self._known.table.current:
-            new = materialize(new.join(self._known.read(slots_of(new)), KEY, "left_anti"))
-            if new.isEmpty():
-                return
-        # The mart goes first: if the job dies in between, the same tickets count as new again.
-        self.mart.update(new.drop("slot"))
-        self._known.add(new.select(KEY, "slot"))
+        if self._known.table.current is None:
+            self.rebuild(tickets)
+            return
+        complainants = self._complainants(tickets)
+        new = materialize(complainants.join(self._known.read(slots_of(complainants)), KEY, "left_anti"))
+        if not new.isEmpty():
+            # The mart goes first: if the job dies in between, the same tickets count as new again.
+            self.mart.update(new)
+            self._known.add(new.select(KEY, "slot"))
+
+    @staticmethod
+    def _complainants(tickets: DataFrame) -> DataFrame:
+        return materialize(summarise("complaints", tickets.where(F.isnotnull(KEY))).select("*", slot_of(KEY)))
 
 
 def mart_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -114,7 +137,7 @@ def mart_incremental_complaints(
     sources = read_sources(spark, data_dir)
     is_old = F.coalesce(F.col("dt") < new_from, F.lit(False))
     merger = TicketMerger(Warehouse(spark, warehouse_dir), sources)
-    merger.apply(sources["complaints"].where(is_old))
+    merger.rebuild(sources["complaints"].where(is_old))
     before = merger.mart.read()
     merger.apply(sources["complaints"].where(~is_old))
     merger.apply(sources["complaints"].where(~is_old))

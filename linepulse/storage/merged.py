@@ -16,7 +16,7 @@ DISTINCT = "SELECT DISTINCT * FROM {rows}"
 MAX_PARTS = 16
 # Rows with a column `slot` are stored in its order and in small Parquet pages, so a scan can skip to a few slots.
 ROWS_PER_PAGE = 1024
-# A filter on more slots than this costs more than it is likely to skip.
+# A filter for more rows than this costs more than it is likely to skip.
 MAX_SLOTS_IN_FILTER = 256
 
 
@@ -31,7 +31,7 @@ def slots_of(rows: DataFrame) -> Column:
         middle = len(slots) // 2
         return f"({any_of(slots[:middle])} OR {any_of(slots[middle:])})" if middle else f"slot = {slots[0]}L"
 
-    slots = [row.slot for row in rows.select("slot").distinct().take(MAX_SLOTS_IN_FILTER + 1)]
+    slots = [row.slot for row in rows.select("slot").take(MAX_SLOTS_IN_FILTER + 1)]
     return F.expr(any_of(slots)) if 0 < len(slots) <= MAX_SLOTS_IN_FILTER else F.lit(bool(slots))
 
 
@@ -57,17 +57,27 @@ class MergedTable:
         return rows.sparkSession.sql(self.merge, rows=rows)
 
     def add(self, rows: DataFrame, **note: object) -> None:
-        draft = self._draft(rows)
+        draft = self._draft(rows, in_ranges=False)
         paths = (self.table.current.paths() if self.table.current else []) + draft.paths()
         if len(paths) > MAX_PARTS:
             sizes = [Folder(self.table.spark, path).size() for path in paths]
             first = next((index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :])), -2)
             paths[first:] = self._draft(Version(draft.schema, {WHOLE: paths[first:]}).read(self.table.spark)).paths()
+        self._publish(draft.schema, paths, note)
+
+    def replace(self, rows: DataFrame, **note: object) -> None:
+        draft = self._draft(rows)
+        self._publish(draft.schema, draft.paths(), note)
+
+    def _publish(self, schema: str, paths: list[str], note: dict) -> None:
         query = self.shown.format(rows=f"({self.merge})") if len(paths) > 1 else self.shown
-        self.table.publish(Version(draft.schema, {WHOLE: paths}, query=query), **note)
+        self.table.publish(Version(schema, {WHOLE: paths}, query=query), **note)
 
-    def _draft(self, rows: DataFrame) -> Version:
+    def _draft(self, rows: DataFrame, in_ranges: bool = True) -> Version:
+        """Write merged `rows`. Parts that are there to stay are cut `in_ranges`, so that a slot lies in few files."""
+        rows = self.merged(rows)
         if "slot" not in rows.columns:
-            return self.table.draft(self.merged(rows))
-        in_order = self.merged(rows).repartitionByRange("slot", F.xxhash64(*rows.columns)).sortWithinPartitions("slot")
-        return self.table.draft(in_order, **{"parquet.page.row.count.limit": ROWS_PER_PAGE})
+            return self.table.draft(rows)
+        if in_ranges:
+            rows = rows.repartitionByRange("slot", F.xxhash64(*rows.columns))
+        return self.table.draft(rows.sortWithinPartitions("slot"), **{"parquet.page.row.count.limit": ROWS_PER_PAGE})

@@ -12,10 +12,11 @@ from linepulse.functions.telecom import kbit_to_gb
 from linepulse.operators.joins import union_all
 from linepulse.operators.keys import key_flag
 from linepulse.plans.history.upserts import newest_record_merge, upsert_by_line
-from linepulse.plans.lines import HAS_LINE_AND_DAY, Lines, join_lines, valid_records
+from linepulse.plans.lines import HAS_LINE_AND_DAY, Lines, join_lines, newest_records, valid_records
 from linepulse.plans.mart.incremental import LiveMart
 from linepulse.sources.registry import KEY, NETWORK_DATA, NETWORK_VOICE
 from linepulse.sources.tables import read_sources, read_table
+from linepulse.storage.scratch import materialize
 from linepulse.storage.warehouse import Warehouse
 from linepulse.streaming.feeds import StreamJob, already_stored, replay
 
@@ -170,7 +171,7 @@ class MartRefresh(StreamJob):
         return records.where(HAS_LINE_AND_DAY).select(*NETWORK_DATA.columns, "record_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._mart.update(batch)
+        self._mart.update(materialize(newest_records(batch)))
 
 
 def stream_site_network_kpis(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from linepulse.functions.telecom import site_id, tenure_bucket
 from linepulse.plain_sql import plain_sql
 from linepulse.plans.lines import Lines
-from linepulse.plans.mart.incremental import TicketMerger
+from linepulse.plans.mart.incremental import TicketMerger, mart_incremental_complaints
 from linepulse.plans.mart.rollup import kpi_rollup
 from linepulse.plans.mart.sharing import mart_for_sharing
 from linepulse.plans.mart.snapshots import backfill
@@ -99,6 +99,12 @@ def test_merged_tickets_give_the_rebuilt_mart_and_a_retry_writes_nothing(spark,
     assert_matches_sql(merger.mart.read(), plain_sql("cx_kpi_rollup"), awkward_dir)
 
 
+def test_a_second_merge_report_on_one_warehouse_starts_from_its_own_input(spark, awkward_dir, tmp_path):
+    mart_incremental_complaints(spark, write_tables(tmp_path / "other", **ONE_LINE), str(tmp_path / "warehouse"))
+    changes = mart_incremental_complaints(spark, awkward_dir, str(tmp_path / "warehouse"))
+    assert_matches_sql(changes, plain_sql("mart_incremental_complaints"), awkward_dir)
+
+
 def test_rerunning_one_date_leaves_the_files_of_the_others(spark, awkward_dir, warehouse):
     lines, may, june = Lines(spark, awkward_dir), date(2025, 5, 31), date(2025, 6, 30)
     before = backfill(warehouse, lines, [june, may, date(1999, 1, 1)]).current

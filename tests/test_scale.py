@@ -54,8 +54,8 @@ def test_per_line_tables_join_without_a_further_shuffle(spark, sample_dir, plan_
     assert plan_of(kpi_rollup(read_sources(spark, sample_dir), unique_keys=True)).count("Exchange") == 7
 
 
-def test_repeated_keys_cost_the_mart_one_more_shuffle_each_of_subscribers_and_locations(spark, sample_dir, plan_of):
-    assert plan_of(kpi_rollup(read_sources(spark, sample_dir))).count("Exchange") == 9
+def test_repeated_keys_cost_the_mart_one_more_shuffle_each_of_subscribers_and_locations(spark, large_dir, plan_of):
+    assert plan_of(kpi_rollup(read_sources(spark, large_dir))).count("Exchange") == 9
 
 
 def test_a_table_by_line_shuffles_only_the_columns_that_are_read_and_needs_no_sort(spark, sample_dir, plan_of):
