@@ -41,8 +41,8 @@ _PLACES_AT_ONCE = 1 << 14
 _ANCHOR_SCHEMA = "shard int, block int, anchor array<int>, n array<int>"
 _REPEATED_ANCHOR_SCHEMA = "block int, shard int, key array<long>, floods array<boolean>"
 _SEGMENT_SCHEMA = (
-    "shard int, block int, segment array<int>, content array<binary>, copies array<int>, first_doc array<long>, "
-    "place_doc array<long>, place_start array<int>"
+    "shard int, block int, segment array<int>, length array<int>, copies array<int>, first_doc array<long>, "
+    "content binary, place_doc array<long>, place_start array<int>"
 )
 _REPEAT_SCHEMA = (
     "block int, shard int, segment array<int>, offset array<int>, length array<int>, first_doc array<long>, "
@@ -212,22 +212,29 @@ def _segment_parcels(block: pa.Table, texts: Texts, segments: Segments, window:
     row = texts.row_of(start)
     doc_id = block["doc_id"].to_numpy()[row]
     places = runs(shard[order])[1]
+    content = Texts.from_arrow(distinct.dictionary.take(which[order[firsts]]))
+    by_shard = Texts(content.data, content.offsets[offsets_of(runs(shard[order[firsts]])[1])])
     parcels = _parcels(
         "shard",
         shard[order[firsts]],
         block.select(["block"]),
         segment=start[firsts].astype(np.int32),
-        content=distinct.dictionary.take(which[order[firsts]]).cast(pa.binary()),
+        length=content.lengths.astype(np.int32),
         copies=copies.astype(np.int32),
         first_doc=np.minimum.reduceat(doc_id, firsts),
     )
+    # The shuffle's default codec only removes repetition, which is gone by now; zstd also codes letter frequencies.
+    parcels = parcels.append_column("content", [[pa.compress(data, "zstd", asbytes=True) for data in by_shard]])
     parcels = parcels.append_column("place_doc", list_column(doc_id, places))
     return parcels.append_column("place_start", list_column((start - texts.offsets[row]).astype(np.int32), places))
 
 
 def _scan_shard(shard: pa.Table, window: int) -> pa.Table:
     """The maximal repeats of a shard's segments, for each block that sent one of the segments that hold them."""
-    distinct = pc.list_flatten(shard["content"]).combine_chunks().dictionary_encode()
+    offsets = offsets_of(flat(shard, "length"))
+    sizes = np.diff(offsets[offsets_of(pc.list_value_length(shard["length"]).to_numpy())])
+    content = b"".join(pa.decompress(data, size, "zstd") for data, size in zip(shard["content"].to_pylist(), sizes))
+    distinct = Texts(content, offsets).to_arrow().dictionary_encode()
     order = np.argsort(distinct.indices.to_numpy())
     which = distinct.indices.to_numpy()[order]
     firsts = runs(which)[0]
