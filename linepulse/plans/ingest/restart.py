@@ -90,12 +90,11 @@ def daily_run_restart(
 
     Every attempt starts from stored state alone. Reports each table's size and the attempt that finished it.
     """
-    root = Warehouse(spark, warehouse_dir).root
+    warehouse = Warehouse(spark, warehouse_dir)
     run_date, lines = latest_delivery(spark, data_dir)
     too_late = list(SOURCES)[list(SOURCES).index(stop_at) :]
-    resume_run(Warehouse(spark, root), lines, run_date, should_stop=lambda source: source in too_late)
-    resume_run(Warehouse(spark, root), lines, run_date)
-    warehouse = Warehouse(spark, root)
+    resume_run(warehouse.reopened(), lines, run_date, should_stop=lambda source: source in too_late)
+    resume_run(warehouse.reopened(), lines, run_date)
     resume_run(warehouse, lines, run_date)
 
     attempts = {warehouse.name(*table): number for table, number in finished_tables(warehouse, run_date).items()}

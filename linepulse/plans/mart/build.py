@@ -16,8 +16,7 @@ from linepulse.storage.warehouse import MARTS, Warehouse
 
 def cx_kpi_rollup(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the KPI mart by site, device, segment, complaint class and tenure, and return it as stored."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    return warehouse.replace(MARTS, MART, kpi_rollup(stage_in_place(warehouse, data_dir)))
+    return _build(Warehouse(spark, warehouse_dir), data_dir)
 
 
 def cx_kpi_rollup_validated(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -41,5 +40,9 @@ def preview(warehouse: Warehouse, rows: int = 10) -> DataFrame:
 def mart_preview(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, rows: int = 10) -> DataFrame:
     """Build the mart and read its first rows back by table name."""
     warehouse = Warehouse(spark, warehouse_dir)
-    cx_kpi_rollup(spark, data_dir, warehouse.root)
+    _build(warehouse, data_dir)
     return preview(warehouse, rows)
+
+
+def _build(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    return warehouse.replace(MARTS, MART, kpi_rollup(stage_in_place(warehouse, data_dir)))

@@ -70,9 +70,11 @@ class Warehouse:
     def section(self, label: str) -> Warehouse:
         """A warehouse inside this one, with `label` appended to every namespace."""
         namespaces = {layer: f"{self.namespace(layer)}_{label}" for layer in LAYERS}
-        section = Warehouse(self.spark, self.path("sections", label), namespaces)
-        section._owner = self._owner
-        return section
+        return self._with_same_owner(self.path("sections", label), namespaces)
+
+    def reopened(self) -> Warehouse:
+        """This warehouse as a restarted job finds it, knowing only what is stored."""
+        return self._with_same_owner(self.root, self._namespaces)
 
     def table(self, layer: str, table: str, partition: str | None = None) -> StoredTable:
         """A stored table. Its catalog name follows every change, unless it is a job's private state."""
@@ -152,6 +154,11 @@ class Warehouse:
         described = f"COMMENT {_quoted(comment)} {_properties({OWNER: self._owner})}"
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} {described} AS {query}")
 
+    def _with_same_owner(self, root: str, namespaces: Mapping[str, str | None]) -> Warehouse:
+        other = Warehouse(self.spark, root, namespaces)
+        other._owner = self._owner
+        return other
+
     def _claim(self, layer: str, table: str) -> tuple[str, dict]:
         """A catalog name that this warehouse may use, in a namespace that exists, and what the name stands for now."""
         namespace, name = self.namespace(layer), self.name(layer, table)

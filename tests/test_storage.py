@@ -124,6 +124,12 @@ def test_a_name_of_another_warehouse_or_tool_is_never_taken_over(spark, warehous
         assert spark.table(f"marts.{name}").count() == size
 
 
+def test_a_warehouse_without_a_folder_holds_on_to_no_name_even_when_reopened(spark, warehouse):
+    Warehouse(spark).reopened().replace(MARTS, "borrowed", spark.range(1))
+    warehouse.replace(MARTS, "borrowed", spark.range(2))
+    assert spark.table("marts.borrowed").count() == 2
+
+
 def test_short_lived_scratch_is_gone_when_its_block_ends(spark):
     with short_lived_scratch():
         inner = Path(scratch_folder(spark, "batch").removeprefix("file:"))
