@@ -46,7 +46,9 @@ def links_between_labels(sets: DataFrame, threshold: Fraction, tile_weight: int
 
     families = group_linked(_rare_element_links(sets, threshold)).toDF("label", "family")
     members = store(sets.join(families, "label").withColumn("weight", F.size("shingles") + _SET_WEIGHT))
-    return _tiles(members, tile_weight).groupBy("family", "left", "right").applyInArrow(compare, "a long, b long")
+    # Without its own shuffle, the grouping would settle for the join's, which puts all tiles of a family in one task.
+    tile = ("family", "left", "right")
+    return _tiles(members, tile_weight).repartition(*tile).groupBy(*tile).applyInArrow(compare, "a long, b long")
 
 
 def _rare_element_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
