@@ -9,7 +9,7 @@ from functools import cache
 from pathlib import Path
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from linepulse.storage.files import OwnFolder
@@ -75,6 +75,11 @@ def hash_group(key: str | Column, groups: int | Column) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(groups)).cast("int")
 
 
+def one_task_each(rows: DataFrame, number: str, groups: int) -> GroupedData:
+    """Group by a `number` from 0 to `groups` - 1. Hashing such numbers would give some tasks five and others none."""
+    return rows.repartitionById(groups, number).groupBy(number)
+
+
 def groups_for(amount: int | None, per_group: int) -> int:
     """How many groups hold `amount` at `per_group` each; at least one."""
     return max(-(-(amount or 0) // per_group), 1)

@@ -14,7 +14,7 @@ What a block sends to a shard, or the reverse, is one row of arrays. Larger bloc
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -26,15 +26,23 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from linepulse.llm import suffix_array
-from linepulse.llm.arrays import Texts, equal_pairs, flat, list_column, offsets_of, owners, ranges, runs
-from linepulse.llm.frames import groups_for, hash_group, one_row_per_id, ship_library, store, store_result
+from linepulse.llm.arrays import Texts, equal_pairs, flat, list_column, offsets_of, owners, runs
+from linepulse.llm.frames import (
+    groups_for,
+    hash_group,
+    one_row_per_id,
+    one_task_each,
+    ship_library,
+    store,
+    store_result,
+)
 from linepulse.llm.segments import Segments
 
 MIN_LENGTH = 50
 BLOCK_BYTES = 8 << 20
 FLOODING_ANCHOR = 1 << 13
-# Even if all text repeats, a shard then sorts only a quarter as many suffixes as a block has bytes.
-SHARDS_PER_BLOCK = 4
+# There are as many shards as blocks. A shard builds this many suffix arrays in turn, each for some of its anchors.
+PARTS_PER_SHARD = 8
 _DOCUMENT_BYTES = 32
 _WINDOWS_AT_ONCE = 1 << 18
 _PLACES_AT_ONCE = 1 << 14
@@ -42,7 +50,7 @@ _ANCHOR_SCHEMA = "shard int, block int, anchor array<int>, n array<int>"
 _REPEATED_ANCHOR_SCHEMA = "block int, shard int, key array<long>, floods array<boolean>"
 _SEGMENT_SCHEMA = (
     "shard int, block int, segment array<int>, length array<int>, copies array<int>, first_doc array<long>, "
-    "content binary, place_doc array<long>, place_start array<int>"
+    "part array<tinyint>, content binary, place_doc array<long>, place_start array<int>"
 )
 _REPEAT_SCHEMA = (
     "block int, shard int, segment array<int>, offset array<int>, length array<int>, first_doc array<long>, "
@@ -68,12 +76,9 @@ def maximal_repeats(
             parts.append(np.array([*(column[entry] for column in described), doc_id, start]))
         return pa.table(list(np.hstack(parts)), [*names, "doc_id", "start"])
 
-    def build() -> DataFrame:
-        places, repeats = _places_and_repeats(docs, min_length, block_bytes, flooding)
-        schema = ", ".join(f"{name} long" for name in [*names, "doc_id", "start"])
-        return places.groupBy("block").cogroup(repeats.groupBy("block")).applyInArrow(locate, schema)
-
-    return store_result(docs.sparkSession, build)
+    schema = ", ".join(f"{name} long" for name in [*names, "doc_id", "start"])
+    search = partial(_search, docs, min_length, block_bytes, flooding, names, locate, schema)
+    return store_result(docs.sparkSession, search)
 
 
 def repeated_spans(
@@ -84,13 +89,9 @@ def repeated_spans(
     A byte goes if it lies in a string of `min_length` bytes that a document with a smaller id has too. Strings are
     judged on the input, not on what is left. Rows are treated as in `maximal_repeats`.
     """
-
-    def build() -> DataFrame:
-        places, repeats = _places_and_repeats(docs, min_length, block_bytes, flooding)
-        both = places.groupBy("block").cogroup(repeats.drop("repeat_id", "occurrences").groupBy("block"))
-        return both.applyInArrow(_later_occurrences, "doc_id long, starts array<int>, ends array<int>")
-
-    return store_result(docs.sparkSession, build)
+    names, schema = ["length", "first_doc"], "doc_id long, starts array<int>, ends array<int>"
+    search = partial(_search, docs, min_length, block_bytes, flooding, names, _later_occurrences, schema)
+    return store_result(docs.sparkSession, search)
 
 
 def cut_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, **settings: int) -> DataFrame:
@@ -132,22 +133,33 @@ def _text_between(text: Column, starts: Column, ends: Column) -> Column:
     return text_between(text, starts, ends)
 
 
-def _places_and_repeats(docs: DataFrame, window: int, block_bytes: int, flooding: int) -> tuple[DataFrame, DataFrame]:
-    """Per block: where its segments stand, and which repeats they hold."""
+def _search(
+    docs: DataFrame,
+    window: int,
+    block_bytes: int,
+    flooding: int,
+    wanted: list[str],
+    finish: Callable[[pa.Table, pa.Table], pa.Table],
+    result_schema: str,
+) -> DataFrame:
+    """Give `finish`, per block, where its segments stand, and the `wanted` facts about the repeats that they hold."""
     if window < 8:
         raise ValueError("repeats must be at least 8 bytes long")
     ship_library(docs.sparkSession)
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text")).where(F.octet_length("text") >= window)
     count = groups_for(texts.agg(F.sum(F.octet_length("text") + _DOCUMENT_BYTES)).first()[0], block_bytes)
-    blocks = texts.withColumn("block", hash_group("doc_id", count)).groupBy("block")
-    anchors = blocks.applyInArrow(lambda block: _count_anchors(block, window, count), _ANCHOR_SCHEMA).groupBy("shard")
-    repeated = anchors.applyInArrow(lambda shard: _repeated_anchors(shard, flooding), _REPEATED_ANCHOR_SCHEMA)
+    by_block, by_shard = (partial(one_task_each, number=number, groups=count) for number in ("block", "shard"))
+    blocks = by_block(texts.withColumn("block", hash_group("doc_id", count)))
+    anchors = blocks.applyInArrow(lambda block: _count_anchors(block, window, count), _ANCHOR_SCHEMA)
+    repeated = by_shard(anchors).applyInArrow(lambda shard: _repeated_anchors(shard, flooding), _REPEATED_ANCHOR_SCHEMA)
     schema = StructType.fromDDL(_SEGMENT_SCHEMA)
-    cut = partial(_cut_segments, window=window, blocks=count, schema=to_arrow_schema(schema))
-    segments = store(blocks.cogroup(repeated.groupBy("block")).applyInArrow(lambda own, told: cut(own, told), schema))
-    shards = segments.drop("place_doc", "place_start").groupBy("shard")
+    cut = partial(_cut_segments, window=window, shards=count, schema=to_arrow_schema(schema))
+    segments = store(blocks.cogroup(by_block(repeated)).applyInArrow(lambda own, told: cut(own, told), schema))
+    shards = by_shard(segments.drop("place_doc", "place_start"))
     repeats = shards.applyInArrow(lambda shard: _scan_shard(shard, window), _REPEAT_SCHEMA)
-    return segments.select("block", "segment", "copies", "place_doc", "place_start"), repeats
+    places = by_block(segments.select("block", "segment", "copies", "place_doc", "place_start"))
+    told = by_block(repeats.select("block", "segment", "offset", *wanted))
+    return places.cogroup(told).applyInArrow(finish, result_schema)
 
 
 def _parcels(to: str, addresses: np.ndarray, sender: pa.Table, **columns: np.ndarray | pa.Array) -> pa.Table:
@@ -186,19 +198,19 @@ def _repeated_anchors(shard: pa.Table, flooding: int) -> pa.Table:
     return _parcels("block", blocks, shard.select(["shard"]), key=keys, floods=totals[repeated] >= flooding)
 
 
-def _cut_segments(block: pa.Table, repeated: pa.Table, window: int, blocks: int, schema: pa.Schema) -> pa.Table:
+def _cut_segments(block: pa.Table, repeated: pa.Table, window: int, shards: int, schema: pa.Schema) -> pa.Table:
     parcels = [schema.empty_table()]
     if len(repeated):
         texts = Texts.from_arrow(block["text"])
         segments, keys = Segments.of(texts, window), flat(repeated, "key")
-        own, entry = equal_pairs(_anchor_keys(segments, blocks), np.sort(keys))
+        own, entry = equal_pairs(_anchor_keys(segments, shards), np.sort(keys))
         floods = flat(repeated, "floods")[np.argsort(keys)][entry]
         for batch in segments.where(own[~floods]).batches(_WINDOWS_AT_ONCE):
-            parcels.append(_segment_parcels(block, texts, batch, window, blocks * SHARDS_PER_BLOCK))
+            parcels.append(_segment_parcels(block, texts, batch, window, shards))
         flooding = own[floods][np.argsort(entry[floods], kind="stable")]
         for batch in segments.where(flooding).batches(groups_for(2 * _WINDOWS_AT_ONCE, window)):
             windows = batch.single_windows(texts, window)
-            parcels.append(_segment_parcels(block, texts, windows, window, blocks * SHARDS_PER_BLOCK))
+            parcels.append(_segment_parcels(block, texts, windows, window, shards))
     return pa.concat_tables(table.cast(schema) for table in parcels)
 
 
@@ -222,6 +234,7 @@ def _segment_parcels(block: pa.Table, texts: Texts, segments: Segments, window:
         length=content.lengths.astype(np.int32),
         copies=copies.astype(np.int32),
         first_doc=np.minimum.reduceat(doc_id, firsts),
+        part=(segments.anchor[order[firsts]] // shards % PARTS_PER_SHARD).astype(np.int8),
     )
     # The shuffle's default codec only removes repetition, which is gone by now; zstd also codes letter frequencies.
     parcels = parcels.append_column("content", [[pa.compress(data, "zstd", asbytes=True) for data in by_shard]])
@@ -234,26 +247,37 @@ def _scan_shard(shard: pa.Table, window: int) -> pa.Table:
     offsets = offsets_of(flat(shard, "length"))
     sizes = np.diff(offsets[offsets_of(pc.list_value_length(shard["length"]).to_numpy())])
     content = b"".join(pa.decompress(data, size, "zstd") for data, size in zip(shard["content"].to_pylist(), sizes))
-    distinct = Texts(content, offsets).to_arrow().dictionary_encode()
+    segments, parts = Texts(content, offsets).to_arrow(), flat(shard, "part")
+    found, next_id = [], shard["shard"][0].as_py() << 32
+    for own in (np.flatnonzero(parts == part) for part in np.unique(parts)):
+        repeats = _repeats_of(segments.take(own), flat(shard, "copies")[own], flat(shard, "first_doc")[own], window)
+        found.append(repeats | {"entry": own[repeats["entry"]], "repeat_id": next_id + repeats["repeat_id"]})
+        next_id += len(repeats["entry"])
+    columns = {name: np.concatenate([repeats[name] for repeats in found]) for name in found[0]}
+    entry = columns.pop("entry")
+    blocks, segment = _senders(shard, "block", "segment")[entry], flat(shard, "segment")[entry]
+    return _parcels("block", blocks, shard.select(["shard"]), segment=segment, **columns)
+
+
+def _repeats_of(segments: pa.Array, copies: np.ndarray, first_doc: np.ndarray, window: int) -> dict[str, np.ndarray]:
+    """Each maximal repeat, for every `entry` of `segments` and offset that holds it. Equal ones are sorted once."""
+    distinct = segments.dictionary_encode()
     order = np.argsort(distinct.indices.to_numpy())
     which = distinct.indices.to_numpy()[order]
     firsts = runs(which)[0]
-    copies = np.add.reduceat(flat(shard, "copies")[order], firsts, dtype=np.int64)
-    first_doc = np.minimum.reduceat(flat(shard, "first_doc")[order], firsts)
+    copies = np.add.reduceat(copies[order], firsts, dtype=np.int64)
+    first_doc = np.minimum.reduceat(first_doc[order], firsts)
     repeats = suffix_array.maximal_repeats(Texts.from_arrow(distinct.dictionary), copies, window)
     member, entry = equal_pairs(repeats.string, which)
-    repeat, entry, starts = owners(repeats.size)[member], order[entry], offsets_of(repeats.size)[:-1]
-    return _parcels(
-        "block",
-        _senders(shard, "block", "segment")[entry],
-        shard.select(["shard"]),
-        segment=flat(shard, "segment")[entry],
-        offset=repeats.offset[member].astype(np.int32),
-        length=repeats.length[repeat].astype(np.int32),
-        first_doc=np.minimum.reduceat(first_doc[repeats.string], starts)[repeat],
-        repeat_id=shard["shard"][0].as_py() << 32 | repeat,
-        occurrences=np.add.reduceat(copies[repeats.string], starts)[repeat],
-    )
+    repeat, starts = owners(repeats.size)[member], offsets_of(repeats.size)[:-1]
+    return {
+        "entry": order[entry],
+        "offset": repeats.offset[member].astype(np.int32),
+        "length": repeats.length[repeat].astype(np.int32),
+        "first_doc": np.minimum.reduceat(first_doc[repeats.string], starts)[repeat],
+        "repeat_id": repeat,
+        "occurrences": np.add.reduceat(copies[repeats.string], starts)[repeat],
+    }
 
 
 def _occurrences(places: pa.Table, repeats: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
