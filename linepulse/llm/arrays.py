@@ -125,11 +125,10 @@ def text_slices(
     column: pa.Array | pa.ChunkedArray, max_bytes: int = SLICE_BYTES, max_rows: int = SLICE_ROWS
 ) -> Iterator[tuple[slice, Texts]]:
     """A column in runs of whole texts, so that working memory follows `max_bytes` or the longest single text."""
-    whole = Texts.from_arrow(column)
+    offsets = offsets_of(pc.binary_length(column).fill_null(0).to_numpy())
     first = 0
-    while first < len(whole):
-        fitting = int(whole.row_of(whole.offsets[first] + max_bytes))
-        end = min(max(fitting, first + 1), first + max_rows)
-        offsets = whole.offsets[first : end + 1]
-        yield slice(first, end), Texts(whole.data[offsets[0] : offsets[-1]], offsets - offsets[0])
-        first = end
+    while first < len(column):
+        fitting = int(np.searchsorted(offsets, offsets[first] + max_bytes, "right")) - 1
+        rows = slice(first, min(max(fitting, first + 1), first + max_rows))
+        yield rows, Texts.from_arrow(column[rows])
+        first = rows.stop

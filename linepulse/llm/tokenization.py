@@ -23,7 +23,7 @@ from linepulse.llm.arrays import Texts, list_column
 from linepulse.llm.frames import ship_library
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-ENCODE_BYTES = 4 << 20
+ENCODE_BYTES = 2 << 20
 ENCODE_ROWS = 1 << 16
 REMEMBERED_CHUNKS = 1 << 19
 _CHUNKS_PER_CALL = 512
@@ -89,6 +89,7 @@ class Encoder:
         self._uses[entry] += 1
         ids = self._ids.take(entry)
         self._forget_rare()
+        pa.default_memory_pool().release_unused()
         return ids
 
     def _run_tokenizer(self, chunks: pa.Array) -> pa.ListArray:
