@@ -70,6 +70,11 @@ def context_hashes(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def _add_at(target: np.ndarray, indexes: np.ndarray, values: np.ndarray) -> None:
+    """`np.add.at` for float32. Its fast loop needs the very same type object, which unpickled arrays don't have."""
+    np.add.at(target.view(np.float32), indexes, values.view(np.float32))
+
+
 @dataclass(frozen=True)
 class MaxEnt:
     """`weights` has a table of 2 ** `bits` rows for each feature, one after the other, and a column per outcome."""
@@ -100,9 +105,9 @@ class MaxEnt:
             descent = odds * (-1 / (odds @ _ONES))[:, None]
             descent.ravel()[taken] += 1
             for own, caution in zip(rows, CAUTION, strict=True):
-                np.add.at(seen, own, np.float32(1))
+                _add_at(seen, own, np.ones(len(own), np.float32))
                 steps = descent * (LEARNING_RATE / (seen[own] + caution))[:, None]
-                np.add.at(self.weights.ravel(), (own[:, None] * BRANCHES + _OUTCOMES).ravel(), steps.ravel())
+                _add_at(self.weights.ravel(), (own[:, None] * BRANCHES + _OUTCOMES).ravel(), steps.ravel())
 
     def _decisions(self, words: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, ...]:
         """For every softmax on the words' paths: its token, weight rows, odds, and the flat index of the odds taken."""
