@@ -21,9 +21,11 @@ from linepulse.llm.arrays import owners
 from linepulse.llm.frames import hash_group, store
 from linepulse.llm.union_find import group_linked, smallest_linked
 
-# One side of a tile weighs about this much. A set weighs its size plus `_SET_WEIGHT`, which bounds their number too.
+# One side of a tile weighs up to this much. A set weighs its size plus `_SET_WEIGHT`, which bounds their number too.
 TILE_WEIGHT = 1 << 19
 _SET_WEIGHT = 256
+# A family that would leave tasks idle gets smaller tiles, down to this share of the full weight.
+_SMALLEST_TILE = 1 / 16
 _COLUMNS_AT_ONCE = 1 << 10
 
 
@@ -46,9 +48,9 @@ def links_between_labels(sets: DataFrame, threshold: Fraction, tile_weight: int
 
     families = group_linked(_rare_element_links(sets, threshold)).toDF("label", "family")
     members = store(sets.join(families, "label").withColumn("weight", F.size("shingles") + _SET_WEIGHT))
-    # Without its own shuffle, the grouping would settle for the join's, which puts all tiles of a family in one task.
-    tile = ("family", "left", "right")
-    return _tiles(members, tile_weight).repartition(*tile).groupBy(*tile).applyInArrow(compare, "a long, b long")
+    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = _tiles(members, tile_weight, tasks).repartitionById(tasks, "task")
+    return dealt.groupBy("task", "family", "tile").applyInArrow(compare, "a long, b long")
 
 
 def _rare_element_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -72,8 +74,12 @@ def _rare_element_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return store(rarest.join(hubs, "shingle").where("label <> hub").selectExpr("label AS a", "hub AS b")).distinct()
 
 
-def _tiles(members: DataFrame, tile_weight: int) -> DataFrame:
-    """Copy each set to the tiles (left, right) of its slice. Two slices of the heaviest label never meet."""
+def _tiles(members: DataFrame, tile_weight: int, tasks: int) -> DataFrame:
+    """Copy each set to every `tile` of its slice, and deal a family's tiles out to `tasks` in turn.
+
+    A tile pairs two slices, or a slice with itself. Slices of the heaviest label come last, and never meet each other.
+    """
+    side = f"least({tile_weight}, greatest({tile_weight * _SMALLEST_TILE}, weight / sqrt(4 * {tasks})))"
     plans = store(
         members.groupBy("family", "label")
         .agg(F.sum("weight").alias("weight"))
@@ -82,8 +88,8 @@ def _tiles(members: DataFrame, tile_weight: int) -> DataFrame:
         .selectExpr(
             "family",
             "main.label AS main",
-            f"int(ceil((weight - main.weight) / {tile_weight})) AS other_slices",
-            f"int(ceil(main.weight / {tile_weight})) AS main_slices",
+            f"int(ceil((weight - main.weight) / {side})) AS other_slices",
+            f"int(ceil(main.weight / {side})) AS main_slices",
         )
     )
     is_main, others, mains = F.col("label") == F.col("main"), F.col("other_slices"), F.col("main_slices")
@@ -91,11 +97,12 @@ def _tiles(members: DataFrame, tile_weight: int) -> DataFrame:
     partners = F.sequence(F.lit(0), F.when(is_main, others).otherwise(others + mains) - 1)
     return (
         members.join(plans, "family")
-        .select("family", "label", "shingles", own.alias("own"), F.explode(partners).alias("partner"))
+        .select("*", own.alias("own"), F.explode(partners).alias("partner"))
+        .withColumn("tile", F.expr("bigint(greatest(own, partner)) * other_slices + least(own, partner)"))
         .selectExpr(
+            f"int(pmod(hash(family) + tile, {tasks})) AS task",
             "family",
-            "least(own, partner) AS left",
-            "greatest(own, partner) AS right",
+            "tile",
             "own <= partner AS is_left",
             "own >= partner AS is_right",
             "label",
