@@ -12,31 +12,37 @@ from linepulse.llm.ftrl import MAX_EXAMPLES, FtrlSettings, LinearClassifier, fit
 from linepulse.llm.sparse import SparseRows
 from linepulse.llm.words import PUNCTUATION_APART, Words
 
-SETTINGS = FtrlSettings(alpha=5.0, beta=2.5, l1=6.0, rounds=3, epochs=4)
+SETTINGS = FtrlSettings(alpha=1.0, beta=1.0, l1=4.0, rounds=3, epochs=4)
 
 
 @dataclass(frozen=True)
 class PresenceFeatures:
     """Which words and word groups a text holds, however long it is: one insult isn't diluted by pages of prose.
 
-    Single words fill the lower half of the columns, with the intercept in column 0. `groups` fill the upper half,
-    at `group_value`, because there are many more of them and each says less.
+    A word also counts by its stems, its first `stem_sizes` bytes, so that what is learned of one inflection holds for
+    the others. Words and stems fill the lower half of the columns, with the intercept in column 0. `groups` fill the
+    upper half, at `group_value`, because there are many more of them and each says less. A feature grows with the root
+    of its occurrences up to `saturation`, which tells a passing mention from abuse.
     """
 
     bits: int = 22
+    stem_sizes: tuple[int, ...] = (4, 5, 6, 7)
     groups: tuple[tuple[int, ...], ...] = ((0, 1), (0, 2), (0, 3))
     group_value: float = 0.3
+    saturation: int = 3
 
     def __call__(self, texts: Texts) -> SparseRows:
         words = Words.of(texts, PUNCTUATION_APART)
         half = 1 << self.bits - 1
+        singles, groups = [words.grams((0,)), *words.stems(self.stem_sizes)], map(words.grams, self.groups)
         rows, columns = [np.arange(len(texts))], [np.zeros(len(texts), np.uint64)]
-        for pattern in ((0,), *self.groups):
-            owner, hashes = words.grams(pattern)
-            rows.append(owner)
-            columns.append((hashes & half - 1) + half * (len(pattern) > 1))
+        for first_column, features in ((0, singles), (half, groups)):
+            for owner, hashes in features:
+                rows.append(owner)
+                columns.append((hashes & half - 1) + first_column)
         found = SparseRows.counting(np.concatenate(rows), np.concatenate(columns), len(texts), self.bits)
-        return replace(found, values=np.where(found.columns < half, np.float32(1), np.float32(self.group_value)))
+        scale = np.where(found.columns < half, np.float32(1), np.float32(self.group_value))
+        return replace(found, values=scale * np.sqrt(np.minimum(found.values, self.saturation)))
 
 
 def fit_toxicity(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -47,11 +47,16 @@ class Words:
         return owners(self.counts)
 
     @cached_property
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each whole word, summed over its eight-byte cells."""
+    def spans(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where each word starts, and how many bytes it has."""
         chosen = np.flatnonzero(self.is_word)
         starts = self.stretches.offsets[chosen]
-        lengths = self.stretches.offsets[chosen + 1] - starts
+        return starts, self.stretches.offsets[chosen + 1] - starts
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each whole word, summed over its eight-byte cells."""
+        starts, lengths = self.spans
         loaded = cells(self.stretches.data)
 
         def cell_hashes(positions: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
@@ -75,3 +80,11 @@ class Words:
             combined += self.hashes[distance : distance + count]
         in_one_text = self.rows[:count] == self.rows[reach : reach + count]
         return self.rows[:count][in_one_text], mix(combined[in_one_text])
+
+    def stems(self, sizes: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each of `sizes`, up to 8: the text and hash of that many first bytes of every word that has them."""
+        starts, lengths = self.spans
+        heads = cells(self.stretches.data)[starts]
+        for size in sizes:
+            long_enough = np.flatnonzero(lengths >= size)
+            yield self.rows[long_enough], mix(heads[long_enough] & _LOW_BYTES[size])

@@ -102,6 +102,15 @@ def test_toxic_words_and_word_pairs_are_learned_by_few_weights_over_several_shar
     assert 150 < labelled_examples(documents(spark, rows), labels, "toxic", max_examples=200).count() < 250
 
 
+def test_an_insult_is_recognised_in_inflections_that_no_labelled_text_has(spark):
+    chance = random.Random(23)
+    # The insult is made up, and so are its endings.
+    seen = [(i, f"{prose(chance, 20)} {f'grobnik{prose(chance, 1)}' * (i % 2)}") for i in range(400)]
+    model = fit_toxicity(documents(spark, seen), documents(spark, [(i, None, i % 2) for i in range(400)], LABELS))
+    unseen = [(i, f"{prose(chance, 20)} {'Grobnik' * (i % 2)}{prose(chance, 1, 'bb')}") for i in range(40)]
+    assert all(row.predicted == row.doc_id % 2 for row in model.score(documents(spark, unseen)).collect())
+
+
 def test_junk_and_repetition_are_rejected_and_good_rows_stay_as_they_are(spark):
     chance = random.Random(4)
     kinds = [lambda: prose(chance, 40)] * 3
@@ -134,3 +143,10 @@ def test_odd_rows_are_scored_one_by_one_and_no_labels_give_even_odds(spark, fit)
 def test_held_out_sample_documents_are_classified_well(spark, large_dir, job, table, agrees, accuracy):
     judged = job(spark, large_dir).where("held_out").join(queries.read_corpus_table(spark, large_dir, table), "doc_id")
     assert judged.selectExpr(f"avg(int({agrees}))").first()[0] >= accuracy
+
+
+def test_held_out_toxic_sample_documents_are_caught_and_clean_ones_left_alone(spark, large_dir):
+    held_out = queries.toxicity_scores(spark, large_dir).where("held_out")
+    judged = held_out.join(queries.read_corpus_table(spark, large_dir, "labels"), "doc_id")
+    flagged = dict(judged.groupBy("toxic").avg("predicted").collect())
+    assert flagged[1] >= 0.9 and flagged[0] <= 0.01
