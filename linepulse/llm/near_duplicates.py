@@ -8,8 +8,8 @@
    `set_join`, so no link between candidates is lost, however large a bucket is.
 4. Union-find turns the confirmed links into groups.
 
-Every join on a key that may be hot is between stored tables and feeds no further grouping by that key, which is the
-form in which adaptive execution splits it.
+One set, bucket or pivot may stand for much of the corpus. Rows are reduced by such a key inside each task, and joined
+on it by `lookup_join`, which deals a hot key's rows out over many tasks.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from linepulse.llm.frames import one_row_per_id, ship_library, store, store_resu
 from linepulse.llm.set_join import TILE_WEIGHT, is_similar, links_between_labels
 from linepulse.llm.superminhash import ShingleSets, band_keys, band_length
 from linepulse.llm.union_find import group_linked
+from linepulse.operators.joins import lookup_join
 
 THRESHOLD = 0.8
 SHINGLE_WORDS = 5
@@ -59,7 +60,7 @@ def near_duplicate_groups(
         by_set = originals.join(groups, F.col("doc_id") == F.col("node"), "left")
         by_set = store(by_set.selectExpr("fingerprint", "coalesce(component, doc_id) AS component"))
         return (
-            sketches.join(by_set, "fingerprint", "left")
+            lookup_join(sketches, by_set, "fingerprint", "doc_id")
             .selectExpr("doc_id", "n_shingles", "coalesce(component, doc_id) AS component_id")
             .withColumn("kept", F.col("doc_id") == F.col("component_id"))
         )
@@ -100,7 +101,7 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     """The `bucket` and `doc_id` of each member of a bucket with a `crowd` of several."""
     members = originals.select("doc_id", F.explode("buckets").alias("bucket"))
     crowds = store(members.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"))
-    return store(members.join(crowds, "bucket"))
+    return store(lookup_join(members, crowds, "bucket", "doc_id", "inner"))
 
 
 def _pivots(members: DataFrame) -> DataFrame:
@@ -108,7 +109,8 @@ def _pivots(members: DataFrame) -> DataFrame:
     central = members.groupBy("doc_id").agg(F.sum("crowd").alias("reach"), F.collect_list("bucket").alias("buckets"))
     claims = central.select(F.explode("buckets").alias("bucket"), F.struct("reach", "doc_id").alias("claim"))
     leaders = store(claims.groupBy("bucket").agg(F.max("claim").alias("claim")))
-    return members.join(leaders, "bucket").groupBy("doc_id").agg(F.max("claim")["doc_id"].alias("pivot"))
+    offers = lookup_join(members, leaders, "bucket", "doc_id", "inner")
+    return offers.groupBy("doc_id").agg(F.max("claim")["doc_id"].alias("pivot"))
 
 
 def _with_shingles(candidates: DataFrame, shingle_words: int) -> DataFrame:
@@ -124,7 +126,7 @@ def _with_shingles(candidates: DataFrame, shingle_words: int) -> DataFrame:
 
 def _verified_labels(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each candidate's `label`: its pivot if the two are similar, else its own id."""
-    pairs = sets.join(sets.selectExpr("doc_id AS pivot", "shingles AS others"), "pivot")
+    pairs = lookup_join(sets, sets.selectExpr("doc_id AS pivot", "shingles AS others"), "pivot", "doc_id", "inner")
     shared = F.size(F.array_intersect("shingles", "others")).cast("long")
     similar = is_similar(shared, F.size("shingles").cast("long") + F.size("others"), threshold)
     label = F.when((F.col("doc_id") != F.col("pivot")) & similar, F.col("pivot")).otherwise(F.col("doc_id"))
@@ -135,4 +137,4 @@ def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
     """The doc_id and label of the candidates that share a bucket with one of another label."""
     labelled = members.join(labels, "doc_id")
     mixed = store(labelled.groupBy("bucket").agg(F.expr("min(label) < max(label) AS mixed")).where("mixed"))
-    return labels.join(members.join(mixed, "bucket").select("doc_id"), "doc_id", "left_semi")
+    return labels.join(lookup_join(members, mixed, "bucket", "doc_id", "inner").select("doc_id"), "doc_id", "left_semi")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from linepulse.llm.arrays import owners
 from linepulse.llm.frames import hash_group, store
 from linepulse.llm.union_find import group_linked, smallest_linked
+from linepulse.operators.joins import lookup_join
 
 # One side of a tile weighs up to this much. A set weighs its size plus `_SET_WEIGHT`, which bounds their number too.
 TILE_WEIGHT = 1 << 19
@@ -47,7 +48,8 @@ def links_between_labels(sets: DataFrame, threshold: Fraction, tile_weight: int
         return pa.table(list(smallest_linked(left["label"].to_numpy()[a], right["label"].to_numpy()[b])), ["a", "b"])
 
     families = group_linked(_rare_element_links(sets, threshold)).toDF("label", "family")
-    members = store(sets.join(families, "label").withColumn("weight", F.size("shingles") + _SET_WEIGHT))
+    weighed = sets.withColumn("weight", F.size("shingles") + _SET_WEIGHT)
+    members = store(lookup_join(weighed, families, "label", "doc_id", "inner"))
     tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = _tiles(members, tile_weight, tasks).repartitionById(tasks, "task")
     return dealt.groupBy("task", "family", "tile").applyInArrow(compare, "a long, b long")
@@ -63,7 +65,7 @@ def _rare_element_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
     shared = store(spread.where("shared").drop("shared"))
     needed = f"(bigint(size) * {threshold.numerator} + {threshold.denominator - 1}) div {threshold.denominator}"
     rarest = store(
-        elements.join(shared, "shingle")
+        lookup_join(elements, shared, "shingle", "doc_id", "inner")
         .repartition("doc_id")
         .groupBy("doc_id", "label", "size")
         .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("ranked"))
@@ -71,7 +73,8 @@ def _rare_element_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .distinct()
     )
     hubs = store(rarest.groupBy("shingle").agg(F.min("label").alias("hub")))
-    return store(rarest.join(hubs, "shingle").where("label <> hub").selectExpr("label AS a", "hub AS b")).distinct()
+    spokes = lookup_join(rarest, hubs, "shingle", "label", "inner").where("label <> hub")
+    return spokes.selectExpr("label AS a", "hub AS b").distinct()
 
 
 def _tiles(members: DataFrame, tile_weight: int, tasks: int) -> DataFrame:
@@ -96,7 +99,7 @@ def _tiles(members: DataFrame, tile_weight: int, tasks: int) -> DataFrame:
     own = F.when(is_main, others + hash_group("doc_id", mains)).otherwise(hash_group("doc_id", others))
     partners = F.sequence(F.lit(0), F.when(is_main, others).otherwise(others + mains) - 1)
     return (
-        members.join(plans, "family")
+        lookup_join(members, plans, "family", "doc_id", "inner")
         .select("*", own.alias("own"), F.explode(partners).alias("partner"))
         .withColumn("tile", F.expr("bigint(greatest(own, partner)) * other_slices + least(own, partner)"))
         .selectExpr(

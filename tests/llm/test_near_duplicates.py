@@ -81,6 +81,17 @@ def test_groups_are_those_of_all_pairs(spark, percent, tile_weight):
     assert sorted(map(tuple, found.collect())) == all_pairs_groups(one_text_per_id(rows), percent)
 
 
+def test_hot_sets_buckets_and_passages_give_the_same_groups_without_broadcasts(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.enabled": "false"})
+    chance = random.Random(24)
+    copied, base, passage = prose(chance, 60), prose(chance, 110), prose(chance, 70)
+    texts = [*ODD_TEXTS, *[copied] * 100, *(edited(chance, base, chance.randint(1, 3)) for _ in range(100))]
+    texts += [f"{passage} {prose(chance, chance.randint(2, 30))}" for _ in range(100)]
+    rows = list(enumerate(texts))
+    found = near_duplicate_groups(documents(spark, rows))
+    assert sorted(map(tuple, found.collect())) == all_pairs_groups(one_text_per_id(rows), 80)
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     docs = documents(spark, [(3, "kalo mi"), (2, "Kalo  mi"), (2, "Kalo  mi"), (4, None), (5, None), (None, "ru")])
     assert sorted(drop_near_duplicates(docs).collect()) == sorted(docs.where("doc_id <> 3").distinct().collect())
