@@ -20,14 +20,16 @@ from linepulse.llm.arrays import Texts, list_column, offsets_of, owners, text_sl
 from linepulse.llm.frames import hash_group, ship_library, store
 from linepulse.llm.maxent import BRANCHES, MaxEnt, WordClasses, context_hashes
 from linepulse.llm.words import Words
+from linepulse.operators.joins import lookup_join
 
 # No word is empty, so the empty string can stand for the end of a text.
 END = b""
 LONGEST_COMMON_WORD = 64
+TASKS_PER_TEAM = 1 << 10
 _SLICE_BYTES = 4 << 20
 _SLICE_ROWS = 1 << 16
 _BLOCK_ROWS = 1 << 10
-_UPDATE_SCHEMA = "first_row long, seen binary, change binary"
+_UPDATE_SCHEMA = "first_row long, tasks long, seen binary, change binary"
 
 
 @dataclass(frozen=True)
@@ -64,13 +66,13 @@ class LanguageModel:
         empty. Every row is scored on its own, also with a null or repeated id, and other columns are ignored.
 
         Words that aren't common are joined with the vocabulary. They are rare in training by definition; if one floods
-        the scored texts, adaptive execution splits its share of the join.
+        the scored texts, its rows are dealt out over many tasks.
         """
         mass = self.tokens + self.distinct + 1
         partial = store(self._score_common(docs, mass).withColumn("row", F.monotonically_increasing_id()))
+        words = partial.select("row", F.explode("rare_words").alias("word"))
         rare = (
-            partial.select("row", F.explode("rare_words").alias("word"))
-            .join(self.vocabulary, "word")
+            lookup_join(words, self.vocabulary, "word", "row", "inner")
             .groupBy("row")
             .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log"))
         )
@@ -137,7 +139,7 @@ def fit_language_model(
     experience = np.zeros(len(maxent.weights), np.float32)
     for turn in range(rounds):
         updates = _descend(texts.where(hash_group("text", rounds) == turn), common, maxent, experience)
-        for first, seen, change in updates.groupBy("first_row").applyInArrow(_average, _UPDATE_SCHEMA).collect():
+        for first, _, seen, change in _mean_updates(updates).collect():
             block = slice(first, first + _BLOCK_ROWS)
             experience[block] += np.frombuffer(seen, np.float32)
             maxent.weights[block] += np.frombuffer(change, np.float16).reshape(-1, BRANCHES)
@@ -182,22 +184,30 @@ def _descend(texts: DataFrame, common: CommonWords, maxent: MaxEnt, experience:
         for first in range(0, len(seen), _BLOCK_ROWS):
             block = slice(first, first + _BLOCK_ROWS)
             if (examples := seen[block] - before[block]).any():
-                yield _update(first, examples, own.weights[block] - start.weights[block])
+                yield _update(first, 1, examples, own.weights[block] - start.weights[block])
 
     return texts.mapInArrow(descend, _UPDATE_SCHEMA)
 
 
-def _update(first_row: int, seen: np.ndarray, change: np.ndarray) -> pa.RecordBatch:
+def _update(first_row: int, tasks: int, seen: np.ndarray, change: np.ndarray) -> pa.RecordBatch:
+    """For a block of rows: the examples that `tasks` have `seen` on average, and their mean `change`."""
     packed = {"seen": [seen.astype(np.float32).tobytes()], "change": [change.astype(np.float16).tobytes()]}
-    return pa.record_batch({"first_row": [first_row], **packed})
+    return pa.record_batch({"first_row": [first_row], "tasks": [tasks], **packed})
+
+
+def _mean_updates(updates: DataFrame) -> DataFrame:
+    """One update per block of rows. Teams of tasks are averaged first, so that no task hears from all others."""
+    in_teams = updates.withColumn("team", F.floor(F.spark_partition_id() / TASKS_PER_TEAM))
+    by_team = in_teams.groupBy("first_row", "team").applyInArrow(_average, _UPDATE_SCHEMA)
+    return by_team.groupBy("first_row").applyInArrow(_average, _UPDATE_SCHEMA)
 
 
 def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The mean update of one block of rows, added up as a stream, since every task of the round has sent one."""
+    """The mean of several updates of one block of rows, added up as a stream."""
     first_row, tasks, seen, change = 0, 0, 0.0, 0.0
     for batch in batches:
         for update in batch.to_pylist():
-            examples = np.frombuffer(update["seen"], np.float32).astype(np.float64)[:, None]
+            examples = update["tasks"] * np.frombuffer(update["seen"], np.float32).astype(np.float64)[:, None]
             change += examples * np.frombuffer(update["change"], np.float16).reshape(-1, BRANCHES)
-            first_row, tasks, seen = update["first_row"], tasks + 1, seen + examples
-    yield _update(first_row, seen / tasks, change / np.maximum(seen, 1))
+            first_row, tasks, seen = update["first_row"], tasks + update["tasks"], seen + examples
+    yield _update(first_row, tasks, seen / tasks, change / np.maximum(seen, 1))

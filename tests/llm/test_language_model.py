@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from linepulse.llm import language_model
 from linepulse.llm.language_model import fit_language_model
 from linepulse.llm.maxent import MaxEnt, WordClasses, context_hashes
 from linepulse.llm.queries import language_model_scores
@@ -49,6 +50,22 @@ def test_counts_and_base_scores_are_exact_for_common_rare_and_unknown_words(spar
         assert row.base_score == pytest.approx(base, rel=1e-12) and row.score == pytest.approx(base, rel=1e-5)
 
 
+def test_a_rare_word_that_floods_the_scored_texts_is_counted_exactly(spark, as_on_a_cluster):
+    too_long_to_be_common = "z" * 100
+    model = fit_language_model(documents(spark, [(1, f"kalo {too_long_to_be_common}")]), rounds=0, **SMALL)
+    scores = model.score(documents(spark, [(i, f"{too_long_to_be_common} new{i} " * i) for i in range(60)]))
+    assert sorted(row[:3] for row in scores.collect()) == [(i, 2 * i + 1, i + 1) for i in range(60)]
+
+
+def test_averaging_in_teams_of_uneven_size_gives_the_same_weights(spark, monkeypatch):
+    chance = random.Random(25)
+    docs = documents(spark, [(i, prose(chance, 40)) for i in range(90)]).repartition(3, "doc_id")
+    at_once = fit_language_model(docs, **SMALL).maxent.weights
+    monkeypatch.setattr(language_model, "TASKS_PER_TEAM", 2)
+    assert np.abs(at_once).max() > 0.1
+    np.testing.assert_allclose(fit_language_model(docs, **SMALL).maxent.weights, at_once, atol=2e-3)
+
+
 def test_neighbouring_and_skipped_words_are_learned(spark):
     chance = random.Random(14)
     texts = [f"{a} w{chance.randrange(12)} {b} {c}" for a, b, c in [("if", "then", "go"), ("or", "else", "stay")] * 900]
