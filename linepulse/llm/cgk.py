@@ -5,8 +5,10 @@ in the low distance regime", 2016) copies a string's bytes out, each a random nu
 soon fall into step again, so a small edit distance becomes a small Hamming distance, and a few sampled coordinates
 make a hash key (Zhang and Zhang, "EmbedJoin", 2017).
 
-To the walk, a shifted start is as bad as that many edits. So windows aren't slid over a text: each item is indexed
-from several starts, and a window opens wherever the text shows the first bytes of any indexed window.
+To the walk, a shifted start is as bad as that many edits. So windows aren't slid over a text: a window opens wherever
+the text shows an opening, the first bytes of an indexed window. An item has two openings more than it may have edits,
+spread over its whole length without overlap. So every copy within the limit keeps two intact, and a lone
+opening is there by chance. Windows run forwards from their opening, or backwards where the item would end too soon.
 """
 
 from __future__ import annotations
@@ -15,19 +17,32 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from linepulse.llm.arrays import Texts, equal_pairs, gram_hashes, mix
+from linepulse.llm.arrays import GOLDEN, Texts, cells, equal_pairs, gram_hashes, mix, owners, ranges
 
-# With every tenth byte edited, runs of nine are still intact.
+# Openings are shorter only in an item that has no room for enough of this length.
 OPENING_BYTES = 9
 SHORTEST_ITEM = 16
-# An item's windows have the largest of these sizes that leaves a quarter of it as room for different starts.
-WINDOW_SIZES = np.array([12, 16, 24, 32, 48, 64, 96, 128, 192, 256])
-STARTS_PER_ITEM = 16
+# An item's windows have the largest of these sizes that fits on one side or the other of any opening.
+WINDOW_SIZES = np.array([8, 12, 16, 24, 32, 48, 64, 96, 128, 192, 256])
 TABLES_PER_WALK = 8
 # Eight sampled bytes make one 64-bit key.
 SAMPLES = 8
 _FILTER_BITS = 22
 _WALKERS_AT_ONCE = 1 << 14
+# An opening that is indexed more often than this needs no partner, as looking for one would take too much memory.
+_WIDELY_SHARED = 8
+
+
+def opening_counts(lengths: np.ndarray | int, max_edit_rate: float) -> np.ndarray:
+    """How many openings items of these lengths have: two more than their allowed edits can break."""
+    return np.minimum(np.int64(max_edit_rate * lengths) + 2, lengths)
+
+
+def _opening_hashes(data: bytes, width: int) -> np.ndarray:
+    """`gram_hashes` for any width."""
+    if width >= 8:
+        return gram_hashes(data, width)
+    return (cells(data)[: max(len(data) - width + 1, 0)] & (1 << 8 * width) - 1) * GOLDEN
 
 
 def embed(windows: np.ndarray, moves: np.ndarray) -> np.ndarray:
@@ -63,69 +78,117 @@ class WindowHasher:
         self.samples = (first * (steps / first) ** strata).astype(np.intp)
         self.salts = random.integers(0, 1 << 63, (walks, TABLES_PER_WALK), np.uint64)
 
-    def keys(self, data: bytes, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For the windows at `starts`, in bounded batches: the number of a window, and its key in one of the tables."""
-        walks = len(self.salts)
+    def keys(self, data: bytes, starts: np.ndarray, direction: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For the windows at `starts`, in bounded batches: the number of a window, and its key in one of the tables.
+
+        They are read forwards if `direction` is 1, and backwards if it is -1.
+        """
+        walks, reach = len(self.salts), direction * np.arange(self.size)
         batch = max(_WALKERS_AT_ONCE // walks, 1)
         for first in range(0, len(starts), batch):
-            windows = np.frombuffer(data, np.uint8)[starts[first : first + batch, None] + np.arange(self.size)]
+            windows = np.frombuffer(data, np.uint8)[starts[first : first + batch, None] + reach]
             sampled = embed(windows, self.moves)[self.samples, np.arange(walks)[:, None, None]]
             packed = np.ascontiguousarray(np.moveaxis(sampled, -1, 0)).view(np.uint64)[..., 0]
             yield np.repeat(first + np.arange(len(windows)), self.salts.size), mix(packed + self.salts).ravel()
 
 
-class _SizeClass:
-    """The hash tables of all indexed windows of one size."""
-
-    def __init__(self, items: Texts, chosen: np.ndarray, size: int, walks: int, openings: np.ndarray):
-        room = items.lengths[chosen] - size
-        shifts = (np.linspace(0, 1, STARTS_PER_ITEM) * room[:, None]).astype(np.int64)
-        starts = np.unique(items.offsets[chosen, None] + shifts)
-        self.hasher = WindowHasher(size, walks)
-        self.openings = np.unique(openings[starts])
-        windows, keys = map(np.concatenate, zip(*self.hasher.keys(items.data, starts), strict=True))
+class _Openings:
+    """The openings of `width` bytes at `starts` of the items. Item i may have `allowed[i]` edits."""
+
+    def __init__(self, items: Texts, starts: np.ndarray, width: int, allowed: np.ndarray):
+        hashes = _opening_hashes(items.data, width)[starts]
+        order = np.argsort(hashes)
+        self.width, self.allowed, self.hashes = width, allowed, hashes[order]
+        self.item = items.row_of(starts[order])
+        self.shifts = starts[order] - items.offsets[self.item]
+        self.may_open = np.zeros(1 << _FILTER_BITS, bool)
+        self.may_open[hashes >> 64 - _FILTER_BITS] = True
+
+    def find(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """The start and hash of each opening in `data` that lines up with another of its item, or is widely shared."""
+        hashes = _opening_hashes(data, self.width)
+        starts = np.flatnonzero(self.may_open.take((hashes >> 64 - _FILTER_BITS).view(np.int64)))
+        hashes = hashes[starts]
+        opens = np.searchsorted(self.hashes, hashes, "right") - np.searchsorted(self.hashes, hashes) > _WIDELY_SHARED
+        others = np.flatnonzero(~opens)
+        asked, found = equal_pairs(hashes[others], self.hashes)
+        item = self.item[found]
+        item_and_begin = (item << 34) + starts[others[asked]] - self.shifts[found]
+        order = np.argsort(item_and_begin)
+        pairs = np.flatnonzero(np.diff(item_and_begin[order]) <= self.allowed[item[order[1:]]])
+        opens[others[asked[order[np.append(pairs, pairs + 1)]]]] = True
+        return starts[opens], hashes[opens]
+
+
+class _WindowClass:
+    """The hash tables of all indexed windows of one size and direction, whose openings have `width` bytes."""
+
+    def __init__(self, data: bytes, starts: np.ndarray, width: int, direction: int, hasher: WindowHasher):
+        self.width, self.direction, self.hasher = width, direction, hasher
+        self.openings = np.unique(_opening_hashes(data, width)[starts])
+        windows, keys = map(np.concatenate, zip(*self._keys_at(data, starts), strict=True))
         order = np.argsort(keys)
         self.keys, self.starts = keys[order], starts[windows[order]].astype(np.uint32)
 
     def collisions(self, data: bytes, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The starts of windows of `data`, and of indexed windows, that have the same key in some table."""
-        for windows, keys in self.hasher.keys(data, starts):
+        """The starts of openings in `data`, and of indexed ones, whose windows have the same key in some table."""
+        for windows, keys in self._keys_at(data, starts):
             order = np.argsort(keys)
             asked, found = equal_pairs(keys[order], self.keys)
             pairs = np.unique(starts[windows[order[asked]]] << 32 | self.starts[found])
             yield pairs >> 32, pairs & 0xFFFFFFFF
 
+    def _keys_at(self, data: bytes, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """A backward window begins with the last byte of its opening."""
+        return self.hasher.keys(data, starts if self.direction > 0 else starts + self.width - 1, self.direction)
+
 
 class CgkIndex:
-    """An index of `items` of at least `SHORTEST_ITEM` bytes, none of which is 0. More `walks` find more."""
+    """An index of `items` of at least `SHORTEST_ITEM` bytes, none of which is 0. More `walks` find more.
 
-    def __init__(self, items: Sequence[bytes], walks: int):
+    Every copy with up to `max_edit_rate` of its item edited opens an aligned window, wherever the edits lie.
+    """
+
+    def __init__(self, items: Sequence[bytes], walks: int, max_edit_rate: float):
         self.items = Texts.of(items)
-        sizes = WINDOW_SIZES[np.searchsorted(WINDOW_SIZES, self.items.lengths * 3 // 4, "right") - 1]
-        openings = gram_hashes(self.items.data, OPENING_BYTES)
-        self._classes = [
-            _SizeClass(self.items, np.flatnonzero(sizes == size), size, walks, openings)
-            for size in np.unique(sizes).tolist()
+        counts = opening_counts(self.items.lengths, max_edit_rate)
+        item = owners(counts)
+        lengths = self.items.lengths[item]
+        widths = np.minimum(lengths // counts[item], OPENING_BYTES)
+        shifts = ranges(0, counts) * (lengths - widths) // np.maximum(counts[item] - 1, 1)
+        sizes = WINDOW_SIZES[np.searchsorted(WINDOW_SIZES, (lengths + widths) // 2, "right") - 1]
+        kinds = np.column_stack([widths, np.where(shifts + sizes <= lengths, 1, -1), sizes])
+        starts = self.items.offsets[item] + shifts
+        hashers = {size: WindowHasher(size, walks) for size in np.unique(sizes).tolist()}
+        self._classes = []
+        for width, direction, size in np.unique(kinds, axis=0).tolist():
+            own = starts[(kinds == (width, direction, size)).all(axis=1)]
+            self._classes.append(_WindowClass(self.items.data, own, width, direction, hashers[size]))
+        allowed = np.int64(max_edit_rate * self.items.lengths)
+        self._openings = [
+            _Openings(self.items, starts[widths == width], width, allowed) for width in np.unique(widths).tolist()
         ]
-        self._may_open = np.zeros(1 << _FILTER_BITS, bool)
-        for size_class in self._classes:
-            self._may_open[size_class.openings >> 64 - _FILTER_BITS] = True
 
     def candidates(self, texts: Texts) -> np.ndarray:
         """Sorted distinct rows of (text, item, the position in the text at which the item would begin)."""
-        hashes = gram_hashes(texts.data, OPENING_BYTES)
-        starts = np.flatnonzero(self._may_open.take((hashes >> 64 - _FILTER_BITS).view(np.int64)))
-        hashes, room = hashes[starts], texts.offsets[texts.row_of(starts) + 1] - starts
+        # A window that runs backwards past the first byte wraps round into the same padding.
         padded = texts.data + bytes(int(WINDOW_SIZES[-1]))
         found = [np.zeros((0, 3), np.int64)]
-        for size_class in self._classes:
-            opened = starts[np.isin(hashes, size_class.openings) & (2 * room >= size_class.hasher.size)]
-            for in_texts, in_items in size_class.collisions(padded, opened):
+        for window_class, opened in self._opened(texts.data):
+            for in_texts, in_items in window_class.collisions(padded, opened):
                 text, item = texts.row_of(in_texts), self.items.row_of(in_items)
                 begin = in_texts - texts.offsets[text] - (in_items - self.items.offsets[item])
                 found.append(np.column_stack([text, item, begin]))
         return np.unique(np.concatenate(found), axis=0)
 
+    def _opened(self, data: bytes) -> Iterator[tuple[_WindowClass, np.ndarray]]:
+        """Each class of windows, and the places at which `data` shows one of its openings."""
+        for openings in self._openings:
+            starts, hashes = openings.find(data)
+            for window_class in self._classes:
+                if window_class.width == openings.width:
+                    yield window_class, starts[np.isin(hashes, window_class.openings)]
+
 
 def substring_edit_distance(item: bytes, text: bytes) -> int:
     """The fewest insertions, deletions and substitutions that turn `item` into some substring of `text`.

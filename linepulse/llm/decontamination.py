@@ -16,15 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.llm.arrays import Texts, text_slices
-from linepulse.llm.cgk import SHORTEST_ITEM, CgkIndex, substring_edit_distance
+from linepulse.llm.cgk import SHORTEST_ITEM, CgkIndex, opening_counts, substring_edit_distance
 from linepulse.llm.frames import ship_library, store
 from linepulse.operators.joins import union_all
 from linepulse.sources.tables import status_rows
 
 LEAK_SCHEMA = "doc_id long, item_id long, edit_distance long, item_bytes long"
 MAX_WALKS = 64
-# An item takes 1.5 KB of index per walk, so a block's index stays below 50 MB.
-ITEM_WALKS_PER_BLOCK = 1 << 15
+# A window takes 96 bytes of index per walk, so a block ends once its index has 50 MB.
+WINDOW_WALKS_PER_BLOCK = 1 << 19
 BLOCK_BYTES = 8 << 20
 RECALL_TRIALS = 400
 _SCAN_BYTES = 2 << 20
@@ -44,15 +44,31 @@ def randomly_edited(item: bytes, edits: int, random: np.random.Generator) -> byt
     return bytes(edited)
 
 
+def evenly_edited(item: bytes, edits: int, random: np.random.Generator) -> bytes:
+    """`item` after this many edits at equal distances, which leaves the shortest runs intact."""
+    edited = bytearray(item)
+    places = np.int64((np.arange(edits)[::-1] + random.random()) * len(item) / max(edits, 1))
+    for place, kind, source in zip(places, *random.integers(0, [[3], [len(item)]], (2, edits)), strict=True):
+        edited[place : place + (kind != 0)] = item[source : source + (kind != 1)]
+    return bytes(edited)
+
+
 def walks_for_recall(items: Sequence[bytes], max_edit_rate: float, recall: float) -> int:
-    """Double the repetitions until the index finds this share of copies that have as many edits as are allowed."""
+    """Double the repetitions until the index finds this share of copies that have as many edits as are allowed.
+
+    It must do so both for edits at random places and for evenly spread ones.
+    """
     random = np.random.default_rng(0)
     originals = np.arange(RECALL_TRIALS) % len(items)
-    trials = Texts.of([randomly_edited(items[i], int(max_edit_rate * len(items[i])), random) for i in originals])
+    trials = [
+        Texts.of([edited(items[i], int(max_edit_rate * len(items[i])), random) for i in originals])
+        for edited in (randomly_edited, evenly_edited)
+    ]
     walks = 1
     while True:
-        trial, item, _ = CgkIndex(items, walks).candidates(trials).T
-        reached = len(np.unique(trial[item == originals[trial]])) / RECALL_TRIALS
+        index = CgkIndex(items, walks, max_edit_rate)
+        found = (index.candidates(copies).T for copies in trials)
+        reached = min(len(np.unique(trial[item == originals[trial]])) for trial, item, _ in found) / RECALL_TRIALS
         if reached >= recall:
             return walks
         if walks >= MAX_WALKS:
@@ -113,17 +129,18 @@ def _blocks(benchmark: DataFrame, max_edit_rate: float, recall: float) -> Iterat
     sample = (normalize(row.text) for row in rows.orderBy(F.xxhash64("text")).limit(RECALL_TRIALS).collect())
     sample = [item for item in sample if len(item) >= SHORTEST_ITEM]
     walks = walks_for_recall(sample, max_edit_rate, recall) if sample else MAX_WALKS
-    item_ids, items, size = [], [], 0
+    item_ids, items, size, windows = [], [], 0, 0
     for row in rows.toLocalIterator():
         if len(item := normalize(row.text)) >= SHORTEST_ITEM:
             item_ids.append(row.item_id)
             items.append(item)
             size += len(item)
-        if len(items) * walks >= ITEM_WALKS_PER_BLOCK or size >= BLOCK_BYTES:
-            yield _Block(item_ids, items, CgkIndex(items, walks), max_edit_rate)
-            item_ids, items, size = [], [], 0
+            windows += opening_counts(len(item), max_edit_rate)
+        if windows * walks >= WINDOW_WALKS_PER_BLOCK or size >= BLOCK_BYTES:
+            yield _Block(item_ids, items, CgkIndex(items, walks, max_edit_rate), max_edit_rate)
+            item_ids, items, size, windows = [], [], 0, 0
     if items:
-        yield _Block(item_ids, items, CgkIndex(items, walks), max_edit_rate)
+        yield _Block(item_ids, items, CgkIndex(items, walks, max_edit_rate), max_edit_rate)
 
 
 def _scan(docs: DataFrame, block: _Block) -> DataFrame:

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import random
+from collections.abc import Container
+from itertools import combinations
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -27,6 +30,11 @@ def plain_distance(item: bytes, text: bytes) -> int:
     return min(row)
 
 
+def overwritten(item: str, places: Container[int]) -> str:
+    """A copy that is corrupted on purpose, made up for the tests."""
+    return "".join("7" if place in places else letter for place, letter in enumerate(item))
+
+
 @settings(deadline=None, database=None)
 @given(st.text("abc", min_size=1, max_size=80), st.text("abc", max_size=120))
 def test_the_edit_distance_is_exact(item, text):
@@ -66,6 +74,33 @@ def test_evenly_spread_edits_do_not_hide_a_copy(spark):
     assert leaks.where("doc_id = item_id").count() >= 45
 
 
+def test_copies_with_every_tenth_byte_edited_reach_the_recall(spark):
+    chance = random.Random(32)
+    items = [prose(chance, 40) for _ in range(100)]
+    copies = [overwritten(item, range(chance.randrange(10), len(item) // 10 * 10, 10)) for item in items]
+    leaks = find_leaks(documents(spark, list(enumerate(copies))), documents(spark, list(enumerate(items)), ITEMS))
+    assert leaks.where("doc_id = item_id").count() >= 95
+
+
+@pytest.mark.parametrize("third", range(3))
+def test_edits_clustered_in_one_third_do_not_hide_a_copy(spark, third):
+    chance = random.Random(31)
+    items = [prose(chance, 200)[: length - 1] + "a" for length in (66, 129, 135, 180, 261, 345) * 4]
+    copies = [overwritten(item, range(third * len(item) // 3, (third + 1) * len(item) // 3, 5)) for item in items]
+    docs = documents(spark, [(i, f"{prose(chance, 10)} {copy} {prose(chance, 10)}") for i, copy in enumerate(copies)])
+    benchmark = documents(spark, list(enumerate(items)), ITEMS)
+    assert sorted(leak[:2] for leak in find_leaks(docs, benchmark).collect()) == [(i, i) for i in range(len(items))]
+    assert drop_contaminated(docs, benchmark).collect() == []
+
+
+@pytest.mark.parametrize("item", ["kalomi rute sanovite", "kalomi rute sanovite dupa lemo"])
+def test_no_placing_of_the_allowed_edits_breaks_every_opening_of_a_short_item(spark, item, monkeypatch):
+    monkeypatch.setattr(decontamination, "walks_for_recall", lambda *_: decontamination.MAX_WALKS)
+    copies = [overwritten(item, places) for places in combinations(range(len(item)), len(item) // 10)]
+    leaks = find_leaks(documents(spark, list(enumerate(copies))), documents(spark, [(1, item)], ITEMS))
+    assert leaks.count() == len(copies)
+
+
 def test_copies_are_found_anywhere_in_any_case_and_in_any_block(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", 100)
     chance = random.Random(6)
