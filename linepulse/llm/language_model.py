@@ -1,62 +1,89 @@
 """Scoring documents with a maximum-entropy language model that is learned from the corpus itself.
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and one end mark per text. All of them are
-counted exactly, in a table that grows with the corpus and is never broadcast. The model of `maxent` predicts the most
-frequent tokens and one outcome for all others, whose probability they share by their counts plus one.
+counted exactly, in a table that grows with the corpus and is never broadcast. The model of `maxent` predicts every
+token from hashes of the very words before it. A common word is an outcome of its own. Any other is predicted through
+its hash class, whose words share its probability by their counts plus one.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linepulse.llm.arrays import Texts, list_column, offsets_of, owners, text_slices
-from linepulse.llm.frames import hash_group, ship_library, store
+from linepulse.llm.frames import groups_for, hash_group, ship_library, store
 from linepulse.llm.maxent import BRANCHES, MaxEnt, WordClasses, context_hashes
 from linepulse.llm.words import Words
 from linepulse.operators.joins import lookup_join
+from linepulse.storage.scratch import short_lived_scratch
 
 # No word is empty, so the empty string can stand for the end of a text.
 END = b""
 LONGEST_COMMON_WORD = 64
 TASKS_PER_TEAM = 1 << 10
+# A task's change is as large as the weights, so it should stand for much text.
+TOKENS_PER_TASK = 1 << 22
 _SLICE_BYTES = 4 << 20
 _SLICE_ROWS = 1 << 16
 _BLOCK_ROWS = 1 << 10
 _UPDATE_SCHEMA = "first_row long, tasks long, seen binary, change binary"
 
 
+@dataclass(frozen=True)
+class Tokens:
+    """Texts of `lengths` tokens. `index` is a token's place among the common words, or their number if it is `rare`."""
+
+    index: np.ndarray
+    lengths: np.ndarray
+    rare: pa.Array
+    outcomes: np.ndarray
+    contexts: np.ndarray
+
+
 @dataclass(frozen=True)
 class CommonWords:
-    """The end mark and the most frequent words, with their counts. The first `predicted` are outcomes of their own."""
+    """The end mark and the most frequent words, with their counts.
+
+    The first `predicted` are outcomes of their own. All other words are hashed to `hash_classes` further outcomes.
+    """
 
     words: pa.Array
     counts: np.ndarray
     predicted: int
+    hash_classes: int
 
-    def look_up(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-        """Each token's index in `words`, or their number if it has none; tokens per text; and the words without one."""
+    def look_up(self, texts: Texts) -> Tokens:
         found = Words.of(texts)
-        spelled = found.to_arrow()
-        index = pc.index_in(spelled, self.words)
-        tokens = np.insert(index.fill_null(len(self.words)).to_numpy(), offsets_of(found.counts)[1:], 0)
-        return tokens, found.counts + 1, spelled.filter(index.is_null())
+        spelled, ends, lengths = found.to_arrow(), offsets_of(found.counts)[1:], found.counts + 1
+        hashes = np.insert(found.hashes, ends, 0)
+        del found
+        known = pc.index_in(spelled, self.words)
+        index = np.insert(known.fill_null(len(self.words)).to_numpy(), ends, 0)
+        outcomes = np.where(index < self.predicted, index, self.predicted + _hash_class(hashes, self.hash_classes))
+        return Tokens(index, lengths, spelled.filter(known.is_null()), outcomes, context_hashes(hashes, lengths))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`vocabulary` (word, count) has `distinct` rows, whose counts add up to `tokens`."""
+    """`vocabulary` (word, count) has `distinct` rows, whose counts add up to `tokens`.
+
+    `outcome_counts` has the add-one counts of each outcome's words together.
+    """
 
     vocabulary: DataFrame
     tokens: int
     distinct: int
     common: CommonWords
+    outcome_counts: np.ndarray
     maxent: MaxEnt
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -88,28 +115,27 @@ class LanguageModel:
     def _score_common(self, docs: DataFrame, mass: int) -> DataFrame:
         """Scores as if no word but the common ones had been seen in training."""
         ship_library(docs.sparkSession)
-        shared = docs.sparkSession.sparkContext.broadcast((self.common, self.maxent))
+        shared = _send(docs.sparkSession, self.common, self.maxent, self.outcome_counts)
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            common, maxent, outcome_counts = _receive(shared)
+            common_counts = np.append(common.counts, 0)
             for batch in batches:
-                common, maxent = shared.value
-                counts = np.append(common.counts, 0)
-                unigram = np.log10((counts + 1) / mass)
-                within_outcome = np.log10((counts + 1) / _outcome_counts(common, mass)[-1])
-                within_outcome[: common.predicted] = 0
                 for rows, texts in text_slices(batch["text"], _SLICE_BYTES, _SLICE_ROWS):
-                    tokens, lengths, rare = common.look_up(texts)
-                    text, outcomes = owners(lengths), np.minimum(tokens, common.predicted)
-                    modelled = maxent.log_probabilities(outcomes, context_hashes(outcomes, lengths)) / np.log(10)
-                    rare_counts = np.bincount(text[tokens == len(common.words)], minlength=len(texts))
+                    tokens = common.look_up(texts)
+                    pa.default_memory_pool().release_unused()
+                    text, counts = owners(tokens.lengths), common_counts[tokens.index]
+                    modelled = maxent.log_probabilities(tokens.outcomes, tokens.contexts) / np.log(10)
+                    within_outcome = np.log10((counts + 1) / outcome_counts[tokens.outcomes])
+                    rare_counts = np.bincount(text[tokens.index == len(common.words)], minlength=len(texts))
                     yield pa.record_batch(
                         {
                             "doc_id": batch["doc_id"][rows],
-                            "n_tokens": lengths,
-                            "n_common": np.bincount(text[counts[tokens] > 0], minlength=len(texts)),
-                            "base_score": np.bincount(text, unigram[tokens]),
-                            "score": np.bincount(text, modelled + within_outcome[tokens]),
-                            "rare_words": list_column(rare.cast(pa.binary()), rare_counts),
+                            "n_tokens": tokens.lengths,
+                            "n_common": np.bincount(text[counts > 0], minlength=len(texts)),
+                            "base_score": np.bincount(text, np.log10((counts + 1) / mass)),
+                            "score": np.bincount(text, modelled + within_outcome),
+                            "rare_words": list_column(tokens.rare.cast(pa.binary()), rare_counts),
                         }
                     )
 
@@ -118,13 +144,21 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, predicted_words: int = 1 << 13, common_words: int = 1 << 18, table_bits: int = 17, rounds: int = 2
+    docs: DataFrame,
+    predicted_words: int | None = None,
+    common_words: int = 1 << 18,
+    table_bits: int = 20,
+    rounds: int = 2,
+    hash_classes: int = 1 << 18,
 ) -> LanguageModel:
     """Learn from every token of every row's `text`. Null text is empty, and with no rows all tokens are unknown.
 
     The texts are divided into `rounds`. In a round, each task descends the gradient over its own texts from the current
-    weights, and the tasks' changes are averaged row by row, by the examples that each has seen. Only the weights and
-    `common_words` short words are broadcast.
+    weights, and the tasks' changes are averaged row by row, by the examples that each has seen. Only the weights, the
+    classes and `common_words` short words are broadcast.
+
+    All common words, or the first `predicted_words`, are outcomes of their own. The others get as many hash classes as
+    they number, up to `hash_classes`.
     """
     ship_library(docs.sparkSession)
     texts = docs.select("text")
@@ -134,16 +168,22 @@ def fit_language_model(
     tokens, distinct, ends = (total or 0 for total in vocabulary.agg(F.sum("count"), F.count("*"), ends).first())
     top = _most_frequent(vocabulary.where(F.length("word").between(1, LONGEST_COMMON_WORD)), common_words)
     words = pa.concat_arrays([pa.array([END]), top["word"].combine_chunks()]).cast(pa.large_binary())
-    common = CommonWords(words, np.append(ends, top["count"].to_numpy()), min(predicted_words, len(words)))
-    maxent = MaxEnt.untrained(WordClasses.by_frequency(_outcome_counts(common, tokens + distinct + 1)), table_bits)
+    predicted = min(predicted_words or len(words), len(words))
+    hash_classes = max(min(hash_classes, distinct - predicted), 1)
+    common = CommonWords(words, np.append(ends, top["count"].to_numpy()), predicted, hash_classes)
+    outcome_counts = _outcome_counts(vocabulary, common)
+    maxent = MaxEnt.untrained(WordClasses.by_frequency(outcome_counts), table_bits)
     experience = np.zeros(len(maxent.weights), np.float32)
     for turn in range(rounds):
-        updates = _descend(texts.where(hash_group("text", rounds) == turn), common, maxent, experience)
-        for first, _, seen, change in _mean_updates(updates).collect():
-            block = slice(first, first + _BLOCK_ROWS)
-            experience[block] += np.frombuffer(seen, np.float32)
-            maxent.weights[block] += np.frombuffer(change, np.float16).reshape(-1, BRANCHES)
-    return LanguageModel(vocabulary, tokens, distinct, common, maxent)
+        own = texts.where(hash_group("text", rounds) == turn).coalesce(groups_for(tokens // rounds, TOKENS_PER_TASK))
+        shared = _send(docs.sparkSession, common, maxent, experience)
+        with short_lived_scratch():
+            for first, _, seen, change in store(_mean_updates(_descend(own, shared))).toLocalIterator():
+                block = slice(first, first + _BLOCK_ROWS)
+                experience[block] += np.frombuffer(seen, np.float32)
+                maxent.weights[block] += np.frombuffer(change, np.float16).reshape(-1, BRANCHES)
+        shared.destroy()
+    return LanguageModel(vocabulary, tokens, distinct, common, outcome_counts, maxent)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,24 +203,57 @@ def _most_frequent(vocabulary: DataFrame, wanted: int) -> pa.Table:
     return vocabulary.where(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(wanted).toArrow()
 
 
-def _outcome_counts(common: CommonWords, mass: int) -> np.ndarray:
-    """Add-one counts of the predicted words, and then of all other words together, the unknown one included."""
-    own = common.counts[: common.predicted] + 1
-    return np.append(own, max(mass - own.sum(), 1))
+def _hash_class(hashes: np.ndarray, classes: int) -> np.ndarray:
+    return (hashes % classes).view(np.int64)
+
+
+def _class_counts(entries: pa.RecordBatch, classes: int) -> np.ndarray:
+    """The add-one counts of `entries` (word, count), summed by hash class. The end mark is in no class."""
+    words = Words.of(Texts.from_arrow(entries["word"]))
+    return np.bincount(_hash_class(words.hashes, classes), entries["count"].to_numpy()[words.rows] + 1, classes)
+
+
+def _outcome_counts(vocabulary: DataFrame, common: CommonWords) -> np.ndarray:
+    """Add-one counts of the predicted words and then of the hash classes, which share the unknown word's evenly."""
+    classes = common.hash_classes
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = sum((_class_counts(batch, classes) for batch in batches), np.zeros(classes)).astype(np.int64)
+        yield pa.record_batch({"class": np.flatnonzero(counts), "count": counts[counts > 0]})
+
+    totals = vocabulary.mapInArrow(count, "class long, count long").groupBy("class").sum("count").toArrow()
+    own = pa.record_batch({"word": common.words, "count": common.counts})[: common.predicted]
+    others = np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), classes) - _class_counts(own, classes)
+    return np.append(common.counts[: common.predicted] + 1, others + 1 / classes)
+
+
+def _send(spark: SparkSession, common: CommonWords, maxent: MaxEnt, counts: np.ndarray) -> Broadcast:
+    """Broadcast a model compressed, as every executor keeps it on disk. Weights have the precision of their changes."""
+    content = pa.BufferOutputStream()
+    with pa.CompressedOutputStream(content, "zstd") as stream:
+        pickle.dump((common, maxent.with_weights_as(np.float16), counts), stream, pickle.HIGHEST_PROTOCOL)
+    return spark.sparkContext.broadcast(content.getvalue().to_pybytes())
+
+
+def _receive(shared: Broadcast) -> tuple[CommonWords, MaxEnt, np.ndarray]:
+    """What `_send` was given. It is unpacked as a stream, so that it is never in memory twice."""
+    return pickle.load(pa.CompressedInputStream(pa.BufferReader(shared.value), "zstd"))
 
 
-def _descend(texts: DataFrame, common: CommonWords, maxent: MaxEnt, experience: np.ndarray) -> DataFrame:
-    """Each task's change to the weights, in blocks of rows."""
-    shared = texts.sparkSession.sparkContext.broadcast((common, maxent, experience))
+def _descend(texts: DataFrame, shared: Broadcast) -> DataFrame:
+    """Each task's change to the weights of the `shared` model, in blocks of rows."""
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, start, before = shared.value
-        own, seen = replace(start, weights=start.weights.copy()), before.copy()
+        words, own, seen = _receive(shared)
+        own = own.with_weights_as(np.float32)
         for batch in batches:
             for _, texts in text_slices(batch["text"], _SLICE_BYTES, _SLICE_ROWS):
-                tokens, lengths, _ = words.look_up(texts)
-                outcomes = np.minimum(tokens, words.predicted)
-                own.learn(outcomes, context_hashes(outcomes, lengths), seen)
+                tokens = words.look_up(texts)
+                own.learn(tokens.outcomes, tokens.contexts, seen)
+                del tokens
+                pa.default_memory_pool().release_unused()
+        # Unpacked anew, so that two sets of weights aren't held while texts are.
+        _, start, before = _receive(shared)
         for first in range(0, len(seen), _BLOCK_ROWS):
             block = slice(first, first + _BLOCK_ROWS)
             if (examples := seen[block] - before[block]).any():

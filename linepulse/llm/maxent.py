@@ -9,7 +9,7 @@ log unigram shares, so zero weights give exactly the unigram model.
 
 from __future__ import annotations
 
-import heapq
+from collections import deque
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +23,6 @@ FEATURES = ((1,), (1, 2), (2,))
 LEARNING_RATE = 5.0
 CAUTION = (20.0, 400.0, 40.0)
 BATCH_TOKENS = 2048
-_OUTCOMES = np.arange(BRANCHES)
 _ONES = np.ones(BRANCHES, np.float32)
 
 
@@ -39,28 +38,31 @@ class WordClasses:
     @classmethod
     def by_frequency(cls, counts: np.ndarray) -> WordClasses:
         """Join the rarest words and classes until one class is left. There must be two `counts` or more, none zero."""
-        heap = [(count, word) for word, count in enumerate(counts.tolist())]
-        heapq.heapify(heap)
-        parents: dict[int, tuple[int, int]] = {}
-        log_shares = []
-        while len(heap) > 1:
-            members = [heapq.heappop(heap) for _ in range((len(heap) - 2) % (BRANCHES - 1) + 2)]
-            total, shares = sum(count for count, _ in members), np.full(BRANCHES, -np.inf, np.float32)
-            for choice, (count, member) in enumerate(members):
-                parents[member] = (len(log_shares), choice)
-                shares[choice] = np.log(count / total)
-            heapq.heappush(heap, (total, len(counts) + len(log_shares)))
-            log_shares.append(shares)
-        paths = [[parents[word]] for word in range(len(counts))]
-        for path in paths:
-            while step := parents.get(len(counts) + path[-1][0]):
-                path.append(step)
-        classes, choices = np.concatenate(paths).T.copy()
-        return cls(offsets_of(np.array([len(path) for path in paths])), classes, choices, np.array(log_shares))
+        # Classes are made in order of size, so the rarest members are at the heads of two sorted queues.
+        order = np.argsort(counts, kind="stable")
+        words, made = deque(zip(counts[order].tolist(), order.tolist(), strict=True)), deque()
+        shares = np.zeros(((len(counts) - 2) // (BRANCHES - 1) + 1, BRANCHES))
+        # For each word and then each class: its class * BRANCHES + its choice there. The root has none.
+        places = np.full(len(counts) + len(shares), -1, np.int32)
+        for number, own in enumerate(shares):
+            total = 0
+            for choice in range((len(words) + len(made) - 2) % (BRANCHES - 1) + 2):
+                count, member = (words if not made or words and words[0] < made[0] else made).popleft()
+                own[choice], places[member] = count, number * BRANCHES + choice
+                total += count
+            made.append((total, len(counts) + number))
+        levels = [places[: len(counts)]]
+        while (goes_on := levels[-1] >= 0).any():
+            levels.append(np.where(goes_on, places[len(counts) + levels[-1] // BRANCHES], -1))
+        paths = np.column_stack(levels)
+        classes, choices = np.divmod(paths[paths >= 0], BRANCHES)
+        with np.errstate(divide="ignore"):
+            log_shares = np.log(shares / shares.sum(axis=1, keepdims=True)).astype(np.float32)
+        return cls(offsets_of((paths >= 0).sum(axis=1)), classes, choices.astype(np.uint8), log_shares)
 
 
 def context_hashes(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """For texts of `lengths` word numbers laid end to end: the hash of each feature (row) at each token (column)."""
+    """For texts of `lengths` word hashes laid end to end: the hash of each feature (row) at each token (column)."""
     position = ranges(0, lengths)
     hashes = np.zeros((len(FEATURES), len(words)), np.uint64)
     for feature, distances in enumerate(FEATURES):
@@ -75,6 +77,13 @@ def _add_at(target: np.ndarray, indexes: np.ndarray, values: np.ndarray) -> None
     np.add.at(target.view(np.float32), indexes, values.view(np.float32))
 
 
+def _add_rows_at(target: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """`_add_at` for whole rows. Seen as one complex number, two neighbouring columns are added in one step."""
+    pairs, firsts = target.view(np.complex64).ravel(), rows * (BRANCHES // 2)
+    for shift, column in enumerate(values.view(np.complex64).T):
+        np.add.at(pairs[shift:], firsts, column)
+
+
 @dataclass(frozen=True)
 class MaxEnt:
     """`weights` has a table of 2 ** `bits` rows for each feature, one after the other, and a column per outcome."""
@@ -87,6 +96,10 @@ class MaxEnt:
     def untrained(cls, classes: WordClasses, bits: int) -> MaxEnt:
         return cls(classes, bits, np.zeros((len(FEATURES) << bits, BRANCHES), np.float32))
 
+    def with_weights_as(self, kind: type[np.floating]) -> MaxEnt:
+        """The model with a copy of its weights in this precision."""
+        return MaxEnt(self.classes, self.bits, self.weights.astype(kind))
+
     def log_probabilities(self, words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
         """The natural logarithm of each word's probability in its context."""
         result = np.empty(len(words))
@@ -106,8 +119,8 @@ class MaxEnt:
             descent.ravel()[taken] += 1
             for own, caution in zip(rows, CAUTION, strict=True):
                 _add_at(seen, own, np.ones(len(own), np.float32))
-                steps = descent * (LEARNING_RATE / (seen[own] + caution))[:, None]
-                _add_at(self.weights.ravel(), (own[:, None] * BRANCHES + _OUTCOMES).ravel(), steps.ravel())
+                steps = descent * (LEARNING_RATE / (seen.take(own) + caution))[:, None]
+                _add_rows_at(self.weights, own, steps)
 
     def _decisions(self, words: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, ...]:
         """For every softmax on the words' paths: its token, weight rows, odds, and the flat index of the odds taken."""
@@ -115,7 +128,7 @@ class MaxEnt:
         depths = self.classes.offsets[words + 1] - starts
         token, step = owners(depths), ranges(starts, depths)
         within = self.classes.classes[step]
-        rows = ((contexts.take(token, axis=1) + within.view(np.uint64) * GOLDEN) >> 64 - self.bits).view(np.int64)
+        rows = ((contexts.take(token, axis=1) + within.astype(np.uint64) * GOLDEN) >> 64 - self.bits).view(np.int64)
         rows += np.arange(len(FEATURES))[:, None] << self.bits
         logits = self.classes.log_shares.take(within, axis=0)
         for own in rows:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from linepulse.llm import language_model
+from linepulse.llm.arrays import Texts
 from linepulse.llm.language_model import fit_language_model
 from linepulse.llm.maxent import MaxEnt, WordClasses, context_hashes
 from linepulse.llm.queries import language_model_scores
@@ -58,6 +59,7 @@ def test_a_rare_word_that_floods_the_scored_texts_is_counted_exactly(spark, as_o
 
 
 def test_averaging_in_teams_of_uneven_size_gives_the_same_weights(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "TOKENS_PER_TASK", 100)
     chance = random.Random(25)
     docs = documents(spark, [(i, prose(chance, 40)) for i in range(90)]).repartition(3, "doc_id")
     at_once = fit_language_model(docs, **SMALL).maxent.weights
@@ -77,6 +79,27 @@ def test_neighbouring_and_skipped_words_are_learned(spark):
     assert usual.score > max(skip_broken.score, pair_broken.score, backwards.score) + 0.5
 
 
+@pytest.mark.parametrize("sizes", [SMALL, {}], ids=["hash classes", "own outcomes"])
+def test_infrequent_words_are_told_apart_as_contexts_and_as_outcomes(spark, sizes):
+    frequent = [" ".join(f"w{i}" for i in range(100 if sizes else 9000))] * 31
+    pairs = [f"a{i} b{i}" for i in range(40)]
+    model = fit_language_model(documents(spark, list(enumerate(frequent + pairs * 30))), **sizes)
+    mismatched = [f"a{i} b{(i + 1) % 40}" for i in range(40)]
+    scores = sorted(model.score(documents(spark, list(enumerate(pairs + mismatched)))).collect())
+    assert len({row.base_score for row in scores}) == 1
+    assert sum(usual.score > odd.score + 0.5 for usual, odd in zip(scores[:40], scores[40:], strict=True)) >= 36
+
+
+def test_the_words_of_every_hash_class_are_counted_exactly(spark):
+    text = prose(random.Random(33), 2000)
+    counts = Counter(tokens(text))
+    model = fit_language_model(documents(spark, [(1, text)]), rounds=0, **SMALL)
+    outcomes = model.common.look_up(Texts.of([b" ".join(counts)])).outcomes
+    known = np.bincount(outcomes, [count + 1 for count in counts.values()], len(model.outcome_counts))
+    np.testing.assert_array_equal(np.floor(model.outcome_counts), known)
+    assert model.outcome_counts.sum() == pytest.approx(known.sum() + 1)
+
+
 def test_without_training_text_every_token_is_unknown(spark):
     model = fit_language_model(documents(spark, []), **SMALL)
     (row,) = model.score(documents(spark, [(1, "kalo mi")])).collect()
