@@ -11,6 +11,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,11 @@ TOKENS_PER_TASK = 1 << 22
 _SLICE_BYTES = 4 << 20
 _SLICE_ROWS = 1 << 16
 _BLOCK_ROWS = 1 << 10
+# Weights and their changes travel in pieces of this many rows, so that no process holds a second copy of them all.
+_PIECE_ROWS = _BLOCK_ROWS << 8
 _UPDATE_SCHEMA = "first_row long, tasks long, seen binary, change binary"
+_UPDATE_FIELDS = pa.schema({"first_row": pa.int64(), "tasks": pa.int64(), "seen": pa.binary(), "change": pa.binary()})
+_EVERY_FLOAT16 = np.arange(1 << 16, dtype=np.uint16).view(np.float16).astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -72,6 +77,47 @@ class CommonWords:
         return Tokens(index, lengths, spelled.filter(known.is_null()), outcomes, context_hashes(hashes, lengths))
 
 
+@dataclass(frozen=True)
+class _SharedModel:
+    """A model and its counts as broadcasts. They are compressed, as every executor keeps them on disk."""
+
+    head: Broadcast
+    weights: list[Broadcast]
+    counts: list[Broadcast]
+
+    @classmethod
+    def send(cls, spark: SparkSession, common: CommonWords, maxent: MaxEnt, counts: np.ndarray) -> _SharedModel:
+        return cls(
+            _pack(spark, (common, maxent.classes, maxent.bits)),
+            [_pack(spark, piece.astype(np.float16, copy=False)) for piece in _pieces(maxent.weights)],
+            [_pack(spark, piece) for piece in _pieces(counts)],
+        )
+
+    def receive(self) -> tuple[CommonWords, MaxEnt, np.ndarray]:
+        """A task's own copy of what was sent, with float32 weights."""
+        common, classes, bits = _unpack(self.head)
+        maxent, first = MaxEnt.untrained(classes, bits), 0
+        for piece in map(_unpack, self.weights):
+            _widen(piece, maxent.weights[first : first + len(piece)])
+            first += len(piece)
+        return common, maxent, np.concatenate([_unpack(piece) for piece in self.counts])
+
+    def updates(self, weights: np.ndarray, seen: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """How `weights` differ from those sent, for each block of rows that has `seen` more examples since."""
+        rows_before = 0
+        for start, before in zip(map(_unpack, self.weights), map(_unpack, self.counts), strict=True):
+            for offset in range(0, len(before), _BLOCK_ROWS):
+                first = rows_before + offset
+                block, within = slice(first, first + _BLOCK_ROWS), slice(offset, offset + _BLOCK_ROWS)
+                if (examples := seen[block] - before[within]).any():
+                    yield _update(first, 1, examples, weights[block] - _widen(start[within]))
+            rows_before += len(before)
+
+    def destroy(self) -> None:
+        for part in (self.head, *self.weights, *self.counts):
+            part.destroy()
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """`vocabulary` (word, count) has `distinct` rows, whose counts add up to `tokens`.
@@ -115,10 +161,10 @@ class LanguageModel:
     def _score_common(self, docs: DataFrame, mass: int) -> DataFrame:
         """Scores as if no word but the common ones had been seen in training."""
         ship_library(docs.sparkSession)
-        shared = _send(docs.sparkSession, self.common, self.maxent, self.outcome_counts)
+        shared = _SharedModel.send(docs.sparkSession, self.common, self.maxent, self.outcome_counts)
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            common, maxent, outcome_counts = _receive(shared)
+            common, maxent, outcome_counts = shared.receive()
             common_counts = np.append(common.counts, 0)
             for batch in batches:
                 for rows, texts in text_slices(batch["text"], _SLICE_BYTES, _SLICE_ROWS):
@@ -172,16 +218,15 @@ def fit_language_model(
     hash_classes = max(min(hash_classes, distinct - predicted), 1)
     common = CommonWords(words, np.append(ends, top["count"].to_numpy()), predicted, hash_classes)
     outcome_counts = _outcome_counts(vocabulary, common)
-    maxent = MaxEnt.untrained(WordClasses.by_frequency(outcome_counts), table_bits)
+    pa.default_memory_pool().release_unused()
+    # The weights are kept in the precision in which they and their changes are sent.
+    maxent = MaxEnt.untrained(WordClasses.by_frequency(outcome_counts), table_bits, np.float16)
     experience = np.zeros(len(maxent.weights), np.float32)
     for turn in range(rounds):
         own = texts.where(hash_group("text", rounds) == turn).coalesce(groups_for(tokens // rounds, TOKENS_PER_TASK))
-        shared = _send(docs.sparkSession, common, maxent, experience)
+        shared = _SharedModel.send(docs.sparkSession, common, maxent, experience)
         with short_lived_scratch():
-            for first, _, seen, change in store(_mean_updates(_descend(own, shared))).toLocalIterator():
-                block = slice(first, first + _BLOCK_ROWS)
-                experience[block] += np.frombuffer(seen, np.float32)
-                maxent.weights[block] += np.frombuffer(change, np.float16).reshape(-1, BRANCHES)
+            _add_updates(store(_mean_updates(_descend(own, shared))), maxent.weights, experience)
         shared.destroy()
     return LanguageModel(vocabulary, tokens, distinct, common, outcome_counts, maxent)
 
@@ -227,45 +272,57 @@ def _outcome_counts(vocabulary: DataFrame, common: CommonWords) -> np.ndarray:
     return np.append(common.counts[: common.predicted] + 1, others + 1 / classes)
 
 
-def _send(spark: SparkSession, common: CommonWords, maxent: MaxEnt, counts: np.ndarray) -> Broadcast:
-    """Broadcast a model compressed, as every executor keeps it on disk. Weights have the precision of their changes."""
+def _pieces(rows: np.ndarray) -> list[np.ndarray]:
+    return [rows[first : first + _PIECE_ROWS] for first in range(0, len(rows), _PIECE_ROWS)]
+
+
+def _widen(values: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """float16 as float32. Looking the values up is faster than numpy's conversion."""
+    return _EVERY_FLOAT16.take(values.view(np.uint16), out=out, mode="clip")
+
+
+def _pack(spark: SparkSession, value: object) -> Broadcast:
     content = pa.BufferOutputStream()
     with pa.CompressedOutputStream(content, "zstd") as stream:
-        pickle.dump((common, maxent.with_weights_as(np.float16), counts), stream, pickle.HIGHEST_PROTOCOL)
+        pickle.dump(value, stream, pickle.HIGHEST_PROTOCOL)
     return spark.sparkContext.broadcast(content.getvalue().to_pybytes())
 
 
-def _receive(shared: Broadcast) -> tuple[CommonWords, MaxEnt, np.ndarray]:
-    """What `_send` was given. It is unpacked as a stream, so that it is never in memory twice."""
+def _unpack(shared: Broadcast) -> Any:
+    """What `_pack` was given. It is unpacked as a stream, so that it is never in memory twice."""
     return pickle.load(pa.CompressedInputStream(pa.BufferReader(shared.value), "zstd"))
 
 
-def _descend(texts: DataFrame, shared: Broadcast) -> DataFrame:
+def _descend(texts: DataFrame, shared: _SharedModel) -> DataFrame:
     """Each task's change to the weights of the `shared` model, in blocks of rows."""
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, own, seen = _receive(shared)
-        own = own.with_weights_as(np.float32)
+        words, own, seen = shared.receive()
         for batch in batches:
             for _, texts in text_slices(batch["text"], _SLICE_BYTES, _SLICE_ROWS):
                 tokens = words.look_up(texts)
                 own.learn(tokens.outcomes, tokens.contexts, seen)
                 del tokens
                 pa.default_memory_pool().release_unused()
-        # Unpacked anew, so that two sets of weights aren't held while texts are.
-        _, start, before = _receive(shared)
-        for first in range(0, len(seen), _BLOCK_ROWS):
-            block = slice(first, first + _BLOCK_ROWS)
-            if (examples := seen[block] - before[block]).any():
-                yield _update(first, 1, examples, own.weights[block] - start.weights[block])
+        yield from shared.updates(own.weights, seen)
 
     return texts.mapInArrow(descend, _UPDATE_SCHEMA)
 
 
+def _add_updates(updates: DataFrame, weights: np.ndarray, experience: np.ndarray) -> None:
+    """Add stored `updates` in place. They are fetched piece by piece, as one partition may hold them all."""
+    for start in range(0, len(weights), _PIECE_ROWS):
+        piece = updates.where(F.col("first_row").between(start, start + _PIECE_ROWS - 1))
+        for first, _, seen, change in piece.collect():
+            block = slice(first, first + _BLOCK_ROWS)
+            experience[block] += np.frombuffer(seen, np.float32)
+            weights[block] += np.frombuffer(change, np.float16).reshape(-1, BRANCHES)
+
+
 def _update(first_row: int, tasks: int, seen: np.ndarray, change: np.ndarray) -> pa.RecordBatch:
     """For a block of rows: the examples that `tasks` have `seen` on average, and their mean `change`."""
-    packed = {"seen": [seen.astype(np.float32).tobytes()], "change": [change.astype(np.float16).tobytes()]}
-    return pa.record_batch({"first_row": [first_row], "tasks": [tasks], **packed})
+    packed = [seen.astype(np.float32).tobytes()], [change.astype(np.float16).tobytes()]
+    return pa.record_batch([[first_row], [tasks], *packed], schema=_UPDATE_FIELDS)
 
 
 def _mean_updates(updates: DataFrame) -> DataFrame:
@@ -281,6 +338,6 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for update in batch.to_pylist():
             examples = update["tasks"] * np.frombuffer(update["seen"], np.float32).astype(np.float64)[:, None]
-            change += examples * np.frombuffer(update["change"], np.float16).reshape(-1, BRANCHES)
+            change += examples * _widen(np.frombuffer(update["change"], np.float16)).reshape(-1, BRANCHES)
             first_row, tasks, seen = update["first_row"], tasks + update["tasks"], seen + examples
     yield _update(first_row, tasks, seen / tasks, change / np.maximum(seen, 1))

@@ -23,6 +23,7 @@ FEATURES = ((1,), (1, 2), (2,))
 LEARNING_RATE = 5.0
 CAUTION = (20.0, 400.0, 40.0)
 BATCH_TOKENS = 2048
+_CACHED_HASHES = 1 << 13
 _ONES = np.ones(BRANCHES, np.float32)
 
 
@@ -64,11 +65,16 @@ class WordClasses:
 def context_hashes(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """For texts of `lengths` word hashes laid end to end: the hash of each feature (row) at each token (column)."""
     position = ranges(0, lengths)
+    earlier = {
+        distance: np.where(position >= distance, np.roll(words, distance) + 2, 1).astype(np.uint64, copy=False)
+        for distance in set().union(*FEATURES)
+    }
     hashes = np.zeros((len(FEATURES), len(words)), np.uint64)
-    for feature, distances in enumerate(FEATURES):
-        for distance in distances:
-            earlier = np.where(position >= distance, np.roll(words, distance) + 2, 1)
-            hashes[feature] = mix(hashes[feature] + earlier.astype(np.uint64))
+    for first in range(0, len(words), _CACHED_HASHES):
+        part = slice(first, first + _CACHED_HASHES)
+        for own, distances in zip(hashes[:, part], FEATURES, strict=True):
+            for distance in distances:
+                own[:] = mix(own + earlier[distance][part])
     return hashes
 
 
@@ -79,9 +85,17 @@ def _add_at(target: np.ndarray, indexes: np.ndarray, values: np.ndarray) -> None
 
 def _add_rows_at(target: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """`_add_at` for whole rows. Seen as one complex number, two neighbouring columns are added in one step."""
-    pairs, firsts = target.view(np.complex64).ravel(), rows * (BRANCHES // 2)
-    for shift, column in enumerate(values.view(np.complex64).T):
-        np.add.at(pairs[shift:], firsts, column)
+    places, firsts = np.empty((len(rows), BRANCHES // 2), np.int64), rows * (BRANCHES // 2)
+    for shift, column in enumerate(places.T):
+        np.add(firsts, shift, out=column)
+    np.add.at(target.view(np.complex64).ravel(), places.ravel(), values.view(np.complex64).ravel())
+
+
+def _scaled_rows(values: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Each row of `values` times its factor. Broadcasting is slow over rows as short as these."""
+    scaled = factors.repeat(BRANCHES).reshape(values.shape)
+    scaled *= values
+    return scaled
 
 
 @dataclass(frozen=True)
@@ -93,20 +107,18 @@ class MaxEnt:
     weights: np.ndarray
 
     @classmethod
-    def untrained(cls, classes: WordClasses, bits: int) -> MaxEnt:
-        return cls(classes, bits, np.zeros((len(FEATURES) << bits, BRANCHES), np.float32))
-
-    def with_weights_as(self, kind: type[np.floating]) -> MaxEnt:
-        """The model with a copy of its weights in this precision."""
-        return MaxEnt(self.classes, self.bits, self.weights.astype(kind))
+    def untrained(cls, classes: WordClasses, bits: int, kind: type[np.floating] = np.float32) -> MaxEnt:
+        """Zero weights in this precision. Only float32 ones can `learn`."""
+        return cls(classes, bits, np.zeros((len(FEATURES) << bits, BRANCHES), kind))
 
     def log_probabilities(self, words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
         """The natural logarithm of each word's probability in its context."""
-        result = np.empty(len(words))
+        # Equal words share their classes and many rows of weights, which stay in the cache if they come together.
+        result, order = np.empty(len(words)), np.argsort(words)
         for first in range(0, len(words), BATCH_TOKENS):
-            batch = slice(first, first + BATCH_TOKENS)
-            token, _, odds, taken = self._decisions(words[batch], contexts[:, batch])
-            result[batch] = np.bincount(token, np.log(odds.ravel()[taken] / (odds @ _ONES)))
+            batch = order[first : first + BATCH_TOKENS]
+            depths, _, odds, taken = self._decisions(words.take(batch), contexts.take(batch, axis=1))
+            result[batch] = np.bincount(owners(depths), np.log(odds.take(taken) / (odds @ _ONES)))
         return result
 
     def learn(self, words: np.ndarray, contexts: np.ndarray, seen: np.ndarray) -> None:
@@ -114,23 +126,26 @@ class MaxEnt:
         order = np.random.default_rng(len(words)).permutation(len(words))
         for first in range(0, len(words), BATCH_TOKENS):
             batch = order[first : first + BATCH_TOKENS]
-            _, rows, odds, taken = self._decisions(words[batch], contexts.take(batch, axis=1))
-            descent = odds * (-1 / (odds @ _ONES))[:, None]
-            descent.ravel()[taken] += 1
+            _, rows, odds, taken = self._decisions(words.take(batch), contexts.take(batch, axis=1))
+            descent, ones = _scaled_rows(odds, -1 / (odds @ _ONES)), np.ones(len(taken), np.float32)
+            _add_at(descent.ravel(), taken, ones)
             for own, caution in zip(rows, CAUTION, strict=True):
-                _add_at(seen, own, np.ones(len(own), np.float32))
-                steps = descent * (LEARNING_RATE / (seen.take(own) + caution))[:, None]
-                _add_rows_at(self.weights, own, steps)
+                _add_at(seen, own, ones)
+                _add_rows_at(self.weights, own, _scaled_rows(descent, LEARNING_RATE / (seen.take(own) + caution)))
 
     def _decisions(self, words: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For every softmax on the words' paths: its token, weight rows, odds, and the flat index of the odds taken."""
-        starts = self.classes.offsets[words]
-        depths = self.classes.offsets[words + 1] - starts
-        token, step = owners(depths), ranges(starts, depths)
-        within = self.classes.classes[step]
-        rows = ((contexts.take(token, axis=1) + within.astype(np.uint64) * GOLDEN) >> 64 - self.bits).view(np.int64)
+        """The words' numbers of softmaxes, and each one's weight rows, odds, and flat index of the odds taken."""
+        starts = self.classes.offsets.take(words)
+        depths = self.classes.offsets.take(words + 1) - starts
+        step = ranges(starts, depths)
+        within = self.classes.classes.take(step).astype(np.int64)
+        hashes = contexts.repeat(depths, axis=1)
+        hashes += within.view(np.uint64) * GOLDEN
+        hashes >>= 64 - self.bits
+        rows = hashes.view(np.int64)
         rows += np.arange(len(FEATURES))[:, None] << self.bits
         logits = self.classes.log_shares.take(within, axis=0)
         for own in rows:
             logits += self.weights.take(own, axis=0)
-        return token, rows, np.exp(logits, out=logits), np.arange(len(step)) * BRANCHES + self.classes.choices[step]
+        taken = np.arange(0, logits.size, BRANCHES) + self.classes.choices.take(step)
+        return depths, rows, np.exp(logits, out=logits), taken

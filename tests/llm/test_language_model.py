@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -15,6 +16,7 @@ from linepulse.llm.language_model import fit_language_model
 from linepulse.llm.maxent import MaxEnt, WordClasses, context_hashes
 from linepulse.llm.queries import language_model_scores
 from tests.llm.corpora import ODD_TEXTS, documents, prose
+from tests.measuring import task_metrics
 
 SMALL = {"predicted_words": 30, "common_words": 60, "table_bits": 12}
 
@@ -68,6 +70,30 @@ def test_averaging_in_teams_of_uneven_size_gives_the_same_weights(spark, monkeyp
     np.testing.assert_allclose(fit_language_model(docs, **SMALL).maxent.weights, at_once, atol=2e-3)
 
 
+def test_weights_and_their_changes_are_never_copied_or_fetched_whole(spark, tmp_path):
+    chance = random.Random(41)
+    docs = documents(spark, [(i, prose(chance, 100)) for i in range(100)])
+    with task_metrics(spark, tmp_path / "log") as tasks:
+        tracemalloc.start()
+        try:
+            model = fit_language_model(docs)
+            assert model.score(docs).count() == 100
+            _, peak = tracemalloc.get_traced_memory()
+        finally:
+            tracemalloc.stop()
+    one_copy = 2 * model.maxent.weights.size
+    assert peak < 1.75 * one_copy
+    assert max(task["Result Size"] for task in tasks) < one_copy / 6
+
+
+def test_the_size_of_the_pieces_in_which_a_model_travels_changes_no_score(spark, monkeypatch):
+    chance = random.Random(42)
+    docs = documents(spark, [(i, prose(chance, 40)) for i in range(90)])
+    whole = sorted(fit_language_model(docs, **SMALL).score(docs).collect())
+    monkeypatch.setattr(language_model, "_PIECE_ROWS", 5 << 10)
+    np.testing.assert_allclose(sorted(fit_language_model(docs, **SMALL).score(docs).collect()), whole, 1e-12)
+
+
 def test_neighbouring_and_skipped_words_are_learned(spark):
     chance = random.Random(14)
     texts = [f"{a} w{chance.randrange(12)} {b} {c}" for a, b, c in [("if", "then", "go"), ("or", "else", "stay")] * 900]

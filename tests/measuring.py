@@ -1,4 +1,4 @@
-"""Counting the rows that Spark's tasks read and write, from an event log of just the block under test."""
+"""Measuring what Spark's tasks read, hold and write, from an event log of just the block under test."""
 
 from __future__ import annotations
 
@@ -12,10 +12,10 @@ from pyspark.sql import SparkSession
 
 
 @contextmanager
-def rows_moved(spark: SparkSession, folder: Path) -> Iterator[Counter]:
-    """A counter that holds the rows 'read' from and 'written' to files once the block has ended."""
+def task_metrics(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
+    """A list that holds the metrics of each task once the block has ended."""
     folder.mkdir()
-    context, counts = spark.sparkContext._jsc.sc(), Counter()
+    context, tasks = spark.sparkContext._jsc.sc(), []
     conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     where = spark._jvm.java.net.URI(folder.as_uri())
     listener = spark._jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -25,12 +25,22 @@ def rows_moved(spark: SparkSession, folder: Path) -> Iterator[Counter]:
     listener.start()
     context.addSparkListener(listener)
     try:
-        yield counts
+        yield tasks
     finally:
         context.listenerBus().waitUntilEmpty()
         context.removeSparkListener(listener)
         listener.stop()
     for line in (folder / "events").read_text().splitlines():
         if metrics := json.loads(line).get("Task Metrics"):
-            counts["read"] += metrics["Input Metrics"]["Records Read"]
-            counts["written"] += metrics["Output Metrics"]["Records Written"]
+            tasks.append(metrics)
+
+
+@contextmanager
+def rows_moved(spark: SparkSession, folder: Path) -> Iterator[Counter]:
+    """A counter that holds the rows 'read' from and 'written' to files once the block has ended."""
+    counts = Counter()
+    with task_metrics(spark, folder) as tasks:
+        yield counts
+    for metrics in tasks:
+        counts["read"] += metrics["Input Metrics"]["Records Read"]
+        counts["written"] += metrics["Output Metrics"]["Records Written"]
