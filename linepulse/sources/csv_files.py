@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linepulse.functions.csv_text import has_odd_quotes
-from linepulse.sources.records import join_continued_lines
+from linepulse.sources.records import dealt_in_chunks, join_continued_lines
 from linepulse.sources.registry import SOURCES
 from linepulse.storage.files import Folder
 from linepulse.storage.scratch import materialize
@@ -113,11 +113,12 @@ def as_landing_lines(text: DataFrame, run_date: date | None = None, source_patte
             "file_name", "lines_before + row_id - first_row_id + 1 AS line_no", "run_date", "source_name", "line_text"
         )
 
+    lines, spanning = (n or 0 for n in splits.selectExpr("sum(lines)", "sum(if(may_span_lines, lines, 0))").first())
     records = numbered(splits.where("NOT may_span_lines"))
-    if not (spanning := splits.where("may_span_lines")).isEmpty():
-        records = records.unionByName(join_continued_lines(numbered(spanning)))
+    if spanning:
+        records = records.unionByName(join_continued_lines(numbered(splits.where("may_span_lines")), spanning))
     without_return = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
-    return records.withColumn("line_text", F.expr(without_return))
+    return dealt_in_chunks(records, lines).drop("chunk").withColumn("line_text", F.expr(without_return))
 
 
 def _with_origin(text: DataFrame) -> DataFrame:

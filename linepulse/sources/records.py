@@ -8,41 +8,72 @@ their own, to be loaded or rejected one by one.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from linepulse.functions.csv_text import can_be_line, has_odd_quotes
 from linepulse.storage.scratch import materialize
 
-# A file's lines are put in order in chunks of this many.
+# A file's lines are put in order, and dealt out to tasks, in chunks of this many.
 CHUNK_LINES = 100_000
+_CHUNK = ["file_name", "chunk"]
 
 
-def join_continued_lines(lines: DataFrame) -> DataFrame:
-    """`lines` (file_name, line_no, line_text and what else describes a file), with each record on its first line."""
+def join_continued_lines(lines: DataFrame, count: int) -> DataFrame:
+    """The `count` `lines` (file_name, line_no, line_text and what describes a file), each record on its first line."""
     odd, text = F.col("is_odd").cast("long"), F.col("line_text")
     marked = lines.withColumn("is_odd", F.expr(has_odd_quotes("line_text")))
-    counted = materialize(_running(marked, "line_no", F.sum, lambda a, b: a + b, odd, "odd_lines"))
-    records = materialize(_records(counted))
-    # Stretch n is the n-th odd line of a file, the other lines after it, and the next odd line.
-    claims = records.selectExpr(
-        "file_name",
-        "stretch",
-        "stack(3, stretch, true, stretch, false, stretch + 1, true) AS (odd_lines, is_odd)",
-    )
-    claimed = materialize(counted.join(claims, ["file_name", "odd_lines", "is_odd"], "left"))
+    counted = materialize(_running(marked, count, "line_no", F.sum, lambda a, b: a + b, odd, "odd_lines"))
+    claimed = materialize(_with_first_line(counted.select(*lines.columns), _records(counted, count), count))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", text)))["line_text"]
     joined = (
-        claimed.where("stretch IS NOT NULL")
-        .groupBy("stretch", *(name for name in lines.columns if name not in ("line_no", "line_text")))
-        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order, "\n").alias("line_text"))
+        claimed.where("first_line IS NOT NULL")
+        .groupBy("first_line", *(name for name in lines.columns if name not in ("line_no", "line_text")))
+        .agg(F.array_join(in_order, "\n").alias("line_text"))
+        .withColumnRenamed("first_line", "line_no")
+    )
+    return claimed.where("first_line IS NULL").select(*lines.columns).unionByName(joined)
+
+
+def dealt_in_chunks(rows: DataFrame, count: int, order: str = "line_no") -> DataFrame:
+    """Up to `count` `rows` with their `chunk`, over as many tasks as they fill chunks.
+
+    Spark sizes tasks by compressed bytes. Lines compress so well that a task would otherwise sort millions of them.
+    """
+    rows = _with_chunk(rows, order)
+    return rows if count <= CHUNK_LINES else rows.repartition(math.ceil(count / CHUNK_LINES), *_CHUNK)
+
+
+def _with_chunk(rows: DataFrame, order: str) -> DataFrame:
+    return rows.withColumn("chunk", F.expr(f"{order} DIV {CHUNK_LINES}"))
+
+
+def _so_far_in_chunk(*order: str | Column) -> WindowSpec:
+    return Window.partitionBy(*_CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+
+
+def _with_first_line(lines: DataFrame, records: DataFrame, count: int) -> DataFrame:
+    """Give each line the first_line of the one of `records` that it lies in, or null.
+
+    A record is sorted in ahead of its lines, in each chunk that it reaches. In a join, Spark would take the records
+    for small by their stored size, and broadcast millions of them.
+    """
+    chunks = f"explode(sequence(first_line DIV {CHUNK_LINES}, last_line DIV {CHUNK_LINES})) AS chunk"
+    marks = records.selectExpr("*", chunks).selectExpr("*", f"greatest(first_line, chunk * {CHUNK_LINES}) AS line_no")
+    so_far = _so_far_in_chunk("line_no", F.asc_nulls_last("first_line"))
+    first, last = (F.max(name).over(so_far) for name in ("first_line", "last_line"))
+    return (
+        dealt_in_chunks(lines.unionByName(marks, allowMissingColumns=True), count)
+        .withColumn("first_line", F.when(F.col("line_no") <= last, first))
+        .where("last_line IS NULL")
+        .select(*lines.columns, "first_line")
     )
-    return claimed.where("stretch IS NULL").select(*lines.columns).unionByName(joined.drop("stretch"))
 
 
-def _records(counted: DataFrame) -> DataFrame:
+def _records(counted: DataFrame, count: int) -> DataFrame:
     """The stretches that are records. Of several in a row that could be, which share a line, every other one is."""
     middle = f"""NOT contains(line_text, '"') OR {can_be_line('line_text', 'middle')}"""
     roles = f"""if(is_odd,
@@ -50,20 +81,25 @@ def _records(counted: DataFrame) -> DataFrame:
               struct(odd_lines - 1 AS stretch, {can_be_line('line_text', 'last')} AS fits)),
         array(struct(odd_lines AS stretch, {middle} AS fits)))"""
     stretches = (
-        counted.selectExpr("file_name", "is_odd", f"inline({roles})")
+        counted.selectExpr("file_name", "line_no", "is_odd", f"inline({roles})")
         .groupBy("file_name", "stretch")
-        .agg(F.expr("every(fits) AND count_if(is_odd) = 2 AS is_valid"))
+        .agg(
+            F.expr("every(fits) AND count_if(is_odd) = 2 AS is_valid"),
+            F.min("line_no").alias("first_line"),
+            F.max("line_no").alias("last_line"),
+        )
     )
     invalid = F.expr("if(is_valid, 0, stretch)")
     return (
-        _running(materialize(stretches), "stretch", F.max, F.greatest, invalid, "last_invalid")
+        _running(materialize(stretches), count, "stretch", F.max, F.greatest, invalid, "last_invalid")
         .where("(stretch - last_invalid) % 2 = 1")
-        .select("file_name", "stretch")
+        .select("file_name", "first_line", "last_line")
     )
 
 
 def _running(
     rows: DataFrame,
+    count: int,
     order: str,
     aggregate: Callable[[Column], Column],
     combine: Callable[[Column, Column], Column],
@@ -71,13 +107,13 @@ def _running(
     name: str,
 ) -> DataFrame:
     """Add the `aggregate` of a non-negative `value` over a file's rows so far, in its chunk and in earlier ones."""
-    chunk = ["file_name", "chunk"]
-    rows = rows.withColumn("chunk", F.expr(f"{order} DIV {CHUNK_LINES}"))
     earlier_chunks = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        rows.groupBy(*chunk)
+        _with_chunk(rows, order)
+        .groupBy(*_CHUNK)
         .agg(aggregate(value).alias("carried"))
         .withColumn("carried", F.coalesce(aggregate(F.col("carried")).over(earlier_chunks), F.lit(0)))
     )
-    so_far = aggregate(value).over(Window.partitionBy(*chunk).orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
-    return rows.join(carried, chunk).withColumn(name, combine(F.col("carried"), so_far)).drop("chunk", "carried")
+    within = dealt_in_chunks(rows, count, order).withColumn(name, aggregate(value).over(_so_far_in_chunk(order)))
+    overall = combine(F.col("carried"), F.col(name))
+    return within.join(carried, _CHUNK).withColumn(name, overall).drop("chunk", "carried")

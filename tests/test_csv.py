@@ -8,12 +8,14 @@ import pytest
 
 from linepulse.functions.csv_text import typed_value
 from linepulse.plans.ingest.inferred import load_inferred
+from linepulse.plans.ingest.load import load_delivery
 from linepulse.sources import landing, records
 from linepulse.sources.csv_files import export_csv, read_csv, read_delivery
-from linepulse.sources.registry import SUBSCRIBERS
+from linepulse.sources.registry import SOURCES, SUBSCRIBERS
 from linepulse.sources.tables import read_table, status_rows
 from tests.comparison import assert_same_rows
 from tests.datasets import landing_file, sound_files, write_delivery, write_tables
+from tests.measuring import task_metrics
 
 DAY = date(2025, 7, 1)
 
@@ -102,6 +104,17 @@ def test_records_span_lines_and_splits_and_a_cut_off_line_swallows_nothing(spark
     assert [number for number, _ in delivered[:4]] == [1, 3, 6, 7]
 
 
+def test_no_task_holds_all_records_of_a_large_file_with_quoted_line_breaks(spark, warehouse, monkeypatch, tmp_path):
+    monkeypatch.setattr(records, "CHUNK_LINES", 8000)
+    tickets = (f'{number},2025-06-01,"two\nlines"' for number in range(60_000))
+    folder = write_delivery(tmp_path / "delivery", {"complaints": [",".join(SOURCES["complaints"].columns), *tickets]})
+    with task_metrics(spark, tmp_path / "log") as tasks:
+        load_delivery(warehouse, read_delivery(spark, folder, DAY))
+    loaded = spark.table("raw.complaints").select("msisdn", "sr_classification")
+    assert sorted(loaded.collect()) == [(number, "two\nlines") for number in range(60_000)]
+    assert max(task["Peak Execution Memory"] for task in tasks) < 24 << 20
+
+
 def test_a_folder_that_is_no_export_is_not_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     with pytest.raises(FileExistsError):
