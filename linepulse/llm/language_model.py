@@ -9,8 +9,10 @@ its hash class, whose words share its probability by their counts plus one.
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import islice
 from typing import Any
 
 import numpy as np
@@ -23,9 +25,10 @@ from pyspark.sql import functions as F
 from linepulse.llm.arrays import Texts, list_column, offsets_of, owners, text_slices
 from linepulse.llm.frames import groups_for, hash_group, ship_library, store
 from linepulse.llm.maxent import BRANCHES, MaxEnt, WordClasses, context_hashes
-from linepulse.llm.words import Words
+from linepulse.llm.side_tables import SideTable
+from linepulse.llm.words import WordIndex, Words
 from linepulse.operators.joins import lookup_join
-from linepulse.storage.scratch import short_lived_scratch
+from linepulse.storage.scratch import scratch_folder, short_lived_scratch
 
 # No word is empty, so the empty string can stand for the end of a text.
 END = b""
@@ -36,8 +39,10 @@ TOKENS_PER_TASK = 1 << 22
 _SLICE_BYTES = 4 << 20
 _SLICE_ROWS = 1 << 16
 _BLOCK_ROWS = 1 << 10
-# Weights and their changes travel in pieces of this many rows, so that no process holds a second copy of them all.
+# Weights travel in pieces of this many rows, so that no process holds a second copy of them all.
 _PIECE_ROWS = _BLOCK_ROWS << 8
+_UPDATES_PER_BATCH = 32
+_WEIGHTS_SCHEMA = "first_row long, seen binary, weights binary"
 _UPDATE_SCHEMA = "first_row long, tasks long, seen binary, change binary"
 _UPDATE_FIELDS = pa.schema({"first_row": pa.int64(), "tasks": pa.int64(), "seen": pa.binary(), "change": pa.binary()})
 _EVERY_FLOAT16 = np.arange(1 << 16, dtype=np.uint16).view(np.float16).astype(np.float32)
@@ -69,53 +74,60 @@ class CommonWords:
     def look_up(self, texts: Texts) -> Tokens:
         found = Words.of(texts)
         spelled, ends, lengths = found.to_arrow(), offsets_of(found.counts)[1:], found.counts + 1
-        hashes = np.insert(found.hashes, ends, 0)
+        known, hashes = self._index.find(spelled, found.hashes), np.insert(found.hashes, ends, 0)
         del found
-        known = pc.index_in(spelled, self.words)
-        index = np.insert(known.fill_null(len(self.words)).to_numpy(), ends, 0)
-        outcomes = np.where(index < self.predicted, index, self.predicted + _hash_class(hashes, self.hash_classes))
-        return Tokens(index, lengths, spelled.filter(known.is_null()), outcomes, context_hashes(hashes, lengths))
+        index, rare = np.insert(known, ends, 0), spelled.take(np.flatnonzero(known == len(self.words)))
+        outcomes, hashed = index.astype(np.int64), np.flatnonzero(index >= self.predicted)
+        outcomes[hashed] = self.predicted + _hash_class(hashes[hashed], self.hash_classes)
+        return Tokens(index, lengths, rare, outcomes, context_hashes(hashes, lengths))
+
+    @cached_property
+    def _index(self) -> WordIndex:
+        return WordIndex.of(self.words)
 
 
 @dataclass(frozen=True)
 class _SharedModel:
-    """A model and its counts as broadcasts. They are compressed, as every executor keeps them on disk."""
+    """A model as tasks get it.
 
-    head: Broadcast
-    weights: list[Broadcast]
-    counts: list[Broadcast]
-
-    @classmethod
-    def send(cls, spark: SparkSession, common: CommonWords, maxent: MaxEnt, counts: np.ndarray) -> _SharedModel:
-        return cls(
-            _pack(spark, (common, maxent.classes, maxent.bits)),
-            [_pack(spark, piece.astype(np.float16, copy=False)) for piece in _pieces(maxent.weights)],
-            [_pack(spark, piece) for piece in _pieces(counts)],
-        )
+    `head` has what training doesn't change: the common words, their outcome counts, the classes and the table bits.
+    `blocks` has the weights (float16) and the examples seen (float32) of each block of rows that has been trained.
+    """
 
-    def receive(self) -> tuple[CommonWords, MaxEnt, np.ndarray]:
-        """A task's own copy of what was sent, with float32 weights."""
-        common, classes, bits = _unpack(self.head)
-        maxent, first = MaxEnt.untrained(classes, bits), 0
-        for piece in map(_unpack, self.weights):
-            _widen(piece, maxent.weights[first : first + len(piece)])
-            first += len(piece)
-        return common, maxent, np.concatenate([_unpack(piece) for piece in self.counts])
+    head: Broadcast
+    blocks: SideTable
+
+    def receive(self) -> tuple[CommonWords, np.ndarray, MaxEnt]:
+        """A task's own copy of the common words, the outcome counts and the model, with float32 weights."""
+        common, outcome_counts, classes, bits = _unpack(self.head)
+        maxent = MaxEnt.untrained(classes, bits)
+        for first, weights in self._stored("weights", np.float16):
+            _widen(weights, maxent.weights[first : first + _BLOCK_ROWS].ravel())
+        return common, outcome_counts, maxent
+
+    def experience(self, rows: int) -> np.ndarray:
+        """The examples that each of the model's `rows` has seen."""
+        seen = np.zeros(rows, np.float32)
+        for first, examples in self._stored("seen", np.float32):
+            seen[first : first + _BLOCK_ROWS] = examples
+        return seen
 
     def updates(self, weights: np.ndarray, seen: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """How `weights` differ from those sent, for each block of rows that has `seen` more examples since."""
-        rows_before = 0
-        for start, before in zip(map(_unpack, self.weights), map(_unpack, self.counts), strict=True):
-            for offset in range(0, len(before), _BLOCK_ROWS):
-                first = rows_before + offset
-                block, within = slice(first, first + _BLOCK_ROWS), slice(offset, offset + _BLOCK_ROWS)
-                if (examples := seen[block] - before[within]).any():
-                    yield _update(first, 1, examples, weights[block] - _widen(start[within]))
-            rows_before += len(before)
-
-    def destroy(self) -> None:
-        for part in (self.head, *self.weights, *self.counts):
-            part.destroy()
+        """How `weights` differ from the shared ones, in each block that has `seen` more. Both are overwritten."""
+        seen -= self.experience(len(seen))
+        for first, start in self._stored("weights", np.float16):
+            weights[first : first + _BLOCK_ROWS] -= _widen(start).reshape(-1, BRANCHES)
+        blocks = (slice(first, first + _BLOCK_ROWS) for first in range(0, len(seen), _BLOCK_ROWS))
+        changed = (_update(block.start, 1, seen[block], weights[block]) for block in blocks if seen[block].any())
+        while batch := list(islice(changed, _UPDATES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(batch, _UPDATE_FIELDS)
+
+    def _stored(self, column: str, kind: type[np.floating]) -> Iterator[tuple[int, np.ndarray]]:
+        """The first row of each trained block, and its numbers in `column`."""
+        for batch in self.blocks.read("first_row", column):
+            for first, values in zip(batch["first_row"].to_pylist(), batch[column], strict=True):
+                yield first, np.frombuffer(values.as_buffer(), kind)
+        pa.default_memory_pool().release_unused()
 
 
 @dataclass(frozen=True)
@@ -130,7 +142,12 @@ class LanguageModel:
     distinct: int
     common: CommonWords
     outcome_counts: np.ndarray
-    maxent: MaxEnt
+    shared: _SharedModel
+
+    @property
+    def maxent(self) -> MaxEnt:
+        """A copy of the learned model in this process, for inspection. Fitting and scoring don't need one."""
+        return self.shared.receive()[-1]
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For each whole `text`: doc_id, n_tokens, n_known (seen in training), train_tokens, base_score and score.
@@ -161,29 +178,34 @@ class LanguageModel:
     def _score_common(self, docs: DataFrame, mass: int) -> DataFrame:
         """Scores as if no word but the common ones had been seen in training."""
         ship_library(docs.sparkSession)
-        shared = _SharedModel.send(docs.sparkSession, self.common, self.maxent, self.outcome_counts)
+        shared = self.shared
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            common, maxent, outcome_counts = shared.receive()
+            common, outcome_counts, maxent = shared.receive()
             common_counts = np.append(common.counts, 0)
+            unigram_logs = np.log10((common_counts + 1) / mass)
+
+            def scores_of(ids: pa.Array, tokens: Tokens) -> pa.RecordBatch:
+                pa.default_memory_pool().release_unused()
+                modelled = maxent.log_probabilities(tokens.outcomes, tokens.contexts) / np.log(10)
+                text, counts = owners(tokens.lengths), common_counts.take(tokens.index)
+                hashed = np.flatnonzero(tokens.outcomes >= common.predicted)
+                modelled[hashed] += np.log10((counts[hashed] + 1) / outcome_counts[tokens.outcomes[hashed]])
+                rare_counts = np.bincount(text[tokens.index == len(common.words)], minlength=len(ids))
+                return pa.record_batch(
+                    {
+                        "doc_id": ids,
+                        "n_tokens": tokens.lengths,
+                        "n_common": tokens.lengths - np.bincount(text[counts == 0], minlength=len(ids)),
+                        "base_score": np.bincount(text, unigram_logs.take(tokens.index)),
+                        "score": np.bincount(text, modelled),
+                        "rare_words": list_column(tokens.rare.cast(pa.binary()), rare_counts),
+                    }
+                )
+
             for batch in batches:
                 for rows, texts in text_slices(batch["text"], _SLICE_BYTES, _SLICE_ROWS):
-                    tokens = common.look_up(texts)
-                    pa.default_memory_pool().release_unused()
-                    text, counts = owners(tokens.lengths), common_counts[tokens.index]
-                    modelled = maxent.log_probabilities(tokens.outcomes, tokens.contexts) / np.log(10)
-                    within_outcome = np.log10((counts + 1) / outcome_counts[tokens.outcomes])
-                    rare_counts = np.bincount(text[tokens.index == len(common.words)], minlength=len(texts))
-                    yield pa.record_batch(
-                        {
-                            "doc_id": batch["doc_id"][rows],
-                            "n_tokens": tokens.lengths,
-                            "n_common": np.bincount(text[counts > 0], minlength=len(texts)),
-                            "base_score": np.bincount(text, np.log10((counts + 1) / mass)),
-                            "score": np.bincount(text, modelled + within_outcome),
-                            "rare_words": list_column(tokens.rare.cast(pa.binary()), rare_counts),
-                        }
-                    )
+                    yield scores_of(batch["doc_id"][rows], common.look_up(texts))
 
         schema = "doc_id long, n_tokens long, n_common long, base_score double, score double, rare_words array<binary>"
         return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, schema)
@@ -200,8 +222,8 @@ def fit_language_model(
     """Learn from every token of every row's `text`. Null text is empty, and with no rows all tokens are unknown.
 
     The texts are divided into `rounds`. In a round, each task descends the gradient over its own texts from the current
-    weights, and the tasks' changes are averaged row by row, by the examples that each has seen. Only the weights, the
-    classes and `common_words` short words are broadcast.
+    weights, and the tasks' changes are averaged row by row, by the examples that each has seen. The weights are a
+    stored table that the tasks read. Only the classes and `common_words` short words are broadcast, once.
 
     All common words, or the first `predicted_words`, are outcomes of their own. The others get as many hash classes as
     they number, up to `hash_classes`.
@@ -219,16 +241,24 @@ def fit_language_model(
     common = CommonWords(words, np.append(ends, top["count"].to_numpy()), predicted, hash_classes)
     outcome_counts = _outcome_counts(vocabulary, common)
     pa.default_memory_pool().release_unused()
-    # The weights are kept in the precision in which they and their changes are sent.
-    maxent = MaxEnt.untrained(WordClasses.by_frequency(outcome_counts), table_bits, np.float16)
-    experience = np.zeros(len(maxent.weights), np.float32)
-    for turn in range(rounds):
-        own = texts.where(hash_group("text", rounds) == turn).coalesce(groups_for(tokens // rounds, TOKENS_PER_TASK))
-        shared = _SharedModel.send(docs.sparkSession, common, maxent, experience)
-        with short_lived_scratch():
-            _add_updates(store(_mean_updates(_descend(own, shared))), maxent.weights, experience)
-        shared.destroy()
-    return LanguageModel(vocabulary, tokens, distinct, common, outcome_counts, maxent)
+    head = _pack(docs.sparkSession, (common, outcome_counts, WordClasses.by_frequency(outcome_counts), table_bits))
+    return LanguageModel(vocabulary, tokens, distinct, common, outcome_counts, _train(texts, head, tokens, rounds))
+
+
+def _train(texts: DataFrame, head: Broadcast, tokens: int, rounds: int) -> _SharedModel:
+    """The model after `rounds` over texts of so many `tokens`. Only the last round's weights stay stored."""
+    spark = texts.sparkSession
+    tasks, piece_blocks = groups_for(tokens // max(rounds, 1), TOKENS_PER_TASK), _PIECE_ROWS // _BLOCK_ROWS
+    weights, blocks = spark.createDataFrame([], _WEIGHTS_SCHEMA).limit(0), SideTable([], [], piece_blocks)
+    lasting = scratch_folder(spark, "weights")
+    with short_lived_scratch():
+        for turn in range(rounds):
+            own = texts.where(hash_group("text", rounds) == turn).coalesce(tasks)
+            updates = _descend(own, _SharedModel(head, blocks))
+            weights = store(_add_updates(weights, updates), lasting if turn == rounds - 1 else None)
+            blocks.release()
+            blocks = SideTable.of(weights, F.col("first_row") / _BLOCK_ROWS, piece_blocks)
+    return _SharedModel(head, blocks)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,6 +267,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words, counts = pc.value_counts(Words.of(texts).to_arrow()).flatten()
             yield pa.record_batch({"word": words.cast(pa.binary()), "count": counts})
             yield pa.record_batch({"word": [END], "count": [len(texts)]})
+    pa.default_memory_pool().release_unused()
 
 
 def _most_frequent(vocabulary: DataFrame, wanted: int) -> pa.Table:
@@ -272,10 +303,6 @@ def _outcome_counts(vocabulary: DataFrame, common: CommonWords) -> np.ndarray:
     return np.append(common.counts[: common.predicted] + 1, others + 1 / classes)
 
 
-def _pieces(rows: np.ndarray) -> list[np.ndarray]:
-    return [rows[first : first + _PIECE_ROWS] for first in range(0, len(rows), _PIECE_ROWS)]
-
-
 def _widen(values: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
     """float16 as float32. Looking the values up is faster than numpy's conversion."""
     return _EVERY_FLOAT16.take(values.view(np.uint16), out=out, mode="clip")
@@ -297,7 +324,8 @@ def _descend(texts: DataFrame, shared: _SharedModel) -> DataFrame:
     """Each task's change to the weights of the `shared` model, in blocks of rows."""
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, own, seen = shared.receive()
+        words, _, own = shared.receive()
+        seen = shared.experience(len(own.weights))
         for batch in batches:
             for _, texts in text_slices(batch["text"], _SLICE_BYTES, _SLICE_ROWS):
                 tokens = words.look_up(texts)
@@ -309,30 +337,36 @@ def _descend(texts: DataFrame, shared: _SharedModel) -> DataFrame:
     return texts.mapInArrow(descend, _UPDATE_SCHEMA)
 
 
-def _add_updates(updates: DataFrame, weights: np.ndarray, experience: np.ndarray) -> None:
-    """Add stored `updates` in place. They are fetched piece by piece, as one partition may hold them all."""
-    for start in range(0, len(weights), _PIECE_ROWS):
-        piece = updates.where(F.col("first_row").between(start, start + _PIECE_ROWS - 1))
-        for first, _, seen, change in piece.collect():
-            block = slice(first, first + _BLOCK_ROWS)
-            experience[block] += np.frombuffer(seen, np.float32)
-            weights[block] += np.frombuffer(change, np.float16).reshape(-1, BRANCHES)
-
-
-def _update(first_row: int, tasks: int, seen: np.ndarray, change: np.ndarray) -> pa.RecordBatch:
+def _update(first_row: int, tasks: int, seen: np.ndarray, change: np.ndarray) -> dict[str, Any]:
     """For a block of rows: the examples that `tasks` have `seen` on average, and their mean `change`."""
-    packed = [seen.astype(np.float32).tobytes()], [change.astype(np.float16).tobytes()]
-    return pa.record_batch([[first_row], [tasks], *packed], schema=_UPDATE_FIELDS)
+    packed = {"seen": seen.astype(np.float32).tobytes(), "change": change.astype(np.float16).tobytes()}
+    return {"first_row": first_row, "tasks": tasks, **packed}
 
 
-def _mean_updates(updates: DataFrame) -> DataFrame:
-    """One update per block of rows. Teams of tasks are averaged first, so that no task hears from all others."""
+def _add_updates(weights: DataFrame, updates: DataFrame) -> DataFrame:
+    """`weights` plus each block's mean update. Teams of tasks are averaged first, so no task hears from all others."""
     in_teams = updates.withColumn("team", F.floor(F.spark_partition_id() / TASKS_PER_TEAM))
-    by_team = in_teams.groupBy("first_row", "team").applyInArrow(_average, _UPDATE_SCHEMA)
-    return by_team.groupBy("first_row").applyInArrow(_average, _UPDATE_SCHEMA)
+    by_team = in_teams.groupBy("first_row", "team").applyInArrow(_average_team, _UPDATE_SCHEMA)
+    return by_team.groupBy("first_row").cogroup(weights.groupBy("first_row")).applyInArrow(_move_block, _WEIGHTS_SCHEMA)
+
+
+def _average_team(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield pa.RecordBatch.from_pylist([_average(batches)], _UPDATE_FIELDS)
+
+
+def _move_block(updates: pa.Table, block: pa.Table) -> pa.Table:
+    """A `block` of weights after the mean of its `updates`. Either may have no row; missing weights are zero."""
+    if not len(updates):
+        return block
+    mean = _average(updates.to_batches())
+    seen, weights = np.frombuffer(mean["seen"], np.float32), np.frombuffer(mean["change"], np.float16)
+    for before in block.to_pylist():
+        seen = seen + np.frombuffer(before["seen"], np.float32)
+        weights = weights + np.frombuffer(before["weights"], np.float16)
+    return pa.table({"first_row": [mean["first_row"]], "seen": [seen.tobytes()], "weights": [weights.tobytes()]})
 
 
-def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _average(batches: Iterable[pa.RecordBatch]) -> dict[str, Any]:
     """The mean of several updates of one block of rows, added up as a stream."""
     first_row, tasks, seen, change = 0, 0, 0.0, 0.0
     for batch in batches:
@@ -340,4 +374,4 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             examples = update["tasks"] * np.frombuffer(update["seen"], np.float32).astype(np.float64)[:, None]
             change += examples * _widen(np.frombuffer(update["change"], np.float16)).reshape(-1, BRANCHES)
             first_row, tasks, seen = update["first_row"], tasks + update["tasks"], seen + examples
-    yield _update(first_row, tasks, seen / tasks, change / np.maximum(seen, 1))
+    return _update(first_row, tasks, seen / tasks, change / np.maximum(seen, 1))

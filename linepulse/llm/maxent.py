@@ -9,7 +9,7 @@ log unigram shares, so zero weights give exactly the unigram model.
 
 from __future__ import annotations
 
-from collections import deque
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,51 +24,76 @@ LEARNING_RATE = 5.0
 CAUTION = (20.0, 400.0, 40.0)
 BATCH_TOKENS = 2048
 _CACHED_HASHES = 1 << 13
+# From here on, adding one no longer changes a float32.
+_LARGEST_COUNT = 1 << 24
 _ONES = np.ones(BRANCHES, np.float32)
+_WHOLE_ROW = np.dtype((np.void, _ONES.nbytes))
 
 
 @dataclass(frozen=True)
 class WordClasses:
-    """Word w is reached by taking `choices[i]` in `classes[i]`, for i from `offsets[w]` to `offsets[w + 1]`."""
+    """Word w is reached by the steps `paths[offsets[w]:offsets[w + 1]]`, each a class * BRANCHES + the choice there."""
 
     offsets: np.ndarray
-    classes: np.ndarray
-    choices: np.ndarray
+    paths: np.ndarray
     log_shares: np.ndarray
 
     @classmethod
     def by_frequency(cls, counts: np.ndarray) -> WordClasses:
         """Join the rarest words and classes until one class is left. There must be two `counts` or more, none zero."""
-        # Classes are made in order of size, so the rarest members are at the heads of two sorted queues.
-        order = np.argsort(counts, kind="stable")
-        words, made = deque(zip(counts[order].tolist(), order.tolist(), strict=True)), deque()
-        shares = np.zeros(((len(counts) - 2) // (BRANCHES - 1) + 1, BRANCHES))
-        # For each word and then each class: its class * BRANCHES + its choice there. The root has none.
-        places = np.full(len(counts) + len(shares), -1, np.int32)
-        for number, own in enumerate(shares):
-            total = 0
-            for choice in range((len(words) + len(made) - 2) % (BRANCHES - 1) + 2):
-                count, member = (words if not made or words and words[0] < made[0] else made).popleft()
-                own[choice], places[member] = count, number * BRANCHES + choice
-                total += count
-            made.append((total, len(counts) + number))
-        levels = [places[: len(counts)]]
-        while (goes_on := levels[-1] >= 0).any():
-            levels.append(np.where(goes_on, places[len(counts) + levels[-1] // BRANCHES], -1))
-        paths = np.column_stack(levels)
-        classes, choices = np.divmod(paths[paths >= 0], BRANCHES)
+        places, shares = _join_rarest(counts)
+        depths = np.zeros(len(counts), np.int32)
+        for words, _ in _levels(places, len(counts)):
+            depths[words] += 1
+        offsets = offsets_of(depths)
+        paths = np.empty(offsets[-1], np.int32)
+        for level, (words, reached) in enumerate(_levels(places, len(counts))):
+            paths[offsets[words] + level] = reached
         with np.errstate(divide="ignore"):
             log_shares = np.log(shares / shares.sum(axis=1, keepdims=True)).astype(np.float32)
-        return cls(offsets_of((paths >= 0).sum(axis=1)), classes, choices.astype(np.uint8), log_shares)
+        return cls(offsets, paths, log_shares)
+
+
+def _join_rarest(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each word and then each class, and the counts of each class's members.
+
+    A place is the enclosing class * BRANCHES + the choice there. The root has -1.
+    """
+    shares = np.zeros(((len(counts) - 2) // (BRANCHES - 1) + 1, BRANCHES))
+    places = np.full(len(counts) + len(shares), -1, np.int32)
+    # Classes are made in order of size, so the rarest members are at the heads of two sorted queues.
+    order = np.argsort(counts, kind="stable")
+    words, made = memoryview(np.append(counts[order], np.inf)), memoryview(np.full(len(shares), np.inf))
+    next_word = next_class = 0
+    for number, own in enumerate(shares):
+        total = 0
+        for choice in range(BRANCHES if number else (len(counts) - 2) % (BRANCHES - 1) + 2):
+            if words[next_word] <= made[next_class]:
+                count, member, next_word = words[next_word], order[next_word], next_word + 1
+            else:
+                count, member, next_class = made[next_class], len(counts) + next_class, next_class + 1
+            own[choice], places[member] = count, number * BRANCHES + choice
+            total += count
+        made[number] = total
+    return places, shares
+
+
+def _levels(places: np.ndarray, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """From `count` words up to the root: the words whose path goes on, and the place that each has reached."""
+    words, reached = np.arange(count, dtype=np.int32), places[:count]
+    while len(words):
+        yield words, reached
+        above = places[count + reached // BRANCHES]
+        words, reached = words[above >= 0], above[above >= 0]
 
 
 def context_hashes(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """For texts of `lengths` word hashes laid end to end: the hash of each feature (row) at each token (column)."""
-    position = ranges(0, lengths)
-    earlier = {
-        distance: np.where(position >= distance, np.roll(words, distance) + 2, 1).astype(np.uint64, copy=False)
-        for distance in set().union(*FEATURES)
-    }
+    starts, earlier = offsets_of(lengths)[:-1], {}
+    for distance in set().union(*FEATURES):
+        earlier[distance] = np.roll(words, distance).astype(np.uint64, copy=False)
+        earlier[distance] += 2
+        earlier[distance][ranges(starts, np.minimum(lengths, distance))] = 1
     hashes = np.zeros((len(FEATURES), len(words)), np.uint64)
     for first in range(0, len(words), _CACHED_HASHES):
         part = slice(first, first + _CACHED_HASHES)
@@ -78,6 +103,20 @@ def context_hashes(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def _like_tokens_together(words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """An order of the tokens by word, and then by the leading bits of their bigram and trigram contexts."""
+    # Each key ends in its token's position, as sorting numbers is much faster than `argsort`.
+    position_bits = len(words).bit_length()
+    keys = np.arange(len(words), dtype=np.uint64)
+    for first in range(0, len(words), _CACHED_HASHES):
+        part = slice(first, first + _CACHED_HASHES)
+        leading = words[part].astype(np.uint64) << 44 | contexts[0, part] >> 52 << 32 | contexts[1, part] >> 32
+        keys[part] |= leading >> position_bits << position_bits
+    keys.sort()
+    keys &= (1 << position_bits) - 1
+    return keys.view(np.int64)
+
+
 def _add_at(target: np.ndarray, indexes: np.ndarray, values: np.ndarray) -> None:
     """`np.add.at` for float32. Its fast loop needs the very same type object, which unpickled arrays don't have."""
     np.add.at(target.view(np.float32), indexes, values.view(np.float32))
@@ -91,6 +130,18 @@ def _add_rows_at(target: np.ndarray, rows: np.ndarray, values: np.ndarray) -> No
     np.add.at(target.view(np.complex64).ravel(), places.ravel(), values.view(np.complex64).ravel())
 
 
+def _move_rows(target: np.ndarray, rows: np.ndarray, copy: np.ndarray, steps: np.ndarray, repeated: np.ndarray) -> None:
+    """Add `steps` to `rows` of `target`, given a `copy` of them and the positions of all that occur more than once.
+
+    Only those need `np.add.at`. The others are written whole, which is several times faster. `steps` is overwritten.
+    """
+    one_by_one = steps.take(repeated, axis=0)
+    steps.view(_WHOLE_ROW).put(repeated, np.zeros(1, _WHOLE_ROW))
+    steps += copy
+    target.view(_WHOLE_ROW).put(rows, steps.view(_WHOLE_ROW))
+    _add_rows_at(target, rows.take(repeated), one_by_one)
+
+
 def _scaled_rows(values: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """Each row of `values` times its factor. Broadcasting is slow over rows as short as these."""
     scaled = factors.repeat(BRANCHES).reshape(values.shape)
@@ -114,11 +165,20 @@ class MaxEnt:
     def log_probabilities(self, words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
         """The natural logarithm of each word's probability in its context."""
         # Equal words share their classes and many rows of weights, which stay in the cache if they come together.
-        result, order = np.empty(len(words)), np.argsort(words)
+        result, order = np.empty(len(words)), _like_tokens_together(words, contexts)
+        words, contexts = words.take(order), contexts.take(order, axis=1)
         for first in range(0, len(words), BATCH_TOKENS):
-            batch = order[first : first + BATCH_TOKENS]
-            depths, _, odds, taken = self._decisions(words.take(batch), contexts.take(batch, axis=1))
-            result[batch] = np.bincount(owners(depths), np.log(odds.take(taken) / (odds @ _ONES)))
+            batch = slice(first, first + BATCH_TOKENS)
+            is_new = np.arange(len(order[batch])) == 0
+            for values in (words[batch], *contexts[:, batch]):
+                is_new[1:] |= values[1:] != values[:-1]
+            distinct = first + np.flatnonzero(is_new)
+            token, rows, logits, taken = self._decisions(words.take(distinct), contexts.take(distinct, axis=1))
+            for own in rows:
+                logits += self.weights.take(own, axis=0)
+            odds = np.exp(logits, out=logits)
+            logs = np.bincount(token, np.log(odds.take(taken) / (odds @ _ONES)))
+            result[order[batch]] = logs.take(is_new.cumsum() - 1)
         return result
 
     def learn(self, words: np.ndarray, contexts: np.ndarray, seen: np.ndarray) -> None:
@@ -126,26 +186,32 @@ class MaxEnt:
         order = np.random.default_rng(len(words)).permutation(len(words))
         for first in range(0, len(words), BATCH_TOKENS):
             batch = order[first : first + BATCH_TOKENS]
-            _, rows, odds, taken = self._decisions(words.take(batch), contexts.take(batch, axis=1))
+            _, rows, logits, taken = self._decisions(words.take(batch), contexts.take(batch, axis=1))
+            fetched = self.weights.take(rows, axis=0)
+            for weights in fetched:
+                logits += weights
+            odds = np.exp(logits, out=logits)
             descent, ones = _scaled_rows(odds, -1 / (odds @ _ONES)), np.ones(len(taken), np.float32)
-            _add_at(descent.ravel(), taken, ones)
-            for own, caution in zip(rows, CAUTION, strict=True):
+            descent.ravel()[taken] += 1
+            for own, weights, caution in zip(rows, fetched, CAUTION, strict=True):
+                before = seen.take(own)
                 _add_at(seen, own, ones)
-                _add_rows_at(self.weights, own, _scaled_rows(descent, LEARNING_RATE / (seen.take(own) + caution)))
+                after = seen.take(own)
+                repeated = np.flatnonzero((after != before + 1) | (after >= _LARGEST_COUNT))
+                steps = _scaled_rows(descent, LEARNING_RATE / (after + caution))
+                _move_rows(self.weights, own, weights, steps, repeated)
 
     def _decisions(self, words: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The words' numbers of softmaxes, and each one's weight rows, odds, and flat index of the odds taken."""
+        """For each softmax of the words: its token, weight rows, log shares, and flat index of the share taken."""
         starts = self.classes.offsets.take(words)
         depths = self.classes.offsets.take(words + 1) - starts
-        step = ranges(starts, depths)
-        within = self.classes.classes.take(step).astype(np.int64)
-        hashes = contexts.repeat(depths, axis=1)
+        token = owners(depths)
+        places = self.classes.paths.take((starts - offsets_of(depths)[:-1]).take(token) + np.arange(len(token)))
+        within = (places // BRANCHES).astype(np.int64)
+        hashes = contexts.take(token, axis=1)
         hashes += within.view(np.uint64) * GOLDEN
         hashes >>= 64 - self.bits
         rows = hashes.view(np.int64)
         rows += np.arange(len(FEATURES))[:, None] << self.bits
         logits = self.classes.log_shares.take(within, axis=0)
-        for own in rows:
-            logits += self.weights.take(own, axis=0)
-        taken = np.arange(0, logits.size, BRANCHES) + self.classes.choices.take(step)
-        return depths, rows, np.exp(logits, out=logits), taken
+        return token, rows, logits, np.arange(0, logits.size, BRANCHES) + (places & BRANCHES - 1)

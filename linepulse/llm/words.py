@@ -9,8 +9,9 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from linepulse.llm.arrays import GOLDEN, Texts, cells, mix, offsets_of, owners, ranges
+from linepulse.llm.arrays import GOLDEN, Texts, cells, mix, offsets_of, owners, ranges, runs
 
 # A word is a run of bytes of one kind, other than kind 0, which is ASCII white space.
 _SPACES, _PUNCTUATION = string.whitespace.encode(), string.punctuation.encode()
@@ -88,3 +89,44 @@ class Words:
         for size in sizes:
             long_enough = np.flatnonzero(lengths >= size)
             yield self.rows[long_enough], mix(heads[long_enough] & _LOW_BYTES[size])
+
+
+@dataclass(frozen=True)
+class WordIndex:
+    """Finds words in a fixed list. Arrow's `index_in` would hash the whole list again for every batch.
+
+    Words whose hashes share their last bits form a chain, from `heads` through `following` to `len(words)`.
+    """
+
+    words: pa.Array
+    hashes: np.ndarray
+    heads: np.ndarray
+    following: np.ndarray
+
+    @classmethod
+    def of(cls, words: pa.Array) -> WordIndex:
+        """Index distinct words as `Words` spells them. The first ones are found fastest, and an empty one never."""
+        listed, hashes = Words.of(Texts.from_arrow(words)), np.zeros(len(words) + 1, np.uint64)
+        hashes[listed.rows] = listed.hashes
+        heads = np.full(2 << len(words).bit_length(), len(words), np.int32)
+        following = np.full(len(words) + 1, len(words), np.int32)
+        chains = listed.hashes.view(np.int64) & len(heads) - 1
+        chains, members = np.divmod(np.sort(chains * len(hashes) + listed.rows), len(hashes))
+        firsts, goes_on = runs(chains)[0], np.flatnonzero(chains[1:] == chains[:-1])
+        heads[chains[firsts]] = members[firsts]
+        following[members[goes_on]] = members[goes_on + 1]
+        return cls(words, hashes, heads, following)
+
+    def find(self, spelled: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """The place in the list of each word, given with its hash, or the list's length if it isn't there."""
+        missing = len(self.words)
+        places = self.heads.take(hashes.view(np.int64) & len(self.heads) - 1)
+        unsettled = np.flatnonzero(self.hashes.take(places) != hashes)
+        while len(unsettled):
+            places[unsettled] = tried = self.following.take(places.take(unsettled))
+            unsettled = unsettled[(tried != missing) & (self.hashes.take(tried) != hashes.take(unsettled))]
+        # Different words may have the same hash, so the bytes decide.
+        differs = pc.not_equal(self.words.take(pa.array(places, mask=places == missing)), spelled)
+        if len(mistaken := pc.indices_nonzero(differs).to_numpy()):
+            places[mistaken] = pc.index_in(spelled.take(mistaken), self.words).fill_null(missing).to_numpy()
+        return places

@@ -10,11 +10,13 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from linepulse.llm import language_model
+from linepulse.llm import language_model, maxent
 from linepulse.llm.arrays import Texts
 from linepulse.llm.language_model import fit_language_model
 from linepulse.llm.maxent import MaxEnt, WordClasses, context_hashes
 from linepulse.llm.queries import language_model_scores
+from linepulse.llm.words import WordIndex, Words
+from linepulse.storage import scratch
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.measuring import task_metrics
 
@@ -94,6 +96,85 @@ def test_the_size_of_the_pieces_in_which_a_model_travels_changes_no_score(spark,
     np.testing.assert_allclose(sorted(fit_language_model(docs, **SMALL).score(docs).collect()), whole, 1e-12)
 
 
+def test_fitting_and_scoring_neither_hold_nor_broadcast_the_weights(spark, monkeypatch):
+    chance = random.Random(43)
+    docs = documents(spark, [(i, prose(chance, 100)) for i in range(100)])
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(len(value)) or broadcast(value))
+    tracemalloc.start()
+    try:
+        assert fit_language_model(docs).score(docs).where("score > base_score").count() == 100
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 8 << 20
+    assert len(sent) == 1 and sent[0] < 100_000
+
+
+def test_scores_are_the_same_in_a_mounted_folder_and_in_one_that_only_spark_can_open(spark, monkeypatch, tmp_path):
+    chance = random.Random(44)
+    docs = documents(spark, [(i, prose(chance, 40)) for i in range(90)])
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.models.link./shared", tmp_path.as_uri())
+    monkeypatch.setattr(language_model, "_PIECE_ROWS", 5 << 10)
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path / "our models"))
+    mounted = fit_language_model(docs, **SMALL)
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: "viewfs://models/shared")
+    remote = fit_language_model(docs, **SMALL)
+    assert (len(mounted.shared.blocks.broadcasts), len(remote.shared.blocks.broadcasts)) == (0, 3)
+    assert sorted(remote.score(docs).collect()) == sorted(mounted.score(docs).collect())
+
+
+def test_building_the_classes_needs_little_more_memory_than_they_take():
+    counts = 1e6 // np.arange(1, 50_001)
+    tracemalloc.start()
+    try:
+        classes = WordClasses.by_frequency(counts)
+        held, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(classes.offsets) == len(counts) + 1 and peak < 2.75 * held
+
+
+@pytest.mark.parametrize("examples", [0, 2.5, 1 << 24])
+def test_writing_rows_whole_learns_the_same_as_adding_every_step(monkeypatch, examples):
+    chance = np.random.default_rng(45)
+    classes, words = WordClasses.by_frequency(chance.integers(1, 1000, 500)), chance.integers(500, size=5000)
+
+    def learned() -> np.ndarray:
+        model = MaxEnt.untrained(classes, bits=12)
+        model.learn(words, context_hashes(words, np.array([5000])), np.full(len(model.weights), examples, np.float32))
+        return model.weights
+
+    whole = learned()
+    monkeypatch.setattr(maxent, "_move_rows", lambda target, rows, copy, steps, _: np.add.at(target, rows, steps))
+    assert whole.any()
+    np.testing.assert_array_equal(whole, learned())
+
+
+def test_only_repeated_rows_are_added_one_by_one_and_equal_tokens_are_scored_once(monkeypatch):
+    words = np.random.default_rng(46).permutation(4096)
+    model = MaxEnt.untrained(WordClasses.by_frequency(np.ones(4096)), bits=18)
+    contexts, seen = context_hashes(words, np.array([4096])), np.zeros(len(model.weights), np.float32)
+    added, add, decided, decide = [], maxent._add_rows_at, [], MaxEnt._decisions
+    monkeypatch.setattr(maxent, "_add_rows_at", lambda *given: added.append(len(given[1])) or add(*given))
+    model.learn(words, contexts, seen)
+    assert 0 < sum(added) < seen.sum() / 10
+    once = model.log_probabilities(words, contexts)
+    monkeypatch.setattr(MaxEnt, "_decisions", lambda *given: decided.append(len(given[1])) or decide(*given))
+    four_times = model.log_probabilities(np.tile(words, 4), np.tile(contexts, 4))
+    np.testing.assert_allclose(four_times, np.tile(once, 4))
+    assert sum(decided) == len(words)
+
+
+def test_listed_words_are_found_by_their_bytes_even_if_hashes_collide():
+    listed = [b"", *(b"w%d" % number for number in range(3000))]
+    index = WordIndex.of(Texts.of(listed).to_arrow())
+    asked = Words.of(Texts.of([b"w%d" % number for number in range(6000)]))
+    expected = np.minimum(np.arange(1, 6001), len(listed))
+    np.testing.assert_array_equal(index.find(asked.to_arrow(), asked.hashes), expected)
+    np.testing.assert_array_equal(index.find(asked.to_arrow(), np.full(6000, asked.hashes[7])), expected)
+
+
 def test_neighbouring_and_skipped_words_are_learned(spark):
     chance = random.Random(14)
     texts = [f"{a} w{chance.randrange(12)} {b} {c}" for a, b, c in [("if", "then", "go"), ("or", "else", "stay")] * 900]
